@@ -1,0 +1,72 @@
+"""Folders on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+
+def file_stream(spark: SparkSession, files_per_increment: int | None = None) -> DataStreamReader:
+    """A reader for files as they appear. Without a limit, an increment takes all new files."""
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_increment) if files_per_increment else reader
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_increment: int | None = None) -> DataFrame:
+    """A Parquet file, or all that appear below a folder, as a stream."""
+    return file_stream(spark, files_per_increment).schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+class Folder:
+    """Lists, renames and keeps small notes. Rows never pass through here."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        location = self._path_class(str(path))
+        self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = self._system.makeQualified(location).toString()
+
+    def _child(self, name: str):
+        return self._path_class(self.path, name)
+
+    def path_of(self, name: str) -> str:
+        """The full path of a name in this folder. A name that is a full path already stays as it is."""
+        return self._child(name).toString()
+
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The sorted names in the folder, without those that Spark treats as hidden; none if it is missing."""
+        if not self.has(subfolder):
+            return []
+        names = (status.getPath().getName() for status in self._system.listStatus(self._child(subfolder)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def move_in(self, source: str, name: str) -> None:
+        """Gives a finished file or folder its final name, which must be free."""
+        target = self._child(name)
+        self._system.mkdirs(target.getParent())
+        if self.has(name):
+            raise FileExistsError(f"{self.path_of(name)} exists already; is another job writing here?")
+        if not self._system.rename(self._child(source), target):
+            raise OSError(f"could not move {self.path_of(source)} to {self.path_of(name)}")
+
+    def read_note(self, name: str) -> str:
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Creates a small text file that appears whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move_in(draft, name)
