@@ -1,0 +1,286 @@
+"""The command line: ``python -m postlane <job> --option value``.
+
+Each job is a method of ``Jobs``. Its parameters are the job's options, and its docstring is its help.
+"""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from postlane.functions.times import parse_day
+from postlane.plans import categories, identity, load, publish, reports, serving, sorting, upkeep
+from postlane.queries.catalogue import all_queries
+from postlane.schema import REQUEST, SOURCE_POST
+from postlane.sources.archives import Archive, CompactedArchive, Days, TopicArchive, open_archive
+from postlane.sources.folders import parquet_stream
+from postlane.sources.locations import open_append_sink, open_keyed_sink, open_topic, read_rows
+from postlane.sources.sinks import AppendSink, KeyedSink, Load
+from postlane.sources.tables import DailyTable, KeyedTable, Table
+from postlane.sources.topics import Topic
+from postlane.streaming import append, archiver, dedup, flows, monitors, upsert
+from postlane.streaming.runner import StreamRun, await_all
+
+_OPTIONS = {
+    "archive": {"help": "root of the archive"},
+    "checkpoint": {"help": "folder in which the job records its progress"},
+    "clock": {"help": "whose time decides a message's day", "choices": list(archiver.CLOCKS)},
+    "dataset": {"help": "folder with a Parquet snapshot of each stage"},
+    "day": {"help": "YYYY-MM-DD", "type": parse_day},
+    "days": {"help": "YYYY-MM-DD; all days by default", "type": parse_day, "nargs": "+"},
+    "first_day": {"help": "YYYY-MM-DD", "type": parse_day},
+    "folder": {"help": "folder that receives the output"},
+    "horizon_minutes": {"help": "suppress only repeats this close together, and forget older ids", "type": int},
+    "interval": {"help": 'run until stopped, with an increment every e.g. "1 minute"; otherwise until caught up'},
+    "last_day": {"help": "YYYY-MM-DD", "type": parse_day},
+    "model": {"help": "folder of the model, which is trained if there is none"},
+    "name": {"help": "name of the query", "choices": sorted(all_queries()), "metavar": "NAME"},
+    "output": {"help": "table to replace with the result; without it the first rows are shown"},
+    "prefix": {"help": "start of the tables' names"},
+    "quarantine": {"help": "table that keeps what the job refuses"},
+    "requests": {"help": "folder in which Parquet files of requests arrive"},
+    "run_name": {"help": "name of this run; repeat it to finish a stopped run without doubling rows"},
+    "served": {"help": "location of the keyed table"},
+    "source": {"help": "location of the source table"},
+    "statement": {"help": "an SQL query"},
+    "streamed": {"help": "location of the append-only table"},
+    "table": {"help": "location of the table to write"},
+    "tables": {"help": "tables that the query can use", "nargs": "+", "metavar": "NAME=LOCATION"},
+    "topic": {"help": "kafka://<servers>/<topic>, or a folder"},
+}
+
+
+class Jobs:
+    def __init__(self, spark: SparkSession, increment_size: int | None = None) -> None:
+        self._spark = spark
+        self._increment_size = increment_size
+
+    def take_requests(self, requests: str, topic: str, quarantine: str, checkpoint: str, interval: str = "") -> None:
+        """Validate submitted posts and publish the valid ones."""
+        run = StreamRun(checkpoint, interval)
+        await_all(flows.take_requests(self._requests(requests), self._topic(topic), self._sink(quarantine), run))
+
+    def publish_source(self, source: str, topic: str, quarantine: str, run_name: str) -> None:
+        """Publish the complete rows of the source table."""
+        publish.publish_source(self._source(source), self._topic(topic), self._sink(quarantine), Load(run_name))
+
+    def republish(self, archive: str, topic: str, quarantine: str, run_name: str, days: Days = None) -> None:
+        """Replay archived days onto a topic."""
+        sink = self._sink(quarantine)
+        publish.republish_archive(self._archive(archive), days, self._topic(topic), sink, Load(run_name))
+
+    def archive_topic(
+        self, topic: str, archive: str, checkpoint: str, clock: str = "archiver", interval: str = ""
+    ) -> None:
+        """Archive a topic's messages into one folder per day."""
+        target, run = TopicArchive(self._spark, archive), StreamRun(checkpoint, interval)
+        await_all(archiver.archive_topic(self._topic(topic), target, run, clock))
+
+    def stamp_messages(self, topic: str, table: str, run_name: str) -> None:
+        """Store a topic's messages with a random id and today's date."""
+        upkeep.stamp_messages(self._topic(topic).read(), self._sink(table), Load(run_name))
+
+    def compact_archive(self, archive: str, folder: str, days: Days = None) -> None:
+        """Pack the archive's small files into a few large ones per day."""
+        upkeep.compact_archive(self._archive(archive), days, CompactedArchive(self._spark, folder))
+
+    def load_day(self, day: date, archive: str, table: str, quarantine: str) -> None:
+        """Clean one archived day and upsert it into the keyed table."""
+        load.load_day(self._archive(archive), day, self._keyed(table), self._daily(quarantine))
+
+    def backfill(self, first_day: date, last_day: date, archive: str, table: str, quarantine: str) -> None:
+        """Load a range of archived days, skipping those that an earlier backfill finished."""
+        load.backfill(self._archive(archive), first_day, last_day, self._keyed(table), self._daily(quarantine))
+
+    def load_day_tables(
+        self, archive: str, folder: str, quarantine: str, days: Days = None, prefix: str = "posts_"
+    ) -> None:
+        """Clean each archived day into a keyed table of its own."""
+        load.load_day_tables(self._archive(archive), days, folder, self._daily(quarantine), prefix)
+
+    def load_source(self, source: str, table: str, quarantine: str) -> None:
+        """Merge the source table into the keyed table."""
+        load.load_source(self._source(source), self._keyed(table), self._table(quarantine))
+
+    def load_log(self, archive: str, table: str, days: Days = None) -> None:
+        """Record for each archived file whether it can be loaded."""
+        load.write_load_log(self._archive(archive), days, self._daily(table))
+
+    def follow_archive(self, archive: str, table: str, quarantine: str, checkpoint: str, interval: str = "") -> None:
+        """Keep the keyed table current from archive files as they appear."""
+        run = StreamRun(checkpoint, interval)
+        await_all(upsert.upsert_archive(self._archive(archive), self._keyed(table), self._sink(quarantine), run))
+
+    def serve_requests(
+        self, requests: str, topic: str, archive: str, table: str, quarantine: str, checkpoint: str
+    ) -> None:
+        """Take new requests through topic and archive into the keyed table."""
+        stages = self._requests(requests), self._topic(topic), TopicArchive(self._spark, archive), self._keyed(table)
+        refused, keyless = self._table(f"{quarantine}/requests"), self._table(f"{quarantine}/records")
+        flows.serve_requests(*stages, refused, keyless, checkpoint)
+
+    def clean_archive(self, archive: str, table: str, quarantine: str, days: Days = None) -> None:
+        """Store the archive's posts without duplicates or braces, with tags split, and sorted."""
+        sorting.clean_archive(self._archive(archive), days, self._table(table), self._daily(quarantine))
+
+    def sort_archive(self, archive: str, table: str, days: Days = None) -> None:
+        """Store all archived posts sorted by category."""
+        sorting.sort_archive(self._archive(archive), days, self._table(table))
+
+    def sort_videos_first(self, streamed: str, table: str) -> None:
+        """Store the append-only table sorted with videos first."""
+        sorting.sort_videos_first(self._rows(streamed), self._table(table))
+
+    def stream_clean(self, topic: str, table: str, checkpoint: str, interval: str = "") -> None:
+        """Append one cleaned row per message."""
+        await_all(append.append_cleaned(self._topic(topic), self._sink(table), StreamRun(checkpoint, interval)))
+
+    def stream_both_layers(
+        self, topic: str, archive: str, table: str, checkpoint: str, clock: str = "archiver", interval: str = ""
+    ) -> None:
+        """Archive a topic and append its cleaned rows, side by side."""
+        target, run = TopicArchive(self._spark, archive), StreamRun(checkpoint, interval)
+        flows.feed_both_layers(self._topic(topic), target, self._sink(table), run, clock)
+
+    def stream_full_clean(self, topic: str, table: str, quarantine: str, checkpoint: str, interval: str = "") -> None:
+        """Append each post with braces stripped, tags split and videos marked."""
+        run = StreamRun(checkpoint, interval)
+        await_all(append.append_fully_cleaned(self._topic(topic), self._sink(table), self._sink(quarantine), run))
+
+    def stream_validate(self, topic: str, table: str, quarantine: str, checkpoint: str, interval: str = "") -> None:
+        """Split a topic into valid posts and a quarantine."""
+        run = StreamRun(checkpoint, interval)
+        await_all(append.append_validated(self._topic(topic), self._sink(table), self._sink(quarantine), run))
+
+    def stream_upsert(self, topic: str, table: str, quarantine: str, checkpoint: str, interval: str = "") -> None:
+        """Keep the keyed table current straight from a topic."""
+        run = StreamRun(checkpoint, interval)
+        await_all(upsert.upsert_topic(self._topic(topic), self._keyed(table), self._sink(quarantine), run))
+
+    def stream_dedup(
+        self, topic: str, table: str, quarantine: str, checkpoint: str, horizon_minutes: int = 0, interval: str = ""
+    ) -> None:
+        """Pass each post on once, for ever or within a horizon."""
+        messages, refused, run = self._topic(topic), self._sink(quarantine), StreamRun(checkpoint, interval)
+        if horizon_minutes:
+            horizon = timedelta(minutes=horizon_minutes)
+            await_all(dedup.pass_unless_recent(messages, self._sink(table), refused, run, horizon))
+        else:
+            await_all(dedup.pass_once(messages, self._table(table), refused, run))
+
+    def stream_changes(self, topic: str, served: str, table: str, checkpoint: str, interval: str = "") -> None:
+        """Mark each message as new, changed or unchanged against the keyed table."""
+        run = StreamRun(checkpoint, interval)
+        await_all(append.mark_changes(self._topic(topic), self._rows(served), self._sink(table), run))
+
+    def stream_hourly(self, topic: str, table: str, checkpoint: str, interval: str = "") -> None:
+        """Keep counts per hour and category current."""
+        counts = self._keyed(table, monitors.HOURLY_KEY)
+        await_all(monitors.count_hourly(self._topic(topic), counts, StreamRun(checkpoint, interval)))
+
+    def stream_trending(self, topic: str, table: str, checkpoint: str, interval: str = "") -> None:
+        """Keep the top tags of each 24-hour window current."""
+        ranks = self._keyed(table, monitors.TRENDING_KEY)
+        await_all(monitors.rank_trending_tags(self._topic(topic), ranks, StreamRun(checkpoint, interval)))
+
+    def stream_late(self, topic: str, table: str, checkpoint: str, interval: str = "") -> None:
+        """Append the messages that arrive more than an hour behind their partition."""
+        await_all(monitors.flag_late_messages(self._topic(topic), self._sink(table), StreamRun(checkpoint, interval)))
+
+    def write_history(self, topic: str, table: str) -> None:
+        """Store every version of every post on a topic."""
+        self._table(table).replace(identity.version_history(self._topic(topic).read()))
+
+    def rebuild_tag_table(self, served: str, table: str) -> None:
+        """Rebuild the table for looking posts up by tag."""
+        reports.rebuild_tag_table(self._rows(served), KeyedTable(self._spark, table, reports.TAG_TABLE_KEY))
+
+    def export(self, served: str, table: str, run_name: str) -> None:
+        """Append the keyed table to a table of plain columns."""
+        upkeep.export_posts(self._rows(served), self._sink(table), Load(run_name))
+
+    def repair_replays(self, table: str) -> None:
+        """Remove the identical rows that replays left in a table."""
+        upkeep.repair_replays(self._table(table))
+
+    def compact_table(self, table: str) -> None:
+        """Rewrite a table as one part, and list the folders that it no longer uses."""
+        stored = self._table(table)
+        stored.compact()
+        print(*stored.unused_folders(), sep="\n")
+
+    def propose_categories(self, served: str, model: str, output: str = "") -> None:
+        """Propose a category for the posts that lack one."""
+        self._deliver(categories.propose_categories(self._rows(served), model), output)
+
+    def sql(self, statement: str, tables: Sequence[str], output: str = "") -> None:
+        """Run an SQL query over stored tables."""
+        locations = dict(entry.split("=", 1) for entry in tables)
+        serving.register({name: self._rows(location) for name, location in locations.items()})
+        self._deliver(serving.run_query(self._spark, statement), output)
+
+    def query(self, name: str, dataset: str, output: str = "") -> None:
+        """Run a job, audit or report against a snapshot of the stages."""
+        self._deliver(all_queries()[name](self._spark, dataset), output)
+
+    def _topic(self, location: str) -> Topic:
+        return open_topic(self._spark, location, self._increment_size)
+
+    def _archive(self, root: str) -> Archive:
+        return open_archive(self._spark, root, self._increment_size)
+
+    def _requests(self, folder: str) -> DataFrame:
+        return parquet_stream(self._spark, folder, REQUEST, self._increment_size)
+
+    def _rows(self, location: str) -> DataFrame:
+        return read_rows(self._spark, location)
+
+    def _source(self, location: str) -> DataFrame:
+        return self._rows(location).withColumnRenamed("index", "post_index").to(SOURCE_POST)
+
+    def _sink(self, location: str) -> AppendSink:
+        return open_append_sink(self._spark, location)
+
+    def _keyed(self, location: str, key: Sequence[str] = ("site_index",)) -> KeyedSink:
+        return open_keyed_sink(self._spark, location, key)
+
+    def _table(self, path: str) -> Table:
+        return Table(self._spark, path)
+
+    def _daily(self, path: str) -> DailyTable:
+        return DailyTable(self._spark, path)
+
+    def _deliver(self, result: DataFrame, output: str) -> None:
+        if output:
+            self._table(output).replace(result)
+        else:
+            result.show()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="postlane", description="Collect, clean and serve posts with Spark.")
+    parser.add_argument("--increment-size", type=int, help="most messages (Kafka) or files (folders) per increment")
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job in vars(Jobs).items():
+        if not name.startswith("_"):
+            _add_options(commands.add_parser(name.replace("_", "-"), help=job.__doc__, description=job.__doc__), job)
+    return parser
+
+
+def _add_options(command: argparse.ArgumentParser, job: Callable[..., None]) -> None:
+    command.set_defaults(job=job)
+    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+        command.add_argument("--" + name.replace("_", "-"), **presence, **_OPTIONS[name])
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("postlane").setLevel(logging.INFO)
+    job = options.pop("job")
+    spark = SparkSession.builder.appName(f"postlane {job.__name__}").getOrCreate()
+    job(Jobs(spark, options.pop("increment_size")), **options)

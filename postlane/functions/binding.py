@@ -1,11 +1,26 @@
-"""Naming an intermediate value inside one column expression."""
+"""Helpers that keep large column expressions cheap to run and to build."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from functools import lru_cache, wraps
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuses an expression within a Spark application.
+
+    Every node of an expression costs several calls into the JVM, which a stream would pay per increment.
+    """
+    build_for = lru_cache(maxsize=64)(lambda _application, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reuse(*arguments: Hashable) -> Column:
+        return build_for(SparkSession.active().sparkContext, *arguments)
+
+    return reuse

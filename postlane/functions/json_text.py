@@ -1,4 +1,4 @@
-r"""Strict reading of JSON text.
+"""Strict reading of JSON text.
 
 ``from_json`` alone is too forgiving in two ways, and this module closes both gaps:
 
@@ -6,7 +6,7 @@ r"""Strict reading of JSON text.
   envelope whose last member is reached only if the text ends where its value ends.
 * Asked for a string, it gives ``7`` for both ``7`` and ``"7"``. Where the type matters, every string
   first gains one leading space. The result is a *member*: a string behind a space, or else the JSON
-  text of some other value. ``json_type``, ``as_text`` and ``as_integer`` read members.
+  text of some other value. ``as_string``, ``as_text`` and ``as_integer`` read members.
 
 Spark's limits apply: more than 1,000 levels of nesting or 1,000 digits in a number count as malformed.
 """
@@ -22,6 +22,8 @@ from postlane.schema import TEXT
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _MARK = " "
+# A member that starts with any other character is a number.
+_TYPES_BY_FIRST_CHARACTER = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
@@ -95,54 +97,51 @@ def member(members: Column, name: str) -> Column:
     return members[_MARK + name]
 
 
-def member_types(text: Column) -> Column:
-    """Every top-level ``field_name`` of a JSON object with its ``json_type``; null if the text is no object."""
+def object_shape(text: Column) -> Column:
+    """What ``shape_fields`` needs of a JSON object; null if the text is no object.
 
-    def describe(names: Column, values: Column) -> Column:
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(
-                _unmarked(name).alias("field_name"),
-                json_type(F.element_at(values, F.array_position(names, name).cast("int"))).alias("json_type"),
-            ),
-        )
-
-    # Reversed, so that the first hit of a repeated name is the one that was written last.
+    A shape leaves the values out, so the objects of a large table share few shapes.
+    """
     return let(
         parse_strictly(_mark_strings(text), MapType(TEXT, TEXT)),
-        lambda members: let(
-            F.struct(F.reverse(F.map_keys(members)).alias("names"), F.reverse(F.map_values(members)).alias("values")),
-            lambda last_first: describe(last_first.names, last_first.values),
+        lambda members: F.zip_with(
+            F.map_values(members),
+            F.map_keys(members),
+            lambda value, name: F.concat(F.coalesce(F.substring(value, 1, 1), F.lit("n")), name),
         ),
     )
 
 
-def is_string(value: Column) -> Column:
-    return value.startswith(_MARK)
+def shape_fields(shape: Column) -> Column:
+    """Every top-level ``field_name`` of a shape with its ``json_type``. Of a name given twice, the last counts."""
+    type_names = F.create_map(*[F.lit(text) for entry in _TYPES_BY_FIRST_CHARACTER.items() for text in entry])
 
+    def describe(names: Column, name: Column) -> Column:
+        entry = F.element_at(shape, -F.array_position(names, name).cast("int"))
+        json_type = F.coalesce(type_names[F.substring(entry, 1, 1)], F.lit("number"))
+        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
-def json_type(value: Column) -> Column:
-    """A member's type: string, number, boolean, null, array or object."""
-    return (
-        F.when(is_string(value), "string")
-        .when(value.isNull(), "null")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
+    return let(
+        F.reverse(F.transform(shape, lambda entry: F.substr(entry, F.lit(3)))),
+        lambda names: F.transform(F.array_distinct(names), lambda name: describe(names, name)),
     )
 
 
-def _unmarked(string: Column) -> Column:
+def is_number(value: Column) -> Column:
+    return value.rlike(r"\A[-0-9]")
+
+
+def as_string(value: Column) -> Column:
+    """A member's string; null for any other value."""
     # Cutting bytes spares a walk over the characters.
-    return F.substr(string.cast("binary"), F.lit(2)).cast("string")
+    return F.when(value.startswith(_MARK), F.substr(value.cast("binary"), F.lit(2)).cast("string"))
 
 
 def as_text(value: Column) -> Column:
     """A member's string, or the compact JSON text of any other value."""
-    return F.when(is_string(value), _unmarked(value)).otherwise(F.regexp_replace(value, rf'(?<!\\)"{_MARK}', '"'))
+    return F.coalesce(as_string(value), F.regexp_replace(value, rf'(?<!\\)"{_MARK}', '"'))
 
 
 def as_integer(value: Column, data_type: DataType) -> Column:
     """A member's JSON integer; null for any other value and for one that does not fit the type."""
-    return F.when(~is_string(value), value.try_cast(data_type))
+    return F.when(~value.startswith(_MARK), value.try_cast(data_type))

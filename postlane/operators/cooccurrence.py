@@ -1,12 +1,54 @@
-"""Exact counts of the items that share baskets."""
+"""Exact counts of the items that share baskets.
+
+Pairs are counted where they are made, so only partial counts are shuffled and a hot item is harmless.
+A short basket makes few pairs and is handled in place. A long one is first merged with its copies and
+rid of the items that occur nowhere else, and what remains is spread over tasks in strips.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlane.functions.text import digest
 from postlane.operators.pick import top_per_group
+from postlane.operators.skew import look_up, shuffle_tasks
+
+MIN_SHARED = 2
+ITEMS_PER_STRIP = 32
 
 
 def top_partners(baskets: DataFrame, size: int) -> DataFrame:
-    items = baskets.select(F.explode("items").alias("item"), "items")
-    pairs = items.select("item", F.explode("items").alias("partner")).where("item != partner").groupBy("item", "partner").agg(F.count("*").alias("shared")).where("shared > 1")
-    return top_per_group(pairs, "item", [F.desc("shared"), "partner"], size, "rank").join(items.groupBy("item").agg(F.count("*").alias("baskets")), "item")
+    """For baskets of distinct ``items``, each ``item``'s first partners by shared baskets, then by name.
+
+    A row has the ``partner``, its ``rank`` from 1, the number of ``shared`` baskets, which is at least
+    ``MIN_SHARED``, and the number of ``baskets`` that hold the item.
+    """
+    baskets = baskets.select(F.explode(F.array(F.sort_array("items"))).alias("items"))
+    totals = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
+    is_short = F.size("items") <= ITEMS_PER_STRIP
+    strips = baskets.where(is_short).withColumn("copies", F.lit(1)).union(_strips(baskets.where(~is_short), totals))
+
+    leads = strips.select("*", F.posexplode(F.slice("items", 1, ITEMS_PER_STRIP)).alias("place", "lower"))
+    pairs = (
+        leads.withColumn("higher", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))))
+        .groupBy("lower", "higher")
+        .agg(F.sum("copies").alias("shared"))
+        .where(F.col("shared") >= MIN_SHARED)
+    )
+    both_ways = pairs.select(F.stack(F.lit(2), "lower", "higher", "higher", "lower").alias("item", "partner"), "shared")
+    return top_per_group(both_ways, "item", [F.desc("shared"), "partner"], size, "rank").join(totals, "item")
+
+
+def _strips(long_baskets: DataFrame, totals: DataFrame) -> DataFrame:
+    """Tails of the long baskets. Each answers for the pairs whose lower item is among its first few."""
+    distinct = long_baskets.groupBy("items").agg(F.count("*").alias("copies"))
+    items = distinct.select(digest(F.to_json("items")).alias("basket"), "*").withColumn("item", F.explode("items"))
+    useful = (
+        look_up(items.drop("items"), totals, "item", ["basket"])
+        .where(F.col("baskets") >= MIN_SHARED)
+        .groupBy("basket", "copies")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    starts = useful.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(ITEMS_PER_STRIP))))
+    tails = starts.withColumn("items", F.slice("items", "start", F.size("items")))
+    # Strips are small for the work they stand for, so their tasks must not be merged by size.
+    return tails.repartition(shuffle_tasks(tails.sparkSession), "basket", "start").select("items", "copies")

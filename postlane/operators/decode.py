@@ -4,19 +4,35 @@ Posts are produced by a generator. Spark cannot push a filter or a projection th
 text is parsed once, however many of its fields later steps use.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postlane.functions.binding import built_once
 from postlane.functions.json_text import utf8_text
 from postlane.functions.post_json import read_line, read_post
 from postlane.functions.text import is_blank, split_lines
-from postlane.schema import INDEX_ONLY, MESSAGE_ORDER, POST, post_fields
+from postlane.schema import INDEX_ONLY, KEYED_CONTENT, MESSAGE_ORDER, POST, post_fields
+
+
+@built_once
+def _post_of_value(schema: StructType) -> Column:
+    return read_post(utf8_text(F.col("msg_value")), schema)
+
+
+@built_once
+def _posts_of_line(schema: StructType) -> Column:
+    return read_line(utf8_text(F.col("line")), schema)
 
 
 def message_posts(messages: DataFrame, schema: StructType = POST) -> DataFrame:
     """Each message with the fields of its post beside it; they are null where the value is unreadable."""
-    return messages.select("*", F.inline(F.array(read_post(utf8_text(F.col("msg_value")), schema))))
+    return messages.select("*", F.inline(F.array(_post_of_value(schema))))
+
+
+def keyed_message_posts(messages: DataFrame, schema: StructType = KEYED_CONTENT) -> DataFrame:
+    """The messages whose post has an index, with its fields."""
+    return message_posts(messages, schema).where(F.col("index").isNotNull())
 
 
 def messages_without(messages: DataFrame, field: str) -> DataFrame:
@@ -33,7 +49,7 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def line_posts(lines: DataFrame, schema: StructType = POST) -> DataFrame:
     """One row per post of the archive lines. ``element`` is the post's place in its line."""
-    posts = F.posexplode(read_line(utf8_text(F.col("line")), schema))
+    posts = F.posexplode(_posts_of_line(schema))
     return lines.select("*", posts.alias("element", "post")).select(*lines.columns, "element", "post.*")
 
 

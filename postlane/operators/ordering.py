@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlane.operators.skew import shuffle_tasks
 from postlane.scratch import materialise
 
 # monotonically_increasing_id keeps the partition above this many bits and the row number below.
@@ -15,8 +16,10 @@ _PERCENTILE_ACCURACY = 10_000
 
 def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows in that order, with a rising ``sort_order`` that keeps the order once they are stored."""
-    # The last sort key lets a large group of equal rows be cut across tasks.
-    ordered = rows.withColumn("came_from", F.spark_partition_id()).orderBy(*order, "came_from")
+    # The last sort key cuts a large group of equal rows across tasks. Their number is fixed because such
+    # rows compress so well that Spark would merge those tasks again.
+    tagged = rows.withColumn("came_from", F.spark_partition_id())
+    ordered = tagged.repartitionByRange(shuffle_tasks(rows.sparkSession), *order, "came_from").sortWithinPartitions(*order)
     return ordered.drop("came_from").withColumn("sort_order", F.monotonically_increasing_id())
 
 

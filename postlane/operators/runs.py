@@ -5,27 +5,38 @@ slices of similar size along (key, order). Runs are found within each slice, and
 touch a cut are stitched together afterwards.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from postlane.operators.skew import shuffle_tasks
 from postlane.scratch import materialise
 
+MAX_SLICES = 2**16
+_SLICES_PER_TASK = 16
+_SAMPLES_PER_SLICE = 8
 
-def content_runs(rows: DataFrame, key: str, order: Sequence[str], content: Sequence[str]) -> DataFrame:
-    """One row per run of a key's rows that agree in the content columns, null being equal to null.
+
+def content_runs(
+    raw: DataFrame, decode: Callable[[DataFrame], DataFrame], key: str, order: Sequence[str], content: Sequence[str]
+) -> DataFrame:
+    """One row per run of a key's decoded rows that agree in the content columns, null being equal to null.
 
     Beside key and content it has ``run``, counted from 1 per key; ``length``; ``start``, the first
     order column of its first row; and ``end``, the next run's start or null. The order must be total,
-    and neither it nor the key may hold nulls.
+    and neither it nor the key may hold nulls. A sample of the raw rows places the cuts, so that the
+    table is decoded only once; where the cuts fall has no effect on the result.
     """
-    packed = rows.select(key, *order, F.struct(*content).alias("content"))
-    sliced = packed.repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id())
-    # Range boundaries come from a sample, so the slices must be stored before they are used twice.
+    slices = min(MAX_SLICES, _SLICES_PER_TASK * shuffle_tasks(raw.sparkSession))
+    wanted = slices * _SAMPLES_PER_SLICE
+    sample = decode(raw.sample(min(1.0, wanted / max(raw.count(), 1)), seed=0))
+    slice_number = _cuts_up_to(F.struct(key, *order), _cuts(sample.select(key, *order), slices), slices)
+    sliced = decode(raw).select(key, *order, F.struct(*content).alias("content"), slice_number.alias("slice"))
     pieces = materialise(_runs_within_slices(sliced, key, order))
 
-    # There are at most two seams per partition of the range shuffle.
+    # There are at most two seams per slice.
     placed = pieces.join(F.broadcast(_seams(pieces, key)), [key, "slice"], "left").withColumns(
         {
             "at_seam": F.col("runs").isNotNull() & ((F.col("run") == 1) | (F.col("run") == F.col("runs"))),
@@ -42,6 +53,22 @@ def content_runs(rows: DataFrame, key: str, order: Sequence[str], content: Seque
     return runs.select(key, "run", "content.*", "start", "end", "length")
 
 
+def _cuts(places: DataFrame, slices: int) -> Column:
+    """At most ``slices`` evenly spaced rows of the sample, as a constant sorted list."""
+    sample = places.limit(slices * _SAMPLES_PER_SLICE)
+    chosen = F.filter(F.sort_array(F.collect_list(F.struct("*"))), lambda _, number: number % _SAMPLES_PER_SLICE == 0)
+    return F.from_json(F.lit(sample.select(F.to_json(chosen)).first()[0]), ArrayType(places.schema))
+
+
+def _cuts_up_to(place: Column, cuts: Column, slices: int) -> Column:
+    """How many of the cuts lie at or before the place, found by bisection."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(slices.bit_length()))]), F.lit(0), advance)
+
+
 def _runs_within_slices(sliced: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(key, "slice").orderBy(*order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

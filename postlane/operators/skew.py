@@ -1,20 +1,19 @@
-"""Attaching per-key values to rows when one key may hold a large share of them.
-
-A plain join or window sends all rows of a key to one task. Here the rows are salted, and a key's
-value is copied once per salt that its rows use: a rare key costs one copy and a hot one is spread
-over up to ``SALTS`` tasks. No sampling or threshold is involved. ``rows`` is read twice, so pass
-something that is stored or cheap.
-"""
+"""Spreading work when one key or topic partition may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALTS = 4096
 OFFSET_BLOCK_BITS = 13
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """A fixed number of tasks, for shuffles that Spark should not merge by their size in bytes."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def offset_block() -> Column:
     """Cuts a topic partition into ``block``s of consecutive offsets, so that work in offset order can be spread."""
     return F.shiftright("msg_offset", OFFSET_BLOCK_BITS).alias("block")
@@ -25,14 +24,19 @@ def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """Left-joins a table with one row per key. ``spread_by`` names columns that vary within a key."""
+    """Left-joins a table with one row per key, without sending all rows of a key to one task.
+
+    The rows are salted by ``spread_by``, columns that vary within a key, and a key's table row is copied
+    once per salt in use. A rare key costs one copy and a hot one is spread over up to ``SALTS`` tasks,
+    with no sampling or threshold. ``rows`` is read twice, so it should be stored or cheap.
+    """
     salted = _salted(rows, spread_by)
     copies = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(copies, [key, "salt"], "left").drop("salt")
 
 
 def with_key_totals(rows: DataFrame, key: str, spread_by: Sequence[str], *totals: Column) -> DataFrame:
-    """Adds to each row the aggregates over all rows with its key; they are null where the key is."""
+    """Adds to each row the aggregates over all rows with its key, or nulls for a null key. Salts like ``look_up``."""
     salted = _salted(rows, spread_by)
     copies = salted.groupBy(key).agg(F.collect_set("salt").alias("salt"), *totals).withColumn("salt", F.explode("salt"))
     return salted.join(copies, [key, "salt"], "left").drop("salt")

@@ -7,45 +7,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from postlane.functions import json_text
+from postlane.functions.binding import built_once, let
 from postlane.functions.text import is_blank
 from postlane.schema import POST, TEXT
 
 VALID = "valid"
 
-# Reads a JSON member as a field of the given type, or gives null to refuse it.
-FieldRule = Callable[[Column, DataType], Column]
-
 
 def _exact_type(value: Column, data_type: DataType) -> Column:
-    if data_type == TEXT:
-        return F.when(json_text.is_string(value), json_text.as_text(value))
-    return json_text.as_integer(value, data_type)
+    return json_text.as_string(value) if data_type == TEXT else json_text.as_integer(value, data_type)
 
 
 def _convertible_type(value: Column, data_type: DataType) -> Column:
-    text = json_text.as_text(value)
     if data_type == TEXT:
-        return F.when(json_text.json_type(value).isin("string", "number"), text)
-    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(data_type)).otherwise(json_text.as_integer(value, data_type))
+        converted = F.when(json_text.is_number(value), value)
+    else:
+        converted = F.regexp_extract(json_text.as_string(value), r"\A[0-9]+\z", 0).try_cast(data_type)
+    return F.coalesce(_exact_type(value, data_type), converted)
 
 
 def _null_fields(value_of: Callable[[str], Column]) -> Column:
-    return F.array_compact(F.array(*[F.when(value_of(name).isNull(), name) for name in POST.names]))
+    return F.array_compact(F.array(*[F.when(F.isnull(value_of(name)), name) for name in POST.names]))
 
 
-def _checked(rows: DataFrame, members: Column, rule: FieldRule) -> DataFrame:
-    """The rows with the post's fields, the ``bad_fields`` among them and a ``reason`` that is null if all is well."""
-    parsed = rows.select("*", F.explode(F.array(members)).alias("members"))
+def _verdict(members: Column, read_field: Callable[[Column, DataType], Column]) -> Column:
+    """The ``post`` in a JSON object, the ``bad_fields`` that read as null, and a ``reason`` unless all is well."""
 
     def given(name: str) -> Column:
-        return json_text.member(F.col("members"), name)
+        return json_text.member(members, name)
+
+    def judge(post: Column, bad_fields: Column) -> Column:
+        reason = (
+            F.when(members.isNull(), "not_object")
+            .when(F.size(bad_fields) == 0, None)
+            .when(F.size(_null_fields(given)) > 0, "missing_field")
+            .otherwise("wrong_type")
+        )
+        at_fault = F.when(members.isNull(), F.array()).otherwise(bad_fields)
+        return F.struct(post.alias("post"), at_fault.alias("bad_fields"), reason.alias("reason"))
 
-    fields = parsed.withColumns({field.name: rule(given(field.name), field.dataType) for field in POST})
-    is_object = F.col("members").isNotNull()
-    faulted = fields.withColumn("bad_fields", F.when(is_object, _null_fields(F.col)).otherwise(F.array()))
-    fault = F.when(F.size(_null_fields(given)) > 0, "missing_field").otherwise("wrong_type")
-    reason = F.when(~is_object, "not_object").when(F.size("bad_fields") > 0, fault)
-    return faulted.withColumn("reason", reason).drop("members")
+    fields = F.struct(*[read_field(given(field.name), field.dataType).alias(field.name) for field in POST])
+    return let(fields, lambda post: let(_null_fields(post.getField), lambda bad_fields: judge(post, bad_fields)))
+
+
+@built_once
+def _request_verdict() -> Column:
+    members = json_text.object_members(json_text.utf8_text(F.col("body")), POST.names, numbers_as_written=True)
+    return let(members, lambda bound: _verdict(bound, _convertible_type))
+
+
+@built_once
+def _message_verdict() -> Column:
+    members = json_text.object_members(json_text.utf8_text(F.col("msg_value")), POST.names)
+    return let(members, lambda bound: _verdict(bound, _exact_type))
+
+
+def _with_verdict(rows: DataFrame, verdict: Column) -> DataFrame:
+    return rows.select("*", F.inline(F.array(verdict))).select(*rows.columns, "post.*", "bad_fields", "reason")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -54,8 +72,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     Senders are met halfway: a text field may hold a number, which is kept as written, and an integer
     field may hold a string of digits. The reason is not_object, missing_field or wrong_type.
     """
-    members = json_text.object_members(json_text.utf8_text(F.col("body")), POST.names, numbers_as_written=True)
-    return _checked(requests, members, _convertible_type)
+    return _with_verdict(requests, _request_verdict())
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
@@ -64,9 +81,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     Messages have passed the intake, so their types must be exact. The status is the first that applies
     of empty, malformed, not_object, missing_field, wrong_type and valid.
     """
-    text = json_text.utf8_text(F.col("msg_value"))
-    checked = _checked(messages, json_text.object_members(text, POST.names), _exact_type)
-    reason = F.col("reason")
+    text, reason = json_text.utf8_text(F.col("msg_value")), F.col("reason")
     status = (
         F.when(reason.isNull(), VALID)
         .when(reason != "not_object", reason)
@@ -74,7 +89,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
         .when(json_text.is_json_value(text), reason)
         .otherwise("malformed")
     )
-    return checked.withColumn("status", status).drop("reason", "bad_fields")
+    return _with_verdict(messages, _message_verdict()).withColumn("status", status).drop("reason", "bad_fields")
 
 
 def check_source_rows(source: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,17 +43,18 @@ def _examples(served: DataFrame) -> DataFrame:
 def train(served: DataFrame) -> PipelineModel | None:
     """Learns from the posts with a category, except every fifth, which is held out. None if there are no such posts."""
     training = _examples(served).where("is_training")
-    categories = training.select("known_category").distinct().count()
+    labels = training.select("known_category").distinct().limit(MAX_CATEGORIES + 1)
+    categories = sorted(row.known_category for row in labels.collect())
     if not categories:
         return None
-    if categories > MAX_CATEGORIES:
-        raise ValueError(f"{categories} different categories are too many to learn; at most {MAX_CATEGORIES} are")
-    indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
-    hashed_terms = min(MAX_HASHED_TERMS, MAX_WEIGHTS // categories)
+    if len(categories) > MAX_CATEGORIES:
+        raise ValueError(f"cannot learn more than {MAX_CATEGORIES} different categories")
+    indexer = StringIndexerModel.from_labels(categories, inputCol="known_category", outputCol="label")
+    hashed_terms = min(MAX_HASHED_TERMS, MAX_WEIGHTS // len(categories))
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms, binary=True),
         NaiveBayes(smoothing=0.05, rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(training))
 

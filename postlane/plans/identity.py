@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlane.operators.components import smallest_linked
-from postlane.operators.decode import line_posts, message_posts
+from postlane.operators.decode import keyed_message_posts, line_posts, message_posts
 from postlane.operators.pick import first_per_id, first_per_key
 from postlane.operators.runs import content_runs
 from postlane.operators.skew import look_up, with_key_totals
-from postlane.schema import ARCHIVE_ORDER, CONTENT_FIELDS, KEYED_CONTENT, MESSAGE_ORDER, POST, SOURCE_POST, post_fields
+from postlane.schema import ARCHIVE_ORDER, CONTENT_FIELDS, MESSAGE_ORDER, POST, SOURCE_POST, post_fields
 from postlane.scratch import materialise
 
 
@@ -20,7 +20,7 @@ def first_by_unique_id(lines: DataFrame) -> DataFrame:
 
 def first_by_index(messages: DataFrame) -> DataFrame:
     """The earliest message's post for each index, with ``first_seen`` and ``copies``."""
-    posts = message_posts(messages).where(F.col("index").isNotNull()).select(*MESSAGE_ORDER, *POST.names)
+    posts = keyed_message_posts(messages, POST).select(*MESSAGE_ORDER, *POST.names)
     first = first_per_key(posts, ["index"], MESSAGE_ORDER)
     renamed = first.withColumnsRenamed({"index": "post_index", "msg_timestamp": "first_seen"})
     return renamed.select(*SOURCE_POST.names, "first_seen", "copies")
@@ -84,8 +84,7 @@ def id_conflicts(messages: DataFrame) -> DataFrame:
 
 def version_history(messages: DataFrame) -> DataFrame:
     """Every version of every post with the time in which it was current. Undoing an edit makes a new version."""
-    posts = message_posts(messages, KEYED_CONTENT).where(F.col("index").isNotNull())
-    return content_runs(posts, "index", MESSAGE_ORDER, CONTENT_FIELDS).select(
+    return content_runs(messages, keyed_message_posts, "index", MESSAGE_ORDER, CONTENT_FIELDS).select(
         F.col("index").alias("site_index"),
         F.col("run").alias("version_number"),
         *CONTENT_FIELDS,

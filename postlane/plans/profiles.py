@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlane.functions.json_text import member_types, utf8_text
+from postlane.functions.json_text import object_shape, shape_fields, utf8_text
 from postlane.functions.text import digest, is_blank
 from postlane.functions.times import utc_day
 from postlane.operators.decode import line_posts, message_posts
@@ -42,13 +42,18 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     expected_types = F.create_map(
         *[F.lit(text) for field in POST for text in (field.name, "string" if field.dataType == TEXT else "number")]
     )
+    shapes = messages.groupBy(object_shape(utf8_text(F.col("msg_value"))).alias("shape")).agg(
+        F.count("*").alias("messages"),
+        F.min("msg_timestamp").alias("first_seen"),
+        F.max("msg_timestamp").alias("last_seen"),
+    )
     return (
-        messages.select("msg_timestamp", F.inline(member_types(utf8_text(F.col("msg_value")))))
+        shapes.select("*", F.inline(shape_fields(F.col("shape"))))
         .groupBy("field_name", "json_type")
         .agg(
-            F.count("*").alias("messages"),
-            F.min("msg_timestamp").alias("first_seen"),
-            F.max("msg_timestamp").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("expected", expected_types[F.col("field_name")].eqNullSafe(F.col("json_type")))
     )

@@ -22,7 +22,7 @@ def compact_archive(archive: Archive, days: Days, target: CompactedArchive) -> N
 
 def stamp_messages(messages: DataFrame, table: AppendSink, load: Load) -> None:
     """Stores each message with a random id and the day of this run, which together name its archive record."""
-    stamped = messages.withColumns({"record_id": F.uuid(), "archive_day": utc_day(F.current_timestamp()).cast("string")})
+    stamped = messages.drop("msg_headers").withColumns({"record_id": F.uuid(), "archive_day": utc_day(F.current_timestamp()).cast("string")})
     table.append(stamped.withColumn("record_name", F.format_string("batch/%s/%s.json", "archive_day", "record_id")), load)
 
 

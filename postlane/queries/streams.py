@@ -133,8 +133,8 @@ QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY msg_timestamp, msg_pa
 def stream_dedup_recent(spark: SparkSession, folder: str) -> DataFrame:
     """The posts whose unique id was not sent in the hour before."""
     work = Workspace(spark)
-    table, quarantine, memory = work.table("posts"), work.table("unidentified"), work.table("recent_ids")
-    await_all(dedup.pass_unless_recent(Dataset(spark, folder).topic, table, quarantine, memory, work.run))
+    table = work.table("posts")
+    await_all(dedup.pass_unless_recent(Dataset(spark, folder).topic, table, work.table("unidentified"), work.run))
     return table.read()
 
 
@@ -166,7 +166,7 @@ def stream_trending_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The ten tags on most posts, for windows of 24 hours that start every six."""
     work = Workspace(spark)
     table = work.keyed_table("trending", monitors.TRENDING_KEY)
-    await_all(monitors.rank_trending_tags(Dataset(spark, folder).topic, table, work.table("sightings"), work.run))
+    await_all(monitors.rank_trending_tags(Dataset(spark, folder).topic, table, work.run))
     return table.read()
 
 
@@ -189,7 +189,7 @@ def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that arrived more than an hour behind their partition."""
     work = Workspace(spark)
     table = work.table("late")
-    await_all(monitors.flag_late_messages(Dataset(spark, folder).topic, table, work.table("newest"), work.run))
+    await_all(monitors.flag_late_messages(Dataset(spark, folder).topic, table, work.run))
     return table.read()
 
 

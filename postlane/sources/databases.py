@@ -15,6 +15,8 @@ from postlane.sources.sinks import Load
 
 log = logging.getLogger(__name__)
 
+CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+
 # JDBC connection properties, and the environment variables that they are taken from.
 _ENVIRONMENT = {"user": "POSTLANE_JDBC_USER", "password": "POSTLANE_JDBC_PASSWORD", "driver": "POSTLANE_JDBC_CLASS"}
 
@@ -141,10 +143,9 @@ class CassandraTable:
     spark: SparkSession
     keyspace: str
     name: str
-    source_format: str = "org.apache.spark.sql.cassandra"
 
     def read(self) -> DataFrame:
-        return self.spark.read.format(self.source_format).options(keyspace=self.keyspace, table=self.name).load()
+        return self.spark.read.format(CASSANDRA_FORMAT).options(keyspace=self.keyspace, table=self.name).load()
 
     def has(self, load: Load) -> bool:
         """Loads are not recorded here. Repeating one costs time but changes nothing."""
@@ -161,4 +162,4 @@ class CassandraTable:
         if newest_by:
             columns.append(F.unix_micros(newest_by[0]).alias("written_at"))
             options["writetime"] = "written_at"
-        rows.select(*columns).write.format(self.source_format).options(**options).mode("append").save()
+        rows.select(*columns).write.format(CASSANDRA_FORMAT).options(**options).mode("append").save()

@@ -258,12 +258,6 @@ def upsert_by_day(rows: DataFrame, tables: Mapping[date, KeyedTable], folder: st
             table.create(schema)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The rows at a path: those of a table of any kind, or plain Parquet."""
-    table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
-
-
 def _write_days(rows: DataFrame, path: str) -> dict[str, str]:
     """Writes one subfolder per value of ``day``, and returns their names by day."""
     rows.write.partitionBy("day").parquet(path)

@@ -14,12 +14,16 @@ from postlane.schema import MESSAGE
 from postlane.sources.folders import Folder, parquet_stream
 from postlane.sources.sinks import Load
 
+KAFKA_FORMAT = "kafka"
+
 # monotonically_increasing_id numbers the rows of a task below this value.
 _OFFSETS_PER_LOAD = 2**33
 _TIME_HEADER = "sent_at_micros"
 
 
 class Topic(Protocol):
+    spark: SparkSession
+
     def read(self) -> DataFrame:
         """All messages that are on the topic now, in the shape of ``schema.MESSAGE``."""
 
@@ -58,13 +62,13 @@ class KafkaTopic:
             F.col("msg_value").alias("value"),
             F.map_entries(headers).cast("array<struct<key:string,value:binary>>").alias("headers"),
         )
-        records.write.format("kafka").options(**self._connection(), topic=self.name).mode("append").save()
+        records.write.format(KAFKA_FORMAT).options(**self._connection(), topic=self.name).mode("append").save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _messages(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.format("kafka").options(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
+        reader = reader.format(KAFKA_FORMAT).options(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
         records = reader.options(**self._connection()).load().withColumn("headers", _header_map(F.col("headers")))
         sent_at = F.timestamp_micros(F.col("headers")[_TIME_HEADER].try_cast("bigint"))
         return records.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlane.operators.clean import content_digest, fully_cleaned, to_served, to_streamed
-from postlane.operators.decode import message_posts, messages_without
+from postlane.operators.decode import keyed_message_posts, message_posts, messages_without
 from postlane.operators.skew import look_up, offset_block
 from postlane.operators.validate import VALID, check_messages
 from postlane.schema import KEYED_CONTENT, MESSAGE_ORDER, POST
@@ -24,7 +24,7 @@ def append_fully_cleaned(topic: Topic, table: AppendSink, quarantine: AppendSink
     """Appends each post with braces stripped, tags as a list and videos marked. Keyless messages are quarantined."""
 
     def write(messages: DataFrame, load: Load) -> None:
-        posts = message_posts(messages, KEYED_CONTENT).where(F.col("index").isNotNull())
+        posts = keyed_message_posts(messages)
         quarantine.append(messages_without(messages, "index"), load)
         table.append(fully_cleaned(posts, "time_stamp", "msg_partition", "msg_offset"), load)
 

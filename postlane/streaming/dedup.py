@@ -47,52 +47,50 @@ def pass_unless_recent(
     topic: Topic,
     table: AppendSink,
     quarantine: AppendSink,
-    memory: Table,
     run: StreamRun,
     horizon: timedelta = timedelta(hours=1),
     lateness: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
     """Appends a post unless another message with its ``unique_id`` was sent within ``horizon`` before it.
 
-    A message that is overtaken by a later one within the horizon counts as the repeat. ``memory`` keeps
-    ids for the horizon plus ``lateness`` behind the newest message, so its size follows the stream's rate
+    A message that is overtaken by a later one within the horizon counts as the repeat. Ids are kept
+    for the horizon plus ``lateness`` behind the newest message, so the memory follows the stream's rate
     and not its age. A message that is later still is passed on, at the risk of repeating a post.
     """
+    memory = run.memory(topic.spark)
 
     def write(messages: DataFrame, load: Load) -> None:
-        # A slot is as long as the horizon, so only an id's first message in a slot can be no repeat.
-        arrived = (
-            _identified_posts(messages)
-            .groupBy("unique_id", time_slot(F.col("msg_timestamp"), horizon).alias("slot"))
-            .agg(
-                F.min("msg_timestamp").alias("first_sent"),
-                F.max("msg_timestamp").alias("last_sent"),
-                F.min_by(F.struct(*KEYED_CONTENT.names, "msg_timestamp"), F.struct(*MESSAGE_ORDER)).alias("post"),
-            )
-        )
-        sightings = arrived.unionByName(memory.read(), allowMissingColumns=True) if memory.exists() else arrived
+        forget_before = messages.select(F.max("msg_timestamp") - (horizon + lateness)).scalar()
+        sightings = _sightings(messages, horizon)
+        recent = _sightings(messages.where(F.col("msg_timestamp") >= forget_before), horizon).drop("post")
+        if memory.exists():
+            sightings = sightings.unionByName(memory.read(), allowMissingColumns=True)
+            recent = recent.unionByName(memory.read().where(~(F.col("last_sent") < forget_before).eqNullSafe(True)))
         quarantine.append(messages_without(messages, "unique_id"), load)
         table.append(_passed_on(_unrepeated(sightings, horizon)), load)
-        memory.replace(_recent(sightings, messages, horizon + lateness), load)
+        memory.replace(recent, load)
 
     return run.for_each_increment(topic.stream(), write)
 
 
+def _sightings(messages: DataFrame, horizon: timedelta) -> DataFrame:
+    """Collapses an id's messages per time slot as long as the horizon: all but the first are repeats of it."""
+    return (
+        _identified_posts(messages)
+        .groupBy("unique_id", time_slot(F.col("msg_timestamp"), horizon).alias("slot"))
+        .agg(
+            F.min("msg_timestamp").alias("first_sent"),
+            F.max("msg_timestamp").alias("last_sent"),
+            F.min_by(F.struct(*KEYED_CONTENT.names, "msg_timestamp"), F.struct(*MESSAGE_ORDER)).alias("post"),
+        )
+        .drop("slot")
+    )
+
+
 def _unrepeated(sightings: DataFrame, horizon: timedelta) -> DataFrame:
     """The posts of those new sightings that no other sighting is near. Remembered sightings have no post."""
     in_order = Window.partitionBy("unique_id").orderBy("first_sent", F.col("post").isNotNull())
     sent_before = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    remembered = F.when(F.col("post").isNull(), F.col("first_sent"))
-    backwards = Window.partitionBy("unique_id").orderBy(F.desc("first_sent"))
-    overtaken_at = F.min(remembered).over(backwards)
+    overtaken_at = F.expr("lead(IF(post IS NULL, first_sent, NULL)) IGNORE NULLS").over(in_order)
     is_repeat = (sent_before >= F.col("first_sent") - horizon) | (overtaken_at <= F.col("first_sent") + horizon)
     return sightings.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat").eqNullSafe(True)).select("unique_id", "post.*")
-
-
-def _recent(sightings: DataFrame, messages: DataFrame, span: timedelta) -> DataFrame:
-    newest = messages.select(F.max("msg_timestamp")).scalar()
-    return (
-        sightings.where(F.col("last_sent") >= newest - span)
-        .groupBy("unique_id", "slot")
-        .agg(F.min("first_sent").alias("first_sent"), F.max("last_sent").alias("last_sent"))
-    )

@@ -15,7 +15,6 @@ from postlane.operators.skew import offset_block
 from postlane.schema import MESSAGE_ORDER, post_fields
 from postlane.scratch import cached
 from postlane.sources.sinks import AppendSink, KeyedSink, Load
-from postlane.sources.tables import Table
 from postlane.sources.topics import Topic
 from postlane.streaming.runner import StreamRun
 
@@ -48,12 +47,13 @@ def count_hourly(topic: Topic, table: KeyedSink, run: StreamRun) -> StreamingQue
     return run.for_each_increment(counts, lambda totals, _: table.upsert(totals), output_mode="update")
 
 
-def rank_trending_tags(topic: Topic, table: KeyedSink, memory: Table, run: StreamRun, size: int = 10) -> StreamingQuery:
+def rank_trending_tags(topic: Topic, table: KeyedSink, run: StreamRun, size: int = 10) -> StreamingQuery:
     """Keeps the tags on most posts current, for windows of 24 hours that start every six.
 
-    Each increment adds to ``memory`` in which windows each post carried each tag. Only the windows that it
+    Each increment adds to the memory in which windows each post carried each tag. Only the windows that it
     touches are then counted again and upserted, under ``TRENDING_KEY``.
     """
+    memory = run.memory(topic.spark)
 
     def write(posts: DataFrame, load: Load) -> None:
         sent = posts.select("index", "tag_list", F.inline(_windows_of(F.col("msg_timestamp"))))
@@ -102,12 +102,13 @@ def _rank_windows(sightings: DataFrame, touched: dict[int, int], size: int) -> D
 
 
 def flag_late_messages(
-    topic: Topic, table: AppendSink, memory: Table, run: StreamRun, tolerance: timedelta = timedelta(hours=1)
+    topic: Topic, table: AppendSink, run: StreamRun, tolerance: timedelta = timedelta(hours=1)
 ) -> StreamingQuery:
     """Appends the messages that lie more than ``tolerance`` behind the newest one before them in their partition.
 
-    ``memory`` keeps each partition's newest time. A partition's messages must arrive in offset order.
+    Each partition's newest time is remembered. A partition's messages must arrive in offset order.
     """
+    memory = run.memory(topic.spark)
 
     def write(messages: DataFrame, load: Load) -> None:
         with cached(messages):

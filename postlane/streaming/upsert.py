@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from postlane.operators.clean import to_served
-from postlane.operators.decode import keyed_line_posts, keyless_line_posts, message_posts, messages_without
+from postlane.operators.decode import keyed_line_posts, keyed_message_posts, keyless_line_posts, messages_without
 from postlane.operators.pick import last_per_key
 from postlane.schema import KEYED_CONTENT, MESSAGE_ORDER, PLACE_IN_FILE
 from postlane.sources.archives import Archive
@@ -26,7 +26,7 @@ def upsert_topic(topic: Topic, table: KeyedSink, quarantine: AppendSink, run: St
     newest_by = ("time_stamp", "msg_partition", "msg_offset")
 
     def write(messages: DataFrame, load: Load) -> None:
-        posts = message_posts(messages, KEYED_CONTENT).where(F.col("index").isNotNull())
+        posts = keyed_message_posts(messages)
         latest = last_per_key(posts.select(*MESSAGE_ORDER, *KEYED_CONTENT.names), ["index"], MESSAGE_ORDER)
         quarantine.append(messages_without(messages, "index"), load)
         table.upsert(to_served(latest, *newest_by), load, newest_by=newest_by)
