@@ -1,7 +1,8 @@
 """Proposing a category for posts that lack one, from their words and tags.
 
-The model is multinomial naive Bayes over hashed terms. It trains in one pass, and its size is fixed
-by ``MAX_WEIGHTS``, whatever the number of posts and words.
+The model is complement naive Bayes (Rennie et al., 2003) over hashed terms, which unlike the plain kind
+does not favour large categories. It trains in one pass, and its size is bounded by ``MAX_WEIGHTS``,
+whatever the number of posts and words.
 """
 
 import json
@@ -29,7 +30,7 @@ _REPORT = "accuracy.json"
 
 
 def _examples(served: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description", "tags")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     tags = F.transform(F.array_compact("tags"), lambda tag: F.concat(F.lit("#"), F.lower(F.trim(tag))))
     known = normalised_label(F.col("category"))
     return served.select(
@@ -53,7 +54,7 @@ def train(served: DataFrame) -> PipelineModel | None:
     hashed_terms = min(MAX_HASHED_TERMS, MAX_WEIGHTS // len(categories))
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms, binary=True),
-        NaiveBayes(smoothing=0.05, rawPredictionCol="", probabilityCol=""),
+        NaiveBayes(modelType="complement", smoothing=0.05, rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(training))

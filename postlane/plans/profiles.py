@@ -91,7 +91,8 @@ def most_repeated_posts(messages: DataFrame, share: float = 0.005) -> DataFrame:
         .groupBy("sketch_group")
         .agg(F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(index, {tracked})").alias("sketch"))
     )
-    merged = sketches.agg(
+    # Grouped by a constant, because Spark cannot combine zero sketches into one.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("messages").alias("messages"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})").alias("candidates"),
     )

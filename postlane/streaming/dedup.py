@@ -60,12 +60,14 @@ def pass_unless_recent(
     memory = run.memory(topic.spark)
 
     def write(messages: DataFrame, load: Load) -> None:
+        if memory.exists() and messages.isEmpty():
+            return
         forget_before = messages.select(F.max("msg_timestamp") - (horizon + lateness)).scalar()
         sightings = _sightings(messages, horizon)
         recent = _sightings(messages.where(F.col("msg_timestamp") >= forget_before), horizon).drop("post")
         if memory.exists():
             sightings = sightings.unionByName(memory.read(), allowMissingColumns=True)
-            recent = recent.unionByName(memory.read().where(~(F.col("last_sent") < forget_before).eqNullSafe(True)))
+            recent = recent.unionByName(memory.read().where(F.col("last_sent") >= forget_before))
         quarantine.append(messages_without(messages, "unique_id"), load)
         table.append(_passed_on(_unrepeated(sightings, horizon)), load)
         memory.replace(recent, load)
@@ -93,4 +95,5 @@ def _unrepeated(sightings: DataFrame, horizon: timedelta) -> DataFrame:
     sent_before = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     overtaken_at = F.expr("lead(IF(post IS NULL, first_sent, NULL)) IGNORE NULLS").over(in_order)
     is_repeat = (sent_before >= F.col("first_sent") - horizon) | (overtaken_at <= F.col("first_sent") + horizon)
-    return sightings.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat").eqNullSafe(True)).select("unique_id", "post.*")
+    is_passed = F.col("post").isNotNull() & ~F.coalesce(is_repeat, F.lit(False))
+    return sightings.withColumn("is_passed", is_passed).where("is_passed").select("unique_id", "post.*")

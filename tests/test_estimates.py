@@ -7,7 +7,6 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from postlane.plans import categories, profiles
 from postlane.queries import archive, audits, intake, reads, reports
@@ -45,10 +44,11 @@ def assert_distinct_estimates(report, sent):
 
 def assert_hot_posts(report, sent):
     counts = Counter(row["post_index"] for row in sent if row["post_index"] is not None)
+    total = counts.total()
     estimates = {row["site_index"]: row["estimated_messages"] for row in report}
-    assert {index for index, count in counts.items() if count >= 0.005 * counts.total()} <= set(estimates)
+    assert {index for index, count in counts.items() if count >= 0.005 * total} <= set(estimates)
     for index, estimate in estimates.items():
-        assert counts[index] >= 0.004 * counts.total() and abs(estimate - counts[index]) <= 0.0005 * counts.total()
+        assert counts[index] >= 0.004 * total and abs(estimate - counts[index]) <= 0.0005 * total
 
 
 def test_distinct_posts(spark, folder, sent):
