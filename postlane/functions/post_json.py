@@ -1,4 +1,11 @@
-"""Posts from and to JSON text."""
+"""Reading posts from JSON text, keeping whatever can be read.
+
+Unknown fields are ignored and absent ones are null. An integer field is null unless it holds a JSON
+integer that fits; a text field that holds no string gives the value's JSON text. Anything but one
+well-formed JSON object in UTF-8 is a post of nulls.
+
+A sound post is parsed once, straight into the schema. Only a damaged one is read again member by member.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,61 +15,30 @@ from postlane.functions import json_text
 from postlane.functions.binding import let
 from postlane.schema import POST, TEXT
 
-_ASCII_JSON = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
-_UNICODE_ESCAPES_OR_OTHER_TEXT = r"(?:\\u[0-9A-F]{4})++|(?:[^\\]++|\\[^u])++"
-
 
-def _salvaged(members: Column, schema: StructType) -> Column:
-    def read(field: StructField) -> Column:
-        value = json_text.member(members, field.name)
-        return json_text.as_text(value) if field.dataType == TEXT else json_text.as_integer(value, field.dataType)
-
-    return F.struct(*[read(field).alias(field.name) for field in schema])
-
-
-def read_post(text: Column, schema: StructType = POST) -> Column:
-    """A JSON text as one post, keeping whatever can be read.
-
-    Unknown fields are ignored and absent ones are null. An integer field is null unless it holds a JSON
-    integer that fits; a text field that holds no string gives the value's JSON text. Anything but one
-    well-formed JSON object is a post of nulls. Only damaged texts are parsed a second time.
-    """
-    return F.coalesce(
-        json_text.parse_strictly(text, schema),
-        let(json_text.object_members(text, schema.names), lambda members: _salvaged(members, schema)),
-    )
+def read_post(value: Column, schema: StructType = POST) -> Column:
+    """A JSON text, or its bytes, as one post with the fields of the schema."""
+    text = json_text.utf8_text(value)
+    salvaged = let(json_text.object_members(text, schema.names), lambda members: _salvaged(members, schema))
+    return F.coalesce(json_text.parse_strictly(text, schema), salvaged)
 
 
 def read_line(line: Column, schema: StructType = POST) -> Column:
     """The posts on a non-blank line of an archive file: one, or one per element of an array of objects."""
-    objects = F.when(line.rlike(r"\A[ \t]*\["), json_text.array_members(line, schema.names))
-    return F.coalesce(
-        let(json_text.parse_strictly(line, schema), lambda post: F.when(post.isNotNull(), F.array(post))),
-        F.transform(
-            F.coalesce(objects, F.array(json_text.object_members(line, schema.names))),
-            lambda members: _salvaged(members, schema),
-        ),
-    )
+    text = json_text.utf8_text(line)
+    listed = F.when(text.rlike(r"\A[ \t]*\["), json_text.array_members(text, schema.names))
+    objects = F.coalesce(listed, F.array(json_text.object_members(text, schema.names)))
+    salvaged = F.transform(objects, lambda members: _salvaged(members, schema))
+    return F.coalesce(let(json_text.parse_strictly(text, schema), _alone_in_list), salvaged)
 
 
-def wire_text(post: Column) -> Column:
-    """A post struct in the topic's format, which is that of Python's ``json.dumps``.
+def _salvaged(members: Column, schema: StructType) -> Column:
+    def read(field: StructField) -> Column:
+        value = json_text.member(members, field.name)
+        return json_text.as_text(value) if field.dataType == TEXT else json_text.as_integer(value, field.dataType)
 
-    The text is pure ASCII with lower-case escapes, names null fields, and has one space after each
-    separating colon and comma.
-    """
-    compact = F.to_json(post, _ASCII_JSON)
-    # Quotes inside strings are escaped, so this matches field names only. It misses the first name,
-    # whose colon is the first of the text.
-    spaced = let(
-        F.regexp_replace(compact, r',"(\w++)":', ', "$1": '),
-        lambda text: F.overlay(text, F.lit(" "), F.instr(text, ":") + 1, 0),
-    )
-    lowered = let(spaced, lambda text: F.when(text.contains("\\u"), _lower_case_escapes(text)).otherwise(text))
-    return F.replace(lowered, F.lit("\x7f"), F.lit("\\u007f"))
+    return F.struct(*[read(field).alias(field.name) for field in schema])
 
 
-def _lower_case_escapes(text: Column) -> Column:
-    pieces = F.regexp_extract_all(text, F.lit(_UNICODE_ESCAPES_OR_OTHER_TEXT), 0)
-    lowered = F.transform(pieces, lambda piece: F.when(piece.startswith("\\u"), F.lower(piece)).otherwise(piece))
-    return F.array_join(lowered, "")
+def _alone_in_list(post: Column) -> Column:
+    return F.when(post.isNotNull(), F.array(post))

@@ -9,20 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlane.functions.binding import built_once
-from postlane.functions.json_text import utf8_text
 from postlane.functions.post_json import read_line, read_post
 from postlane.functions.text import is_blank, split_lines
-from postlane.schema import INDEX_ONLY, KEYED_CONTENT, MESSAGE_ORDER, POST, post_fields
-
-
-@built_once
-def _post_of_value(schema: StructType) -> Column:
-    return read_post(utf8_text(F.col("msg_value")), schema)
-
-
-@built_once
-def _posts_of_line(schema: StructType) -> Column:
-    return read_line(utf8_text(F.col("line")), schema)
+from postlane.operators.refusal import REFUSAL, refuse
+from postlane.schema import ARCHIVE_ORDER, KEYED_CONTENT, MESSAGE_ORDER, POST
 
 
 def message_posts(messages: DataFrame, schema: StructType = POST) -> DataFrame:
@@ -31,14 +21,15 @@ def message_posts(messages: DataFrame, schema: StructType = POST) -> DataFrame:
 
 
 def keyed_message_posts(messages: DataFrame, schema: StructType = KEYED_CONTENT) -> DataFrame:
-    """The messages whose post has an index, with its fields."""
-    return message_posts(messages, schema).where(F.col("index").isNotNull())
+    """The time, position and post of the messages whose post has an index."""
+    return message_posts(messages, schema).dropna(subset="index").select(*MESSAGE_ORDER, *schema.names)
 
 
-def messages_without(messages: DataFrame, field: str) -> DataFrame:
-    """The unchanged messages whose post lacks the field, with a ``reason``, ready for a quarantine."""
-    lacking = message_posts(messages, post_fields(field)).where(F.col(field).isNull())
-    return lacking.select(*MESSAGE_ORDER, "msg_value", F.lit(f"no_{field}").alias("reason"))
+def screened_message_posts(messages: DataFrame, schema: StructType = KEYED_CONTENT, key: str = "index") -> DataFrame:
+    """The time, position and post of all messages. One whose post lacks the key is refused with its bytes."""
+    posts = message_posts(messages, schema)
+    screened = refuse(posts, F.col(key).isNull(), *MESSAGE_ORDER, "msg_value", F.lit(f"no_{key}").alias("reason"))
+    return screened.select(*MESSAGE_ORDER, *schema.names, REFUSAL)
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -53,12 +44,23 @@ def line_posts(lines: DataFrame, schema: StructType = POST) -> DataFrame:
     return lines.select("*", posts.alias("element", "post")).select(*lines.columns, "element", "post.*")
 
 
-def keyed_line_posts(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The posts of the archive lines that have an index."""
-    return line_posts(lines, schema).where(F.col("index").isNotNull())
+def keyed_line_posts(lines: DataFrame, schema: StructType = KEYED_CONTENT) -> DataFrame:
+    """The place in the archive and the fields of the archived posts that have an index."""
+    return line_posts(lines, schema).dropna(subset="index").select(*ARCHIVE_ORDER, *schema.names)
 
 
-def keyless_line_posts(lines: DataFrame) -> DataFrame:
-    """File, place and unchanged line of each archived post without an index, ready for a quarantine."""
-    keyless = line_posts(lines, INDEX_ONLY).where(F.col("index").isNull())
-    return keyless.select("ingest_date", "file_path", "element", "line", F.lit("no_index").alias("reason"))
+def screened_line_posts(lines: DataFrame, schema: StructType = KEYED_CONTENT) -> DataFrame:
+    """The place, file time and fields of all archived posts. One without an index is refused with its line."""
+    evidence = ["ingest_date", "file_path", "element", "line", F.lit("no_index").alias("reason")]
+    screened = refuse(line_posts(lines, schema), F.col("index").isNull(), *evidence)
+    return screened.select(*ARCHIVE_ORDER, "modified_at", *schema.names, REFUSAL)
+
+
+@built_once
+def _post_of_value(schema: StructType) -> Column:
+    return read_post(F.col("msg_value"), schema)
+
+
+@built_once
+def _posts_of_line(schema: StructType) -> Column:
+    return read_line(F.col("line"), schema)

@@ -6,33 +6,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[[Column, Column], Column]
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
-    chosen = rows.groupBy(*key).agg(
-        choose(F.struct(*others), F.struct(*order)).alias("chosen"), F.count("*").alias("copies")
-    )
-    return chosen.select(*key, "chosen.*", "copies")
-
-
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole first row in that order, nulls lowest, with the key's number of rows as ``copies``."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return _one_per_key(rows, key, order, F.min)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole last row in that order, nulls lowest, with the key's number of rows as ``copies``."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _one_per_key(rows, key, order, F.max)
 
 
 def first_per_id(rows: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
     """Like ``first_per_key``, but a row with a null id matches no other and stays. The order must be total."""
-    unmatched = F.when(F.col(id_column).isNull(), F.struct(*order))
-    return first_per_key(rows.withColumn("unmatched", unmatched), [id_column, "unmatched"], order).drop("unmatched")
+    return _one_per_id(rows, id_column, order, F.min, within=())
+
+
+def last_per_id(rows: DataFrame, id_column: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Like ``first_per_id``, for the last row. Rows that differ in the columns ``within`` do not compete."""
+    return _one_per_id(rows, id_column, order, F.max, within)
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], size: int, rank: str) -> DataFrame:
-    """The first ``size`` rows of each group, numbered from 1 in the column named by ``rank``."""
+    """The first ``size`` rows of each group, numbered from 1 in the column named by ``rank``.
+
+    Spark turns the filter on the rank into a limit that each task applies before the shuffle.
+    """
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
     return ranked.where(F.col(rank) <= size)
+
+
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
+) -> DataFrame:
+    # Structs compare field by field, so a row that leads with the order is its own sort key.
+    others = [name for name in rows.columns if name not in key]
+    row = F.struct(*dict.fromkeys(name for name in (*order, *others) if name not in key))
+    chosen = rows.groupBy(*key).agg(choose(row).alias("chosen"), F.count("*").alias("copies"))
+    return chosen.select(*key, *[f"chosen.{name}" for name in others], "copies")
+
+
+def _one_per_id(
+    rows: DataFrame, id_column: str, order: Sequence[str], choose: Callable[[Column], Column], within: Sequence[str]
+) -> DataFrame:
+    marked = rows.withColumn("unmatched", F.when(F.col(id_column).isNull(), F.struct(*order)))
+    return _one_per_key(marked, [id_column, *within, "unmatched"], order, choose).drop("unmatched")

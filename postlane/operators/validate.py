@@ -1,4 +1,7 @@
-"""Checking requests, messages and source rows against the eleven required fields of a post."""
+"""Checking requests, messages and source rows against the eleven required fields of a post.
+
+A text that is a regular post in the wire format passes at once. Only the others are examined field by field.
+"""
 
 from collections.abc import Callable
 
@@ -9,28 +12,76 @@ from pyspark.sql.types import DataType
 from postlane.functions import json_text
 from postlane.functions.binding import built_once, let
 from postlane.functions.text import is_blank
+from postlane.functions.wire_format import is_regular, wire_text
 from postlane.schema import POST, TEXT
 
 VALID = "valid"
 
 
-def _exact_type(value: Column, data_type: DataType) -> Column:
-    return json_text.as_string(value) if data_type == TEXT else json_text.as_integer(value, data_type)
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Each request with its post as a ``message`` in the wire format, or else a ``reason`` and its ``bad_fields``.
 
+    Senders are met halfway: a text field may hold a number, which is kept as written, and an integer
+    field may hold a string of digits. The reason is not_object, missing_field or wrong_type.
+    """
+    return requests.select("*", F.inline(F.array(_request_verdict())))
 
-def _convertible_type(value: Column, data_type: DataType) -> Column:
-    if data_type == TEXT:
-        converted = F.when(json_text.is_number(value), value)
-    else:
-        converted = F.regexp_extract(json_text.as_string(value), r"\A[0-9]+\z", 0).try_cast(data_type)
-    return F.coalesce(_exact_type(value, data_type), converted)
 
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Each message with the fields of its post and a ``status``.
 
-def _null_fields(value_of: Callable[[str], Column]) -> Column:
-    return F.array_compact(F.array(*[F.when(F.isnull(value_of(name)), name) for name in POST.names]))
+    Messages have passed the intake, so their types must be exact. The status is the first that applies
+    of empty, malformed, not_object, missing_field, wrong_type and valid.
+    """
+    return messages.select("*", F.inline(F.array(_message_verdict()))).select(*messages.columns, "post.*", "status")
+
+
+def check_source_rows(source: DataFrame) -> DataFrame:
+    """Each source row as a post, with its ``message``, or else a ``reason`` and its null fields as ``bad_fields``."""
+    posts = source.withColumnRenamed("post_index", "index").withColumn("bad_fields", _null_fields(F.col))
+    is_valid = F.size("bad_fields") == 0
+    message = F.when(is_valid, wire_text(F.struct(*POST.names)))
+    return posts.withColumns({"message": message, "reason": F.when(~is_valid, "missing_field")})
+
+
+@built_once
+def _request_verdict() -> Column:
+    def verdict(message: Column, reason: Column, bad_fields: Column) -> Column:
+        return F.struct(message.alias("message"), reason.alias("reason"), bad_fields.alias("bad_fields"))
+
+    def conclude(found: Column) -> Column:
+        return verdict(F.when(found.reason.isNull(), wire_text(found.post)), found.reason, found.bad_fields)
+
+    body = F.col("body")
+    members = json_text.object_members(json_text.utf8_text(body), POST.names, numbers_as_written=True)
+    examined = let(let(members, lambda bound: _examine(bound, _convertible_type)), conclude)
+    return F.when(is_regular(body), verdict(body, F.lit(None), F.array())).otherwise(examined)
+
+
+@built_once
+def _message_verdict() -> Column:
+    value = F.col("msg_value")
+    text = json_text.utf8_text(value)
+
+    def verdict(post: Column, status: Column) -> Column:
+        return F.struct(post.alias("post"), status.alias("status"))
+
+    def conclude(found: Column) -> Column:
+        status = (
+            F.when(found.reason.isNull(), VALID)
+            .when(found.reason != "not_object", found.reason)
+            .when(value.isNull() | is_blank(text), "empty")
+            .when(json_text.is_json_value(text), found.reason)
+            .otherwise("malformed")
+        )
+        return verdict(found.post, status)
 
+    members = json_text.object_members(text, POST.names)
+    examined = let(let(members, lambda bound: _examine(bound, _exact_type)), conclude)
+    return F.when(is_regular(value), verdict(F.from_json(value.cast("string"), POST), F.lit(VALID))).otherwise(examined)
 
-def _verdict(members: Column, read_field: Callable[[Column, DataType], Column]) -> Column:
+
+def _examine(members: Column, read_field: Callable[[Column, DataType], Column]) -> Column:
     """The ``post`` in a JSON object, the ``bad_fields`` that read as null, and a ``reason`` unless all is well."""
 
     def given(name: str) -> Column:
@@ -50,49 +101,17 @@ def _verdict(members: Column, read_field: Callable[[Column, DataType], Column])
     return let(fields, lambda post: let(_null_fields(post.getField), lambda bad_fields: judge(post, bad_fields)))
 
 
-@built_once
-def _request_verdict() -> Column:
-    members = json_text.object_members(json_text.utf8_text(F.col("body")), POST.names, numbers_as_written=True)
-    return let(members, lambda bound: _verdict(bound, _convertible_type))
-
-
-@built_once
-def _message_verdict() -> Column:
-    members = json_text.object_members(json_text.utf8_text(F.col("msg_value")), POST.names)
-    return let(members, lambda bound: _verdict(bound, _exact_type))
-
-
-def _with_verdict(rows: DataFrame, verdict: Column) -> DataFrame:
-    return rows.select("*", F.inline(F.array(verdict))).select(*rows.columns, "post.*", "bad_fields", "reason")
-
-
-def check_requests(requests: DataFrame) -> DataFrame:
-    """Each request with the post in its ``body``, its ``bad_fields`` and the ``reason`` to refuse it, if any.
-
-    Senders are met halfway: a text field may hold a number, which is kept as written, and an integer
-    field may hold a string of digits. The reason is not_object, missing_field or wrong_type.
-    """
-    return _with_verdict(requests, _request_verdict())
-
+def _exact_type(value: Column, data_type: DataType) -> Column:
+    return json_text.as_string(value) if data_type == TEXT else json_text.as_integer(value, data_type)
 
-def check_messages(messages: DataFrame) -> DataFrame:
-    """Each message with its post and a ``status``.
 
-    Messages have passed the intake, so their types must be exact. The status is the first that applies
-    of empty, malformed, not_object, missing_field, wrong_type and valid.
-    """
-    text, reason = json_text.utf8_text(F.col("msg_value")), F.col("reason")
-    status = (
-        F.when(reason.isNull(), VALID)
-        .when(reason != "not_object", reason)
-        .when(F.col("msg_value").isNull() | is_blank(text), "empty")
-        .when(json_text.is_json_value(text), reason)
-        .otherwise("malformed")
-    )
-    return _with_verdict(messages, _message_verdict()).withColumn("status", status).drop("reason", "bad_fields")
+def _convertible_type(value: Column, data_type: DataType) -> Column:
+    if data_type == TEXT:
+        converted = F.when(json_text.is_number(value), value)
+    else:
+        converted = F.regexp_extract(json_text.as_string(value), r"\A[0-9]+\z", 0).try_cast(data_type)
+    return F.coalesce(_exact_type(value, data_type), converted)
 
 
-def check_source_rows(source: DataFrame) -> DataFrame:
-    """Each source row as a post, with its null fields as ``bad_fields`` and a ``reason`` if it has any."""
-    posts = source.withColumnRenamed("post_index", "index").withColumn("bad_fields", _null_fields(F.col))
-    return posts.withColumn("reason", F.when(F.size("bad_fields") > 0, "missing_field"))
+def _null_fields(value_of: Callable[[str], Column]) -> Column:
+    return F.array_compact(F.array(*[F.when(F.isnull(value_of(name)), name) for name in POST.names]))

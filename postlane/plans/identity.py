@@ -20,8 +20,7 @@ def first_by_unique_id(lines: DataFrame) -> DataFrame:
 
 def first_by_index(messages: DataFrame) -> DataFrame:
     """The earliest message's post for each index, with ``first_seen`` and ``copies``."""
-    posts = keyed_message_posts(messages, POST).select(*MESSAGE_ORDER, *POST.names)
-    first = first_per_key(posts, ["index"], MESSAGE_ORDER)
+    first = first_per_key(keyed_message_posts(messages, POST), ["index"], MESSAGE_ORDER)
     renamed = first.withColumnsRenamed({"index": "post_index", "msg_timestamp": "first_seen"})
     return renamed.select(*SOURCE_POST.names, "first_seen", "copies")
 

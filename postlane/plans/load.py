@@ -11,33 +11,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlane.functions.json_text import utf8_text
 from postlane.functions.post_json import read_line
 from postlane.functions.text import is_blank, split_lines
 from postlane.functions.times import parse_day
+from postlane.operators import refusal
 from postlane.operators.clean import SERVED_CONTENT, comparable_content, to_served
-from postlane.operators.decode import keyed_line_posts, keyless_line_posts
-from postlane.operators.pick import last_per_key
-from postlane.schema import ARCHIVE_ORDER, CONTENT_FIELDS, INDEX_ONLY, KEYED_CONTENT
+from postlane.operators.decode import keyed_line_posts, screened_line_posts
+from postlane.operators.pick import last_per_id, last_per_key
+from postlane.schema import ARCHIVE_ORDER, CONTENT_FIELDS, INDEX_ONLY, SERVED_POST
 from postlane.sources.archives import Archive, Days
-from postlane.sources.sinks import KeyedSink, Load
-from postlane.sources.tables import DailyTable, KeyedTable, Table, upsert_by_day
+from postlane.sources.folders import Folder
+from postlane.sources.sinks import Draft, KeyedSink, Load
+from postlane.sources.tables import DailyTable, KeyedTable, Table, write_labelled
 
 log = logging.getLogger(__name__)
 
 
-def _last_posts(lines: DataFrame, key: Sequence[str] = ("index",)) -> DataFrame:
-    posts = keyed_line_posts(lines, KEYED_CONTENT).select(*ARCHIVE_ORDER, *KEYED_CONTENT.names)
-    return last_per_key(posts, key, ARCHIVE_ORDER)
-
-
-def _load_days(archive: Archive, days: Sequence[date], table: KeyedSink, quarantine: DailyTable, *loads: Load) -> None:
-    lines = archive.lines(days)
-    quarantine.replace_days(keyless_line_posts(lines), days)
-    table.upsert(to_served(_last_posts(lines), "ingest_date"), *loads)
-    log.info("loaded %s", ", ".join(map(str, days)))
-
-
 def load_day(archive: Archive, day: str | date, table: KeyedSink, quarantine: DailyTable) -> None:
     """Cleans one archived day and upserts it. The day's last post of each index replaces the whole stored row."""
     _load_days(archive, [parse_day(day)], table, quarantine)
@@ -67,22 +56,45 @@ def backfill(
     return pending
 
 
+def _load_days(archive: Archive, days: Sequence[date], table: KeyedSink, quarantine: DailyTable, *loads: Load) -> None:
+    last = last_per_id(screened_line_posts(archive.lines(days)), "index", ARCHIVE_ORDER)
+    with table.split(to_served(last, "ingest_date", refusal.REFUSAL)) as (posts, keyless):
+        quarantine.replace_days(keyless, days)
+        table.upsert(posts, *loads)
+    log.info("loaded %s", ", ".join(map(str, days)))
+
+
 def load_day_tables(
     archive: Archive, days: Days, folder: str, quarantine: DailyTable, prefix: str = "posts_"
 ) -> dict[str, KeyedTable]:
-    """Cleans each day into a keyed table of its own, ``<folder>/<prefix>YYYY_MM_DD``, and returns them by name."""
-    names = {day: prefix + day.isoformat().replace("-", "_") for day in (archive.days() if days is None else days)}
-    tables = {day: KeyedTable(archive.spark, f"{folder}/{name}") for day, name in names.items()}
-    lines = archive.lines(list(names))
-    quarantine.replace_days(keyless_line_posts(lines), names)
-    upsert_by_day(to_served(_last_posts(lines, ["ingest_date", "index"]), "ingest_date"), tables, folder)
-    return {names[day]: table for day, table in tables.items()}
+    """Cleans each day into a keyed table of its own, ``<folder>/<prefix>YYYY_MM_DD``, and returns them by name.
+
+    One job writes the drafts of all days, and each table then takes its own over.
+    """
+    spark, days = archive.spark, archive.days() if days is None else days
+    last = last_per_id(screened_line_posts(archive.lines(days)), "index", ARCHIVE_ORDER, within=["ingest_date"])
+    posts = to_served(last, "ingest_date", refusal.REFUSAL)
+
+    parent = Folder(spark, folder)
+    drafts = parent.reserve("_drafts-")
+    label = F.when(refusal.is_refused(), "refused").otherwise(F.col("ingest_date").cast("string"))
+    written = write_labelled(posts, label, parent, drafts, expected=["refused", *map(str, days)])
+    quarantine.replace_days(refusal.refused(Draft(spark, parent.path_of(written["refused"]), posts.schema).read()), days)
+
+    tables = {}
+    for day in dict.fromkeys(days):
+        name = f"{prefix}{day:%Y_%m_%d}"
+        tables[name] = KeyedTable(spark, parent.path_of(name))
+        tables[name].upsert(Draft(spark, parent.path_of(written[str(day)]), SERVED_POST))
+    parent.discard(drafts)
+    return tables
 
 
 def load_source(source: DataFrame, table: KeyedSink, quarantine: Table) -> None:
     """Refreshes the keyed table from the source database. Stored posts that the source lacks stay.
 
     Source rows have no time, so among those with one index the greatest wins, which makes the merge repeatable.
+    The database applies the two filters on the key, so no row is fetched twice.
     """
     has_key, order = F.col("post_index").isNotNull(), ("unique_id", *CONTENT_FIELDS)
     quarantine.replace(source.where(~has_key).withColumn("reason", F.lit("no_index")))
@@ -91,16 +103,14 @@ def load_source(source: DataFrame, table: KeyedSink, quarantine: Table) -> None:
 
 def day_changes(archive: Archive, day: str | date, served: DataFrame) -> DataFrame:
     """A dry run of ``load_day``: per post of the day, whether it would be inserted, updated or left the same."""
-    incoming = to_served(_last_posts(archive.lines([parse_day(day)])), "copies")
-    compared = incoming.select("site_index", "copies", comparable_content().alias("new")).join(
-        served.select("site_index", comparable_content().alias("old")), "site_index", "left"
-    )
+    last = last_per_key(keyed_line_posts(archive.lines([parse_day(day)])), ["index"], ARCHIVE_ORDER)
+    incoming = to_served(last, "copies").select("site_index", "copies", comparable_content().alias("new"))
+    compared = incoming.join(served.select("site_index", comparable_content().alias("old")), "site_index", "left")
+
     old, new = F.col("old"), F.col("new")
-    changed = F.array_compact(
-        F.array(*[F.when(old.isNotNull() & ~old[name].eqNullSafe(new[name]), name) for name in SERVED_CONTENT])
-    )
+    changed = [F.when(old.isNotNull() & ~old[name].eqNullSafe(new[name]), name) for name in SERVED_CONTENT]
     kind = F.when(old.isNull(), "insert").when(F.size("changed_columns") > 0, "update").otherwise("same")
-    return compared.withColumn("changed_columns", changed).select(
+    return compared.withColumn("changed_columns", F.array_compact(F.array(*changed))).select(
         "site_index", kind.alias("change_kind"), "changed_columns", F.col("copies").alias("day_posts")
     )
 
@@ -108,7 +118,7 @@ def day_changes(archive: Archive, day: str | date, served: DataFrame) -> DataFra
 def write_load_log(archive: Archive, days: Days, table: DailyTable) -> None:
     """Records for each archived file how many of its posts can be loaded, and an outcome that sums it up."""
     lines = F.filter(split_lines(F.col("file_content")), lambda line: ~is_blank(line))
-    indexes = F.flatten(F.transform(lines, lambda line: read_line(utf8_text(line), INDEX_ONLY)["index"]))
+    indexes = F.flatten(F.transform(lines, lambda line: read_line(line, INDEX_ONLY)["index"]))
     counted = (
         archive.files(days)
         .select("file_path", "ingest_date", indexes.alias("indexes"))

@@ -1,13 +1,13 @@
 """Getting posts onto a topic: from requests, from the source database and from the archive.
 
-Each job sends what it refuses to a quarantine, and lets a failed publish fail the job.
+Each job reads its input once, sends what it refuses to a quarantine, and lets a failed publish fail the job.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlane.functions.json_text import is_json_object, utf8_text
-from postlane.functions.post_json import wire_text
+from postlane.operators.refusal import REFUSAL, refuse
 from postlane.operators.validate import check_requests, check_source_rows
 from postlane.schema import POST
 from postlane.sources.archives import Archive, Days
@@ -17,38 +17,26 @@ from postlane.sources.topics import Topic
 # The header that ties a message to the request it came from.
 REQUEST_HEADER = "request_id"
 
-
-def _post_message() -> Column:
-    return wire_text(F.struct(*POST.names)).cast("binary").alias("msg_value")
+_REFUSED_REQUEST = ("request_id", "received_at", "reason", "bad_fields", "body")
 
 
 def refused_requests(requests: DataFrame) -> DataFrame:
     """The requests that hold no valid post, unchanged, with the reason and the fields at fault."""
-    refused = check_requests(requests).where(F.col("reason").isNotNull())
-    return refused.select("request_id", "received_at", "reason", "bad_fields", "body")
+    return check_requests(requests).where(F.col("reason").isNotNull()).select(*_REFUSED_REQUEST)
 
 
 def publish_requests(requests: DataFrame, topic: Topic, quarantine: AppendSink, load: Load) -> None:
     """Publishes each valid request as one message of exactly the eleven fields, timed by its arrival."""
-    messages = (
-        check_requests(requests)
-        .where(F.col("reason").isNull())
-        .select(
-            F.col("received_at").alias("msg_timestamp"),
-            _post_message(),
-            F.create_map(F.lit(REQUEST_HEADER), F.col("request_id").cast("string")).alias("msg_headers"),
-        )
-    )
-    quarantine.append(refused_requests(requests), load)
-    topic.publish(messages, load)
+    screened = refuse(check_requests(requests), F.col("reason").isNotNull(), *_REFUSED_REQUEST)
+    headers = F.create_map(F.lit(REQUEST_HEADER), F.col("request_id").cast("string")).alias("msg_headers")
+    messages = screened.select(*_message(F.col("received_at"), F.col("message")), headers, REFUSAL)
+    _publish(messages, topic, quarantine, load)
 
 
 def publish_source(source: DataFrame, topic: Topic, quarantine: AppendSink, load: Load) -> None:
     """Publishes each source row that has no null field, as often as it occurs."""
-    checked = check_source_rows(source)
-    valid = checked.where(F.col("reason").isNull())
-    quarantine.append(checked.where(F.col("reason").isNotNull()), load)
-    topic.publish(valid.select(F.current_timestamp().alias("msg_timestamp"), _post_message()), load)
+    screened = refuse(check_source_rows(source), F.col("reason").isNotNull(), *POST.names, "bad_fields", "reason")
+    _publish(screened.select(*_message(F.current_timestamp(), F.col("message")), REFUSAL), topic, quarantine, load)
 
 
 def republish_archive(archive: Archive, days: Days, topic: Topic, quarantine: AppendSink, load: Load) -> None:
@@ -56,11 +44,16 @@ def republish_archive(archive: Archive, days: Days, topic: Topic, quarantine: Ap
 
     This lets a stream consumer be rebuilt after the original messages have expired.
     """
-    lines = archive.lines(days)
-    is_object = is_json_object(utf8_text(F.col("line")))
-    refused = lines.where(~is_object).select("ingest_date", "file_path", "line", F.lit("not_object").alias("reason"))
-    messages = lines.where(is_object).select(
-        F.col("modified_at").alias("msg_timestamp"), F.col("line").cast("binary").alias("msg_value")
-    )
-    quarantine.append(refused, load)
-    topic.publish(messages, load)
+    evidence = ["ingest_date", "file_path", "line", F.lit("not_object").alias("reason")]
+    screened = refuse(archive.lines(days), ~is_json_object(utf8_text(F.col("line"))), *evidence)
+    _publish(screened.select(*_message(F.col("modified_at"), F.col("line")), REFUSAL), topic, quarantine, load)
+
+
+def _message(time: Column, text: Column) -> tuple[Column, Column]:
+    return time.alias("msg_timestamp"), text.cast("binary").alias("msg_value")
+
+
+def _publish(messages: DataFrame, topic: Topic, quarantine: AppendSink, load: Load) -> None:
+    with topic.split(messages) as (accepted, refused):
+        quarantine.append(refused, load)
+        topic.publish(accepted, load)

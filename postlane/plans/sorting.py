@@ -1,21 +1,27 @@
-"""Jobs that store posts in sorted order. ``operators.ordering.with_positions`` numbers their tables."""
+"""Jobs that store posts in sorted order. ``operators.ordering.with_positions`` numbers their tables.
+
+A sort reads its input twice, first for a sample and then for the rows. Posts from the archive are
+therefore stored before they are sorted, so that its many small files are opened and parsed only once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlane.operators.clean import fully_cleaned, with_serving_names, with_video_flag
-from postlane.operators.decode import keyed_line_posts, keyless_line_posts, line_posts
+from postlane.operators.decode import line_posts, screened_line_posts
 from postlane.operators.ordering import sort_rows
-from postlane.operators.pick import first_per_id, first_per_key
+from postlane.operators.pick import first_per_id
+from postlane.operators.refusal import REFUSAL, is_refused
 from postlane.schema import ARCHIVE_ORDER, IDENTIFIED_CONTENT, POST
+from postlane.scratch import stored
 from postlane.sources.archives import Archive, Days
 from postlane.sources.tables import DailyTable, Table
 
 
 def sort_archive(archive: Archive, days: Days, table: Table) -> None:
     """Stores every archived post, with all its fields, by category, then index, then title."""
-    posts = with_serving_names(line_posts(archive.lines(days)).select(*POST.names))
-    table.replace(sort_rows(posts, ["category", "site_index", "title"]))
+    with stored(with_serving_names(line_posts(archive.lines(days)).select(*POST.names))) as posts:
+        table.replace(sort_rows(posts, ["category", "site_index", "title"]))
 
 
 def sort_videos_first(streamed: DataFrame, table: Table) -> None:
@@ -30,9 +36,11 @@ def clean_archive(archive: Archive, days: Days, table: Table, quarantine: DailyT
     Duplicates go, first by ``unique_id`` and then by index, keeping the first archived post. Braces are
     stripped and tags split, and the posts are stored by category with videos first.
     """
-    lines = archive.lines(days)
-    posts = keyed_line_posts(lines, IDENTIFIED_CONTENT).select(*ARCHIVE_ORDER, *IDENTIFIED_CONTENT.names)
+    posts = screened_line_posts(archive.lines(days), IDENTIFIED_CONTENT).drop("modified_at")
+    # A refused post must not displace a sound one that has its unique id.
+    posts = posts.withColumn("unique_id", F.when(~is_refused(), F.col("unique_id")))
     one_per_id = first_per_id(posts, "unique_id", ARCHIVE_ORDER).drop("unique_id", "copies")
-    cleaned = fully_cleaned(first_per_key(one_per_id, ["index"], ARCHIVE_ORDER))
-    quarantine.replace_days(keyless_line_posts(lines), days)
-    table.replace(sort_rows(cleaned, ["category", F.desc("is_video"), "site_index"]))
+    one_per_index = first_per_id(one_per_id, "index", ARCHIVE_ORDER)
+    with table.split(fully_cleaned(one_per_index, REFUSAL)) as (cleaned, keyless):
+        quarantine.replace_days(keyless, days)
+        table.replace(sort_rows(cleaned.read(), ["category", F.desc("is_video"), "site_index"]))

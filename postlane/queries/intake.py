@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlane.functions.post_json import wire_text
+from postlane.functions.wire_format import wire_text
 from postlane.operators.decode import message_posts
 from postlane.plans import publish, serving
 from postlane.queries import sql_parts as sql

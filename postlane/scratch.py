@@ -1,4 +1,8 @@
-"""Working space in the folder that the cluster shares through ``spark.checkpoint.dir``."""
+"""Working space in the folder that the cluster shares through ``spark.checkpoint.dir``.
+
+Rows that are stored there survive the loss of any executor. An application's files share one parent
+folder, which can be expired once it has ended.
+"""
 
 import tempfile
 import uuid
@@ -7,28 +11,28 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postlane-"))
-    return context.getCheckpointDir()
+from postlane.sources.folders import Folder
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path. An application's paths share one parent, which can be expired once it has ended."""
-    return f"{_shared_folder(spark)}/postlane-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """An unused path."""
+    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Computes the rows once and stores them, which cuts their lineage and survives lost executors."""
-    folder = new_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Computes the rows once and stores them, which cuts their lineage."""
+    return _written_to(new_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialise``, for rows that are needed only for the length of the block."""
+    folder = Folder(rows.sparkSession, _application_folder(rows.sparkSession))
+    name = folder.reserve("stored-")
+    try:
+        yield _written_to(folder.path_of(name), rows)
+    finally:
+        folder.discard(name)
 
 
 @contextmanager
@@ -38,3 +42,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _written_to(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="postlane-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/postlane-{context.applicationId}"

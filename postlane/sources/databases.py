@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlane.sources.sinks import Load
+from postlane.sources.sinks import AppendSink, KeyedSink, Load
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def jdbc_properties() -> dict[str, str]:
 
 
 @dataclass(frozen=True)
-class JdbcTable:
+class JdbcTable(AppendSink):
     """A relational table, read and written over at most ``connections`` connections at a time."""
 
     spark: SparkSession
@@ -134,7 +134,7 @@ def _quoted(connection, columns: Sequence[str]) -> list[str]:
 
 
 @dataclass(frozen=True)
-class CassandraTable:
+class CassandraTable(KeyedSink):
     """An existing Cassandra table, which upserts by itself. Needs the Spark Cassandra Connector.
 
     Hosts and credentials come from the session's ``spark.cassandra.*`` settings.

@@ -14,23 +14,26 @@ def file_stream(spark: SparkSession, files_per_increment: int | None = None) ->
     return reader.option("maxFilesPerTrigger", files_per_increment) if files_per_increment else reader
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_increment: int | None = None) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, path: str, schema: StructType, files_per_increment: int | None = None
+) -> DataFrame:
     """A Parquet file, or all that appear below a folder, as a stream."""
     return file_stream(spark, files_per_increment).schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 class Folder:
-    """Lists, renames and keeps small notes. Rows never pass through here."""
+    """Lists, renames and keeps small notes. Rows never pass through here.
+
+    PySpark has no file API of its own, so this is where the library uses Hadoop's.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         location = self._path_class(str(path))
         self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._reserved: set[str] = set()
         self.path: str = self._system.makeQualified(location).toString()
 
-    def _child(self, name: str):
-        return self._path_class(self.path, name)
-
     def path_of(self, name: str) -> str:
         """The full path of a name in this folder. A name that is a full path already stays as it is."""
         return self._child(name).toString()
@@ -45,6 +48,22 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._child(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def make(self, name: str) -> None:
+        """Creates a subfolder unless it exists."""
+        self._system.mkdirs(self._child(name))
+
+    def reserve(self, prefix: str) -> str:
+        """A new, random name for something that the caller is about to write."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._reserved.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Removes what was written under a name that this very object reserved. Anything else is left alone."""
+        if name in self._reserved or name.rpartition("/")[0] in self._reserved:
+            self._system.delete(self._child(name), True)
+            self._reserved.discard(name)
+
     def move_in(self, source: str, name: str) -> None:
         """Gives a finished file or folder its final name, which must be free."""
         target = self._child(name)
@@ -53,6 +72,7 @@ class Folder:
             raise FileExistsError(f"{self.path_of(name)} exists already; is another job writing here?")
         if not self._system.rename(self._child(source), target):
             raise OSError(f"could not move {self.path_of(source)} to {self.path_of(name)}")
+        self._reserved.discard(source)
 
     def read_note(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -63,10 +83,13 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Creates a small text file that appears whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = self.reserve("_draft-")
         stream = self._system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         self.move_in(draft, name)
+
+    def _child(self, name: str):
+        return self._path_class(self.path, name)

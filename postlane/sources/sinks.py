@@ -1,10 +1,15 @@
 """What the jobs ask of the places they write to."""
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from postlane.operators import refusal
+from postlane.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -18,17 +23,51 @@ class Load:
     number: int = 0
 
 
-class AppendSink(Protocol):
-    def append(self, rows: DataFrame, load: Load) -> None:
+@dataclass(frozen=True)
+class Draft:
+    """Rows in a Parquet folder that no reader sees yet. The table it was written for takes it over without a copy."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
+# What a sink is given to write: any DataFrame, or what its own ``split`` returned.
+Rows = DataFrame | Draft
+
+
+class Sink:
+    def split(self, rows: DataFrame) -> AbstractContextManager[tuple[Rows, DataFrame]]:
+        """Computes rows with a ``refusal`` column once, and gives the accepted ones and the evidence on the refused.
+
+        Both are valid for the length of the block, in which the accepted rows should be written to this sink.
+        """
+        return _split_in_cache(rows)
+
+
+class AppendSink(Sink, ABC):
+    @abstractmethod
+    def append(self, rows: Rows, load: Load) -> None:
         """Adds all the rows or none, and does nothing if this load was added before."""
 
 
-class KeyedSink(Protocol):
-    def upsert(self, rows: DataFrame, *loads: Load, newest_by: Sequence[str] = ()) -> None:
+class KeyedSink(Sink, ABC):
+    @abstractmethod
+    def upsert(self, rows: Rows, *loads: Load, newest_by: Sequence[str] = ()) -> None:
         """Stores the rows, one per key, each in place of the stored row with its key.
 
         With ``newest_by``, a stored row that is greater in those columns stays.
         """
 
+    @abstractmethod
     def has(self, load: Load) -> bool:
         """Whether the load is known to be stored."""
+
+
+@contextmanager
+def _split_in_cache(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    with cached(rows):
+        yield refusal.accepted(rows), refusal.refused(rows)

@@ -1,103 +1,88 @@
 """Parquet tables that a stopped job cannot damage.
 
-Every write goes to a new folder, a *part*. Only then does a small note under ``_versions`` list the
-parts that now make up the table, so readers see a write whole or not at all, on object stores too.
-Nothing is overwritten or deleted; ``unused_folders`` tells a retention job what it may remove.
+Plain Parquet has neither an atomic write nor an upsert. Every write therefore goes to a new folder, a
+*part*, and only then does a small note list the parts that now make up the table. Readers see a write
+whole or not at all, on object stores too.
+
+Parts that a reader may be using are never removed; ``unused_folders`` tells a retention job what can go.
 A table has one writer at a time.
 """
 
-import json
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postlane.operators import refusal
 from postlane.sources.folders import Folder
-from postlane.sources.sinks import Load
+from postlane.sources.sinks import AppendSink, Draft, KeyedSink, Load, Rows
+from postlane.sources.versions import Part, Version, VersionLog
 
 # Streams add a part per increment. This many of equal rank are merged into one, and a row is merged
-# at most MAX_MERGES times, so neither reads nor writes slow down as a table ages.
+# at most MAX_MERGES times, so neither reads nor writes slow down much as a table ages.
 PARTS_PER_MERGE = 32
 MAX_MERGES = 2
 
+_PARTS = "parts/"
 
-@dataclass
-class _Part:
-    folder: str
-    merges: int = 0
-    day: str | None = None
-
-
-@dataclass
-class _Version:
-    number: int = 0
-    columns: list[dict] = field(default_factory=list)
-    parts: list[_Part] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
-    key: list[str] = field(default_factory=list)
-    newest_by: list[str] = field(default_factory=list)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson({"fields": self.columns})
 
-    def add_columns(self, schema: StructType) -> None:
-        known = {column.name: column.dataType.simpleString() for column in self.schema}
-        for column in schema:
-            if column.name not in known:
-                self.columns.append(column.jsonValue())
-            elif known[column.name] != column.dataType.simpleString():
-                raise TypeError(f"{column.name} is stored as {known[column.name]}, not {column.dataType.simpleString()}")
-
-    def record(self, loads: Iterable[Load]) -> None:
-        self.loads.update((load.writer, load.number) for load in loads)
-
-
-class Table:
+class Table(AppendSink):
     """A table that can be appended to or replaced."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._log = VersionLog(self._folder)
+        self._taken_over: set[str] = set()
         self.path = self._folder.path
-        self._latest = max((int(name.removesuffix(".json")) for name in self._folder.names("_versions")), default=0)
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self._log.current().number > 0
 
     def has(self, load: Load) -> bool:
-        return self._current().loads.get(load.writer, -1) >= load.number
+        return self._log.current().has(load)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
         version = self._existing()
-        return self._combined(version, version.parts)
+        return self._rows(version, version.parts)
 
     def create(self, schema: StructType, starting_from: str | None = None) -> None:
         """Creates the table unless it exists: empty, or with existing Parquet data, which is not copied."""
         if not self.exists():
-            version = _Version(parts=[_Part(Folder(self.spark, starting_from).path)] if starting_from else [])
+            version = Version(parts=[Part(Folder(self.spark, starting_from).path)] if starting_from else [])
             version.add_columns(schema)
             self._commit(version)
 
-    def append(self, rows: DataFrame, load: Load) -> None:
-        if not self.has(load):
-            self._add(self._write(rows), rows.schema, [load], self._current())
-
-    def replace(self, rows: DataFrame, *loads: Load) -> None:
+    @contextmanager
+    def split(self, rows: DataFrame) -> Iterator[tuple[Draft, DataFrame]]:
+        """Writes accepted and refused rows side by side in one job. The accepted ones can become a part as they are."""
+        folder = self._folder.reserve(_PARTS)
+        label = F.when(refusal.is_refused(), "refused").otherwise("accepted")
+        written = write_labelled(rows, label, self._folder, folder, expected=["accepted", "refused"])
+        accepted, refused = written["accepted"], written["refused"]
+        yield (
+            Draft(self.spark, self._folder.path_of(accepted), refusal.accepted(rows).schema),
+            refusal.refused(Draft(self.spark, self._folder.path_of(refused), rows.schema).read()),
+        )
+        self._folder.discard(refused if accepted in self._taken_over else folder)
+        self._taken_over.discard(accepted)
+
+    def append(self, rows: Rows, load: Load) -> None:
+        version = self._log.current()
+        if not version.has(load):
+            self._add(version, rows, [load])
+
+    def replace(self, rows: Rows, *loads: Load) -> None:
         """Makes the rows the table's whole content. They may be computed from the table itself."""
-        if self._has_all(loads):
-            return
-        version = self._current()
-        version.columns, version.parts, version.newest_by = [], [_Part(self._write(rows))], []
-        version.add_columns(rows.schema)
-        version.record(loads)
-        self._commit(version)
+        version = self._log.current()
+        if not version.has(*loads):
+            version.columns, version.parts, version.newest_by = [], [], []
+            self._add(version, rows, loads)
 
     def compact(self) -> None:
         """Rewrites the table as one part, so that reading it is a plain scan."""
@@ -107,67 +92,67 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced parts and unfinished writes, which can go once no running job uses them."""
-        used = {"/".join(part.folder.split("/")[:2]) for part in self._current().parts}
-        written = (f"parts/{name}" for name in self._folder.names("parts"))
+        used = {"/".join(part.folder.split("/")[:2]) for part in self._log.current().parts}
+        written = (_PARTS + name for name in self._folder.names(_PARTS))
         return [self._folder.path_of(folder) for folder in written if folder not in used]
 
-    def _has_all(self, loads: Sequence[Load]) -> bool:
-        return bool(loads) and all(self.has(load) for load in loads)
-
-    def _current(self) -> _Version:
-        while self._folder.has(_note_name(self._latest + 1)):
-            self._latest += 1
-        if not self._latest:
-            return _Version()
-        note = json.loads(self._folder.read_note(_note_name(self._latest)))
-        return _Version(**{**note, "parts": [_Part(**part) for part in note["parts"]]})
-
-    def _existing(self) -> _Version:
-        version = self._current()
+    def _existing(self) -> Version:
+        version = self._log.current()
         if not version.number:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return version
 
-    def _commit(self, version: _Version) -> None:
-        version.number += 1
-        self._folder.write_note(_note_name(version.number), json.dumps(asdict(version)))
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = _new_part_name()
-        rows.write.parquet(self._folder.path_of(folder))
+    def _commit(self, version: Version) -> None:
+        self._log.commit(version)
+
+    def _store(self, rows: Rows) -> str:
+        """Gets the rows into a folder below the table, and returns its name."""
+        if isinstance(rows, Draft) and rows.path.startswith(f"{self.path}/{_PARTS}"):
+            folder = rows.path.removeprefix(f"{self.path}/")
+            self._taken_over.add(folder)
+            return folder
+        folder = self._folder.reserve(_PARTS)
+        if isinstance(rows, Draft):
+            self._folder.move_in(rows.path, folder)
+        else:
+            rows.write.parquet(self._folder.path_of(folder))
         return folder
 
-    def _add(self, folder: str, schema: StructType, loads: Iterable[Load], version: _Version) -> None:
-        version.add_columns(schema)
-        version.parts.append(_Part(folder))
+    def _add(self, version: Version, rows: Rows, loads: Iterable[Load]) -> None:
+        version.add_columns(rows.schema)
+        version.parts.append(Part(self._store(rows), is_ordered=bool(version.newest_by)))
         version.record(loads)
         self._commit(version)
         for merges in range(MAX_MERGES):
             if [part.merges for part in version.parts[-PARTS_PER_MERGE:]] == [merges] * PARTS_PER_MERGE:
                 self._merge_last(version, PARTS_PER_MERGE, merges + 1)
 
-    def _merge_last(self, version: _Version, count: int, merges: int) -> None:
-        merged = self._write(self._combined(version, version.parts[-count:]))
-        version.parts[-count:] = [_Part(merged, merges)]
+    def _merge_last(self, version: Version, count: int, merges: int) -> None:
+        merged = self._store(self._rows(version, version.parts[-count:]))
+        version.parts[-count:] = [Part(merged, merges, is_ordered=bool(version.newest_by))]
         self._commit(version)
 
-    def _scan(self, version: _Version, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(self, version: Version, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], version.schema).limit(0)
         return self.spark.read.schema(version.schema).parquet(*[self._folder.path_of(part.folder) for part in parts])
 
-    def _combined(self, version: _Version, parts: Sequence[_Part]) -> DataFrame:
-        """The rows of consecutive parts; for a keyed table, only the winner of each key."""
+    def _rows(self, version: Version, parts: Sequence[Part]) -> DataFrame:
+        """The rows of consecutive parts; for a keyed table, only the winner of each key.
+
+        The oldest part is the large one. It is only joined with the keys that were written since, so it is
+        not shuffled as long as those are few enough for Spark to broadcast.
+        """
         if not version.key or len(parts) < 2:
             return self._scan(version, parts)
-        if version.newest_by:
-            return self._winners(version, parts)
-        # The oldest part is the large one. It only has to lose the keys that were written again.
-        changes = self._winners(version, parts[1:])
-        kept = self._scan(version, parts[:1]).join(changes, version.key, "anti")
-        return changes.unionByName(kept)
-
-    def _winners(self, version: _Version, parts: Sequence[_Part]) -> DataFrame:
+        oldest, changes = self._scan(version, parts[:1]), self._winners(version, parts[1:])
+        if parts[0].is_ordered:
+            same_key = [changes[name] == oldest[name] for name in version.key]
+            is_late = _order_of(changes, version) < _order_of(oldest, version)
+            changes = changes.join(oldest, [*same_key, is_late], "anti")
+        return changes.unionByName(oldest.join(changes, version.key, "anti"))
+
+    def _winners(self, version: Version, parts: Sequence[Part]) -> DataFrame:
         if len(parts) == 1:
             return self._scan(version, parts)
         scans = (self._scan(version, [part]).withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
@@ -177,7 +162,7 @@ class Table:
         return ranked.where(F.col("_rank") == 1).drop("_part", "_rank")
 
 
-class KeyedTable(Table):
+class KeyedTable(Table, KeyedSink):
     """A table with one row per key.
 
     An upsert writes only the rows it is given, whatever the table's size. Reading resolves each key.
@@ -187,36 +172,28 @@ class KeyedTable(Table):
         super().__init__(spark, path)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, *loads: Load, newest_by: Sequence[str] = ()) -> None:
+    def upsert(self, rows: Rows, *loads: Load, newest_by: Sequence[str] = ()) -> None:
         """Stores the rows, one per key, each in place of the stored row with its key.
 
         With ``newest_by``, a stored row that is greater in those columns stays, and rows stored without
-        them count as oldest. All later upserts must then name the same columns.
+        them count as oldest. All later upserts must then name the same columns. A null key fails the
+        write; a draft is taken as it is, since its job has refused such rows already.
         """
-        if not self._has_all(loads):
-            version = self._ordered_by(newest_by)
-            self._add(self._write(self._refusing_null_keys(rows)), rows.schema, loads, version)
-
-    def upsert_folder(self, path: str, schema: StructType) -> None:
-        """Upserts a Parquet folder that was written for this table, by moving it in."""
-        version, folder = self._ordered_by(()), _new_part_name()
-        self._folder.move_in(path, folder)
-        self._add(folder, schema, (), version)
-
-    def append(self, rows: DataFrame, load: Load) -> None:
-        self.upsert(rows, load)
-
-    def _ordered_by(self, newest_by: Sequence[str]) -> _Version:
-        version = self._current()
+        version = self._log.current()
+        if version.has(*loads):
+            return
         if version.newest_by and version.newest_by != list(newest_by):
             raise ValueError(f"rows of {self.path} are ordered by {version.newest_by}, not by {list(newest_by)}")
         version.newest_by = list(newest_by)
-        return version
+        if isinstance(rows, DataFrame):
+            keys = {name: F.coalesce(name, F.raise_error(f"the key {name} is null")) for name in self.key}
+            rows = rows.withColumns(keys)
+        self._add(version, rows, loads)
 
-    def _refusing_null_keys(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.coalesce(name, F.raise_error(f"the key {name} is null")) for name in self.key})
+    def append(self, rows: Rows, load: Load) -> None:
+        self.upsert(rows, load)
 
-    def _commit(self, version: _Version) -> None:
+    def _commit(self, version: Version) -> None:
         if version.number and version.key != self.key:
             raise ValueError(f"{self.path} is keyed by {version.key}, not by {self.key}")
         version.key = self.key
@@ -227,7 +204,7 @@ class DailyTable(Table):
     """A table with one folder per ``ingest_date``, in which days are replaced and read on their own."""
 
     def days(self) -> list[date]:
-        return sorted(date.fromisoformat(part.day) for part in self._current().parts)
+        return sorted(date.fromisoformat(part.day) for part in self._log.current().parts)
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         version, wanted = self._existing(), {day.isoformat() for day in days}
@@ -235,38 +212,39 @@ class DailyTable(Table):
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] | None) -> None:
         """Makes the rows the content of those days, or of the whole table for None. Other days stay."""
-        version, folder = self._current(), _new_part_name()
+        version = self._log.current()
         version.add_columns(rows.schema)
-        written = _write_days(rows.withColumn("day", F.col("ingest_date")), self._folder.path_of(folder))
+        written = write_labelled(rows, F.col("ingest_date"), self._folder, self._folder.reserve(_PARTS))
         replaced = {*written, *(day.isoformat() for day in (self.days() if days is None else days))}
         version.parts = [part for part in version.parts if part.day not in replaced]
-        version.parts += [_Part(f"{folder}/{name}", day=day) for day, name in written.items()]
+        version.parts += [Part(folder, day=day) for day, folder in written.items()]
         self._commit(version)
 
 
-def upsert_by_day(rows: DataFrame, tables: Mapping[date, KeyedTable], folder: str) -> None:
-    """Upserts each ``ingest_date``'s rows into that day's table, creating it if need be.
-
-    One job writes all days to a draft in ``folder``, which must be on the tables' file system.
-    """
-    draft, schema = f"{folder}/_draft-{uuid.uuid4().hex}", rows.drop("ingest_date").schema
-    written = _write_days(rows.withColumnRenamed("ingest_date", "day"), draft)
-    for day, table in tables.items():
-        if day.isoformat() in written:
-            table.upsert_folder(Folder(table.spark, draft).path_of(written[day.isoformat()]), schema)
-        else:
-            table.create(schema)
+class MemoryTable(Table):
+    """What a stream carries from one increment to the next. Nobody else reads it, so what it replaces is removed."""
 
+    def replace(self, rows: Rows, *loads: Load) -> None:
+        before = self._log.current().parts
+        super().replace(rows, *loads)
+        after = self._log.current().parts
+        for part in before:
+            if part not in after:
+                self._folder.discard(part.folder)
 
-def _write_days(rows: DataFrame, path: str) -> dict[str, str]:
-    """Writes one subfolder per value of ``day``, and returns their names by day."""
-    rows.write.partitionBy("day").parquet(path)
-    return {name.removeprefix("day="): name for name in Folder(rows.sparkSession, path).names()}
 
+def write_labelled(
+    rows: DataFrame, label: Column, parent: Folder, name: str, expected: Iterable[str] = ()
+) -> dict[str, str]:
+    """Writes the rows below ``name`` with one subfolder per value of the label, and returns those by value.
 
-def _note_name(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+    The ``expected`` values get a subfolder even if no row has them.
+    """
+    rows.withColumn("label", label).write.partitionBy("label").parquet(parent.path_of(name))
+    for value in expected:
+        parent.make(f"{name}/label={value}")
+    return {subfolder.removeprefix("label="): f"{name}/{subfolder}" for subfolder in parent.names(name)}
 
 
-def _new_part_name() -> str:
-    return f"parts/{uuid.uuid4().hex}"
+def _order_of(rows: DataFrame, version: Version) -> Column:
+    return F.struct(*[rows[name] for name in version.newest_by])

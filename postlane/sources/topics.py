@@ -1,9 +1,8 @@
 """Message topics: Kafka, or a folder of Parquet files where there is no broker."""
 
-import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from postlane.schema import MESSAGE
 from postlane.sources.folders import Folder, parquet_stream
-from postlane.sources.sinks import Load
+from postlane.sources.sinks import Load, Sink
 
 KAFKA_FORMAT = "kafka"
 
@@ -21,21 +20,24 @@ _OFFSETS_PER_LOAD = 2**33
 _TIME_HEADER = "sent_at_micros"
 
 
-class Topic(Protocol):
+class Topic(Sink, ABC):
     spark: SparkSession
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """All messages that are on the topic now, in the shape of ``schema.MESSAGE``."""
 
+    @abstractmethod
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest on."""
 
+    @abstractmethod
     def publish(self, messages: DataFrame, load: Load) -> None:
         """Sends ``msg_timestamp``, ``msg_value`` and, if given, ``msg_headers``, without a key. Failure raises."""
 
 
 @dataclass(frozen=True)
-class KafkaTopic:
+class KafkaTopic(Topic):
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package; ``options`` go to that connector.
 
     Spark delivers to Kafka at least once, so a retried or repeated publish can double messages. It also
@@ -68,8 +70,9 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _messages(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.format(KAFKA_FORMAT).options(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
-        records = reader.options(**self._connection()).load().withColumn("headers", _header_map(F.col("headers")))
+        options = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+        records = reader.format(KAFKA_FORMAT).options(**options | self._connection()).load()
+        records = records.withColumn("headers", _header_map(F.col("headers")))
         sent_at = F.timestamp_micros(F.col("headers")[_TIME_HEADER].try_cast("bigint"))
         return records.select(
             F.col("partition").cast("bigint").alias("msg_partition"),
@@ -91,7 +94,7 @@ def _header_map(headers: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class FolderTopic:
+class FolderTopic(Topic):
     """Messages kept as Parquet: a dump of a topic, or the hand-over between jobs that run without a broker.
 
     Each load is published once, by renaming its finished folder.
@@ -113,6 +116,6 @@ class FolderTopic:
             return
         offset = F.monotonically_increasing_id() % _OFFSETS_PER_LOAD + len(folder.names()) * _OFFSETS_PER_LOAD
         placed = messages.withColumns({"msg_partition": F.spark_partition_id().cast("bigint"), "msg_offset": offset})
-        draft = f"_draft-{uuid.uuid4().hex}"
+        draft = folder.reserve("_draft-")
         placed.write.parquet(folder.path_of(draft))
         folder.move_in(draft, name)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlane.operators.clean import content_digest, fully_cleaned, to_served, to_streamed
-from postlane.operators.decode import keyed_message_posts, message_posts, messages_without
+from postlane.operators.decode import message_posts, screened_message_posts
+from postlane.operators.refusal import REFUSAL, refuse
 from postlane.operators.skew import look_up, offset_block
 from postlane.operators.validate import VALID, check_messages
 from postlane.schema import KEYED_CONTENT, MESSAGE_ORDER, POST
@@ -22,24 +23,23 @@ def append_cleaned(topic: Topic, table: AppendSink, run: StreamRun) -> Streaming
 
 def append_fully_cleaned(topic: Topic, table: AppendSink, quarantine: AppendSink, run: StreamRun) -> StreamingQuery:
     """Appends each post with braces stripped, tags as a list and videos marked. Keyless messages are quarantined."""
-
-    def write(messages: DataFrame, load: Load) -> None:
-        posts = keyed_message_posts(messages)
-        quarantine.append(messages_without(messages, "index"), load)
-        table.append(fully_cleaned(posts, "time_stamp", "msg_partition", "msg_offset"), load)
-
-    return run.for_each_increment(topic.stream(), write)
+    posts = fully_cleaned(screened_message_posts(topic.stream()), "time_stamp", "msg_partition", "msg_offset", REFUSAL)
+    return _append_screened(posts, table, quarantine, run)
 
 
 def append_validated(topic: Topic, table: AppendSink, quarantine: AppendSink, run: StreamRun) -> StreamingQuery:
     """Appends the valid posts to the table, and all other messages, unchanged and with a status, to the quarantine."""
+    screened = refuse(check_messages(topic.stream()), F.col("status") != VALID, *MESSAGE_ORDER, "msg_value", "status")
+    return _append_screened(screened.select(*MESSAGE_ORDER, *POST.names, REFUSAL), table, quarantine, run)
 
-    def write(messages: DataFrame, load: Load) -> None:
-        checked, is_valid = check_messages(messages), F.col("status") == VALID
-        quarantine.append(checked.where(~is_valid).select(*MESSAGE_ORDER, "msg_value", "status"), load)
-        table.append(checked.where(is_valid).select(*MESSAGE_ORDER, *POST.names), load)
 
-    return run.for_each_increment(topic.stream(), write)
+def _append_screened(stream: DataFrame, table: AppendSink, quarantine: AppendSink, run: StreamRun) -> StreamingQuery:
+    def write(rows: DataFrame, load: Load) -> None:
+        with table.split(rows) as (accepted, refused):
+            quarantine.append(refused, load)
+            table.append(accepted, load)
+
+    return run.for_each_increment(stream, write)
 
 
 def mark_changes(topic: Topic, served: DataFrame, table: AppendSink, run: StreamRun) -> StreamingQuery:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlane.functions.json_text import is_json_value, utf8_text
 from postlane.functions.times import utc_day
+from postlane.functions.wire_format import is_regular
 from postlane.schema import MESSAGE
 from postlane.sources.archives import TopicArchive
 from postlane.sources.topics import Topic
@@ -25,23 +26,22 @@ def archive_topic(
     archive: TopicArchive,
     run: StreamRun,
     clock: str = "archiver",
-    annotate: Callable[[Column], Column] | None = None,
+    annotate: Callable[[Column], Column] = lambda record: record,
 ) -> StreamingQuery:
     """Stores each well-formed JSON message as one line, exactly once and without applying a schema.
 
     Other messages go to the archive's quarantine with their bytes. ``annotate`` may add to a record
     from the other columns of its message.
     """
-    text = utf8_text(F.col("msg_value"))
-    # Well-formed JSON has line breaks only between its tokens, where a space means the same.
-    record = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    messages = topic.stream().withColumn("is_readable", is_json_value(text))
-    lines = messages.select(
-        F.when(F.col("is_readable"), archive.RECORD).otherwise(archive.QUARANTINE).alias("kind"),
-        utc_day(CLOCKS[clock]()).alias("ingest_date"),
-        F.when(F.col("is_readable"), annotate(record) if annotate else record)
-        .otherwise(F.to_json(F.struct(*MESSAGE.names), EXACT_TIMES))
-        .alias("value"),
+    record = F.col("record")
+    lines = (
+        topic.stream()
+        .withColumn("record", _as_one_line(F.col("msg_value")))
+        .select(
+            F.when(record.isNull(), archive.QUARANTINE).otherwise(archive.RECORD).alias("kind"),
+            utc_day(CLOCKS[clock]()).alias("ingest_date"),
+            F.coalesce(annotate(record), F.to_json(F.struct(*MESSAGE.names), EXACT_TIMES)).alias("value"),
+        )
     )
     return run.start(archive.writer(lines))
 
@@ -49,3 +49,11 @@ def archive_topic(
 def quarantined_messages(archive: TopicArchive) -> DataFrame:
     """The messages that the archiver could not read, as they were on the topic, with their ``ingest_date``."""
     return archive.quarantined().select("ingest_date", F.inline(F.array(F.from_json("value", MESSAGE, EXACT_TIMES))))
+
+
+def _as_one_line(value: Column) -> Column:
+    """The value's text without line breaks; null unless it is well-formed JSON."""
+    text = utf8_text(value)
+    # Well-formed JSON has line breaks only between its tokens, where a space means the same.
+    unbroken = F.regexp_replace(text, r"[\r\n]", " ")
+    return F.when(is_regular(value), value.cast("string")).when(is_json_value(text), unbroken)

@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlane.functions.times import time_slot
 from postlane.operators.clean import to_streamed
-from postlane.operators.decode import message_posts, messages_without
-from postlane.operators.pick import first_per_key
+from postlane.operators.decode import screened_message_posts
+from postlane.operators.pick import first_per_id
+from postlane.operators.refusal import REFUSAL
 from postlane.schema import IDENTIFIED_CONTENT, KEYED_CONTENT, MESSAGE_ORDER, STREAMED_POST
 from postlane.sources.sinks import AppendSink, Load
 from postlane.sources.tables import Table
@@ -21,24 +22,14 @@ from postlane.sources.topics import Topic
 from postlane.streaming.runner import StreamRun
 
 
-def _identified_posts(messages: DataFrame) -> DataFrame:
-    posts = message_posts(messages, IDENTIFIED_CONTENT).where(F.col("unique_id").isNotNull())
-    return posts.select(*MESSAGE_ORDER, *IDENTIFIED_CONTENT.names)
-
-
-def _passed_on(posts: DataFrame) -> DataFrame:
-    return to_streamed(posts, "unique_id").select("unique_id", *STREAMED_POST.names)
-
-
 def pass_once(topic: Topic, table: Table, quarantine: AppendSink, run: StreamRun) -> StreamingQuery:
     """Appends each ``unique_id``'s post once, however late it is sent again. The table itself is the memory."""
 
     def write(messages: DataFrame, load: Load) -> None:
-        posts = first_per_key(_identified_posts(messages), ["unique_id"], MESSAGE_ORDER)
-        if table.exists():
-            posts = posts.join(table.read(), "unique_id", "anti")
-        quarantine.append(messages_without(messages, "unique_id"), load)
-        table.append(_passed_on(posts), load)
+        first = first_per_id(_identified_posts(messages), "unique_id", MESSAGE_ORDER)
+        with table.split(_passed_on(first, REFUSAL)) as (posts, unidentified):
+            quarantine.append(unidentified, load)
+            table.append(_unseen(posts.read(), table.read()) if table.exists() else posts, load)
 
     return run.for_each_increment(topic.stream(), write)
 
@@ -60,30 +51,40 @@ def pass_unless_recent(
     memory = run.memory(topic.spark)
 
     def write(messages: DataFrame, load: Load) -> None:
-        if memory.exists() and messages.isEmpty():
-            return
-        forget_before = messages.select(F.max("msg_timestamp") - (horizon + lateness)).scalar()
-        sightings = _sightings(messages, horizon)
-        recent = _sightings(messages.where(F.col("msg_timestamp") >= forget_before), horizon).drop("post")
-        if memory.exists():
-            sightings = sightings.unionByName(memory.read(), allowMissingColumns=True)
-            recent = recent.unionByName(memory.read().where(F.col("last_sent") >= forget_before))
-        quarantine.append(messages_without(messages, "unique_id"), load)
-        table.append(_passed_on(_unrepeated(sightings, horizon)), load)
-        memory.replace(recent, load)
+        with memory.split(_sightings(messages, horizon)) as (draft, unidentified):
+            new = draft.read()
+            known = new.unionByName(memory.read(), allowMissingColumns=True) if memory.exists() else new
+            # An increment without posts has no newest message, and nothing is forgotten.
+            is_old = F.col("last_sent") < new.select(F.max("last_sent") - (horizon + lateness)).scalar()
+            quarantine.append(unidentified, load)
+            table.append(_passed_on(_unrepeated(known, horizon)), load)
+            memory.replace(known.where(~is_old.eqNullSafe(True)).drop("post"), load)
 
     return run.for_each_increment(topic.stream(), write)
 
 
+def _identified_posts(messages: DataFrame) -> DataFrame:
+    return screened_message_posts(messages, IDENTIFIED_CONTENT, key="unique_id")
+
+
+def _passed_on(posts: DataFrame, *kept: str) -> DataFrame:
+    return to_streamed(posts, "unique_id", *kept).select("unique_id", *STREAMED_POST.names, *kept)
+
+
+def _unseen(posts: DataFrame, history: DataFrame) -> DataFrame:
+    """The posts whose id the history lacks. It is first narrowed to their ids, so that it is scanned, not shuffled."""
+    return posts.join(history.select("unique_id").join(posts, "unique_id", "semi"), "unique_id", "anti")
+
+
 def _sightings(messages: DataFrame, horizon: timedelta) -> DataFrame:
     """Collapses an id's messages per time slot as long as the horizon: all but the first are repeats of it."""
     return (
         _identified_posts(messages)
-        .groupBy("unique_id", time_slot(F.col("msg_timestamp"), horizon).alias("slot"))
+        .groupBy("unique_id", time_slot(F.col("msg_timestamp"), horizon).alias("slot"), REFUSAL)
         .agg(
             F.min("msg_timestamp").alias("first_sent"),
             F.max("msg_timestamp").alias("last_sent"),
-            F.min_by(F.struct(*KEYED_CONTENT.names, "msg_timestamp"), F.struct(*MESSAGE_ORDER)).alias("post"),
+            F.min(F.struct(*MESSAGE_ORDER, *KEYED_CONTENT.names)).alias("post"),
         )
         .drop("slot")
     )
@@ -95,5 +96,5 @@ def _unrepeated(sightings: DataFrame, horizon: timedelta) -> DataFrame:
     sent_before = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     overtaken_at = F.expr("lead(IF(post IS NULL, first_sent, NULL)) IGNORE NULLS").over(in_order)
     is_repeat = (sent_before >= F.col("first_sent") - horizon) | (overtaken_at <= F.col("first_sent") + horizon)
-    is_passed = F.col("post").isNotNull() & ~F.coalesce(is_repeat, F.lit(False))
+    is_passed = F.col("post").isNotNull() & ~is_repeat.eqNullSafe(True)
     return sightings.withColumn("is_passed", is_passed).where("is_passed").select("unique_id", "post.*")

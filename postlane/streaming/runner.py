@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postlane.sources.sinks import Load
-from postlane.sources.tables import Table
+from postlane.sources.tables import MemoryTable
 
 
 @dataclass(frozen=True)
@@ -25,9 +25,9 @@ class StreamRun:
         """The run of one of several streams that make up a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def memory(self, spark: SparkSession) -> Table:
-        """A table for what the stream carries from one increment to the next. It lives and dies with the checkpoint."""
-        return Table(spark, f"{self.checkpoint}/memory")
+    def memory(self, spark: SparkSession) -> MemoryTable:
+        """A table for what the stream carries between increments. It lives and dies with the checkpoint."""
+        return MemoryTable(spark, f"{self.checkpoint}/memory")
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -7,13 +7,13 @@ it is. A late row therefore never replaces a newer one, however the stream is cu
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from postlane.operators.clean import to_served
-from postlane.operators.decode import keyed_line_posts, keyed_message_posts, keyless_line_posts, messages_without
-from postlane.operators.pick import last_per_key
+from postlane.operators.decode import screened_line_posts, screened_message_posts
+from postlane.operators.pick import last_per_id
+from postlane.operators.refusal import REFUSAL
 from postlane.schema import KEYED_CONTENT, MESSAGE_ORDER, PLACE_IN_FILE
 from postlane.sources.archives import Archive
 from postlane.sources.sinks import AppendSink, KeyedSink, Load
@@ -23,13 +23,10 @@ from postlane.streaming.runner import StreamRun
 
 def upsert_topic(topic: Topic, table: KeyedSink, quarantine: AppendSink, run: StreamRun) -> StreamingQuery:
     """Upserts each post's latest message. Keyless messages are quarantined."""
-    newest_by = ("time_stamp", "msg_partition", "msg_offset")
 
     def write(messages: DataFrame, load: Load) -> None:
-        posts = keyed_message_posts(messages)
-        latest = last_per_key(posts.select(*MESSAGE_ORDER, *KEYED_CONTENT.names), ["index"], MESSAGE_ORDER)
-        quarantine.append(messages_without(messages, "index"), load)
-        table.upsert(to_served(latest, *newest_by), load, newest_by=newest_by)
+        latest = last_per_id(screened_message_posts(messages), "index", MESSAGE_ORDER)
+        _upsert(latest, ("time_stamp", "msg_partition", "msg_offset"), table, quarantine, load)
 
     return run.for_each_increment(topic.stream(), write)
 
@@ -49,9 +46,13 @@ def upsert_archive(
     order = list(dict.fromkeys([*newest_by, "file_path", *PLACE_IN_FILE]))
 
     def write(increment: DataFrame, load: Load) -> None:
-        lines = archive.lines_of(increment)
-        latest = last_per_key(keyed_line_posts(lines, schema).select(*order, *KEYED_CONTENT.names), ["index"], order)
-        quarantine.append(keyless_line_posts(lines), load)
-        table.upsert(to_served(latest, *newest_by), load, newest_by=newest_by)
+        latest = last_per_id(screened_line_posts(archive.lines_of(increment), schema), "index", order)
+        _upsert(latest, newest_by, table, quarantine, load)
 
     return run.for_each_increment(archive.stream(), write)
+
+
+def _upsert(latest: DataFrame, newest_by: Sequence[str], table: KeyedSink, quarantine: AppendSink, load: Load) -> None:
+    with table.split(to_served(latest, *newest_by, REFUSAL)) as (posts, keyless):
+        quarantine.append(keyless, load)
+        table.upsert(posts, load, newest_by=newest_by)

@@ -101,6 +101,7 @@ _VALUES = [
 ]
 _PLAIN = post_text()
 _TEXTS = [
+    _PLAIN,
     *_VALUES,
     *("", " ", "\t\r\n", "hello there", "﻿" + _PLAIN, f" \t{_PLAIN}\r\n", json.dumps(post(), indent=2)),
     *(_PLAIN + tail for tail in (" x", "}", "]", "]}", ",", ',"x":1', _PLAIN, "," + _PLAIN, "\x00", "/**/")),
@@ -111,7 +112,8 @@ _TEXTS = [
     *(with_raw(**{name: value}) for name in ("index", "downloaded", "title", "extra") for value in _VALUES),
     *(with_raw(**{name: '"x"'}) for name in ("error", "values", "envelope_closed")),
     '{"title": "cut\n, "index": 3}',
-    post_text(description='long "text" \\ é ' * 5_000, follower_count=1.5),
+    *(post_text(description='long "text" \\ é ' * 5_000, follower_count=count) for count in (1.5, "1.5")),
+    *(with_raw(title=text) for text in ('"\\u0041"', '"\\u00E9"', '"\\/"', '"\x7f"', '"\\u007f"', '"\\u000a"')),
 ]
 
 
@@ -120,8 +122,7 @@ def odd_texts(mutations=3_000):
     chance = random.Random(1)
     rich = with_raw(title='"a \\"b\\" \\\\"', follower_count="1.50", extra='[{"k": null}, true]')
     texts = [*_TEXTS, *(rich[:length] for length in range(len(rich)))]
-    for _ in range(mutations):
-        text = rich
+    for text in [rich] * mutations + [post_text(title='a "b" \\ é')] * (mutations // 3):
         for _ in range(chance.randint(1, 3)):
             place = chance.randrange(len(text))
             text = text[:place] + chance.choice([*'"\\{}[],: -.01\n', ""]) + text[place + chance.randint(0, 1) :]

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlane.functions import json_text
-from postlane.functions.post_json import read_line, wire_text
+from postlane.functions.post_json import read_line
+from postlane.functions.wire_format import is_regular, wire_text
 from postlane.operators.decode import message_posts
 from postlane.operators.validate import check_messages, check_requests
 from postlane.plans.profiles import schema_drift
@@ -68,8 +69,14 @@ def test_requests_may_hold_numbers_as_text_and_digits_as_numbers(spark):
     for row in records(check_requests(requests.repartition(8))):
         fields, bad_fields, reason = model.check(model.parse(row["body"]), lenient=True)
         assert (row["bad_fields"], row["reason"]) == (bad_fields, reason), row["body"]
-        if reason is None:
-            assert {name: row[name] for name in POST.names} == fields, row["body"]
+        assert row["message"] == (None if reason else json.dumps(fields)), row["body"]
+
+
+def test_only_valid_posts_in_the_wire_format_are_taken_for_regular(messages):
+    regular = column(messages.where(is_regular(F.col("msg_value"))), "msg_value")
+    assert post_text().encode() in regular and max(map(len, regular)) > 100_000
+    for value in regular:
+        assert model.message_status(value) == "valid" and json.dumps(json.loads(value)).encode() == value, value
 
 
 def test_drift_counts_each_top_level_field_once_per_message(messages):
