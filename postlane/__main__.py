@@ -1,3 +1,3 @@
-from postlane.cli import main
+from postlane.cli.main import main
 
 main()

@@ -1,18 +1,15 @@
-"""The command line: ``python -m postlane <job> --option value``.
+"""The jobs of the command line, which open sources and sinks by their locations and hand them to the library.
 
 Each job is a method of ``Jobs``. Its parameters are the job's options, and its docstring is its help.
 """
 
-import argparse
 import inspect
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlane.functions.times import parse_day
-from postlane.plans import categories, identity, load, publish, reports, serving, sorting, upkeep
+from postlane.plans import audits, categories, identity, load, profiles, publish, reports, serving, sorting, upkeep
 from postlane.queries.catalogue import all_queries
 from postlane.schema import REQUEST, SOURCE_POST
 from postlane.sources.archives import Archive, CompactedArchive, Days, TopicArchive, open_archive
@@ -21,35 +18,31 @@ from postlane.sources.locations import open_append_sink, open_keyed_sink, open_t
 from postlane.sources.sinks import AppendSink, KeyedSink, Load
 from postlane.sources.tables import DailyTable, KeyedTable, Table
 from postlane.sources.topics import Topic
-from postlane.streaming import append, archiver, dedup, flows, monitors, upsert
+from postlane.streaming import append, archiver, dedup, flows, monitors, trends, upsert
 from postlane.streaming.runner import StreamRun, await_all
 
-_OPTIONS = {
-    "archive": {"help": "root of the archive"},
-    "checkpoint": {"help": "folder in which the job records its progress"},
-    "clock": {"help": "whose time decides a message's day", "choices": list(archiver.CLOCKS)},
-    "dataset": {"help": "folder with a Parquet snapshot of each stage"},
-    "day": {"help": "YYYY-MM-DD", "type": parse_day},
-    "days": {"help": "YYYY-MM-DD; all days by default", "type": parse_day, "nargs": "+"},
-    "first_day": {"help": "YYYY-MM-DD", "type": parse_day},
-    "folder": {"help": "folder that receives the output"},
-    "horizon_minutes": {"help": "suppress only repeats this close together, and forget older ids", "type": int},
-    "interval": {"help": 'run until stopped, with an increment every e.g. "1 minute"; otherwise until caught up'},
-    "last_day": {"help": "YYYY-MM-DD", "type": parse_day},
-    "model": {"help": "folder of the model, which is trained if there is none"},
-    "name": {"help": "name of the query", "choices": sorted(all_queries()), "metavar": "NAME"},
-    "output": {"help": "table to replace with the result; without it the first rows are shown"},
-    "prefix": {"help": "start of the tables' names"},
-    "quarantine": {"help": "table that keeps what the job refuses"},
-    "requests": {"help": "folder in which Parquet files of requests arrive"},
-    "run_name": {"help": "name of this run; repeat it to finish a stopped run without doubling rows"},
-    "served": {"help": "location of the keyed table"},
-    "source": {"help": "location of the source table"},
-    "statement": {"help": "an SQL query"},
-    "streamed": {"help": "location of the append-only table"},
-    "table": {"help": "location of the table to write"},
-    "tables": {"help": "tables that the query can use", "nargs": "+", "metavar": "NAME=LOCATION"},
-    "topic": {"help": "kafka://<servers>/<topic>, or a folder"},
+# The functions that only read. Each names its inputs: messages, lines, served, streamed or source.
+REPORTS = {
+    "archive-completeness": audits.archive_completeness,
+    "unarchived-versions": audits.unarchived_versions,
+    "delivery-coverage": audits.delivery_coverage,
+    "layer-reconciliation": audits.reconcile_layers,
+    "offsets": audits.offset_audit,
+    "first-by-index": identity.first_by_index,
+    "first-by-unique-id": identity.first_by_unique_id,
+    "linked-ids": identity.linked_ids,
+    "id-conflicts": identity.id_conflicts,
+    "field-quality": profiles.field_quality,
+    "schema-drift": profiles.schema_drift,
+    "distinct-posts": profiles.distinct_posts,
+    "most-repeated-posts": profiles.most_repeated_posts,
+    "message-sizes": profiles.message_sizes,
+    "media-summary": reports.media_summary,
+    "top-tags": reports.top_tags,
+    "related-tags": reports.tag_partners,
+    "most-followed": reports.most_followed,
+    "without-replays": upkeep.without_replays,
+    "current-posts": serving.current_posts,
 }
 
 
@@ -67,6 +60,13 @@ class Jobs:
         """Publish the complete rows of the source table."""
         publish.publish_source(self._source(source), self._topic(topic), self._sink(quarantine), Load(run_name))
 
+    def publish_sample(
+        self, source: str, picks: int, topic: str, quarantine: str, run_name: str, seed: int = 100
+    ) -> None:
+        """Publish a repeatable random draw of source rows."""
+        targets = self._topic(topic), self._sink(quarantine)
+        publish.publish_sample(self._source(source), picks, seed, *targets, Load(run_name))
+
     def republish(self, archive: str, topic: str, quarantine: str, run_name: str, days: Days = None) -> None:
         """Replay archived days onto a topic."""
         sink = self._sink(quarantine)
@@ -101,6 +101,10 @@ class Jobs:
         """Clean each archived day into a keyed table of its own."""
         load.load_day_tables(self._archive(archive), days, folder, self._daily(quarantine), prefix)
 
+    def preview_day(self, day: date, archive: str, served: str, output: str = "") -> None:
+        """Show what loading a day would insert or change, without doing it."""
+        self._deliver(load.day_changes(self._archive(archive), day, self._rows(served)), output)
+
     def load_source(self, source: str, table: str, quarantine: str) -> None:
         """Merge the source table into the keyed table."""
         load.load_source(self._source(source), self._keyed(table), self._table(quarantine))
@@ -183,8 +187,8 @@ class Jobs:
 
     def stream_trending(self, topic: str, table: str, checkpoint: str, interval: str = "") -> None:
         """Keep the top tags of each 24-hour window current."""
-        ranks = self._keyed(table, monitors.TRENDING_KEY)
-        await_all(monitors.rank_trending_tags(self._topic(topic), ranks, StreamRun(checkpoint, interval)))
+        ranks = self._keyed(table, trends.TRENDING_KEY)
+        await_all(trends.rank_trending_tags(self._topic(topic), ranks, StreamRun(checkpoint, interval)))
 
     def stream_late(self, topic: str, table: str, checkpoint: str, interval: str = "") -> None:
         """Append the messages that arrive more than an hour behind their partition."""
@@ -206,6 +210,11 @@ class Jobs:
         """Remove the identical rows that replays left in a table."""
         upkeep.repair_replays(self._table(table))
 
+    def adopt_table(self, parquet: str, table: str, key: Sequence[str] = ()) -> None:
+        """Create a table that starts as existing Parquet data, which is neither copied nor changed."""
+        stored = KeyedTable(self._spark, table, key) if key else self._table(table)
+        stored.create(self._spark.read.parquet(parquet).schema, starting_from=parquet)
+
     def compact_table(self, table: str) -> None:
         """Rewrite a table as one part, and list the folders that it no longer uses."""
         stored = self._table(table)
@@ -222,6 +231,28 @@ class Jobs:
         serving.register({name: self._rows(location) for name, location in locations.items()})
         self._deliver(serving.run_query(self._spark, statement), output)
 
+    def report(
+        self,
+        report: str,
+        topic: str = "",
+        archive: str = "",
+        days: Days = None,
+        served: str = "",
+        streamed: str = "",
+        source: str = "",
+        output: str = "",
+    ) -> None:
+        """Run an audit, profile or report on the live stages. Only the locations that it reads are needed."""
+        inputs = {
+            "messages": lambda: self._topic(_given(topic, "--topic")).read(),
+            "lines": lambda: self._archive(_given(archive, "--archive")).lines(days),
+            "served": lambda: self._rows(_given(served, "--served")),
+            "streamed": lambda: self._rows(_given(streamed, "--streamed")),
+            "source": lambda: self._source(_given(source, "--source")),
+        }
+        needed = [name for name in inspect.signature(REPORTS[report]).parameters if name in inputs]
+        self._deliver(REPORTS[report](**{name: inputs[name]() for name in needed}), output)
+
     def query(self, name: str, dataset: str, output: str = "") -> None:
         """Run a job, audit or report against a snapshot of the stages."""
         self._deliver(all_queries()[name](self._spark, dataset), output)
@@ -260,27 +291,7 @@ class Jobs:
             result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="postlane", description="Collect, clean and serve posts with Spark.")
-    parser.add_argument("--increment-size", type=int, help="most messages (Kafka) or files (folders) per increment")
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in vars(Jobs).items():
-        if not name.startswith("_"):
-            _add_options(commands.add_parser(name.replace("_", "-"), help=job.__doc__, description=job.__doc__), job)
-    return parser
-
-
-def _add_options(command: argparse.ArgumentParser, job: Callable[..., None]) -> None:
-    command.set_defaults(job=job)
-    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-        command.add_argument("--" + name.replace("_", "-"), **presence, **_OPTIONS[name])
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("postlane").setLevel(logging.INFO)
-    job = options.pop("job")
-    spark = SparkSession.builder.appName(f"postlane {job.__name__}").getOrCreate()
-    job(Jobs(spark, options.pop("increment_size")), **options)
+def _given(location: str, option: str) -> str:
+    if not location:
+        raise SystemExit(f"this report needs {option}")
+    return location

@@ -19,7 +19,8 @@ def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # The last sort key cuts a large group of equal rows across tasks. Their number is fixed because such
     # rows compress so well that Spark would merge those tasks again.
     tagged = rows.withColumn("came_from", F.spark_partition_id())
-    ordered = tagged.repartitionByRange(shuffle_tasks(rows.sparkSession), *order, "came_from").sortWithinPartitions(*order)
+    ranges = tagged.repartitionByRange(shuffle_tasks(rows.sparkSession), *order, "came_from")
+    ordered = ranges.sortWithinPartitions(*order)
     return ordered.drop("came_from").withColumn("sort_order", F.monotonically_increasing_id())
 
 

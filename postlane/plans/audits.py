@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from postlane.functions.text import digest
 from postlane.functions.times import utc_day
 from postlane.operators.clean import content_digest, to_served
-from postlane.operators.decode import keyed_line_posts, message_posts
+from postlane.operators.decode import keyed_line_posts, keyed_message_posts, message_posts
 from postlane.operators.skew import offset_block
-from postlane.schema import INDEX_ONLY
+from postlane.schema import INDEX_ONLY, MESSAGE_ORDER, POST
 from postlane.sources.archives import TopicArchive
 
 
 def _topic_indexes(messages: DataFrame) -> DataFrame:
-    return message_posts(messages, INDEX_ONLY).select(F.col("index").alias("site_index")).dropna()
+    return keyed_message_posts(messages, INDEX_ONLY).select(F.col("index").alias("site_index"))
 
 
 def _stacked(**stages: DataFrame) -> DataFrame:
@@ -50,6 +50,30 @@ def archive_completeness(messages: DataFrame, lines: DataFrame) -> DataFrame:
     return counts.withColumn("status", status)
 
 
+def unarchived_versions(messages: DataFrame, lines: DataFrame) -> DataFrame:
+    """The versions of posts that the topic carried and the archive lacks, each as its first message.
+
+    Two posts are the same version if they agree in all eleven fields. The result has the columns of a
+    topic, so it can be given to the archiver to close the gaps before the messages expire.
+    """
+    version = digest(F.to_json(F.struct(*POST.names))).alias("version")
+    message = F.struct(*MESSAGE_ORDER, "msg_value", "index").alias("message")
+    sent = message_posts(messages).dropna(subset="index").select(version, message)
+    versions = (
+        _stacked(messages=sent, archived=keyed_line_posts(lines, POST).select(version))
+        .groupBy("version")
+        .agg(_rows_in("messages"), _rows_in("archived"), F.min("message").alias("first"))
+    )
+    return versions.where(F.col("archived") == 0).select(
+        F.col("first.index").alias("site_index"),
+        "first.msg_partition",
+        "first.msg_offset",
+        "first.msg_timestamp",
+        "first.msg_value",
+        "messages",
+    )
+
+
 def daily_accounts(archive: TopicArchive, streamed: DataFrame) -> DataFrame:
     """Per day, what the archiver and the stream clean have stored: archived plus quarantined should equal appended.
 

@@ -25,12 +25,15 @@ MAX_WEIGHTS = 2**22
 MAX_HASHED_TERMS = 2**16
 MAX_CATEGORIES = 2**14
 HELD_OUT_EVERY = 5
+# Every training task sends a whole vector per category to the one task that adds up that category's.
+MAX_TRAINING_TASKS = 2**12
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 _REPORT = "accuracy.json"
 
 
 def _examples(served: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description", "tags")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description", "tags")), F.lit(_WORD), 0)
     tags = F.transform(F.array_compact("tags"), lambda tag: F.concat(F.lit("#"), F.lower(F.trim(tag))))
     known = normalised_label(F.col("category"))
     return served.select(
@@ -42,7 +45,7 @@ def _examples(served: DataFrame) -> DataFrame:
 
 
 def train(served: DataFrame) -> PipelineModel | None:
-    """Learns from the posts with a category, except every fifth, which is held out. None if there are no such posts."""
+    """Learns from the posts with a category, of which every fifth is held out. None if that leaves no post."""
     training = _examples(served).where("is_training")
     labels = training.select("known_category").distinct().limit(MAX_CATEGORIES + 1)
     categories = sorted(row.known_category for row in labels.collect())
@@ -57,14 +60,15 @@ def train(served: DataFrame) -> PipelineModel | None:
         NaiveBayes(modelType="complement", smoothing=0.05, rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(training))
+    return Pipeline(stages=stages).fit(indexer.transform(training).coalesce(MAX_TRAINING_TASKS))
 
 
 def predict(model: PipelineModel | None, served: DataFrame) -> DataFrame:
     """A ``predicted_category`` for each post outside the training set, beside its ``known_category`` if it has one."""
     others = _examples(served).where(~F.col("is_training"))
-    predicted = model.transform(others) if model else others.withColumn("predicted_category", F.lit(None).cast("string"))
-    return predicted.select("site_index", "known_category", "predicted_category")
+    if model is None:
+        return others.select("site_index", "known_category", F.lit(None).cast("string").alias("predicted_category"))
+    return model.transform(others).select("site_index", "known_category", "predicted_category")
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

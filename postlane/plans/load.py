@@ -18,11 +18,12 @@ from postlane.operators import refusal
 from postlane.operators.clean import SERVED_CONTENT, comparable_content, to_served
 from postlane.operators.decode import keyed_line_posts, screened_line_posts
 from postlane.operators.pick import last_per_id, last_per_key
-from postlane.schema import ARCHIVE_ORDER, CONTENT_FIELDS, INDEX_ONLY, SERVED_POST
+from postlane.schema import ARCHIVE_ORDER, CONTENT_FIELDS, INDEX_ONLY
 from postlane.sources.archives import Archive, Days
+from postlane.sources.drafts import write_drafts
 from postlane.sources.folders import Folder
-from postlane.sources.sinks import Draft, KeyedSink, Load
-from postlane.sources.tables import DailyTable, KeyedTable, Table, write_labelled
+from postlane.sources.sinks import KeyedSink, Load
+from postlane.sources.tables import DailyTable, KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -71,22 +72,22 @@ def load_day_tables(
 
     One job writes the drafts of all days, and each table then takes its own over.
     """
-    spark, days = archive.spark, archive.days() if days is None else days
+    spark, days = archive.spark, archive.days() if days is None else sorted(set(days))
     last = last_per_id(screened_line_posts(archive.lines(days)), "index", ARCHIVE_ORDER, within=["ingest_date"])
     posts = to_served(last, "ingest_date", refusal.REFUSAL)
 
     parent = Folder(spark, folder)
-    drafts = parent.reserve("_drafts-")
+    draft_folder = parent.reserve("_drafts-")
     label = F.when(refusal.is_refused(), "refused").otherwise(F.col("ingest_date").cast("string"))
-    written = write_labelled(posts, label, parent, drafts, expected=["refused", *map(str, days)])
-    quarantine.replace_days(refusal.refused(Draft(spark, parent.path_of(written["refused"]), posts.schema).read()), days)
+    drafts = write_drafts(posts, label, parent.path_of(draft_folder), expected=["refused", *map(str, days)])
+    quarantine.replace_days(refusal.refused(drafts["refused"].read()), days)
 
     tables = {}
-    for day in dict.fromkeys(days):
+    for day in days:
         name = f"{prefix}{day:%Y_%m_%d}"
         tables[name] = KeyedTable(spark, parent.path_of(name))
-        tables[name].upsert(Draft(spark, parent.path_of(written[str(day)]), SERVED_POST))
-    parent.discard(drafts)
+        tables[name].upsert(drafts[str(day)].drop("ingest_date", refusal.REFUSAL))
+    parent.discard(draft_folder)
     return tables
 
 

@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlane.functions.json_text import object_shape, shape_fields, utf8_text
 from postlane.functions.text import digest, is_blank
 from postlane.functions.times import utc_day
+from postlane.functions.wire_format import is_regular
 from postlane.operators.decode import line_posts, message_posts
 from postlane.schema import INDEX_ONLY, POST, TEXT
 
@@ -22,11 +23,16 @@ def field_quality(lines: DataFrame) -> DataFrame:
     """Per archived day and post field: nulls, blanks, distinct values and the greatest length."""
     texts = line_posts(lines).select("ingest_date", *[F.col(name).cast("string") for name in POST.names])
     value = F.col("value")
+    # Long values are shuffled as digests. Short ones cannot be mistaken for a digest, and go as they are.
     identity = F.when(F.octet_length(value) < _DIGEST_BYTES, value.cast("binary")).otherwise(digest(value))
     values = (
         texts.unpivot("ingest_date", POST.names, "field_name", "value")
         .groupBy("ingest_date", "field_name", identity.alias("identity"))
-        .agg(F.count("*").alias("posts"), F.count_if(is_blank(value)).alias("blanks"), F.max(F.length(value)).alias("length"))
+        .agg(
+            F.count("*").alias("posts"),
+            F.count_if(is_blank(value)).alias("blanks"),
+            F.max(F.length(value)).alias("length"),
+        )
     )
     return values.groupBy("ingest_date", "field_name").agg(
         F.sum("posts").alias("posts"),
@@ -39,26 +45,36 @@ def field_quality(lines: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level fields and JSON types on the topic, and whether the post schema expects them."""
-    expected_types = F.create_map(
-        *[F.lit(text) for field in POST for text in (field.name, "string" if field.dataType == TEXT else "number")]
-    )
-    shapes = messages.groupBy(object_shape(utf8_text(F.col("msg_value"))).alias("shape")).agg(
-        F.count("*").alias("messages"),
-        F.min("msg_timestamp").alias("first_seen"),
-        F.max("msg_timestamp").alias("last_seen"),
+    # Regular posts have the expected fields by definition, so only the other messages are parsed.
+    expected = [(field.name, "string" if field.dataType == TEXT else "number") for field in POST]
+    expected_fields = F.array(*[_json_field(F.lit(name), F.lit(json_type)) for name, json_type in expected])
+    shape = F.when(~F.col("is_regular"), object_shape(utf8_text(F.col("msg_value"))))
+    shapes = (
+        messages.withColumn("is_regular", is_regular(F.col("msg_value")))
+        .groupBy("is_regular", shape.alias("shape"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_timestamp").alias("first_seen"),
+            F.max("msg_timestamp").alias("last_seen"),
+        )
     )
+    fields = F.when(F.col("is_regular"), expected_fields).otherwise(shape_fields(F.col("shape")))
     return (
-        shapes.select("*", F.inline(shape_fields(F.col("shape"))))
+        shapes.select("*", F.inline(fields))
         .groupBy("field_name", "json_type")
         .agg(
             F.sum("messages").alias("messages"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
         )
-        .withColumn("expected", expected_types[F.col("field_name")].eqNullSafe(F.col("json_type")))
+        .withColumn("expected", F.array_contains(expected_fields, _json_field(F.col("field_name"), F.col("json_type"))))
     )
 
 
+def _json_field(name: Column, json_type: Column) -> Column:
+    return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+
+
 def distinct_posts(messages: DataFrame) -> DataFrame:
     """Per day, the messages and an estimate of the different posts on that day and up to it."""
     days = (
@@ -108,13 +124,15 @@ def message_sizes(messages: DataFrame) -> DataFrame:
 
     Sizes take few different values, so their histogram is as small as a sketch and has no error.
     """
-    histogram = (
-        messages.dropna(subset="msg_value")
-        .groupBy(utc_day(F.col("msg_timestamp")).alias("message_date"), F.octet_length("msg_value").cast("bigint").alias("size"))
-        .count()
+    sizes = messages.dropna(subset="msg_value").select(
+        utc_day(F.col("msg_timestamp")).alias("message_date"), F.octet_length("msg_value").cast("bigint").alias("size")
     )
     day = Window.partitionBy("message_date")
-    running = histogram.withColumns({"up_to": F.sum("count").over(day.orderBy("size")), "all": F.sum("count").over(day)})
+    running = (
+        sizes.groupBy("message_date", "size")
+        .count()
+        .withColumns({"up_to": F.sum("count").over(day.orderBy("size")), "all": F.sum("count").over(day)})
+    )
     return running.groupBy("message_date").agg(
         F.sum("count").alias("messages"),
         F.sum(F.col("size") * F.col("count")).alias("total_bytes"),

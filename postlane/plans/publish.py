@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlane.functions.json_text import is_json_object, utf8_text
+from postlane.functions.wire_format import is_regular
+from postlane.operators.ordering import random_picks
 from postlane.operators.refusal import REFUSAL, refuse
 from postlane.operators.validate import check_requests, check_source_rows
 from postlane.schema import POST
@@ -39,14 +41,20 @@ def publish_source(source: DataFrame, topic: Topic, quarantine: AppendSink, load
     _publish(screened.select(*_message(F.current_timestamp(), F.col("message")), REFUSAL), topic, quarantine, load)
 
 
+def publish_sample(source: DataFrame, picks: int, seed: int, topic: Topic, quarantine: AppendSink, load: Load) -> None:
+    """Publishes a repeatable random draw of source rows, with replacement, to give a test topic realistic traffic."""
+    publish_source(random_picks(source, picks, seed).drop("pick_number"), topic, quarantine, load)
+
+
 def republish_archive(archive: Archive, days: Days, topic: Topic, quarantine: AppendSink, load: Load) -> None:
     """Publishes each archived JSON object again, unchanged and with its file's time.
 
     This lets a stream consumer be rebuilt after the original messages have expired.
     """
     evidence = ["ingest_date", "file_path", "line", F.lit("not_object").alias("reason")]
-    screened = refuse(archive.lines(days), ~is_json_object(utf8_text(F.col("line"))), *evidence)
-    _publish(screened.select(*_message(F.col("modified_at"), F.col("line")), REFUSAL), topic, quarantine, load)
+    line = F.col("line")
+    screened = refuse(archive.lines(days), ~(is_regular(line) | is_json_object(utf8_text(line))), *evidence)
+    _publish(screened.select(*_message(F.col("modified_at"), line), REFUSAL), topic, quarantine, load)
 
 
 def _message(time: Column, text: Column) -> tuple[Column, Column]:

@@ -16,7 +16,9 @@ def media_summary(served: DataFrame) -> DataFrame:
     """Posts and distinct images by category and media kind, with subtotals per category and a grand total."""
     media = F.col("is_image_or_video")
     kind = F.when(media.isNull(), "unknown").when(mentions_video(media), "video").otherwise("other")
-    level = F.when(F.grouping("category") == 1, "total").when(F.grouping("media_kind") == 1, "category").otherwise("detail")
+    level = (
+        F.when(F.grouping("category") == 1, "total").when(F.grouping("media_kind") == 1, "category").otherwise("detail")
+    )
     summary = (
         served.withColumn("media_kind", kind)
         .rollup("category", "media_kind")
@@ -58,4 +60,5 @@ def tag_partners(served: DataFrame, size: int = 5) -> DataFrame:
 def rebuild_tag_table(served: DataFrame, table: KeyedTable) -> None:
     """Replaces the table of posts by normalised tag. It is sorted, so looking up a tag skips most of its files."""
     tags = F.array_distinct(F.array_compact(F.transform("tags", normalised_label)))
-    table.replace(served.select(F.explode(tags).alias("tag"), "site_index", "category", "title").orderBy(*TAG_TABLE_KEY))
+    by_tag = served.select(F.explode(tags).alias("tag"), "site_index", "category", "title")
+    table.replace(by_tag.orderBy(*TAG_TABLE_KEY))

@@ -22,19 +22,27 @@ def compact_archive(archive: Archive, days: Days, target: CompactedArchive) -> N
 
 def stamp_messages(messages: DataFrame, table: AppendSink, load: Load) -> None:
     """Stores each message with a random id and the day of this run, which together name its archive record."""
-    stamped = messages.drop("msg_headers").withColumns({"record_id": F.uuid(), "archive_day": utc_day(F.current_timestamp()).cast("string")})
-    table.append(stamped.withColumn("record_name", F.format_string("batch/%s/%s.json", "archive_day", "record_id")), load)
+    stamped = (
+        messages.drop("msg_headers")
+        .withColumn("record_id", F.uuid())
+        .withColumn("archive_day", utc_day(F.current_timestamp()).cast("string"))
+        .withColumn("record_name", F.concat(F.lit("batch/"), "archive_day", F.lit("/"), "record_id", F.lit(".json")))
+    )
+    table.append(stamped, load)
 
 
-def repair_replays(table: Table) -> None:
-    """Keeps one of each set of identical rows, with their number as ``copies``.
+def without_replays(streamed: DataFrame) -> DataFrame:
+    """One of each set of identical rows, with their number as ``copies``. Counts from an earlier repair add up.
 
-    A consumer that restarts from the earliest message leaves such copies. The table switches to the
-    repaired rows only when they are all written, and repairing again keeps the counts.
+    A consumer that restarts from the earliest message leaves such copies in an append-only table.
     """
-    rows = table.read()
-    copies = F.coalesce("copies", F.lit(1)) if "copies" in rows.columns else F.lit(1)
-    table.replace(rows.groupBy(*rows.drop("copies").columns).agg(F.sum(copies).alias("copies")))
+    copies = F.coalesce("copies", F.lit(1)) if "copies" in streamed.columns else F.lit(1)
+    return streamed.groupBy(*streamed.drop("copies").columns).agg(F.sum(copies).alias("copies"))
+
+
+def repair_replays(table: Table) -> None:
+    """Removes the copies from a stored table, which switches to the repaired rows only when they are all written."""
+    table.replace(without_replays(table.read()))
 
 
 def export_posts(served: DataFrame, target: AppendSink, load: Load) -> None:

@@ -22,7 +22,8 @@ def topic_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     archive = TopicArchive(spark, work.path("archive"))
     await_all(archive_topic(Dataset(spark, folder).topic, archive, work.run, clock="message"))
     ids = F.inline(F.array(read_post(F.col("line"), post_fields("index", "unique_id"))))
-    return archive.lines().select("ingest_date", ids.alias("post_index", "unique_id"), F.col("line").alias("record_text"))
+    record_text = F.col("line").alias("record_text")
+    return archive.lines().select("ingest_date", ids.alias("post_index", "unique_id"), record_text)
 
 
 ARCHIVED_MESSAGES_SQL = rf"""
@@ -77,4 +78,4 @@ def message_archive_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Stores every message with a random id and today's date, and returns the record names that these give."""
     table = Workspace(spark).table("stamped")
     upkeep.stamp_messages(Dataset(spark, folder).topic.read(), table, Load("stamp"))
-    return table.read().select("msg_partition", "msg_offset", "msg_timestamp", "record_id", "archive_day", "record_name")
+    return table.read().drop("msg_value")

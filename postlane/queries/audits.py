@@ -1,6 +1,7 @@
 """Audits and profiles of the stages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlane.plans import audits, identity, profiles
 from postlane.queries import sql_parts as sql
@@ -24,6 +25,24 @@ WHERE post_index IS NOT NULL
 """
 
 
+def archive_missing_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The first message of each version of a post that the archiver lost, with the version's number of messages."""
+    data = Dataset(spark, folder)
+    missing = audits.unarchived_versions(data.topic.read(), data.archive.lines())
+    return missing.withColumn("message_text", F.col("msg_value").cast("string")).drop("msg_value")
+
+
+UNARCHIVED_VERSIONS_SQL = f"""
+WITH {sql.TOPIC_POSTS}, {sql.ARCHIVE_POSTS},
+sent AS (SELECT *, to_json(struct_pack({sql.POST_COLUMNS}))::VARCHAR AS version FROM topic_posts),
+archived AS (SELECT to_json(struct_pack({sql.POST_COLUMNS}))::VARCHAR AS version FROM archive_posts)
+SELECT post_index AS site_index, msg_partition, msg_offset, msg_timestamp,
+    count(*) OVER (PARTITION BY version) AS messages, decode(msg_value) AS message_text
+FROM sent ANTI JOIN archived USING (version) WHERE post_index IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY version ORDER BY msg_timestamp, msg_partition, msg_offset) = 1
+"""
+
+
 def source_delivery_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, how many of the source's posts have reached the topic and the keyed table."""
     data = Dataset(spark, folder)
@@ -56,7 +75,8 @@ WITH posts AS (
     FROM streamed_posts p FULL JOIN served_posts s USING (site_index) WHERE site_index IS NOT NULL GROUP BY site_index
 )
 SELECT site_index, CASE
-    WHEN streamed_rows = 0 THEN 'batch_only' WHEN NOT is_served THEN 'stream_only' WHEN last_match = last_seen THEN 'current'
+    WHEN streamed_rows = 0 THEN 'batch_only' WHEN NOT is_served THEN 'stream_only'
+    WHEN last_match = last_seen THEN 'current'
     WHEN last_match < last_seen THEN 'stale' ELSE 'different' END AS status, streamed_rows, last_seen
 FROM posts
 """
@@ -111,7 +131,9 @@ changes AS (
     FROM topic_posts WHERE post_index IS NOT NULL
     WINDOW in_order AS (PARTITION BY post_index ORDER BY msg_timestamp, msg_partition, msg_offset)
 ),
-versions AS (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY post_index ORDER BY place) AS version_number FROM changes)
+versions AS (
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY post_index ORDER BY place) AS version_number FROM changes
+)
 SELECT post_index AS site_index, version_number, {sql.CONTENT_COLUMNS}, min(msg_timestamp) AS valid_from,
     lead(min(msg_timestamp)) OVER (PARTITION BY post_index ORDER BY version_number) AS valid_to, count(*) AS messages
 FROM versions GROUP BY post_index, version_number, {sql.CONTENT_COLUMNS}

@@ -141,7 +141,8 @@ def sort_video_first(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the append-only table sorted with videos first, and returns each row's position."""
     table = Workspace(spark).table("sorted")
     sorting.sort_videos_first(Dataset(spark, folder).streamed, table)
-    return with_positions(table.read()).select("sort_position", "is_video", "site_index", "is_image_or_video", "time_stamp")
+    positioned = with_positions(table.read())
+    return positioned.select("sort_position", "is_video", "site_index", "is_image_or_video", "time_stamp")
 
 
 POSITIONS_VIDEOS_FIRST_SQL = f"""

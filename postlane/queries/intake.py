@@ -1,5 +1,7 @@
 """Validating posts and publishing them to a topic."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,14 @@ def source_table_publish(spark: SparkSession, folder: str) -> DataFrame:
 COMPLETE_SOURCE_ROWS_SQL = f"SELECT {sql.POST_COLUMNS} FROM source_posts WHERE COLUMNS(*) IS NOT NULL"
 
 
+def source_sample_publish(spark: SparkSession, folder: str, seed: int = 100) -> DataFrame:
+    """Publishes a random draw of one row for every ten in the source, and returns the posts read back."""
+    source, work = Dataset(spark, folder).source, Workspace(spark)
+    topic = work.topic("posts")
+    publish.publish_sample(source, math.ceil(source.count() / 10), seed, topic, work.table("refused"), Load("sample"))
+    return _published_posts(topic).select(*SOURCE_POST.names)
+
+
 def post_wire_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Each source row in the topic's ASCII-only JSON format."""
     posts = Dataset(spark, folder).source.withColumn("index", F.col("post_index"))

@@ -59,7 +59,8 @@ def batch_day_tables(spark: SparkSession, folder: str) -> DataFrame:
     data, work = Dataset(spark, folder), Workspace(spark)
     tables = load.load_day_tables(data.archive, None, work.path("days"), work.daily_table("keyless"))
     contents = {name: table.read() for name, table in tables.items()} or {"": data.served.limit(0)}
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in contents.items()))
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in contents.items()]
+    return reduce(DataFrame.union, named)
 
 
 DAY_TABLES_SQL = f"""
@@ -126,7 +127,8 @@ compared AS (
     ], lambda name: name IS NOT NULL AND s.site_index IS NOT NULL) AS changed_columns
     FROM winners w LEFT JOIN served_posts s ON w.site_index = s.site_index
 )
-SELECT site_index, CASE WHEN is_new THEN 'insert' WHEN len(changed_columns) > 0 THEN 'update' ELSE 'same' END AS change_kind,
+SELECT site_index,
+    CASE WHEN is_new THEN 'insert' WHEN len(changed_columns) > 0 THEN 'update' ELSE 'same' END AS change_kind,
     changed_columns, day_posts
 FROM compared
 """
@@ -143,7 +145,9 @@ def source_bulk_upsert(spark: SparkSession, folder: str) -> DataFrame:
 TABLE_AFTER_SOURCE_SQL = f"""
 WITH winners AS (
     SELECT {sql.POST_AS_SERVED} FROM source_posts WHERE post_index IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY post_index ORDER BY unique_id DESC NULLS LAST, {sql.GREATEST_CONTENT_FIRST}) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY post_index ORDER BY unique_id DESC NULLS LAST, {sql.GREATEST_CONTENT_FIRST}
+    ) = 1
 )
 {sql.UPSERTED}
 """

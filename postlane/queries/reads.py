@@ -81,7 +81,8 @@ def serving_relational_export(spark: SparkSession, folder: str) -> DataFrame:
 
 FLAT_SERVED_POSTS_SQL = """
 SELECT category, site_index, title, description, follower_count,
-    CASE WHEN tags IS NOT NULL THEN coalesce(array_to_string(tags, ','), '') END AS tag_list, is_image_or_video, image_src
+    CASE WHEN tags IS NOT NULL THEN coalesce(array_to_string(tags, ','), '') END AS tag_list,
+    is_image_or_video, image_src
 FROM served_posts
 """
 

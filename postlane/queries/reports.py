@@ -16,7 +16,9 @@ MEDIA_SUMMARY_SQL = f"""
 SELECT ['detail', 'category', '', 'total'][grouping(category, media_kind) + 1] AS summary_level, category, media_kind,
     count(*) AS posts, count(DISTINCT image_src) AS images, count(*) / (SELECT count(*) FROM served_posts) AS post_share
 FROM (
-    SELECT *, CASE WHEN is_image_or_video IS NULL THEN 'unknown' WHEN {sql.IS_VIDEO} THEN 'video' ELSE 'other' END AS media_kind
+    SELECT *,
+        CASE WHEN is_image_or_video IS NULL THEN 'unknown' WHEN {sql.IS_VIDEO} THEN 'video' ELSE 'other' END
+            AS media_kind
     FROM served_posts
 )
 GROUP BY ROLLUP (category, media_kind) HAVING posts > 0
@@ -30,7 +32,8 @@ def top_tags_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_TAGS_SQL = f"""
 WITH {sql.SERVED_TAGS}
-SELECT category, (row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, tag))::INT AS tag_rank, tag, count(*) AS posts
+SELECT category, (row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, tag))::INT AS tag_rank,
+    tag, count(*) AS posts
 FROM served_tags GROUP BY category, tag QUALIFY tag_rank <= 10
 """
 
@@ -44,7 +47,8 @@ def posts_by_tag_table(spark: SparkSession, folder: str) -> DataFrame:
 
 POSTS_BY_TAG_SQL = f"""
 WITH {sql.SERVED_TAGS}
-SELECT DISTINCT translate(tag, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS tag, site_index, category, title
+SELECT DISTINCT translate(tag, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS tag,
+    site_index, category, title
 FROM served_tags
 """
 

@@ -24,9 +24,11 @@ POST_FULLY_CLEANED = f"""category, post_index AS site_index, translate(title, '{
     string_split(translate(tag_list, '{{}}', ''), ',') AS tags, {IS_VIDEO} AS is_video"""
 
 # Whether the post p shows the same as the served row s.
-POST_MATCHES_SERVED = f"""(p.category, p.title, p.description, p.follower_count, p.is_image_or_video, p.image_src, {TAG_SET})
+POST_MATCHES_SERVED = f"""
+    (p.category, p.title, p.description, p.follower_count, p.is_image_or_video, p.image_src, {TAG_SET})
     IS NOT DISTINCT FROM
-    (s.category, s.title, s.description, s.follower_count, s.is_image_or_video, s.image_src, list_sort(list_distinct(s.tags)))"""
+    (s.category, s.title, s.description, s.follower_count, s.is_image_or_video, s.image_src,
+        list_sort(list_distinct(s.tags)))"""
 
 MESSAGE_DAY = "CAST(msg_timestamp AT TIME ZONE 'UTC' AS DATE)"
 
@@ -40,7 +42,8 @@ _TEXT_FIELDS = """doc ->> 'category' AS category, doc ->> 'unique_id' AS unique_
 
 _ALL_FIELDS = f"""{_TEXT_FIELDS},
     CASE WHEN json_type(doc, '$.index') LIKE '%BIGINT' THEN TRY_CAST(doc ->> 'index' AS BIGINT) END AS post_index,
-    CASE WHEN json_type(doc, '$.downloaded') LIKE '%BIGINT' THEN TRY_CAST(doc ->> 'downloaded' AS INT) END AS downloaded"""
+    CASE WHEN json_type(doc, '$.downloaded') LIKE '%BIGINT' THEN TRY_CAST(doc ->> 'downloaded' AS INT) END
+        AS downloaded"""
 
 TOPIC_POSTS = f"""topic_posts AS (
     SELECT *, {_ALL_FIELDS}

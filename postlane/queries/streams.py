@@ -9,7 +9,7 @@ from postlane.queries import sql_parts as sql
 from postlane.queries.dataset import Dataset, Workspace
 from postlane.schema import SERVED_POST
 from postlane.sources.archives import TopicArchive
-from postlane.streaming import append, dedup, monitors
+from postlane.streaming import append, dedup, monitors, trends
 from postlane.streaming.flows import feed_both_layers
 from postlane.streaming.runner import await_all
 from postlane.streaming.upsert import upsert_topic
@@ -58,7 +58,8 @@ SELECT msg_partition, msg_offset, msg_timestamp, CASE
     WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
     WHEN len(list_filter({sql.FIELD_NAMES}, lambda name: (doc ->> name) IS NULL)) > 0 THEN 'missing_field'
     WHEN post_index IS NULL OR downloaded IS NULL
-        OR len(list_filter({sql.FIELD_NAMES}, lambda name: json_type(doc, '$.' || name) = 'VARCHAR')) < 9 THEN 'wrong_type'
+        OR len(list_filter({sql.FIELD_NAMES}, lambda name: json_type(doc, '$.' || name) = 'VARCHAR')) < 9
+        THEN 'wrong_type'
     ELSE 'valid' END AS status
 FROM topic_posts
 """
@@ -93,7 +94,9 @@ TABLE_AFTER_TOPIC_SQL = f"""
 WITH {sql.TOPIC_POSTS},
 winners AS (
     SELECT {sql.POST_AS_SERVED}, msg_timestamp AS time_stamp FROM topic_posts WHERE post_index IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY post_index ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY post_index ORDER BY msg_timestamp DESC, msg_partition DESC, msg_offset DESC
+    ) = 1
 )
 {sql.UPSERTED}
 """
@@ -165,22 +168,24 @@ FROM topic_posts GROUP BY ALL
 def stream_trending_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The ten tags on most posts, for windows of 24 hours that start every six."""
     work = Workspace(spark)
-    table = work.keyed_table("trending", monitors.TRENDING_KEY)
-    await_all(monitors.rank_trending_tags(Dataset(spark, folder).topic, table, work.run))
+    table = work.keyed_table("trending", trends.TRENDING_KEY)
+    await_all(trends.rank_trending_tags(Dataset(spark, folder).topic, table, work.run))
     return table.read()
 
 
 TRENDING_TAGS_SQL = f"""
 WITH {sql.TOPIC_POSTS},
 tagged AS (
-    SELECT post_index, time_bucket(INTERVAL 6 HOUR, msg_timestamp) AS step, trim(unnest(string_split(tag_list, ',')), ' ') AS tag
+    SELECT post_index, time_bucket(INTERVAL 6 HOUR, msg_timestamp) AS step,
+        trim(unnest(string_split(tag_list, ',')), ' ') AS tag
     FROM topic_posts WHERE post_index IS NOT NULL
 ),
 counts AS (
     SELECT window_start, tag, count(DISTINCT post_index) AS posts
     FROM (SELECT *, step - to_hours(unnest([0, 6, 12, 18])) AS window_start FROM tagged) WHERE tag <> '' GROUP BY ALL
 )
-SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY posts DESC, tag))::INT AS tag_rank, tag, posts
+SELECT window_start, (row_number() OVER (PARTITION BY window_start ORDER BY posts DESC, tag))::INT AS tag_rank,
+    tag, posts
 FROM counts QUALIFY tag_rank <= 10
 """
 

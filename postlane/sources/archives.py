@@ -136,7 +136,8 @@ class FolderArchive(_TextArchive):
     @staticmethod
     def _text(reader: DataFrameReader | DataStreamReader, paths: list[str] | str) -> DataFrame:
         texts = reader.format("text").option("pathGlobFilter", "*.json").load(paths)
-        return texts.withColumn("ingest_date", F.regexp_extract("_metadata.file_path", f"({_DAY})/[^/]+$", 1).cast("date"))
+        folder_name = F.regexp_extract("_metadata.file_path", f"({_DAY})/[^/]+$", 1)
+        return texts.withColumn("ingest_date", folder_name.cast("date"))
 
 
 class TopicArchive(_TextArchive):
@@ -177,7 +178,8 @@ class TopicArchive(_TextArchive):
     def _text(self, reader: DataFrameReader, kind: str, days: Days) -> DataFrame:
         texts = reader.text(self.root)
         # An archive without files has no folders from which Spark could learn these columns.
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in self._LAYOUT if field.name not in texts.columns}
+        missing = [field for field in self._LAYOUT if field.name not in texts.columns]
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in missing}
         texts = texts.withColumns(absent).where(F.col("kind") == kind)
         return texts if days is None else texts.where(F.col("ingest_date").isin(*days))
 

@@ -60,7 +60,8 @@ class Folder:
 
     def discard(self, name: str) -> None:
         """Removes what was written under a name that this very object reserved. Anything else is left alone."""
-        if name in self._reserved or name.rpartition("/")[0] in self._reserved:
+        parent, _, child = name.rpartition("/")
+        if name in self._reserved or (parent in self._reserved and not child.startswith(".")):
             self._system.delete(self._child(name), True)
             self._reserved.discard(name)
 

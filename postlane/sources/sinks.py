@@ -5,11 +5,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from postlane.operators import refusal
 from postlane.scratch import cached
+from postlane.sources.drafts import Draft
 
 
 @dataclass(frozen=True)
@@ -23,18 +23,6 @@ class Load:
     number: int = 0
 
 
-@dataclass(frozen=True)
-class Draft:
-    """Rows in a Parquet folder that no reader sees yet. The table it was written for takes it over without a copy."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-
 # What a sink is given to write: any DataFrame, or what its own ``split`` returned.
 Rows = DataFrame | Draft
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlane.operators import refusal
+from postlane.sources.drafts import Draft, write_drafts
 from postlane.sources.folders import Folder
-from postlane.sources.sinks import AppendSink, Draft, KeyedSink, Load, Rows
+from postlane.sources.sinks import AppendSink, KeyedSink, Load, Rows
 from postlane.sources.versions import Part, Version, VersionLog
 
 # Streams add a part per increment. This many of equal rank are merged into one, and a row is merged
@@ -37,7 +38,7 @@ class Table(AppendSink):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._log = VersionLog(self._folder)
-        self._taken_over: set[str] = set()
+        self._last_taken_over: str | None = None
         self.path = self._folder.path
 
     def exists(self) -> bool:
@@ -63,14 +64,10 @@ class Table(AppendSink):
         """Writes accepted and refused rows side by side in one job. The accepted ones can become a part as they are."""
         folder = self._folder.reserve(_PARTS)
         label = F.when(refusal.is_refused(), "refused").otherwise("accepted")
-        written = write_labelled(rows, label, self._folder, folder, expected=["accepted", "refused"])
-        accepted, refused = written["accepted"], written["refused"]
-        yield (
-            Draft(self.spark, self._folder.path_of(accepted), refusal.accepted(rows).schema),
-            refusal.refused(Draft(self.spark, self._folder.path_of(refused), rows.schema).read()),
-        )
-        self._folder.discard(refused if accepted in self._taken_over else folder)
-        self._taken_over.discard(accepted)
+        drafts = write_drafts(rows, label, self._folder.path_of(folder), expected=["accepted", "refused"])
+        accepted, refused = drafts["accepted"].drop(refusal.REFUSAL), drafts["refused"]
+        yield accepted, refusal.refused(refused.read())
+        self._folder.discard(self._name_of(refused) if accepted.path == self._last_taken_over else folder)
 
     def append(self, rows: Rows, load: Load) -> None:
         version = self._log.current()
@@ -85,9 +82,9 @@ class Table(AppendSink):
             self._add(version, rows, loads)
 
     def compact(self) -> None:
-        """Rewrites the table as one part, so that reading it is a plain scan."""
+        """Rewrites the table as one part, so that reading it is a plain scan. A table of days keeps its days."""
         version = self._existing()
-        if len(version.parts) > 1:
+        if len(version.parts) > 1 and not any(part.day for part in version.parts):
             self._merge_last(version, len(version.parts), MAX_MERGES)
 
     def unused_folders(self) -> list[str]:
@@ -108,9 +105,8 @@ class Table(AppendSink):
     def _store(self, rows: Rows) -> str:
         """Gets the rows into a folder below the table, and returns its name."""
         if isinstance(rows, Draft) and rows.path.startswith(f"{self.path}/{_PARTS}"):
-            folder = rows.path.removeprefix(f"{self.path}/")
-            self._taken_over.add(folder)
-            return folder
+            self._last_taken_over = rows.path
+            return self._name_of(rows)
         folder = self._folder.reserve(_PARTS)
         if isinstance(rows, Draft):
             self._folder.move_in(rows.path, folder)
@@ -118,6 +114,9 @@ class Table(AppendSink):
             rows.write.parquet(self._folder.path_of(folder))
         return folder
 
+    def _name_of(self, draft: Draft) -> str:
+        return draft.path.removeprefix(f"{self.path}/")
+
     def _add(self, version: Version, rows: Rows, loads: Iterable[Load]) -> None:
         version.add_columns(rows.schema)
         version.parts.append(Part(self._store(rows), is_ordered=bool(version.newest_by)))
@@ -214,10 +213,10 @@ class DailyTable(Table):
         """Makes the rows the content of those days, or of the whole table for None. Other days stay."""
         version = self._log.current()
         version.add_columns(rows.schema)
-        written = write_labelled(rows, F.col("ingest_date"), self._folder, self._folder.reserve(_PARTS))
+        written = write_drafts(rows, F.col("ingest_date"), self._folder.path_of(self._folder.reserve(_PARTS)))
         replaced = {*written, *(day.isoformat() for day in (self.days() if days is None else days))}
         version.parts = [part for part in version.parts if part.day not in replaced]
-        version.parts += [Part(folder, day=day) for day, folder in written.items()]
+        version.parts += [Part(self._name_of(draft), day=day) for day, draft in written.items()]
         self._commit(version)
 
 
@@ -233,18 +232,5 @@ class MemoryTable(Table):
                 self._folder.discard(part.folder)
 
 
-def write_labelled(
-    rows: DataFrame, label: Column, parent: Folder, name: str, expected: Iterable[str] = ()
-) -> dict[str, str]:
-    """Writes the rows below ``name`` with one subfolder per value of the label, and returns those by value.
-
-    The ``expected`` values get a subfolder even if no row has them.
-    """
-    rows.withColumn("label", label).write.partitionBy("label").parquet(parent.path_of(name))
-    for value in expected:
-        parent.make(f"{name}/label={value}")
-    return {subfolder.removeprefix("label="): f"{name}/{subfolder}" for subfolder in parent.names(name)}
-
-
 def _order_of(rows: DataFrame, version: Version) -> Column:
     return F.struct(*[rows[name] for name in version.newest_by])

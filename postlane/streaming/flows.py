@@ -21,7 +21,9 @@ from postlane.streaming.upsert import upsert_archive
 _SUBMISSION = StructType().add("submitted_at", TimestampType()).add("request_id", LongType())
 
 
-def feed_both_layers(topic: Topic, archive: TopicArchive, table: AppendSink, run: StreamRun, clock: str = "archiver") -> None:
+def feed_both_layers(
+    topic: Topic, archive: TopicArchive, table: AppendSink, run: StreamRun, clock: str = "archiver"
+) -> None:
     """Runs the archiver and the stream clean side by side until both end. If one fails, the other is stopped."""
     with ExitStack() as started:
         archiver = archive_topic(topic, archive, run.stage("archive"), clock)

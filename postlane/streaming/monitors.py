@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlane.functions.tags import split_tags
 from postlane.functions.text import mentions_video
 from postlane.functions.times import floor_div, micros, slot_start, time_slot
 from postlane.operators.decode import message_posts
-from postlane.operators.pick import top_per_group
 from postlane.operators.skew import offset_block
 from postlane.schema import MESSAGE_ORDER, post_fields
 from postlane.scratch import cached
@@ -18,20 +16,12 @@ from postlane.sources.sinks import AppendSink, KeyedSink, Load
 from postlane.sources.topics import Topic
 from postlane.streaming.runner import StreamRun
 
+# A key cannot be null, so it spells out the category.
 HOURLY_KEY = ("hour_start", "has_category", "category_key")
-TRENDING_KEY = ("window_start", "tag_rank")
-
-TREND_STEP = timedelta(hours=6)
-STEPS_PER_WINDOW = 4
-# The windows in which a post carried a tag are kept as the bits of one number per page of this many windows.
-_WINDOWS_PER_PAGE = 32
 
 
 def count_hourly(topic: Topic, table: KeyedSink, run: StreamRun) -> StreamingQuery:
-    """Keeps the number of messages, videos and keyless messages per hour and category current.
-
-    The table's key is ``HOURLY_KEY``, which spells out the category because that may be null.
-    """
+    """Keeps messages, videos and keyless messages per hour and category current in a table keyed by ``HOURLY_KEY``."""
     hour = timedelta(hours=1)
     counts = (
         message_posts(topic.stream(), post_fields("category", "index", "is_image_or_video"))
@@ -41,66 +31,13 @@ def count_hourly(topic: Topic, table: KeyedSink, run: StreamRun) -> StreamingQue
             F.count_if(mentions_video(F.col("is_image_or_video"))).alias("videos"),
             F.count_if(F.col("index").isNull()).alias("without_index"),
         )
-        .withColumns({"has_category": F.col("category").isNotNull(), "category_key": F.coalesce("category", F.lit(""))})
+        .withColumn("has_category", F.col("category").isNotNull())
+        .withColumn("category_key", F.coalesce("category", F.lit("")))
     )
     # The rows are totals, so writing them twice is harmless; and Spark saves its state only if they are read.
     return run.for_each_increment(counts, lambda totals, _: table.upsert(totals), output_mode="update")
 
 
-def rank_trending_tags(topic: Topic, table: KeyedSink, run: StreamRun, size: int = 10) -> StreamingQuery:
-    """Keeps the tags on most posts current, for windows of 24 hours that start every six.
-
-    Each increment adds to the memory in which windows each post carried each tag. Only the windows that it
-    touches are then counted again and upserted, under ``TRENDING_KEY``.
-    """
-    memory = run.memory(topic.spark)
-
-    def write(posts: DataFrame, load: Load) -> None:
-        sent = posts.select("index", "tag_list", F.inline(_windows_of(F.col("msg_timestamp"))))
-        with cached(_merge_windows(sent, "index", "tag_list")) as versions:
-            pieces = versions.select("page", "windows", "index", F.explode(split_tags(F.col("tag_list"))).alias("tag"))
-            memory.append(pieces.withColumn("tag", F.trim("tag")).where(F.col("tag") != ""), load)
-            touched = dict(_merge_windows(versions).collect())
-        table.upsert(_rank_windows(memory.read(), touched, size), load)
-
-    posts = message_posts(topic.stream(), post_fields("index", "tag_list"))
-    return run.for_each_increment(posts.select("index", "tag_list", "msg_timestamp").dropna(), write)
-
-
-def _windows_of(instant: Column) -> Column:
-    """The windows that hold the instant, as the bits of ``windows`` on one ``page`` or two."""
-    last = time_slot(instant, TREND_STEP)
-    first = last - (STEPS_PER_WINDOW - 1)
-    bits = F.call_function("shiftleft", F.lit(2**STEPS_PER_WINDOW - 1).cast("bigint"), F.pmod(first, _WINDOWS_PER_PAGE).cast("int"))
-    page = floor_div(first, _WINDOWS_PER_PAGE)
-    on_page = F.struct(page.alias("page"), bits.bitwiseAND(2**_WINDOWS_PER_PAGE - 1).alias("windows"))
-    overflow = F.struct((page + 1).alias("page"), F.shiftright(bits, _WINDOWS_PER_PAGE).alias("windows"))
-    return F.when(overflow.windows == 0, F.array(on_page)).otherwise(F.array(on_page, overflow))
-
-
-def _merge_windows(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy("page", *key).agg(F.bit_or("windows").alias("windows"))
-
-
-def _rank_windows(sightings: DataFrame, touched: dict[int, int], size: int) -> DataFrame:
-    """The top tags of the windows whose bits ``touched`` gives by page."""
-    masks = F.create_map(*[F.lit(number) for entry in touched.items() for number in entry]).cast("map<bigint,bigint>")
-    wanted = (
-        sightings.where(F.col("page").isin(*touched))
-        .withColumn("windows", F.col("windows").bitwiseAND(masks[F.col("page")]))
-        .where(F.col("windows") != 0)
-    )
-    patterns = _merge_windows(wanted, "tag", "index").groupBy("page", "tag", "windows").count()
-    counts = (
-        patterns.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WINDOWS_PER_PAGE - 1))))
-        .where(F.getbit("windows", "bit") == 1)
-        .groupBy(slot_start(F.col("page") * _WINDOWS_PER_PAGE + F.col("bit"), TREND_STEP).alias("window_start"), "tag")
-        .agg(F.sum("count").alias("posts"))
-    )
-    ranked = top_per_group(counts, "window_start", [F.desc("posts"), "tag"], size, "tag_rank")
-    return ranked.select(*TRENDING_KEY, "tag", "posts")
-
-
 def flag_late_messages(
     topic: Topic, table: AppendSink, run: StreamRun, tolerance: timedelta = timedelta(hours=1)
 ) -> StreamingQuery:
@@ -124,14 +61,15 @@ def flag_late_messages(
 
 def _late(messages: DataFrame, blocks: DataFrame, tolerance: timedelta) -> DataFrame:
     """Takes the running maximum over a partition's blocks first and then within each, so no task gets it all."""
-
-    def newest_before(time: str, order: str, *group: str) -> Column:
-        return F.max(time).over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
-
-    carried = blocks.select("msg_partition", "block", newest_before("newest", "block", "msg_partition").alias("carried"))
-    in_block = newest_before("msg_timestamp", "msg_offset", "msg_partition", "block")
+    in_earlier_blocks = _newest_before("newest", order="block", group=["msg_partition"])
+    in_own_block = _newest_before("msg_timestamp", order="msg_offset", group=["msg_partition", "block"])
+    carried = blocks.select("msg_partition", "block", in_earlier_blocks.alias("carried"))
     compared = messages.join(carried, ["msg_partition", "block"]).select(
-        "msg_partition", "msg_offset", "msg_timestamp", F.greatest("carried", in_block).alias("newest_before")
+        "msg_partition", "msg_offset", "msg_timestamp", F.greatest("carried", in_own_block).alias("newest_before")
     )
     behind = F.unix_micros("newest_before") - F.unix_micros("msg_timestamp")
     return compared.where(behind > micros(tolerance)).withColumn("late_seconds", floor_div(behind, 1_000_000))
+
+
+def _newest_before(time: str, order: str, group: list[str]) -> Column:
+    return F.max(time).over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))

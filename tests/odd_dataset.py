@@ -44,13 +44,18 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     chance = random.Random(seed)
 
     def post():
-        fields = {name: chance.choice([None, *values]) if chance.random() < 0.3 else values[0] for name, values in _CHOICES.items()}
-        return fields | {"index": chance.choice([7] * 15 + [None, *_INDEXES]), "unique_id": chance.choice([None, *_CHOICES["unique_id"]])}
+        fields = {
+            name: chance.choice([None, *values]) if chance.random() < 0.3 else values[0]
+            for name, values in _CHOICES.items()
+        }
+        index = chance.choice([7] * 15 + [None, *_INDEXES])
+        return fields | {"index": index, "unique_id": chance.choice([None, *_CHOICES["unique_id"]])}
 
     def text():
         sound = json.dumps(post(), ensure_ascii=chance.random() < 0.5)
-        mistyped = post() | chance.choice([{"index": "7"}, {"index": 7.5}, {"title": 12}, {"tag_list": ["a"]}, {"Index": True}])
-        damaged = [sound[:40], sound + " x", "", " ", "null", "7", "{}", "[]", json.dumps([post(), post()]), json.dumps(mistyped)]
+        mistakes = [{"index": "7"}, {"index": 7.5}, {"title": 12}, {"tag_list": ["a"]}, {"Index": True}]
+        mistyped = json.dumps(post() | chance.choice(mistakes))
+        damaged = [sound[:40], sound + " x", "", " ", "null", "7", "{}", "[]", json.dumps([post(), post()]), mistyped]
         return sound if chance.random() < 0.75 else chance.choice(damaged)
 
     def time():
@@ -59,7 +64,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     def row():
         fields = post()
         tags = None if fields["tag_list"] is None else chance.choice([fields["tag_list"].split(",")] * 9 + [[]])
-        return fields | {"post_index": fields["index"], "site_index": fields["index"], "tags": tags, "time_stamp": time()}
+        index = fields["index"]
+        return fields | {"post_index": index, "site_index": index, "tags": tags, "time_stamp": time()}
 
     def with_copies(rows):
         return [copy for item in rows for copy in [item] * chance.choice([1, 1, 1, 3])]
@@ -67,12 +73,18 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     def content():
         return "".join(text() + chance.choice(["\n", "\r", "\r\n", "\n\n"]) for _ in range(chance.randrange(4)))
 
-    sent = with_copies([(chance.choice([None, b"\xff", *[text()] * 20]), time(), chance.randrange(3)) for _ in range(250)])
+    def value():
+        return chance.choice([None, b"\xff", *[text()] * 20])
+
+    def day():
+        return date(2022, 7, chance.choice([4, 7, 15]))
+
+    sent = with_copies([(value(), time(), chance.randrange(3)) for _ in range(250)])
     return {
         "source_posts": with_copies([row() for _ in range(60)]),
         "post_requests": [request(number, chance.choice([None, *[text()] * 20]), time()) for number in range(200)],
         "topic_messages": [message(8_100 + n + n // 50 * n // 100 * 9_000, *fields) for n, fields in enumerate(sent)],
-        "archive_files": [archive_file(n, content(), date(2022, 7, chance.choice([4, 7, 15])), time()) for n in range(200)],
+        "archive_files": [archive_file(n, content(), day(), time()) for n in range(200)],
         "served_posts": [row() | {"site_index": index} for index in [*_INDEXES[:25], 500]],
         "streamed_posts": with_copies([row() for _ in range(150)]),
     }

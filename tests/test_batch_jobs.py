@@ -92,7 +92,9 @@ def test_the_last_line_wins_in_a_file_that_several_tasks_read(spark, table, work
 
 def test_a_stopped_backfill_loads_only_the_rest(archive, table, work):
     sink, quarantine, loaded = FailsOnce(table, at_load=1), work.daily_table("keyless"), []
-    run_through_failure(lambda: loaded.append(load.backfill(archive, DAY, "2022-07-31", sink, quarantine, days_per_step=1)))
+    run_through_failure(
+        lambda: loaded.append(load.backfill(archive, DAY, "2022-07-31", sink, quarantine, days_per_step=1))
+    )
     assert loaded == [[LAST_DAY], []]
     assert titles(table) == {1: "next day", 2: "c", 4: "last day", 9: "Loaf 9"}
     assert quarantine.read().count() == 2
@@ -113,7 +115,9 @@ def test_each_day_gets_a_table_of_its_own(archive, work):
 def test_the_load_log_names_each_files_outcome(archive, work):
     log = work.daily_table("log")
     load.write_load_log(archive, [DAY], log)
-    outcomes = {Path(row["file_path"]).stem: (row["posts"], row["keyed_posts"], row["outcome"]) for row in records(log.read())}
+    outcomes = {
+        Path(row["file_path"]).stem: (row["posts"], row["keyed_posts"], row["outcome"]) for row in records(log.read())
+    }
     assert outcomes == {
         "a": (1, 1, "loaded"),
         "b": (3, 3, "loaded"),
@@ -149,7 +153,8 @@ def test_the_number_of_compacted_files_follows_the_days_size(spark, work, tmp_pa
 def test_republishing_sends_objects_and_quarantines_other_lines(archive, work):
     topic, quarantine = work.topic("topic"), work.table("refused")
     publish.republish_archive(archive, [DAY], topic, quarantine, Load("replay"))
-    assert sorted(json.loads(value)["title"] for value in column(topic.read(), "msg_value")) == ["Loaf 3", "a", "b1", "c"]
+    sent = [json.loads(value)["title"] for value in column(topic.read(), "msg_value")]
+    assert sorted(sent) == ["Loaf 3", "a", "b1", "c"]
     assert quarantine.read().count() == 2
 
 
@@ -180,7 +185,8 @@ def test_published_messages_get_distinct_rising_offsets(spark, work):
 
 
 def test_the_source_merge_is_repeatable(spark, table, work):
-    rows = [source_row(1, unique_id=None, title="z"), source_row(1, title="a"), source_row(1, title="B"), source_row(None)]
+    versions = [source_row(1, unique_id=None, title="z"), source_row(1, title="a"), source_row(1, title="B")]
+    rows = [*versions, source_row(None)]
     quarantine = work.table("keyless")
     for source in (rows, rows[::-1]):
         load.load_source(frame(spark, source, SOURCE_POST), table, quarantine)
@@ -206,14 +212,16 @@ def test_repairing_twice_keeps_the_counts(spark, work):
 
 def test_stamped_ids_are_unique_and_stay_the_same(spark, work):
     stored, days = work.table("stamped"), [datetime.now(timezone.utc).date()]
-    upkeep.stamp_messages(frame(spark, [message(n, "same") for n in range(200)], MESSAGE).repartition(4), stored, Load("w"))
+    messages = frame(spark, [message(n, "same") for n in range(200)], MESSAGE).repartition(4)
+    upkeep.stamp_messages(messages, stored, Load("w"))
     days.append(datetime.now(timezone.utc).date())
     rows = records(stored.read())
     assert len({row["record_id"] for row in rows}) == 200 and bag(rows) == bag(stored.read())
     assert rows[0]["archive_day"] in map(str, days)
     for row in rows:
         assert re.fullmatch("[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", row["record_id"])
-        assert row["record_name"] == f"batch/{rows[0]['archive_day']}/{row['record_id']}.json" and row["msg_value"] == b"same"
+        assert row["record_name"] == f"batch/{rows[0]['archive_day']}/{row['record_id']}.json"
+        assert row["msg_value"] == b"same"
 
 
 def test_rebuilding_the_tag_table_replaces_it(spark, work):

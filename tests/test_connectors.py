@@ -57,7 +57,10 @@ def stand_in(spark, source_name, columns, stored_rows, folder: Path):
 def test_kafka_records_become_messages_and_back(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(topics, "KAFKA_FORMAT", "kafka_stand_in")
     headers = [("request_id", b"1"), ("request_id", b"2"), ("sent_at_micros", str(START_MICROS + 7).encode())]
-    stored = [(None, b"{}", "posts", 3, 10, at(hours=1), 0, None), (None, None, "posts", 3, 11, at(hours=1), 0, headers)]
+    stored = [
+        (None, b"{}", "posts", 3, 10, at(hours=1), 0, None),
+        (None, None, "posts", 3, 11, at(hours=1), 0, headers),
+    ]
     noted = stand_in(spark, "kafka_stand_in", KAFKA_COLUMNS, stored, tmp_path)
     spark.conf.set("spark.postlane.topic.kafka.security.protocol", "SSL")
     topic = open_topic(spark, "kafka://broker.example:9092/posts", increment_size=50)

@@ -48,7 +48,11 @@ def test_a_parallel_read_includes_null_keys(spark, url, numbers):
 
 def test_an_export_arrives_whole_and_only_once(spark, url, table):
     long_text = "é🌿\n" * 20_000
-    served = [served_row(1, description=long_text), served_row(2, tags=None, title=""), served_row(3, tags=[], title=None)]
+    served = [
+        served_row(1, description=long_text),
+        served_row(2, tags=None, title=""),
+        served_row(3, tags=[], title=None),
+    ]
     for _ in range(2):
         export_posts(frame(spark, served, SERVED_POST), table, Load("export"))
     assert bag(table.read(), "site_index", "title", "description", "tag_list") == {

@@ -62,7 +62,8 @@ def test_distinct_estimates_ignore_repeats_and_order(spark):
     assert_distinct_estimates(report, sent)
     repeated, _ = keyed_messages(spark, [indexes[::-3] + indexes for indexes in days])
     for layout in (repeated.coalesce(1), repeated.repartition(7)):
-        assert bag(profiles.distinct_posts(layout).drop("messages")) == bag(report, "message_date", "day_posts", "posts_so_far")
+        estimates = profiles.distinct_posts(layout).drop("messages")
+        assert bag(estimates) == bag(report, "message_date", "day_posts", "posts_so_far")
 
 
 def test_hot_posts(spark, folder, sent):
@@ -90,6 +91,12 @@ def test_random_picks_are_a_tenth_of_the_source(spark, folder):
     assert set(bag(picks.drop("pick_number"))) <= set(source)
 
 
+def test_a_published_sample_is_the_complete_rows_among_the_picks(spark, folder):
+    picks = reads.source_random_picks(spark, str(folder)).drop("pick_number")
+    published = bag(intake.source_sample_publish(spark, str(folder)))
+    assert published and published == bag(picks.dropna())
+
+
 def test_every_message_gets_a_record_name_of_its_own(spark, folder, sent):
     names = column(archive.message_archive_ids(spark, str(folder)), "record_name")
     assert len(names) == len(set(names)) == len(sent)
@@ -105,7 +112,10 @@ def test_categories_are_predicted_far_better_than_by_guessing(spark, folder):
 
 def test_the_stored_model_is_used_again_and_ignores_the_posts_own_category(spark, work):
     blank = {"title": None, "description": None, "tags": None}
-    training = [served_row(1, category=" Bread", title="rye crust"), served_row(2, category="tea", title="green leaves")]
+    training = [
+        served_row(1, category=" Bread", title="rye crust"),
+        served_row(2, category="tea", title="green leaves"),
+    ]
     others = [
         served_row(5, category="bread", title="green leaves"),
         served_row(6, category="", title="green leaves"),

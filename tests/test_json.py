@@ -41,7 +41,8 @@ def test_a_message_gives_whatever_fields_can_be_read(messages, schema):
 
 
 def test_nested_values_in_text_fields_become_compact_json(spark):
-    messages = frame(spark, [message(0, post_text(index, tag_list=["a", " b"], title=12)) for index in (1, "x")], MESSAGE)
+    values = [post_text(index, tag_list=["a", " b"], title=12) for index in (1, "x")]
+    messages = frame(spark, [message(0, value) for value in values], MESSAGE)
     assert bag(message_posts(messages), "tag_list", "title") == {('["a"," b"]', "12"): 2}
 
 
@@ -52,7 +53,8 @@ def test_a_line_holds_one_post_or_an_array_of_them(texts):
 
 def test_only_one_whole_value_is_well_formed(texts):
     text = F.col("text")
-    for row in records(texts.withColumns({"any": json_text.is_json_value(text), "object": json_text.is_json_object(text)})):
+    checked = texts.withColumns({"any": json_text.is_json_value(text), "object": json_text.is_json_object(text)})
+    for row in records(checked):
         value = model.parse(row["text"])
         assert (row["any"], row["object"]) == (value is not model.MALFORMED, isinstance(value, dict)), row["text"]
 

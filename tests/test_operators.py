@@ -38,7 +38,8 @@ def test_a_chosen_row_is_taken_whole(spark):
 def test_lookups_spread_a_hot_key_and_null_keys(spark):
     keys = [7] * 600 + [None] * 600 + [1, 2, 2]
     rows = frame(spark, list(enumerate(keys)), "number int, key int")
-    joined = look_up(rows, frame(spark, [(7, "hot"), (1, "rare"), (9, "unused")], "key int, name string"), "key", ["number"])
+    names = frame(spark, [(7, "hot"), (1, "rare"), (9, "unused")], "key int, name string")
+    joined = look_up(rows, names, "key", ["number"])
     assert bag(joined, "key", "name") == {(7, "hot"): 600, (None, None): 600, (1, "rare"): 1, (2, None): 2}
     counted = with_key_totals(rows, "key", ["number"], F.count("*").alias("rows"))
     assert bag(counted, "key", "rows") == {(7, 600): 600, (None, None): 600, (1, 1): 1, (2, 2): 2}
@@ -49,7 +50,10 @@ def test_lookups_spread_a_hot_key_and_null_keys(spark):
 def values():
     chance = random.Random(2)
     large = [2**63 - 1, 2**63 - 2, -(2**63)]
-    return [(chance.choice([None, 7, 7, *large, chance.randrange(500)]), chance.choice([None, "a", "B"])) for _ in range(900)]
+    return [
+        (chance.choice([None, 7, 7, *large, chance.randrange(500)]), chance.choice([None, "a", "B"]))
+        for _ in range(900)
+    ]
 
 
 def test_positions_have_no_gaps_and_follow_the_order(spark, values):
@@ -59,7 +63,8 @@ def test_positions_have_no_gaps_and_follow_the_order(spark, values):
 
 
 def test_equal_rows_are_sorted_by_several_tasks(spark):
-    assert largest_task_share(sort_rows(spark.range(0, 4_000, numPartitions=16).withColumn("key", F.lit(7)), ["key"])) <= 0.25
+    equal_rows = spark.range(0, 4_000, numPartitions=16).withColumn("key", F.lit(7))
+    assert largest_task_share(sort_rows(equal_rows, ["key"])) <= 0.25
 
 
 def test_the_row_at_an_offset(spark, values):
@@ -89,7 +94,8 @@ def test_random_picks_are_fair_and_ignore_the_storage_order(spark, values):
 
 def test_runs_are_stitched_across_slices(spark):
     chance, rows = random.Random(3), []
-    for key, size, change in ((1, 3_000, 0.002), (2, 1_500, 0.5), (3, 800, 0), *((key, 3, 0.5) for key in range(4, 90))):
+    small_keys = [(key, 3, 0.5) for key in range(4, 90)]
+    for key, size, change in [(1, 3_000, 0.002), (2, 1_500, 0.5), (3, 800, 0), *small_keys]:
         title = None
         for place in range(size):
             title = chance.choice([None, "", "a"]) if chance.random() < change else title

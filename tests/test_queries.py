@@ -53,6 +53,7 @@ STATED = [
     (streams.stream_trending_tags, streams.TRENDING_TAGS_SQL),
     (streams.stream_late_messages, streams.LATE_MESSAGES_SQL),
     (audits.archive_completeness_audit, audits.TOPIC_AGAINST_ARCHIVE_SQL),
+    (audits.archive_missing_versions, audits.UNARCHIVED_VERSIONS_SQL),
     (audits.source_delivery_coverage, audits.DELIVERY_COVERAGE_SQL),
     (audits.layer_reconciliation, audits.SERVED_AGAINST_STREAMED_SQL),
     (audits.topic_offset_audit, audits.PARTITION_OFFSETS_SQL),
@@ -73,6 +74,7 @@ TESTED_BY_THEIR_PROPERTIES = {
     audits.approx_distinct_posts,
     audits.approx_most_repeated_posts,
     intake.post_wire_encode,
+    intake.source_sample_publish,
     reads.source_random_picks,
     reports.category_prediction,
 }

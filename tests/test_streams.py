@@ -14,7 +14,7 @@ from postlane.schema import MESSAGE, REQUEST, SERVED_POST
 from postlane.sources.archives import FolderArchive, TopicArchive, open_archive
 from postlane.sources.folders import parquet_stream
 from postlane.sources.topics import FolderTopic
-from postlane.streaming import append, dedup, flows, monitors, upsert
+from postlane.streaming import append, dedup, flows, monitors, trends, upsert
 from postlane.streaming.archiver import archive_topic, quarantined_messages
 from postlane.streaming.runner import StreamRun, await_all
 from tests.duck import sql_records
@@ -45,8 +45,10 @@ def random_messages():
     chance = random.Random(6)
 
     def value():
-        index, tags = chance.choice([7, 7, 7, None, *range(12)]), chance.choice(["rye,oven", "oven,rye,rye", " Rye ,,b", None])
-        return post_text(index, title=chance.choice([f"Loaf {index}", None]), tag_list=tags, category=chance.choice(["bread", ""]))
+        index = chance.choice([7, 7, 7, None, *range(12)])
+        tags = chance.choice(["rye,oven", "oven,rye,rye", " Rye ,,b", None])
+        title = chance.choice([f"Loaf {index}", None])
+        return post_text(index, title=title, tag_list=tags, category=chance.choice(["bread", ""]))
 
     def sent():
         return at(hours=chance.choice([0, 1, 6, 7, 30, 200, 500]), milliseconds=chance.choice([-1, 0, 1]))
@@ -92,13 +94,17 @@ def check_recovery(dataset):
 
 
 def test_clean_append(topic, work, check_recovery):
-    check_recovery(lambda sink: append.append_cleaned(topic, sink, work.run), work.table("t"), streams.CLEANED_MESSAGES_SQL)
+    check_recovery(
+        lambda sink: append.append_cleaned(topic, sink, work.run), work.table("t"), streams.CLEANED_MESSAGES_SQL
+    )
 
 
 def test_full_cleaning_puts_each_message_in_one_output(topic, work, check_recovery):
     table, quarantine = work.table("t"), work.table("q")
     check_recovery(
-        lambda sink: append.append_fully_cleaned(topic, sink, quarantine, work.run), table, streams.FULLY_CLEANED_MESSAGES_SQL
+        lambda sink: append.append_fully_cleaned(topic, sink, quarantine, work.run),
+        table,
+        streams.FULLY_CLEANED_MESSAGES_SQL,
     )
     assert bag(table.read(), "msg_offset") + bag(quarantine.read(), "msg_offset") == bag(topic.read(), "msg_offset")
 
@@ -113,14 +119,18 @@ def test_a_failure_between_the_two_outputs_doubles_neither(topic, work):
 def test_change_marks(spark, topic, dataset, work, check_recovery):
     served = spark.read.parquet(str(dataset / "served_posts.parquet"))
     check_recovery(
-        lambda sink: append.mark_changes(topic, served, sink, work.run), work.table("t"), streams.MESSAGES_AGAINST_SERVED_SQL
+        lambda sink: append.mark_changes(topic, served, sink, work.run),
+        work.table("t"),
+        streams.MESSAGES_AGAINST_SERVED_SQL,
     )
 
 
 def test_keyed_upsert(topic, dataset, work, check_recovery):
     table = work.keyed_table("t")
     table.create(SERVED_POST, starting_from=str(dataset / "served_posts.parquet"))
-    check_recovery(lambda sink: upsert.upsert_topic(topic, sink, work.table("q"), work.run), table, streams.TABLE_AFTER_TOPIC_SQL)
+    check_recovery(
+        lambda sink: upsert.upsert_topic(topic, sink, work.table("q"), work.run), table, streams.TABLE_AFTER_TOPIC_SQL
+    )
 
 
 def test_hourly_counts(topic, work, check_recovery):
@@ -129,12 +139,14 @@ def test_hourly_counts(topic, work, check_recovery):
 
 
 def test_trending_tags(topic, work, check_recovery):
-    table = work.keyed_table("t", monitors.TRENDING_KEY)
-    check_recovery(lambda sink: monitors.rank_trending_tags(topic, sink, work.run), table, streams.TRENDING_TAGS_SQL)
+    table = work.keyed_table("t", trends.TRENDING_KEY)
+    check_recovery(lambda sink: trends.rank_trending_tags(topic, sink, work.run), table, streams.TRENDING_TAGS_SQL)
 
 
 def test_late_messages(topic, work, check_recovery):
-    check_recovery(lambda sink: monitors.flag_late_messages(topic, sink, work.run), work.table("t"), streams.LATE_MESSAGES_SQL)
+    check_recovery(
+        lambda sink: monitors.flag_late_messages(topic, sink, work.run), work.table("t"), streams.LATE_MESSAGES_SQL
+    )
 
 
 def test_a_post_is_passed_on_once_across_restarts(topic, dataset, work):
@@ -154,7 +166,10 @@ def test_recent_repeats_are_suppressed_and_old_ids_forgotten(spark, empty_topic,
         [(1, 151, "forgotten by now"), (4, -9_000, "very late")],
     ]
     for part, sent in enumerate(increments):
-        messages = [message(part * 10 + n, post_text(i, title=title), at(minutes=m)) for n, (i, m, title) in enumerate(sent)]
+        messages = [
+            message(part * 10 + number, post_text(index, title=title), at(minutes=minute))
+            for number, (index, minute, title) in enumerate(sent)
+        ]
         add_parquet(empty_topic.path, messages)
     table = FailsOnce(work.table("t"), at_load=1)
     run_through_failure(lambda: await_all(dedup.pass_unless_recent(empty_topic, table, work.table("q"), work.run)))
@@ -237,13 +252,16 @@ def test_requests_are_served_as_last_submitted_across_runs_and_stops(spark, work
 
     def serve():
         requests = parquet_stream(spark, str(tmp_path), REQUEST)
-        flows.serve_requests(requests, work.topic("topic"), archive, table, refused, work.table("q"), work.run.checkpoint)
+        stages = requests, work.topic("topic"), archive, table
+        flows.serve_requests(*stages, refused, work.table("q"), work.run.checkpoint)
 
     def submit(*requests):
         rows = [request(number, post_text(index, title=title), time) for number, index, title, time in requests]
         add_parquet(tmp_path, rows, REQUEST)
 
-    submit((1, 1, "newest", at(microseconds=2)), (20, 2, "greater id", at()), (3, 3, "old", at()), (4, 3, None, at(days=2)))
+    submit(
+        (1, 1, "newest", at(microseconds=2)), (20, 2, "greater id", at()), (3, 3, "old", at()), (4, 3, None, at(days=2))
+    )
     serve()
     submit((5, 1, "logged late", at(microseconds=1)), (6, 2, "smaller id", at()), (7, 3, "edited", at(days=1)))
     run_through_failure(serve)

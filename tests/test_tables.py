@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from postlane.operators.refusal import refuse
 from postlane.schema import SERVED_POST
 from postlane.sources import tables
 from postlane.sources.folders import Folder
 from postlane.sources.sinks import Load
-from postlane.sources.tables import KeyedTable, Table
+from postlane.sources.tables import KeyedTable, MemoryTable, Table
+from postlane.sources.versions import Version, VersionLog
 from tests.samples import DAY, add_parquet, bag, column, frame, served_row, titles
 
 
@@ -29,7 +31,8 @@ def test_a_repeated_load_is_appended_once(work, rows):
 def test_a_failed_write_leaves_the_table_as_it_was(work, rows):
     table = work.table("t")
     table.replace(rows((1, "old")))
-    failing = rows((1, "new"), (2, "new")).repartition(4).withColumn("title", F.raise_error("made to fail").cast("string"))
+    failure = F.raise_error("made to fail").cast("string")
+    failing = rows((1, "new"), (2, "new")).repartition(4).withColumn("title", failure)
     with pytest.raises(Exception, match="made to fail"):
         table.replace(failing)
     assert titles(table) == {1: "old"}
@@ -107,6 +110,50 @@ def test_a_keyed_table_refuses_null_keys_and_other_keys(spark, work, rows):
     assert titles(table) == {1: "a"}
 
 
+@pytest.mark.parametrize("keys", [[1, None, 2], [1], [None], []], ids=["both", "accepted", "refused", "neither"])
+def test_a_split_is_written_once_and_leaves_nothing_behind(work, rows, keys):
+    table, quarantine = work.table("t"), work.table("q")
+    screened = refuse(rows(*[(key, "a") for key in keys]), F.col("site_index").isNull(), "title")
+    for _ in range(2):
+        with table.split(screened) as (accepted, refused):
+            written = accepted.read().inputFiles()
+            quarantine.append(refused, Load("w"))
+            is_new = not table.exists()
+            table.append(accepted, Load("w"))
+        assert not is_new or table.read().inputFiles() == written
+    assert bag(table.read()) == {(key, "a", None): 1 for key in keys if key}
+    assert column(quarantine.read(), "title") == ["a"] * keys.count(None)
+    assert table.unused_folders() == [] and not list(Path(work.path("t")).rglob("label=refused"))
+
+
+def test_a_memory_removes_only_what_it_wrote_itself(spark, work, rows):
+    MemoryTable(spark, work.path("m")).replace(rows((0, "of an earlier run")))
+    memory = MemoryTable(spark, work.path("m"))
+    for number in range(3):
+        memory.replace(rows((number, "of this run")))
+    (left,) = memory.unused_folders()
+    assert titles(memory) == {2: "of this run"} and column(spark.read.parquet(left), "title") == ["of an earlier run"]
+
+
+def test_a_folder_discards_only_names_that_it_reserved(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    own = folder.reserve("own-")
+    for name in (own, "foreign"):
+        folder.make(name)
+    for name in ("foreign", ".", f"{own}/..", own):
+        folder.discard(name)
+    assert folder.names() == ["foreign"]
+
+
+def test_the_latest_of_many_versions_is_found(spark, work):
+    folder = Folder(spark, work.path("t"))
+    for number in range(1, 12):
+        VersionLog(folder).commit(VersionLog(folder).current())
+        assert VersionLog(folder).current().number == number
+    with pytest.raises(FileExistsError, match="another job"):
+        VersionLog(folder).commit(Version(number=5))
+
+
 def test_merging_parts_bounds_their_number_and_changes_no_row(work, rows, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
     appended, keyed = work.table("a"), work.keyed_table("k")
@@ -124,6 +171,7 @@ def test_days_are_replaced_and_read_on_their_own(spark, work):
     table, schema = work.daily_table("t"), "ingest_date date, title string"
     table.replace_days(frame(spark, [(first, "a"), (second, "b"), (third, "c")], schema), None)
     table.replace_days(frame(spark, [(second, "new")], schema), [second, third])
+    work.table("t").compact()
     assert bag(table.read()) == {(first, "a"): 1, (second, "new"): 1}
     assert table.days() == [first, second]
     assert all(str(first) in file for file in table.read_days([first]).inputFiles())
