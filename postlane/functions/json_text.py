@@ -11,16 +11,19 @@
 Spark's limits apply: more than 1,000 levels of nesting or 1,000 digits in a number count as malformed.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from postlane.functions.binding import let
 from postlane.schema import TEXT
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# A name in the envelope that no text can know, so that none can close the envelope by itself.
+_SEAL = secrets.token_hex(8)
 _MARK = " "
 # A member that starts with any other character is a number.
 _TYPES_BY_FIRST_CHARACTER = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
@@ -38,12 +41,14 @@ def utf8_text(value: Column) -> Column:
 
 def _only_value(text: Column, data_type: DataType) -> Column:
     """A list holding the text's value, or null unless the text is exactly one value of that type."""
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"envelope_closed":true}'))
-    schema = StructType().add("values", ArrayType(data_type)).add("envelope_closed", BooleanType()).add("error", TEXT)
-    return let(
-        F.from_json(envelope, schema, _STRICT),
-        lambda read: F.when(read.envelope_closed & read.error.isNull() & (F.size(read.values) == 1), read.values),
-    )
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), text, F.lit(f'],"{_SEAL}":null}}}}'))
+    schema = StructType().add(_SEAL, MapType(TEXT, ArrayType(data_type))).add("error", TEXT)
+
+    def unwrap(read: Column) -> Column:
+        values, is_sealed = read[_SEAL]["values"], F.get(F.map_keys(read[_SEAL]), 1) == _SEAL
+        return F.when(is_sealed & read.error.isNull() & (F.size(values) == 1), values)
+
+    return let(F.from_json(envelope, schema, _STRICT), unwrap)
 
 
 def parse_strictly(text: Column, data_type: DataType) -> Column:
@@ -51,6 +56,11 @@ def parse_strictly(text: Column, data_type: DataType) -> Column:
     return _only_value(text, data_type)[0]
 
 
+def ends_like_object(text: Column) -> Column:
+    """A cheap test that spares most cut-off texts a failing parse, which costs as much as several sound ones."""
+    return text.endswith("}") | text.rlike(r"\}\s++\z")
+
+
 def is_json_object(text: Column) -> Column:
     return parse_strictly(text, StructType()).isNotNull()
 

@@ -17,10 +17,11 @@ from postlane.schema import POST, TEXT
 
 
 def read_post(value: Column, schema: StructType = POST) -> Column:
-    """A JSON text, or its bytes, as one post with the fields of the schema."""
+    """A JSON text, or its bytes, as one post with the fields of the schema. A post of nulls may itself be null."""
     text = json_text.utf8_text(value)
     salvaged = let(json_text.object_members(text, schema.names), lambda members: _salvaged(members, schema))
-    return F.coalesce(json_text.parse_strictly(text, schema), salvaged)
+    post = F.coalesce(json_text.parse_strictly(text, schema), salvaged)
+    return F.when(json_text.ends_like_object(value.cast("string")), post)
 
 
 def read_line(line: Column, schema: StructType = POST) -> Column:

@@ -11,13 +11,13 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import IntegerType, LongType, StructField
 
-from postlane.functions.binding import let
 from postlane.schema import POST, TEXT
 
-_ASCII_JSON = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true"}
-_UNICODE_ESCAPES_OR_OTHER_TEXT = r"(?:\\u[0-9A-F]{4})++|(?:[^\\]++|\\[^u])++"
+# The control characters that JSON writes with a letter.
+_SHORT_ESCAPES = {"\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
+_PRINTABLE_RUN_OR_HIGH_RUN_OR_CONTROL = r"[ -~]+|[^\x00-~]+|[\x00-\x1f]"
 
 # The characters that stand for themselves in a string. Java matches a list of them faster than ranges.
 _UNESCAPED = "".join(chr(point) for point in range(ord(" "), ord("~") + 1) if chr(point) not in '"\\')
@@ -40,15 +40,20 @@ def is_regular(value: Column) -> Column:
 
 def wire_text(post: Column) -> Column:
     """A post struct in the wire format. A null field is written as null."""
-    # Quotes inside strings are escaped, so this matches field names only. It misses the first name,
-    # whose colon is the first of the text.
-    later_names_spaced = F.regexp_replace(F.to_json(post, _ASCII_JSON), r',"(\w++)":', ', "$1": ')
-    spaced = let(later_names_spaced, lambda text: F.overlay(text, F.lit(" "), F.instr(text, ":") + 1, 0))
-    # Spark writes its escapes in upper case and leaves DEL as it is.
-    return F.replace(let(spaced, _with_lower_case_escapes), F.lit("\x7f"), F.lit("\\u007f"))
-
-
-def _with_lower_case_escapes(text: Column) -> Column:
-    pieces = F.regexp_extract_all(text, F.lit(_UNICODE_ESCAPES_OR_OTHER_TEXT), 0)
-    lowered = F.transform(pieces, lambda piece: F.when(piece.startswith("\\u"), F.lower(piece)).otherwise(piece))
-    return F.when(text.contains("\\u"), F.array_join(lowered, "")).otherwise(text)
+    members = F.concat_ws(", ", *[_member(post[field.name], field) for field in POST])
+    pieces = F.regexp_extract_all(members, F.lit(_PRINTABLE_RUN_OR_HIGH_RUN_OR_CONTROL), 0)
+    return F.concat(F.lit("{"), F.array_join(F.transform(pieces, _printable), ""), F.lit("}"))
+
+
+def _member(value: Column, field: StructField) -> Column:
+    if field.dataType == TEXT:
+        escaped = F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+        value = F.concat(F.lit('"'), escaped, F.lit('"'))
+    return F.concat(F.lit(f'"{field.name}": '), F.coalesce(value.cast("string"), F.lit("null")))
+
+
+def _printable(piece: Column) -> Column:
+    short_escapes = F.create_map(*[F.lit(text) for entry in _SHORT_ESCAPES.items() for text in entry])
+    code_units = F.regexp_replace(F.lower(F.hex(F.encode(piece, "UTF-16BE"))), "....", r"\\u$0")
+    is_printable = F.ascii(piece).between(ord(" "), ord("~"))
+    return F.when(is_printable, piece).otherwise(F.coalesce(short_escapes[piece], code_units))

@@ -105,12 +105,13 @@ _TEXTS = [
     *_VALUES,
     *("", " ", "\t\r\n", "hello there", "﻿" + _PLAIN, f" \t{_PLAIN}\r\n", json.dumps(post(), indent=2)),
     *(_PLAIN + tail for tail in (" x", "}", "]", "]}", ",", ',"x":1', _PLAIN, "," + _PLAIN, "\x00", "/**/")),
+    *(_PLAIN + tail for tail in ('],"x":[{}', '],"values":[{}', ']},"x":{"values":[{}', '],"x":null}}')),
     *(f"[{_PLAIN}]", f" [{_PLAIN}, {post_text('2')}] ", f"[{_PLAIN}, null]", f"[{_PLAIN}, 5]", f"[[{_PLAIN}]]"),
     *(f"[{_PLAIN}] x", f"[{_PLAIN}],[{_PLAIN}]", f"[{_PLAIN},]", "[{}, {}]", _PLAIN[:-1] + ",}", "{1: 2}", '{"": 1}'),
     *(_PLAIN[:-1] + tail for tail in (', "index": "x"}', ', "index": 5}', ', "title": null}', ', " title": "padded"}')),
     *(_PLAIN.replace('"index"', name) for name in ('"Index"', '"\\u0069ndex"', "index")),
     *(with_raw(**{name: value}) for name in ("index", "downloaded", "title", "extra") for value in _VALUES),
-    *(with_raw(**{name: '"x"'}) for name in ("error", "values", "envelope_closed")),
+    *(with_raw(**{name: '"x"'}) for name in ("error", "values")),
     '{"title": "cut\n, "index": 3}',
     *(post_text(description='long "text" \\ é ' * 5_000, follower_count=count) for count in (1.5, "1.5")),
     *(with_raw(title=text) for text in ('"\\u0041"', '"\\u00E9"', '"\\/"', '"\x7f"', '"\\u007f"', '"\\u000a"')),
