@@ -1,8 +1,8 @@
 """Runs of consecutive rows with equal content, for keys of any size.
 
-A window over the key would give one task all rows of a hot key. The rows are instead cut into
-slices of similar size along (key, order). Runs are found within each slice, and only those that
-touch a cut are stitched together afterwards.
+A window over the key would give one task all rows of a hot key. Cuts are therefore placed evenly
+along (key, order), and a key that they fall into is handled in slices. Runs are found within each
+slice, and those that touch a cut are stitched together afterwards. All other keys stay whole.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,11 +32,16 @@ def content_runs(
     slices = min(MAX_SLICES, _SLICES_PER_TASK * shuffle_tasks(raw.sparkSession))
     wanted = slices * _SAMPLES_PER_SLICE
     sample = decode(raw.sample(min(1.0, wanted / max(raw.count(), 1)), seed=0))
-    slice_number = _cuts_up_to(F.struct(key, *order), _cuts(sample.select(key, *order), slices), slices)
-    sliced = decode(raw).select(key, *order, F.struct(*content).alias("content"), slice_number.alias("slice"))
+    cuts = _cuts(sample.select(key, *order), slices)
+
+    # There are no more of these keys than slices.
+    cut_keys = raw.sparkSession.range(1).select(F.explode(F.array_distinct(cuts[key])).alias(key))
+    rows = decode(raw).join(F.broadcast(cut_keys.withColumn("is_cut", F.lit(True))), key, "left")
+    slice_number = F.when(F.col("is_cut"), _cuts_up_to(F.struct(key, *order), cuts, slices))
+    sliced = rows.select(key, *order, F.struct(*content).alias("content"), slice_number.alias("slice"))
     pieces = materialise(_runs_within_slices(sliced, key, order))
 
-    # There are at most two seams per slice.
+    # A slice holds at most two keys, so there are at most two seams for each.
     placed = pieces.join(F.broadcast(_seams(pieces, key)), [key, "slice"], "left").withColumns(
         {
             "at_seam": F.col("runs").isNotNull() & ((F.col("run") == 1) | (F.col("run") == F.col("runs"))),
@@ -91,10 +96,9 @@ def _runs_within_slices(sliced: DataFrame, key: str, order: Sequence[str]) -> Da
 
 
 def _seams(pieces: DataFrame, key: str) -> DataFrame:
-    """For the first and the last key of each slice: its ``runs`` there, ``runs_before`` and ``next_start``."""
-    outer_keys = pieces.groupBy("slice").agg(F.explode(F.array(F.min(key), F.max(key))).alias(key))
+    """For each key of each slice: its ``runs`` there, ``runs_before`` and ``next_start``."""
     summaries = (
-        pieces.join(F.broadcast(outer_keys), [key, "slice"], "semi")
+        pieces.where(F.col("slice").isNotNull())
         .groupBy(key, "slice")
         .agg(
             F.count("*").alias("runs"),
