@@ -5,6 +5,9 @@ arrives. The stream therefore remembers its *sightings*: in which windows each p
 
 Windows are numbered from 1970 and grouped into *pages* of 32. A sighting holds the windows of one page
 as the bits of one number, so all resends of a post within eight days collapse into one row per tag.
+
+Only bits that are new are remembered. No bit is stored twice, so counting is a plain sum that each task
+forms on its own: an increment scans the pages that it touches, but does not have to shuffle them.
 """
 
 from datetime import timedelta
@@ -18,7 +21,9 @@ from postlane.functions.times import floor_div, slot_start, time_slot
 from postlane.operators.decode import message_posts
 from postlane.operators.pick import top_per_group
 from postlane.schema import post_fields
+from postlane.scratch import cached
 from postlane.sources.sinks import KeyedSink, Load
+from postlane.sources.tables import Table
 from postlane.sources.topics import Topic
 from postlane.streaming.runner import StreamRun
 
@@ -37,11 +42,10 @@ def rank_trending_tags(topic: Topic, table: KeyedSink, run: StreamRun, size: int
     memory = run.memory(topic.spark)
 
     def write(posts: DataFrame, load: Load) -> None:
-        memory.append(_sightings(posts).withColumn("increment", F.lit(load.number).cast("bigint")), load)
+        if not memory.has(load):
+            _remember(_sightings(posts), memory, load)
         sightings = memory.read()
-        # One row per page, that is, per eight days.
-        touched = dict(_merge_windows(sightings.where(F.col("increment") == load.number)).collect())
-        counts = _count_posts(_within(sightings, touched))
+        counts = _count_posts(_in_windows_of(sightings, sightings.where(F.col("increment") == load.number)))
         ranked = top_per_group(counts, "window_start", [F.desc("posts"), "tag"], size, "tag_rank")
         table.upsert(ranked.select(*TRENDING_KEY, "tag", "posts"), load)
 
@@ -53,7 +57,23 @@ def _sightings(posts: DataFrame) -> DataFrame:
     """A ``page``, its ``windows``, an ``index`` and a ``tag`` per row. Resends are merged before tags are split."""
     sent = posts.select("index", "tag_list", F.inline(_windows_of(F.col("msg_timestamp"))))
     pieces = _merge_windows(sent, "index", "tag_list").withColumn("tag", F.explode(split_tags(F.col("tag_list"))))
-    return pieces.select("page", "windows", "index", F.trim("tag").alias("tag")).where(F.col("tag") != "")
+    tags = pieces.withColumn("tag", F.trim("tag")).where(F.col("tag") != "")
+    return _merge_windows(tags, "index", "tag")
+
+
+def _remember(sightings: DataFrame, memory: Table, load: Load) -> None:
+    """Appends the sightings, without the windows that the memory holds for them already."""
+    sightings = sightings.withColumn("increment", F.lit(load.number).cast("bigint"))
+    if not memory.exists():
+        memory.append(sightings, load)
+        return
+    key = ["page", "index", "tag"]
+    with cached(sightings):
+        earlier = _in_windows_of(memory.read(), sightings).join(sightings, key, "semi")
+        known = _merge_windows(earlier, "index", "tag").withColumnRenamed("windows", "known")
+        unknown = F.col("windows").bitwiseAND(F.bitwise_not(F.zeroifnull("known")))
+        new = sightings.join(known, key, "left").withColumn("windows", unknown).drop("known")
+        memory.append(new.where(F.col("windows") != 0), load)
 
 
 def _windows_of(instant: Column) -> Column:
@@ -70,8 +90,10 @@ def _merge_windows(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy("page", *key).agg(F.bit_or("windows").alias("windows"))
 
 
-def _within(sightings: DataFrame, windows_by_page: dict[int, int]) -> DataFrame:
-    """The sightings in the given windows, without their other windows."""
+def _in_windows_of(sightings: DataFrame, others: DataFrame) -> DataFrame:
+    """The sightings in the windows that the others touch, without their further windows."""
+    # One row per page, that is, per eight days.
+    windows_by_page = dict(_merge_windows(others).collect())
     entries = [F.lit(number) for entry in windows_by_page.items() for number in entry]
     wanted = F.create_map(*entries).cast("map<bigint,bigint>")[F.col("page")]
     on_pages = sightings.where(F.col("page").isin(*windows_by_page))
@@ -79,8 +101,8 @@ def _within(sightings: DataFrame, windows_by_page: dict[int, int]) -> DataFrame:
 
 
 def _count_posts(sightings: DataFrame) -> DataFrame:
-    """The number of different ``posts`` per ``window_start`` and ``tag``."""
-    posts_per_set_of_windows = _merge_windows(sightings, "tag", "index").groupBy("page", "tag", "windows").count()
+    """The number of ``posts`` per ``window_start`` and ``tag`` among remembered sightings."""
+    posts_per_set_of_windows = sightings.groupBy("page", "tag", "windows").count()
     window = F.col("page") * _WINDOWS_PER_PAGE + F.col("bit")
     return (
         posts_per_set_of_windows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WINDOWS_PER_PAGE - 1))))

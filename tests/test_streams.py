@@ -143,6 +143,15 @@ def test_trending_tags(topic, work, check_recovery):
     check_recovery(lambda sink: trends.rank_trending_tags(topic, sink, work.run), table, streams.TRENDING_TAGS_SQL)
 
 
+def test_resent_posts_do_not_grow_the_memory_of_trends(spark, empty_topic, work):
+    for offset, hours in enumerate([0, 0, 1, 6, 0]):
+        add_parquet(empty_topic.path, [message(offset, post_text(tag_list="rye"), at(hours=hours))])
+    table = work.keyed_table("t", trends.TRENDING_KEY)
+    await_all(trends.rank_trending_tags(empty_topic, table, work.run))
+    assert bag(table.read(), "window_start", "posts") == {(at(hours=hours), 1): 1 for hours in range(-18, 7, 6)}
+    assert set(column(work.run.memory(spark).read(), "increment")) == {0, 3}
+
+
 def test_late_messages(topic, work, check_recovery):
     check_recovery(
         lambda sink: monitors.flag_late_messages(topic, sink, work.run), work.table("t"), streams.LATE_MESSAGES_SQL
