@@ -32,6 +32,7 @@ REPORTS = {
     "first-by-unique-id": identity.first_by_unique_id,
     "linked-ids": identity.linked_ids,
     "id-conflicts": identity.id_conflicts,
+    "shared-images": identity.shared_images,
     "field-quality": profiles.field_quality,
     "schema-drift": profiles.schema_drift,
     "distinct-posts": profiles.distinct_posts,
@@ -60,6 +61,11 @@ class Jobs:
         """Publish the complete rows of the source table."""
         publish.publish_source(self._source(source), self._topic(topic), self._sink(quarantine), Load(run_name))
 
+    def publish_changes(self, source: str, served: str, topic: str, quarantine: str, run_name: str) -> None:
+        """Publish the source posts that the keyed table lacks or shows differently."""
+        targets = self._topic(topic), self._sink(quarantine)
+        publish.publish_source_changes(self._source(source), self._rows(served), *targets, Load(run_name))
+
     def publish_sample(
         self, source: str, picks: int, topic: str, quarantine: str, run_name: str, seed: int = 100
     ) -> None:
@@ -72,6 +78,10 @@ class Jobs:
         sink = self._sink(quarantine)
         publish.republish_archive(self._archive(archive), days, self._topic(topic), sink, Load(run_name))
 
+    def republish_repaired(self, messages: str, topic: str, quarantine: str, run_name: str) -> None:
+        """Publish quarantined messages again, as far as only the types of their fields were wrong."""
+        publish.republish_repaired(self._rows(messages), self._topic(topic), self._sink(quarantine), Load(run_name))
+
     def archive_topic(
         self, topic: str, archive: str, checkpoint: str, clock: str = "archiver", interval: str = ""
     ) -> None:
@@ -221,6 +231,10 @@ class Jobs:
         stored.compact()
         print(*stored.unused_folders(), sep="\n")
 
+    def add_to_catalog(self, table: str, catalog_name: str) -> None:
+        """Compact a table and list it in the catalog, where other sessions and SQL engines find it."""
+        serving.add_to_catalog(self._table(table), catalog_name)
+
     def propose_categories(self, served: str, model: str, output: str = "") -> None:
         """Propose a category for the posts that lack one."""
         self._deliver(categories.propose_categories(self._rows(served), model), output)

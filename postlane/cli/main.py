@@ -3,18 +3,18 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Mapping, Sequence
 
 from postlane.cli.jobs import REPORTS, Jobs
 from postlane.functions.times import parse_day
 from postlane.queries.catalogue import all_queries
+from postlane.session import session_builder
 from postlane.streaming.archiver import CLOCKS
 
 # An option means the same in every job that has it.
 _OPTIONS = {
     "archive": {"help": "root of the archive"},
+    "catalog_name": {"help": "name of the table in the catalog, such as shop.posts"},
     "checkpoint": {"help": "folder in which the job records its progress"},
     "clock": {"help": "whose time decides a message's day", "choices": list(CLOCKS)},
     "dataset": {"help": "folder with a Parquet snapshot of each stage"},
@@ -26,6 +26,7 @@ _OPTIONS = {
     "interval": {"help": 'run until stopped, with an increment every e.g. "1 minute"; otherwise until caught up'},
     "key": {"help": "columns of the table's key; none for an append-only table", "nargs": "+"},
     "last_day": {"help": "YYYY-MM-DD", "type": parse_day},
+    "messages": {"help": "location of a stream's quarantine"},
     "model": {"help": "folder of the model, which is trained if there is none"},
     "name": {"help": "name of the query", "choices": sorted(all_queries()), "metavar": "NAME"},
     "output": {"help": "table to replace with the result; without it the first rows are shown"},
@@ -33,7 +34,7 @@ _OPTIONS = {
     "picks": {"help": "number of rows to draw", "type": int},
     "prefix": {"help": "start of the tables' names"},
     "quarantine": {"help": "table that keeps what the job refuses"},
-    "report": {"help": "name of the report", "choices": list(REPORTS)},
+    "report": {"help": "name of the report", "choices": list(REPORTS), "metavar": "NAME"},
     "requests": {"help": "folder in which Parquet files of requests arrive"},
     "run_name": {"help": "name of this run; repeat it to finish a stopped run without doubling rows"},
     "seed": {"help": "the same seed draws the same rows", "type": int},
@@ -46,6 +47,9 @@ _OPTIONS = {
     "topic": {"help": "kafka://<servers>/<topic>, or a folder"},
 }
 
+# The jobs that run one of many functions. Their help says what each of those does.
+_MENUS = {"report": REPORTS, "query": all_queries()}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postlane", description="Collect, clean and serve posts with Spark.")
@@ -53,10 +57,21 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in vars(Jobs).items():
         if not name.startswith("_"):
-            _add_options(commands.add_parser(name.replace("_", "-"), help=job.__doc__, description=job.__doc__), job)
+            command = commands.add_parser(
+                name.replace("_", "-"),
+                help=job.__doc__,
+                description=job.__doc__,
+                epilog=_summaries(_MENUS.get(name, {})),
+                formatter_class=argparse.RawDescriptionHelpFormatter,
+            )
+            _add_options(command, job)
     return parser
 
 
+def _summaries(functions: Mapping[str, Callable]) -> str:
+    return "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in functions.items())
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., None]) -> None:
     command.set_defaults(job=job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
@@ -69,5 +84,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("postlane").setLevel(logging.INFO)
     job = options.pop("job")
-    spark = SparkSession.builder.appName(f"postlane {job.__name__}").config("spark.ui.enabled", "false").getOrCreate()
+    spark = session_builder(job.__name__).getOrCreate()
     job(Jobs(spark, options.pop("increment_size")), **options)

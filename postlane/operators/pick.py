@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlane.schema import CONTENT_FIELDS
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole first row in that order, nulls lowest, with the key's number of rows as ``copies``."""
@@ -26,6 +28,12 @@ def last_per_id(rows: DataFrame, id_column: str, order: Sequence[str], within: S
     return _one_per_id(rows, id_column, order, F.max, within)
 
 
+def current_source_rows(source: DataFrame) -> DataFrame:
+    """One source row per index. The rows have no time, so the greatest wins, which makes the choice repeatable."""
+    keyed = source.where(F.col("post_index").isNotNull())
+    return last_per_key(keyed, ["post_index"], ["unique_id", *CONTENT_FIELDS]).select(*source.columns)
+
+
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], size: int, rank: str) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in the column named by ``rank``.
 

@@ -20,10 +20,6 @@ def is_refused() -> Column:
     return F.col(REFUSAL).isNotNull()
 
 
-def accepted(rows: DataFrame) -> DataFrame:
-    return rows.where(~is_refused()).drop(REFUSAL)
-
-
 def refused(rows: DataFrame) -> DataFrame:
     """The evidence on the refused rows."""
     return rows.where(is_refused()).select(f"{REFUSAL}.*")

@@ -81,6 +81,17 @@ def id_conflicts(messages: DataFrame) -> DataFrame:
     )
 
 
+def shared_images(served: DataFrame) -> DataFrame:
+    """The posts whose image also stands on another post, which marks reposts that neither id reveals.
+
+    Each comes with the smallest index that has the image, and the image's number of ``posts``. A
+    placeholder that is no address links nothing.
+    """
+    images = served.where(F.col("image_src").contains("://")).select("image_src", "site_index")
+    totals = F.min("site_index").alias("first_index"), F.count("*").alias("posts")
+    return with_key_totals(images, "image_src", ["site_index"], *totals).where(F.col("posts") > 1)
+
+
 def version_history(messages: DataFrame) -> DataFrame:
     """Every version of every post with the time in which it was current. Undoing an edit makes a new version."""
     return content_runs(messages, keyed_message_posts, "index", MESSAGE_ORDER, CONTENT_FIELDS).select(

@@ -17,8 +17,8 @@ from postlane.functions.times import parse_day
 from postlane.operators import refusal
 from postlane.operators.clean import SERVED_CONTENT, comparable_content, to_served
 from postlane.operators.decode import keyed_line_posts, screened_line_posts
-from postlane.operators.pick import last_per_id, last_per_key
-from postlane.schema import ARCHIVE_ORDER, CONTENT_FIELDS, INDEX_ONLY
+from postlane.operators.pick import current_source_rows, last_per_id, last_per_key
+from postlane.schema import ARCHIVE_ORDER, INDEX_ONLY
 from postlane.sources.archives import Archive, Days
 from postlane.sources.drafts import write_drafts
 from postlane.sources.folders import Folder
@@ -75,31 +75,26 @@ def load_day_tables(
     spark, days = archive.spark, archive.days() if days is None else sorted(set(days))
     last = last_per_id(screened_line_posts(archive.lines(days)), "index", ARCHIVE_ORDER, within=["ingest_date"])
     posts = to_served(last, "ingest_date", refusal.REFUSAL)
-
-    parent = Folder(spark, folder)
-    draft_folder = parent.reserve("_drafts-")
     label = F.when(refusal.is_refused(), "refused").otherwise(F.col("ingest_date").cast("string"))
-    drafts = write_drafts(posts, label, parent.path_of(draft_folder), expected=["refused", *map(str, days)])
-    quarantine.replace_days(refusal.refused(drafts["refused"].read()), days)
-
-    tables = {}
-    for day in days:
-        name = f"{prefix}{day:%Y_%m_%d}"
-        tables[name] = KeyedTable(spark, parent.path_of(name))
-        tables[name].upsert(drafts[str(day)].drop("ingest_date", refusal.REFUSAL))
-    parent.discard(draft_folder)
+
+    parent, tables = Folder(spark, folder), {}
+    with parent.temporary("_drafts-") as path:
+        drafts = write_drafts(posts, label, path, expected=["refused", *map(str, days)])
+        quarantine.replace_days(refusal.refused(drafts["refused"].read()), days)
+        for day in days:
+            name = f"{prefix}{day:%Y_%m_%d}"
+            tables[name] = KeyedTable(spark, parent.path_of(name))
+            tables[name].upsert(drafts[str(day)].drop("ingest_date", refusal.REFUSAL))
     return tables
 
 
 def load_source(source: DataFrame, table: KeyedSink, quarantine: Table) -> None:
     """Refreshes the keyed table from the source database. Stored posts that the source lacks stay.
 
-    Source rows have no time, so among those with one index the greatest wins, which makes the merge repeatable.
     The database applies the two filters on the key, so no row is fetched twice.
     """
-    has_key, order = F.col("post_index").isNotNull(), ("unique_id", *CONTENT_FIELDS)
-    quarantine.replace(source.where(~has_key).withColumn("reason", F.lit("no_index")))
-    table.upsert(to_served(last_per_key(source.where(has_key).select("post_index", *order), ["post_index"], order)))
+    quarantine.replace(source.where(F.col("post_index").isNull()).withColumn("reason", F.lit("no_index")))
+    table.upsert(to_served(current_source_rows(source.drop("downloaded", "save_location"))))
 
 
 def day_changes(archive: Archive, day: str | date, served: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Getting posts onto a topic: from requests, from the source database and from the archive.
+"""Getting posts onto a topic: from requests, the source database, the archive and a quarantine.
 
 Each job reads its input once, sends what it refuses to a quarantine, and lets a failed publish fail the job.
 """
@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from postlane.functions.json_text import is_json_object, utf8_text
 from postlane.functions.wire_format import is_regular
+from postlane.operators.clean import content_digest, with_tag_columns
 from postlane.operators.ordering import random_picks
+from postlane.operators.pick import current_source_rows
 from postlane.operators.refusal import REFUSAL, refuse
-from postlane.operators.validate import check_requests, check_source_rows
-from postlane.schema import POST
+from postlane.operators.validate import VALID, check_messages, check_requests, check_source_rows
+from postlane.schema import MESSAGE_ORDER, POST
 from postlane.sources.archives import Archive, Days
 from postlane.sources.sinks import AppendSink, Load
 from postlane.sources.topics import Topic
 
 # The header that ties a message to the request it came from.
 REQUEST_HEADER = "request_id"
+# The header that ties a repaired message to the damaged one, as <partition>:<offset>.
+ORIGIN_HEADER = "repair_of"
 
 _REFUSED_REQUEST = ("request_id", "received_at", "reason", "bad_fields", "body")
 
@@ -41,6 +45,20 @@ def publish_source(source: DataFrame, topic: Topic, quarantine: AppendSink, load
     _publish(screened.select(*_message(F.current_timestamp(), F.col("message")), REFUSAL), topic, quarantine, load)
 
 
+def publish_source_changes(
+    source: DataFrame, served: DataFrame, topic: Topic, quarantine: AppendSink, load: Load
+) -> None:
+    """Publishes only those source posts that the keyed table lacks or shows differently, each once.
+
+    The source keeps no record of changes, so they are found by comparing digests. Consumers then have
+    to handle the edits, and not the whole table. Rows without an index and incomplete ones are quarantined.
+    """
+    stored = served.select(F.col("site_index").alias("post_index"), content_digest().alias("stored"))
+    current = with_tag_columns(current_source_rows(source)).join(stored, "post_index", "left")
+    changed = current.where(~content_digest().eqNullSafe(F.col("stored"))).select(*source.columns)
+    publish_source(changed.union(source.where(F.col("post_index").isNull())), topic, quarantine, load)
+
+
 def publish_sample(source: DataFrame, picks: int, seed: int, topic: Topic, quarantine: AppendSink, load: Load) -> None:
     """Publishes a repeatable random draw of source rows, with replacement, to give a test topic realistic traffic."""
     publish_source(random_picks(source, picks, seed).drop("pick_number"), topic, quarantine, load)
@@ -57,6 +75,22 @@ def republish_archive(archive: Archive, days: Days, topic: Topic, quarantine: Ap
     _publish(screened.select(*_message(F.col("modified_at"), line), REFUSAL), topic, quarantine, load)
 
 
+def republish_repaired(messages: DataFrame, topic: Topic, quarantine: AppendSink, load: Load) -> None:
+    """Rescues the invalid messages whose only faults are numbers in place of text, or digits in place of numbers.
+
+    They are published again with the right types and their own time. Valid messages are passed over, so
+    the input may be a whole topic as well as a stream's quarantine. The rest are quarantined for good.
+    """
+    value = F.col("msg_value")
+    checked = check_messages(messages.where(~is_regular(value)).select(*MESSAGE_ORDER, value))
+    bodies = checked.where(F.col("status") != VALID).select(*MESSAGE_ORDER, value, value.cast("string").alias("body"))
+    evidence = [*MESSAGE_ORDER, value, "reason", "bad_fields"]
+    screened = refuse(check_requests(bodies), F.col("reason").isNotNull(), *evidence)
+    headers = F.create_map(F.lit(ORIGIN_HEADER), F.concat_ws(":", "msg_partition", "msg_offset")).alias("msg_headers")
+    repaired = screened.select(*_message(F.col("msg_timestamp"), F.col("message")), headers, REFUSAL)
+    _publish(repaired, topic, quarantine, load)
+
+
 def _message(time: Column, text: Column) -> tuple[Column, Column]:
     return time.alias("msg_timestamp"), text.cast("binary").alias("msg_value")
 

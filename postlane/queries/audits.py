@@ -116,6 +116,17 @@ QUALIFY ids_of_index > 1 OR indexes_of_id > 1
 """
 
 
+def shared_image_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The served posts that share their image with another, each with the first post that has it."""
+    return identity.shared_images(Dataset(spark, folder).served)
+
+
+SHARED_IMAGES_SQL = """
+SELECT image_src, site_index, min(site_index) OVER of_image AS first_index, count(*) OVER of_image AS posts
+FROM served_posts WHERE contains(image_src, '://') WINDOW of_image AS (PARTITION BY image_src) QUALIFY posts > 1
+"""
+
+
 def post_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Stores and returns every version of every post on the topic."""
     table = Workspace(spark).table("history")

@@ -64,6 +64,21 @@ def source_table_publish(spark: SparkSession, folder: str) -> DataFrame:
 COMPLETE_SOURCE_ROWS_SQL = f"SELECT {sql.POST_COLUMNS} FROM source_posts WHERE COLUMNS(*) IS NOT NULL"
 
 
+def source_changes_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the source posts that the keyed table lacks or shows differently, and returns them as read back."""
+    data, work = Dataset(spark, folder), Workspace(spark)
+    topic = work.topic("posts")
+    publish.publish_source_changes(data.source, data.served, topic, work.table("refused"), Load("changes"))
+    return _published_posts(topic).select(*SOURCE_POST.names)
+
+
+CHANGED_SOURCE_ROWS_SQL = f"""
+WITH {sql.CURRENT_SOURCE_ROWS}
+SELECT {sql.POST_COLUMNS} FROM (SELECT * FROM current_source_rows WHERE COLUMNS(*) IS NOT NULL) p
+ANTI JOIN served_posts s ON s.site_index = post_index AND {sql.POST_MATCHES_SERVED}
+"""
+
+
 def source_sample_publish(spark: SparkSession, folder: str, seed: int = 100) -> DataFrame:
     """Publishes a random draw of one row for every ten in the source, and returns the posts read back."""
     source, work = Dataset(spark, folder).source, Workspace(spark)
@@ -72,6 +87,26 @@ def source_sample_publish(spark: SparkSession, folder: str, seed: int = 100) ->
     return _published_posts(topic).select(*SOURCE_POST.names)
 
 
+def mistyped_messages_republish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the topic's mistyped posts again with the right types, and returns each with its origin."""
+    work = Workspace(spark)
+    topic = work.topic("repaired")
+    publish.republish_repaired(Dataset(spark, folder).topic.read(), topic, work.table("refused"), Load("repair"))
+    origin = F.col("msg_headers")[publish.ORIGIN_HEADER].alias("repair_of")
+    return _published_posts(topic).select(origin, "msg_timestamp", *SOURCE_POST.names)
+
+
+REPAIRED_MESSAGES_SQL = f"""
+WITH {sql.CHECKED_MESSAGES},
+post_requests AS (
+    SELECT msg_partition || ':' || msg_offset AS repair_of, msg_timestamp, doc::VARCHAR AS body
+    FROM checked_messages WHERE status = 'wrong_type'
+),
+{sql.CHECKED_REQUESTS}
+SELECT repair_of, msg_timestamp, {sql.POST_COLUMNS} FROM checked_requests WHERE len(bad_fields) = 0
+"""
+
+
 def post_wire_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Each source row in the topic's ASCII-only JSON format."""
     posts = Dataset(spark, folder).source.withColumn("index", F.col("post_index"))

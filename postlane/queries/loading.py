@@ -143,11 +143,7 @@ def source_bulk_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TABLE_AFTER_SOURCE_SQL = f"""
-WITH winners AS (
-    SELECT {sql.POST_AS_SERVED} FROM source_posts WHERE post_index IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY post_index ORDER BY unique_id DESC NULLS LAST, {sql.GREATEST_CONTENT_FIRST}
-    ) = 1
-)
+WITH {sql.CURRENT_SOURCE_ROWS},
+winners AS (SELECT {sql.POST_AS_SERVED} FROM current_source_rows)
 {sql.UPSERTED}
 """

@@ -87,6 +87,28 @@ CHECKED_REQUESTS = f"""checked_requests AS (
     FROM (SELECT *, TRY_CAST(body AS JSON) AS doc FROM post_requests)
 )"""
 
+CHECKED_MESSAGES = rf"""{TOPIC_POSTS},
+checked_messages AS (
+    SELECT *, CASE
+        WHEN msg_value IS NULL OR regexp_full_match(try(decode(msg_value)), '[ \t\r\n]*') THEN 'empty'
+        WHEN doc IS NULL THEN 'malformed'
+        WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
+        WHEN len(list_filter({FIELD_NAMES}, lambda name: (doc ->> name) IS NULL)) > 0 THEN 'missing_field'
+        WHEN post_index IS NULL OR downloaded IS NULL
+            OR len(list_filter({FIELD_NAMES}, lambda name: json_type(doc, '$.' || name) = 'VARCHAR')) < 9
+            THEN 'wrong_type'
+        ELSE 'valid' END AS status
+    FROM topic_posts
+)"""
+
+CURRENT_SOURCE_ROWS = f"""current_source_rows AS (
+    SELECT * FROM source_posts WHERE post_index IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY post_index ORDER BY unique_id DESC NULLS LAST, {GREATEST_CONTENT_FIRST},
+            downloaded DESC NULLS LAST, save_location DESC NULLS LAST
+    ) = 1
+)"""
+
 SERVED_TAGS = """served_tags AS (
     SELECT DISTINCT site_index, category, title, trim(tag, ' ') AS tag
     FROM (SELECT site_index, category, title, unnest(tags) AS tag FROM served_posts)

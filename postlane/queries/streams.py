@@ -50,18 +50,9 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().withColumn("status", F.lit(VALID)).select(*columns).union(quarantine.read().select(*columns))
 
 
-MESSAGE_STATUSES_SQL = rf"""
-WITH {sql.TOPIC_POSTS}
-SELECT msg_partition, msg_offset, msg_timestamp, CASE
-    WHEN msg_value IS NULL OR regexp_full_match(try(decode(msg_value)), '[ \t\r\n]*') THEN 'empty'
-    WHEN doc IS NULL THEN 'malformed'
-    WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
-    WHEN len(list_filter({sql.FIELD_NAMES}, lambda name: (doc ->> name) IS NULL)) > 0 THEN 'missing_field'
-    WHEN post_index IS NULL OR downloaded IS NULL
-        OR len(list_filter({sql.FIELD_NAMES}, lambda name: json_type(doc, '$.' || name) = 'VARCHAR')) < 9
-        THEN 'wrong_type'
-    ELSE 'valid' END AS status
-FROM topic_posts
+MESSAGE_STATUSES_SQL = f"""
+WITH {sql.CHECKED_MESSAGES}
+SELECT msg_partition, msg_offset, msg_timestamp, status FROM checked_messages
 """
 
 

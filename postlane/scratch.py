@@ -7,7 +7,7 @@ folder, which can be expired once it has ended.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,11 @@ def new_folder(spark: SparkSession) -> str:
     return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """An unused path, for files that are needed only for the length of the block."""
+    return Folder(spark, _application_folder(spark)).temporary("temporary-")
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Computes the rows once and stores them, which cuts their lineage."""
     return _written_to(new_folder(rows.sparkSession), rows)
@@ -27,19 +32,19 @@ def materialise(rows: DataFrame) -> DataFrame:
 @contextmanager
 def stored(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialise``, for rows that are needed only for the length of the block."""
-    folder = Folder(rows.sparkSession, _application_folder(rows.sparkSession))
-    name = folder.reserve("stored-")
-    try:
-        yield _written_to(folder.path_of(name), rows)
-    finally:
-        folder.discard(name)
+    with temporary_folder(rows.sparkSession) as path:
+        yield _written_to(path, rows)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keeps the rows on the executors for the length of the block. Lost ones are computed again."""
+    """Keeps the rows on the executors for the length of the block. Lost ones are computed again.
+
+    They are computed at once, so that Spark knows their size when it decides whether to broadcast them.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

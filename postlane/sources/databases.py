@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlane.scratch import cached
 from postlane.sources.sinks import AppendSink, KeyedSink, Load
 
 log = logging.getLogger(__name__)
@@ -56,13 +57,16 @@ class JdbcTable(AppendSink):
         self._write(rows.limit(0), self.name)
         if self._has(load):
             return
-        expected = rows.count()
-        for _ in range(_STAGING_ATTEMPTS):
-            with self._staged(rows) as staging:
-                if self._first_row(f"SELECT COUNT(*) FROM {staging}") == [expected]:
-                    self._commit(staging, rows.columns, load)
-                    return
-            log.warning("a task that was run twice doubled rows on their way to %s; staging them again", self.name)
+        with cached(rows):
+            expected = rows.count()
+            for _ in range(_STAGING_ATTEMPTS):
+                with self._staging_table(rows) as staging:
+                    self._write(rows, staging)
+                    if self._first_row(f"SELECT COUNT(*) FROM {staging}") == [expected]:
+                        self._commit(staging, rows.columns, load)
+                        log.info("stored %d rows in %s", expected, self.name)
+                        return
+                log.warning("a task that was run twice doubled rows on their way to %s; staging them again", self.name)
         raise RuntimeError(f"could not stage exactly {expected} rows for {self.name}")
 
     def _options(self, table: str) -> dict[str, str | int]:
@@ -73,11 +77,11 @@ class JdbcTable(AppendSink):
         rows.write.format("jdbc").options(**self._options(table)).mode(mode).save()
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
+    def _staging_table(self, rows: DataFrame) -> Iterator[str]:
+        """A new, empty table with the columns of the rows, for the length of the block."""
         staging = f"postlane_staging_{uuid.uuid4().hex}"
         self._write(rows.limit(0), staging, "errorifexists")
         try:
-            self._write(rows, staging)
             yield staging
         finally:
             with self._connect() as connection:

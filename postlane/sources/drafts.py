@@ -4,14 +4,19 @@ Reading and parsing the input is the expensive part of most jobs. A job with sev
 writes them side by side, each to a folder of its own, and a table then takes its folder over as it is.
 """
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postlane.operators.refusal import REFUSAL, is_refused
 from postlane.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -28,6 +33,11 @@ class Draft:
         """The same files, to be read without those columns."""
         return replace(self, schema=StructType([field for field in self.schema if field.name not in names]))
 
+    def log_as_stored_in(self, target: str) -> None:
+        """Logs the number of rows, which is taken from the files' footers, and only if someone is listening."""
+        if log.isEnabledFor(logging.INFO):
+            log.info("stored %d rows in %s", self.read().count(), target)
+
 
 def write_drafts(rows: DataFrame, label: Column, path: str, expected: Iterable[str] = ()) -> dict[str, Draft]:
     """Writes one draft per value of the label below the path. An ``expected`` value gets one even if it has no rows."""
@@ -39,3 +49,10 @@ def write_drafts(rows: DataFrame, label: Column, path: str, expected: Iterable[s
         name.removeprefix("label="): Draft(rows.sparkSession, folder.path_of(name), rows.schema)
         for name in folder.names()
     }
+
+
+def write_screened(rows: DataFrame, path: str) -> tuple[Draft, Draft]:
+    """Writes rows that have a ``refusal`` column below the path, as a draft of the accepted and one of the refused."""
+    label = F.when(is_refused(), "refused").otherwise("accepted")
+    drafts = write_drafts(rows, label, path, expected=["accepted", "refused"])
+    return drafts["accepted"].drop(REFUSAL), drafts["refused"]

@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -65,6 +67,15 @@ class Folder:
             self._system.delete(self._child(name), True)
             self._reserved.discard(name)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """The full path of a new name. Whatever is still under it at the end of the block is removed."""
+        name = self.reserve(prefix)
+        try:
+            yield self.path_of(name)
+        finally:
+            self.discard(name)
+
     def move_in(self, source: str, name: str) -> None:
         """Gives a finished file or folder its final name, which must be free."""
         target = self._child(name)

@@ -4,6 +4,7 @@
 ``kafka://host:9092[,host:9092]/<topic>``  a Kafka topic
 ``jdbc:<url>#<table>[#<split column>]``    a relational table
 ``cassandra://<keyspace>/<table>``         a Cassandra table
+``catalog://<name>``                       a table or view in Spark's catalog, to read
 anything else                              a path on a file system that Spark can reach
 =========================================  ===============================================
 """
@@ -17,7 +18,7 @@ from postlane.sources.sinks import AppendSink, KeyedSink
 from postlane.sources.tables import KeyedTable, Table
 from postlane.sources.topics import FolderTopic, KafkaTopic, Topic
 
-_KAFKA, _JDBC, _CASSANDRA = "kafka://", "jdbc:", "cassandra://"
+_KAFKA, _JDBC, _CASSANDRA, _CATALOG = "kafka://", "jdbc:", "cassandra://", "catalog://"
 
 # Session settings under this prefix are handed to the Kafka connector as options.
 KAFKA_OPTION_PREFIX = "spark.postlane.topic."
@@ -48,7 +49,9 @@ def open_keyed_sink(spark: SparkSession, location: str, key: Sequence[str] = ("s
 
 
 def read_rows(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a database table, of a stored table of any kind, or of plain Parquet."""
+    """The rows of a database or catalog table, of a stored table of any kind, or of plain Parquet."""
+    if location.startswith(_CATALOG):
+        return spark.table(location.removeprefix(_CATALOG))
     if location.startswith(_JDBC):
         table, split_by = _jdbc_table(spark, location)
         return table.read(split_by)

@@ -2,14 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from postlane.operators import refusal
-from postlane.scratch import cached
-from postlane.sources.drafts import Draft
+from postlane.scratch import temporary_folder
+from postlane.sources.drafts import Draft, write_screened
 
 
 @dataclass(frozen=True)
@@ -28,12 +28,15 @@ Rows = DataFrame | Draft
 
 
 class Sink:
-    def split(self, rows: DataFrame) -> AbstractContextManager[tuple[Rows, DataFrame]]:
+    @contextmanager
+    def split(self, rows: DataFrame) -> Iterator[tuple[Rows, DataFrame]]:
         """Computes rows with a ``refusal`` column once, and gives the accepted ones and the evidence on the refused.
 
         Both are valid for the length of the block, in which the accepted rows should be written to this sink.
         """
-        return _split_in_cache(rows)
+        with temporary_folder(rows.sparkSession) as path:
+            accepted, refused = write_screened(rows, path)
+            yield accepted.read(), refusal.refused(refused.read())
 
 
 class AppendSink(Sink, ABC):
@@ -53,9 +56,3 @@ class KeyedSink(Sink, ABC):
     @abstractmethod
     def has(self, load: Load) -> bool:
         """Whether the load is known to be stored."""
-
-
-@contextmanager
-def _split_in_cache(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    with cached(rows):
-        yield refusal.accepted(rows), refusal.refused(rows)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlane.operators import refusal
-from postlane.sources.drafts import Draft, write_drafts
+from postlane.sources.drafts import Draft, write_drafts, write_screened
 from postlane.sources.folders import Folder
 from postlane.sources.sinks import AppendSink, KeyedSink, Load, Rows
 from postlane.sources.versions import Part, Version, VersionLog
@@ -63,9 +63,7 @@ class Table(AppendSink):
     def split(self, rows: DataFrame) -> Iterator[tuple[Draft, DataFrame]]:
         """Writes accepted and refused rows side by side in one job. The accepted ones can become a part as they are."""
         folder = self._folder.reserve(_PARTS)
-        label = F.when(refusal.is_refused(), "refused").otherwise("accepted")
-        drafts = write_drafts(rows, label, self._folder.path_of(folder), expected=["accepted", "refused"])
-        accepted, refused = drafts["accepted"].drop(refusal.REFUSAL), drafts["refused"]
+        accepted, refused = write_screened(rows, self._folder.path_of(folder))
         yield accepted, refusal.refused(refused.read())
         self._folder.discard(self._name_of(refused) if accepted.path == self._last_taken_over else folder)
 
@@ -87,6 +85,14 @@ class Table(AppendSink):
         if len(version.parts) > 1 and not any(part.day for part in version.parts):
             self._merge_last(version, len(version.parts), MAX_MERGES)
 
+    def as_one_folder(self) -> str:
+        """Compacts the table, and returns the folder from which any reader of Parquet gets its present rows."""
+        self.compact()
+        parts = self._existing().parts
+        if len(parts) != 1:
+            raise ValueError(f"{self.path} has not been written to, or is stored by day")
+        return self._folder.path_of(parts[0].folder)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced parts and unfinished writes, which can go once no running job uses them."""
         used = {"/".join(part.folder.split("/")[:2]) for part in self._log.current().parts}
@@ -122,6 +128,7 @@ class Table(AppendSink):
         version.parts.append(Part(self._store(rows), is_ordered=bool(version.newest_by)))
         version.record(loads)
         self._commit(version)
+        Draft(self.spark, self._folder.path_of(version.parts[-1].folder), rows.schema).log_as_stored_in(self.path)
         for merges in range(MAX_MERGES):
             if [part.merges for part in version.parts[-PARTS_PER_MERGE:]] == [merges] * PARTS_PER_MERGE:
                 self._merge_last(version, PARTS_PER_MERGE, merges + 1)
@@ -218,6 +225,8 @@ class DailyTable(Table):
         version.parts = [part for part in version.parts if part.day not in replaced]
         version.parts += [Part(self._name_of(draft), day=day) for day, draft in written.items()]
         self._commit(version)
+        for day, draft in written.items():
+            draft.log_as_stored_in(f"{self.path} for {day}")
 
 
 class MemoryTable(Table):

@@ -1,7 +1,8 @@
 """Message topics: Kafka, or a folder of Parquet files where there is no broker."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
@@ -9,9 +10,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from postlane.operators import refusal
 from postlane.schema import MESSAGE
+from postlane.sources.drafts import Draft, write_screened
 from postlane.sources.folders import Folder, parquet_stream
-from postlane.sources.sinks import Load, Sink
+from postlane.sources.sinks import Load, Rows, Sink
 
 KAFKA_FORMAT = "kafka"
 
@@ -32,7 +35,7 @@ class Topic(Sink, ABC):
         """The messages as a stream, from the earliest on."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, load: Load) -> None:
+    def publish(self, messages: Rows, load: Load) -> None:
         """Sends ``msg_timestamp``, ``msg_value`` and, if given, ``msg_headers``, without a key. Failure raises."""
 
 
@@ -110,12 +113,26 @@ class FolderTopic(Topic):
     def stream(self) -> DataFrame:
         return parquet_stream(self.spark, self.path, MESSAGE, self.files_per_increment)
 
-    def publish(self, messages: DataFrame, load: Load) -> None:
+    @contextmanager
+    def split(self, rows: DataFrame) -> Iterator[tuple[Draft, DataFrame]]:
+        with Folder(self.spark, self.path).temporary("_draft-") as path:
+            accepted, refused = write_screened(self._placed(rows), path)
+            yield accepted, refusal.refused(refused.read())
+
+    def publish(self, messages: Rows, load: Load) -> None:
         folder, name = Folder(self.spark, self.path), f"load-{quote(load.writer, safe='')}-{load.number}"
         if folder.has(name):
             return
-        offset = F.monotonically_increasing_id() % _OFFSETS_PER_LOAD + len(folder.names()) * _OFFSETS_PER_LOAD
-        placed = messages.withColumns({"msg_partition": F.spark_partition_id().cast("bigint"), "msg_offset": offset})
-        draft = folder.reserve("_draft-")
-        placed.write.parquet(folder.path_of(draft))
-        folder.move_in(draft, name)
+        if isinstance(messages, Draft):
+            folder.move_in(messages.path, name)
+        else:
+            with folder.temporary("_draft-") as path:
+                self._placed(messages).write.parquet(path)
+                folder.move_in(path, name)
+        Draft(self.spark, folder.path_of(name), MESSAGE).log_as_stored_in(self.path)
+
+    def _placed(self, messages: DataFrame) -> DataFrame:
+        """Gives each task's messages a partition, and offsets above those of all earlier loads."""
+        first_offset = len(Folder(self.spark, self.path).names()) * _OFFSETS_PER_LOAD
+        offset = F.monotonically_increasing_id() % _OFFSETS_PER_LOAD + first_offset
+        return messages.withColumns({"msg_partition": F.spark_partition_id().cast("bigint"), "msg_offset": offset})

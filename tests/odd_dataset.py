@@ -6,7 +6,7 @@ from datetime import date
 from pathlib import Path
 
 from postlane.schema import ARCHIVE_FILE, MESSAGE, REQUEST, SERVED_POST, SOURCE_POST, STREAMED_POST
-from tests.samples import add_parquet, archive_file, at, message, request
+from tests.samples import add_parquet, archive_file, at, message, post_text, request
 
 SCHEMAS = {
     "source_posts": SOURCE_POST,
@@ -26,7 +26,7 @@ _CHOICES = {
     "follower_count": ["1.1k", "1,100", "-1", "hidden"],
     "tag_list": ["a,b", "b,a,a", " a , B,,", "", "{a,b},🌿,�"],
     "is_image_or_video": ["video", "Video", "short-video"],
-    "image_src": ["x", "y"],
+    "image_src": ["https://images.example/x", "y"],
     "downloaded": [0, 1],
     "save_location": ["", "/shelf"],
 }
@@ -80,6 +80,7 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         return date(2022, 7, chance.choice([4, 7, 15]))
 
     sent = with_copies([(value(), time(), chance.randrange(3)) for _ in range(250)])
+    sent += [(mistyped, at(), 0) for mistyped in (post_text("07"), post_text(8, title=12), post_text("-9"))]
     return {
         "source_posts": with_copies([row() for _ in range(60)]),
         "post_requests": [request(number, chance.choice([None, *[text()] * 20]), time()) for number in range(200)],

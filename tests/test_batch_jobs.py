@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlane.operators.ordering import with_positions
 from postlane.plans import load, publish, serving, sorting, upkeep
@@ -184,6 +185,30 @@ def test_published_messages_get_distinct_rising_offsets(spark, work):
     assert column(quarantine.read(), "bad_fields") == [["index"]] * 2
 
 
+def test_only_new_and_edited_source_posts_are_published_as_changes(spark, table, work):
+    same = [source_row(1, tag_list="oven,rye,oven", save_location="moved"), source_row(1, unique_id="", title="old")]
+    rows = [*same, source_row(9, title="edited"), source_row(2), source_row(2), source_row(3, title=None)]
+    source = frame(spark, [*rows, source_row(None)], SOURCE_POST)
+    topic, quarantine = work.topic("topic"), work.table("refused")
+    publish.publish_source_changes(source, table.read(), topic, quarantine, Load("w"))
+    assert sorted(json.loads(value)["title"] for value in column(topic.read(), "msg_value")) == ["Loaf 2", "edited"]
+    assert bag(quarantine.read(), "index", "bad_fields") == {(3, ("title",)): 1, (None, ("index",)): 1}
+
+
+def test_each_invalid_message_is_repaired_or_quarantined_once(spark, work):
+    # The damaged messages are made up for the test.
+    values = [post_text(1), post_text(2, extra=0), post_text("3", title=1.5), post_text(4.5), b"\xff", None]
+    messages = frame(spark, [message(n, value, at(hours=n), partition=2) for n, value in enumerate(values)], MESSAGE)
+    topic, quarantine = work.topic("topic"), work.table("refused")
+    for _ in range(2):
+        publish.republish_repaired(messages, topic, quarantine, Load("w"))
+    (repaired,) = records(topic.read())
+    assert json.loads(repaired["msg_value"]) == post(3, title="1.5")
+    assert (repaired["msg_timestamp"], repaired["msg_headers"]) == (at(hours=2), [("repair_of", "2:2")])
+    assert bag(quarantine.read(), "msg_offset", "msg_value") == bag(records(messages)[3:], "msg_offset", "msg_value")
+    assert [path.name for path in Path(topic.path).iterdir()] == ["load-w-0"]
+
+
 def test_the_source_merge_is_repeatable(spark, table, work):
     versions = [source_row(1, unique_id=None, title="z"), source_row(1, title="a"), source_row(1, title="B")]
     rows = [*versions, source_row(None)]
@@ -239,3 +264,22 @@ def test_analysts_can_query_but_not_change_tables(spark, table):
     for change in ("DROP VIEW shop", "WITH p AS (SELECT 1) INSERT INTO shop SELECT * FROM shop"):
         with pytest.raises(Exception, match="PARSE_SYNTAX_ERROR"):
             serving.run_query(spark, change)
+
+
+def test_another_session_finds_the_table_in_the_catalog(spark, table):
+    def seen_by_others(*names):
+        return bag(spark.newSession().table("listed_posts"), *names)
+
+    serving.add_to_catalog(table, "listed_posts")
+    table.upsert(frame(spark, [served_row(1, title="edited")], SERVED_POST).withColumn("ingest_date", F.lit(DAY)))
+    assert seen_by_others("title") == {("Loaf 1",): 1, ("Loaf 9",): 1}
+    serving.add_to_catalog(table, "listed_posts")
+    assert seen_by_others("title", "ingest_date") == {("edited", DAY): 1, ("Loaf 9", None): 1}
+    spark.sql("DROP TABLE listed_posts")
+    assert titles(table) == {1: "edited", 9: "Loaf 9"}
+
+
+def test_a_managed_table_is_not_pointed_at_stored_rows(spark, table):
+    spark.range(1).write.saveAsTable("managed_numbers")
+    with pytest.raises(ValueError, match="no external table"):
+        serving.add_to_catalog(table, "managed_numbers")

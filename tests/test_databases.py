@@ -76,6 +76,13 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_table(table, numbers, mo
     assert doubled and bag(table.read()) == bag(numbers)
 
 
+def test_a_load_may_be_empty(table, numbers):
+    nothing = [numbers.limit(0), numbers.where("index < 0"), numbers.repartition(2).where("index < 0").distinct()]
+    for number, rows in enumerate(nothing):
+        table.append(rows, Load("w", number))
+    assert table.read().isEmpty()
+
+
 def test_a_load_that_the_table_refuses_adds_nothing_and_can_be_repeated(spark, url, table, numbers):
     with table._connect() as connection:
         connection.createStatement().execute('CREATE TABLE posts ("index" BIGINT NOT NULL)')

@@ -12,6 +12,8 @@ STATED = [
     (intake.intake_validate_publish, intake.PUBLISHED_REQUESTS_SQL),
     (intake.intake_rejections, intake.REFUSED_REQUESTS_SQL),
     (intake.source_table_publish, intake.COMPLETE_SOURCE_ROWS_SQL),
+    (intake.source_changes_publish, intake.CHANGED_SOURCE_ROWS_SQL),
+    (intake.mistyped_messages_republish, intake.REPAIRED_MESSAGES_SQL),
     (intake.requests_to_serving, intake.POSTS_AS_LAST_SUBMITTED_SQL),
     (archive.topic_archive_stream, archive.ARCHIVED_MESSAGES_SQL),
     (archive.archive_day_scan, archive.POSTS_OF_DAY_SQL),
@@ -58,6 +60,7 @@ STATED = [
     (audits.layer_reconciliation, audits.SERVED_AGAINST_STREAMED_SQL),
     (audits.topic_offset_audit, audits.PARTITION_OFFSETS_SQL),
     (audits.id_conflict_report, audits.CONFLICTING_IDS_SQL),
+    (audits.shared_image_report, audits.SHARED_IMAGES_SQL),
     (audits.post_change_history, audits.POST_VERSIONS_SQL),
     (audits.field_quality_profile, audits.FIELD_QUALITY_SQL),
     (audits.schema_drift_report, audits.FIELD_TYPES_SQL),
