@@ -1,8 +1,13 @@
-"""Exact counts of the items that share baskets.
+"""Each item's most frequent partners in baskets, counted exactly.
 
-Pairs are counted where they are made, so only partial counts are shuffled and a hot item is harmless.
-A short basket makes few pairs and is handled in place. A long one is first merged with its copies and
-rid of the items that occur nowhere else, and what remains is spread over tasks in strips.
+A short basket has a bounded number of pairs. They are counted in the task that reads it, so only partial
+counts are shuffled and a hot item is harmless. Of a long basket, only the pairs that can matter are formed:
+
+* Its copies are merged, and the items that occur nowhere else are left out.
+* Items that lie in exactly the same baskets are *twins*: they tie as partners of any other item, and the
+  name breaks the tie. So only the first few twins can be ranked, and pairs of two later ones are skipped.
+
+What remains is spread over tasks in *strips*. A strip pairs a few ``leads`` with all items behind them.
 """
 
 from pyspark.sql import DataFrame
@@ -11,9 +16,10 @@ from pyspark.sql import functions as F
 from postlane.functions.text import digest
 from postlane.operators.pick import top_per_group
 from postlane.operators.skew import look_up, shuffle_tasks
+from postlane.scratch import materialise
 
 MIN_SHARED = 2
-ITEMS_PER_STRIP = 32
+LEADS_PER_STRIP = 32
 
 
 def top_partners(baskets: DataFrame, size: int) -> DataFrame:
@@ -22,33 +28,64 @@ def top_partners(baskets: DataFrame, size: int) -> DataFrame:
     A row has the ``partner``, its ``rank`` from 1, the number of ``shared`` baskets, which is at least
     ``MIN_SHARED``, and the number of ``baskets`` that hold the item.
     """
-    baskets = baskets.select(F.explode(F.array(F.sort_array("items"))).alias("items"))
+    baskets = materialise(baskets.select(F.sort_array("items").alias("items")))
     totals = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("baskets"))
-    is_short = F.size("items") <= ITEMS_PER_STRIP
-    strips = baskets.where(is_short).withColumn("copies", F.lit(1)).union(_strips(baskets.where(~is_short), totals))
-
-    leads = strips.select("*", F.posexplode(F.slice("items", 1, ITEMS_PER_STRIP)).alias("place", "lower"))
-    pairs = (
-        leads.withColumn("higher", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))))
-        .groupBy("lower", "higher")
-        .agg(F.sum("copies").alias("shared"))
-        .where(F.col("shared") >= MIN_SHARED)
-    )
+    is_short = F.size("items") <= LEADS_PER_STRIP
+    short = baskets.where(is_short).select("items", F.size("items").alias("leads"), F.lit(1).alias("copies"))
+    pairs = _count_pairs(short.unionByName(_strips(_pruned(baskets.where(~is_short), totals, size))))
     both_ways = pairs.select(F.stack(F.lit(2), "lower", "higher", "higher", "lower").alias("item", "partner"), "shared")
     return top_per_group(both_ways, "item", [F.desc("shared"), "partner"], size, "rank").join(totals, "item")
 
 
-def _strips(long_baskets: DataFrame, totals: DataFrame) -> DataFrame:
-    """Tails of the long baskets. Each answers for the pairs whose lower item is among its first few."""
+def _pruned(long_baskets: DataFrame, totals: DataFrame, size: int) -> DataFrame:
+    """Each different basket's ``copies`` and shared ``items``, of which only the first ``leads`` can be ranked."""
     distinct = long_baskets.groupBy("items").agg(F.count("*").alias("copies"))
-    items = distinct.select(digest(F.to_json("items")).alias("basket"), "*").withColumn("item", F.explode("items"))
-    useful = (
-        look_up(items.drop("items"), totals, "item", ["basket"])
-        .where(F.col("baskets") >= MIN_SHARED)
+    named = distinct.withColumn("basket", digest(F.to_json("items")))
+    entries = named.select("basket", "copies", F.explode("items").alias("item"))
+    return (
+        look_up(entries, _shared_items(entries, totals, size), "item", ["basket"])
+        .dropna(subset="is_outranked")
         .groupBy("basket", "copies")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("is_outranked", "item")))["item"].alias("items"),
+            F.count_if(~F.col("is_outranked")).cast("int").alias("leads"),
+        )
+    )
+
+
+def _shared_items(entries: DataFrame, totals: DataFrame, size: int) -> DataFrame:
+    """Each item of the long baskets that occurs often enough, and whether it ``is_outranked`` by its twins."""
+    # 128 bits that stand for the set of an item's long baskets, which is never gathered in one place.
+    signature = F.array(*[F.bit_xor(F.xxhash64(F.substring("basket", start, 16))) for start in (1, 17)])
+    only_in_long_ones = F.col("long_baskets") == F.col("baskets")
+    items = (
+        entries.groupBy("item")
+        .agg(F.sum("copies").alias("long_baskets"), signature.alias("signature"))
+        .join(totals.where(F.col("baskets") >= MIN_SHARED), "item")
+        .select("item", F.struct("signature", F.when(~only_in_long_ones, F.col("item"))).alias("twins"))
+    )
+    # One twin more than there are ranks, because an item is not its own partner.
+    first_twins = top_per_group(items, "twins", ["item"], size + 1, "rank")
+    return items.join(first_twins, "item", "left").select("item", F.isnull("rank").alias("is_outranked"))
+
+
+def _strips(baskets: DataFrame) -> DataFrame:
+    starts = baskets.withColumn("start", F.explode(F.sequence(F.lit(1), "leads", F.lit(LEADS_PER_STRIP))))
+    strips = starts.withColumns(
+        {
+            "items": F.slice("items", "start", F.size("items")),
+            "leads": F.least(F.col("leads") - F.col("start") + 1, F.lit(LEADS_PER_STRIP)),
+        }
     )
-    starts = useful.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(ITEMS_PER_STRIP))))
-    tails = starts.withColumn("items", F.slice("items", "start", F.size("items")))
     # Strips are small for the work they stand for, so their tasks must not be merged by size.
-    return tails.repartition(shuffle_tasks(tails.sparkSession), "basket", "start").select("items", "copies")
+    return strips.repartition(shuffle_tasks(strips.sparkSession), "basket", "start").select("items", "leads", "copies")
+
+
+def _count_pairs(strips: DataFrame) -> DataFrame:
+    leads = strips.select("*", F.posexplode(F.slice("items", 1, F.col("leads"))).alias("place", "lead"))
+    return (
+        leads.withColumn("other", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))))
+        .groupBy(F.least("lead", "other").alias("lower"), F.greatest("lead", "other").alias("higher"))
+        .agg(F.sum("copies").alias("shared"))
+        .where(F.col("shared") >= MIN_SHARED)
+    )

@@ -134,6 +134,8 @@ def test_partners_are_exact_for_short_long_and_repeated_baskets(spark):
     baskets = [chance.sample(items[:60], chance.randrange(8)) for _ in range(300)]
     baskets += [chance.sample(items, size) for size in (32, 33, 64, 65, 200)]
     baskets += [[f"copied {number}" for number in range(70)]] * 2 + [[f"lonely {number}" for number in range(300)]]
+    twins = [f"a twin {number}" for number in range(90)]
+    baskets += [twins, twins[3:] + items[:9], twins[40:] + items[5:20], [twins[50], twins[70], items[1]]]
     totals = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     ranked = sorted((item, -count, partner) for (item, partner), count in shared.items() if count >= 2)
@@ -144,3 +146,10 @@ def test_partners_are_exact_for_short_long_and_repeated_baskets(spark):
     }
     found = top_partners(frame(spark, [(None,), *((basket,) for basket in baskets)], "items array<string>"), 5)
     assert bag(found, "item", "partner", "rank", "shared", "baskets") == expected
+
+
+def test_huge_baskets_that_are_nearly_alike_do_not_make_all_their_pairs(spark):
+    items = [f"{number:05d}" for number in range(30_000)]
+    found = top_partners(frame(spark, [(items[start:],) for start in range(3)], "items array<string>"), 2)
+    expected = {("00002", 3): 29_997, ("00003", 3): 29_997, ("00004", 3): 2, ("00002", 2): 1, ("00003", 2): 1}
+    assert bag(found, "partner", "shared") == expected
