@@ -8,7 +8,8 @@
   first gains one leading space. The result is a *member*: a string behind a space, or else the JSON
   text of some other value. ``as_string``, ``as_text`` and ``as_integer`` read members.
 
-Spark's limits apply: more than 1,000 levels of nesting or 1,000 digits in a number count as malformed.
+Text that is no valid UTF-8 counts as malformed, and so does what exceeds Spark's limits: more than
+1,000 levels of nesting, or 1,000 digits in a number.
 """
 
 import secrets
@@ -34,14 +35,9 @@ _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?!\s*:)'
 _NUMBER_THAT_SPARK_RESPELLS = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
 
 
-def utf8_text(value: Column) -> Column:
-    """Bytes or text as text; null if they are no valid UTF-8."""
-    return F.try_validate_utf8(value.cast("string"))
-
-
 def _only_value(text: Column, data_type: DataType) -> Column:
     """A list holding the text's value, or null unless the text is exactly one value of that type."""
-    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), text, F.lit(f'],"{_SEAL}":null}}}}'))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), F.try_validate_utf8(text), F.lit(f'],"{_SEAL}":null}}}}'))
     schema = StructType().add(_SEAL, MapType(TEXT, ArrayType(data_type))).add("error", TEXT)
 
     def unwrap(read: Column) -> Column:
@@ -51,14 +47,12 @@ def _only_value(text: Column, data_type: DataType) -> Column:
     return let(F.from_json(envelope, schema, _STRICT), unwrap)
 
 
-def parse_strictly(text: Column, data_type: DataType) -> Column:
-    """The text's value, or null unless it is one well-formed JSON value that fits the type throughout."""
-    return _only_value(text, data_type)[0]
-
-
-def ends_like_object(text: Column) -> Column:
-    """A cheap test that spares most cut-off texts a failing parse, which costs as much as several sound ones."""
-    return text.endswith("}") | text.rlike(r"\}\s++\z")
+def parse_strictly(text: Column, data_type: StructType | MapType | ArrayType) -> Column:
+    """The text's value, or null unless it is one well-formed JSON object or array that fits the type throughout."""
+    # A failing parse costs as much as ten sound ones, so a text that is plainly cut off is not tried.
+    bracket = "]" if isinstance(data_type, ArrayType) else "}"
+    is_closed = text.endswith(bracket) | text.rlike(rf"\{bracket}\s++\z")
+    return F.when(is_closed, _only_value(text, data_type)[0])
 
 
 def is_json_object(text: Column) -> Column:
@@ -67,8 +61,8 @@ def is_json_object(text: Column) -> Column:
 
 def is_json_value(text: Column) -> Column:
     """Whether the text is one well-formed JSON value of any kind."""
-    # Objects are tried first because they can be checked without copying their content.
-    return is_json_object(text) | _only_value(text, TEXT).isNotNull()
+    # Objects can be checked without copying their content.
+    return F.when(text.startswith("{"), is_json_object(text)).otherwise(_only_value(text, TEXT).isNotNull())
 
 
 def _mark_strings(text: Column) -> Column:
@@ -89,7 +83,8 @@ def object_members(text: Column, names: Sequence[str], *, numbers_as_written: bo
     """
     marked = _mark_strings(text)
     if numbers_as_written:
-        quoted = F.regexp_replace(marked, _UP_TO_NEXT_NUMBER, '$1"$2"')
+        # A pattern would mend broken UTF-8 unnoticed.
+        quoted = F.regexp_replace(F.try_validate_utf8(marked), _UP_TO_NEXT_NUMBER, '$1"$2"')
         marked = F.when(text.rlike(_NUMBER_THAT_SPARK_RESPELLS), quoted).otherwise(marked)
     return parse_strictly(marked, _members_type(names))
 

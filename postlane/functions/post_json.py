@@ -17,20 +17,18 @@ from postlane.schema import POST, TEXT
 
 
 def read_post(value: Column, schema: StructType = POST) -> Column:
-    """A JSON text, or its bytes, as one post with the fields of the schema. A post of nulls may itself be null."""
-    text = json_text.utf8_text(value)
+    """A JSON text, or its bytes, as one post with the fields of the schema."""
+    text = value.cast("string")
     salvaged = let(json_text.object_members(text, schema.names), lambda members: _salvaged(members, schema))
-    post = F.coalesce(json_text.parse_strictly(text, schema), salvaged)
-    return F.when(json_text.ends_like_object(value.cast("string")), post)
+    return F.coalesce(json_text.parse_strictly(text, schema), salvaged)
 
 
 def read_line(line: Column, schema: StructType = POST) -> Column:
     """The posts on a non-blank line of an archive file: one, or one per element of an array of objects."""
-    text = json_text.utf8_text(line)
-    listed = F.when(text.rlike(r"\A[ \t]*\["), json_text.array_members(text, schema.names))
-    objects = F.coalesce(listed, F.array(json_text.object_members(text, schema.names)))
+    listed = F.when(line.rlike(r"\A[ \t]*\["), json_text.array_members(line, schema.names))
+    objects = F.coalesce(listed, F.array(json_text.object_members(line, schema.names)))
     salvaged = F.transform(objects, lambda members: _salvaged(members, schema))
-    return F.coalesce(let(json_text.parse_strictly(text, schema), _alone_in_list), salvaged)
+    return F.coalesce(let(json_text.parse_strictly(line, schema), _alone_in_list), salvaged)
 
 
 def _salvaged(members: Column, schema: StructType) -> Column:

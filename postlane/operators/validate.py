@@ -53,7 +53,7 @@ def _request_verdict() -> Column:
         return verdict(F.when(found.reason.isNull(), wire_text(found.post)), found.reason, found.bad_fields)
 
     body = F.col("body")
-    members = json_text.object_members(json_text.utf8_text(body), POST.names, numbers_as_written=True)
+    members = json_text.object_members(body, POST.names, numbers_as_written=True)
     examined = let(let(members, lambda bound: _examine(bound, _convertible_type)), conclude)
     return F.when(is_regular(body), verdict(body, F.lit(None), F.array())).otherwise(examined)
 
@@ -61,7 +61,7 @@ def _request_verdict() -> Column:
 @built_once
 def _message_verdict() -> Column:
     value = F.col("msg_value")
-    text = json_text.utf8_text(value)
+    text = value.cast("string")
 
     def verdict(post: Column, status: Column) -> Column:
         return F.struct(post.alias("post"), status.alias("status"))
@@ -78,7 +78,7 @@ def _message_verdict() -> Column:
 
     members = json_text.object_members(text, POST.names)
     examined = let(let(members, lambda bound: _examine(bound, _exact_type)), conclude)
-    return F.when(is_regular(value), verdict(F.from_json(value.cast("string"), POST), F.lit(VALID))).otherwise(examined)
+    return F.when(is_regular(value), verdict(F.from_json(text, POST), F.lit(VALID))).otherwise(examined)
 
 
 def _examine(members: Column, read_field: Callable[[Column, DataType], Column]) -> Column:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlane.functions.json_text import object_shape, shape_fields, utf8_text
+from postlane.functions.json_text import object_shape, shape_fields
 from postlane.functions.text import digest, is_blank
 from postlane.functions.times import utc_day
 from postlane.functions.wire_format import is_regular
@@ -48,7 +48,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     # Regular posts have the expected fields by definition, so only the other messages are parsed.
     expected = [(field.name, "string" if field.dataType == TEXT else "number") for field in POST]
     expected_fields = F.array(*[_json_field(F.lit(name), F.lit(json_type)) for name, json_type in expected])
-    shape = F.when(~F.col("is_regular"), object_shape(utf8_text(F.col("msg_value"))))
+    shape = F.when(~F.col("is_regular"), object_shape(F.col("msg_value").cast("string")))
     shapes = (
         messages.withColumn("is_regular", is_regular(F.col("msg_value")))
         .groupBy("is_regular", shape.alias("shape"))

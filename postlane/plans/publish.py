@@ -6,7 +6,7 @@ Each job reads its input once, sends what it refuses to a quarantine, and lets a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlane.functions.json_text import is_json_object, utf8_text
+from postlane.functions.json_text import is_json_object
 from postlane.functions.wire_format import is_regular
 from postlane.operators.clean import content_digest, with_tag_columns
 from postlane.operators.ordering import random_picks
@@ -71,7 +71,7 @@ def republish_archive(archive: Archive, days: Days, topic: Topic, quarantine: Ap
     """
     evidence = ["ingest_date", "file_path", "line", F.lit("not_object").alias("reason")]
     line = F.col("line")
-    screened = refuse(archive.lines(days), ~(is_regular(line) | is_json_object(utf8_text(line))), *evidence)
+    screened = refuse(archive.lines(days), ~(is_regular(line) | is_json_object(line)), *evidence)
     _publish(screened.select(*_message(F.col("modified_at"), line), REFUSAL), topic, quarantine, load)
 
 

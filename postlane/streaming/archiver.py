@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlane.functions.json_text import is_json_value, utf8_text
+from postlane.functions.json_text import is_json_value
 from postlane.functions.times import utc_day
 from postlane.functions.wire_format import is_regular
 from postlane.schema import MESSAGE
@@ -53,7 +53,7 @@ def quarantined_messages(archive: TopicArchive) -> DataFrame:
 
 def _as_one_line(value: Column) -> Column:
     """The value's text without line breaks; null unless it is well-formed JSON."""
-    text = utf8_text(value)
+    text = value.cast("string")
     # Well-formed JSON has line breaks only between its tokens, where a space means the same.
     unbroken = F.regexp_replace(text, r"[\r\n]", " ")
-    return F.when(is_regular(value), value.cast("string")).when(is_json_value(text), unbroken)
+    return F.when(is_regular(text), text).when(is_json_value(text), unbroken)

@@ -74,6 +74,15 @@ def test_requests_may_hold_numbers_as_text_and_digits_as_numbers(spark):
         assert row["message"] == (None if reason else json.dumps(fields)), row["body"]
 
 
+def test_text_that_is_no_utf8_is_malformed_for_every_reader(spark):
+    # Made up for the test: sound posts but for one byte.
+    values = [post_text(follower_count=count).encode().replace(b"Loaf", b"Lo\xe9f") for count in ("1", 1.5)]
+    body = F.col("body")
+    texts = frame(spark, [(value,) for value in values], "body binary").select(body.cast("string"))
+    read = check_requests(texts).select("reason", json_text.is_json_value(body), read_line(body)["index"])
+    assert bag(read.toDF("reason", "is_value", "indexes")) == {("not_object", False, (None,)): 2}
+
+
 def test_only_valid_posts_in_the_wire_format_are_taken_for_regular(messages):
     regular = column(messages.where(is_regular(F.col("msg_value"))), "msg_value")
     assert post_text().encode() in regular and max(map(len, regular)) > 100_000
