@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from postlane.scratch import cached
 from postlane.sources.sinks import AppendSink, KeyedSink, Load
@@ -41,8 +42,11 @@ class JdbcTable(AppendSink):
     connections: int = 16
 
     def read(self, split_by: str | None = None) -> DataFrame:
-        """The whole table. With an integer column, ranges of it are read in parallel, its nulls included."""
+        """The whole table, read in parallel by ranges of an integer column, by default the first. Nulls count too."""
         reader = self.spark.read.format("jdbc").options(**self._options(self.name))
+        if not split_by:
+            columns = reader.load().schema
+            split_by = next((column.name for column in columns if isinstance(column.dataType, IntegralType)), None)
         if split_by:
             low, high = self._first_row(f"SELECT MIN({{0}}), MAX({{0}}) FROM {self.name}", split_by)
             reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)

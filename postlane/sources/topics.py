@@ -22,6 +22,9 @@ KAFKA_FORMAT = "kafka"
 _OFFSETS_PER_LOAD = 2**33
 _TIME_HEADER = "sent_at_micros"
 
+# Without the last option Spark gives each topic partition to one task, however large it is.
+_KAFKA_READ_OPTIONS = {"startingOffsets": "earliest", "includeHeaders": "true", "maxRecordsPerPartition": "250000"}
+
 
 class Topic(Sink, ABC):
     spark: SparkSession
@@ -73,8 +76,8 @@ class KafkaTopic(Topic):
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _messages(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
-        records = reader.format(KAFKA_FORMAT).options(**options | self._connection()).load()
+        options = _KAFKA_READ_OPTIONS | self._connection()
+        records = reader.format(KAFKA_FORMAT).options(**options, subscribe=self.name).load()
         records = records.withColumn("headers", _header_map(F.col("headers")))
         sent_at = F.timestamp_micros(F.col("headers")[_TIME_HEADER].try_cast("bigint"))
         return records.select(

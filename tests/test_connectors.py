@@ -75,6 +75,7 @@ def test_kafka_records_become_messages_and_back(spark, tmp_path, monkeypatch):
             "subscribe": "posts",
             "startingoffsets": "earliest",
             "includeheaders": "true",
+            "maxrecordsperpartition": "250000",
             "maxoffsetspertrigger": "50",
         }
     ]

@@ -39,9 +39,10 @@ def table_names(spark, url):
     return {row.TABLENAME.lower() for row in listed.collect()}
 
 
-def test_a_parallel_read_includes_null_keys(spark, url, numbers):
+@pytest.mark.parametrize("table_and_column", ["posts#index", "posts"])
+def test_a_parallel_read_includes_null_keys(spark, url, numbers, table_and_column):
     open_append_sink(spark, f"{url}#posts").append(numbers, Load("w"))
-    read = read_rows(spark, f"{url}#posts#index")
+    read = read_rows(spark, f"{url}#{table_and_column}")
     assert read.rdd.getNumPartitions() > 1
     assert bag(read) == bag(numbers)
 

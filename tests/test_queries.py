@@ -5,7 +5,6 @@ import pytest
 from postlane.queries import archive, audits, cleaning, intake, loading, reads, reports, streams
 from postlane.queries.catalogue import all_queries
 from tests.duck import sql_table
-from tests.odd_dataset import odd_tables, write_tables
 from tests.samples import bag
 
 STATED = [
@@ -84,10 +83,8 @@ TESTED_BY_THEIR_PROPERTIES = {
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd rows"])
-def folder(request, data_root, tmp_path_factory):
-    if request.param == "odd rows":
-        return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
-    return data_root / request.param
+def folder(request, data_root, odd_folder):
+    return odd_folder if request.param == "odd rows" else data_root / request.param
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED, ids=[query.__name__ for query, _ in STATED])
