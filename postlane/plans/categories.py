@@ -45,15 +45,16 @@ def _examples(served: DataFrame) -> DataFrame:
 
 
 def train(served: DataFrame) -> PipelineModel | None:
-    """Learns from the posts with a category, of which every fifth is held out. None if that leaves no post."""
+    """Learns from the posts with a category, of which every fifth is held out. None if that leaves no post.
+
+    Categories are free text. Should there be more than ``MAX_CATEGORIES``, the rarest are never proposed.
+    """
     training = _examples(served).where("is_training")
-    labels = training.select("known_category").distinct().limit(MAX_CATEGORIES + 1)
-    categories = sorted(row.known_category for row in labels.collect())
+    commonest_first = training.groupBy("known_category").count().orderBy(F.desc("count"), "known_category")
+    categories = [row.known_category for row in commonest_first.take(MAX_CATEGORIES)]
     if not categories:
         return None
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"cannot learn more than {MAX_CATEGORIES} different categories")
-    indexer = StringIndexerModel.from_labels(categories, inputCol="known_category", outputCol="label")
+    indexer = StringIndexerModel.from_labels(categories, "known_category", "label", handleInvalid="skip")
     hashed_terms = min(MAX_HASHED_TERMS, MAX_WEIGHTS // len(categories))
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms, binary=True),

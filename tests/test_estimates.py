@@ -133,3 +133,10 @@ def test_the_stored_model_is_used_again_and_ignores_the_posts_own_category(spark
 def test_prediction_with_hardly_any_training_posts(spark, work, training, expected):
     served = frame(spark, [*training, served_row(5)], SERVED_POST)
     assert column(categories.propose_categories(served, work.path("model")), "predicted_category") == [expected]
+
+
+def test_more_categories_than_the_model_holds_stop_nothing(spark, work, monkeypatch):
+    monkeypatch.setattr(categories, "MAX_CATEGORIES", 1)
+    rows = [served_row(index, category=name) for index, name in enumerate(["bread", "bread", "tea", "tea", None])]
+    proposed = categories.propose_categories(frame(spark, rows, SERVED_POST), work.path("model"))
+    assert bag(proposed) == {(0, "bread", "tea"): 1, (4, None, "tea"): 1}
