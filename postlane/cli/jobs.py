@@ -13,7 +13,7 @@ from postlane.plans import audits, categories, identity, load, profiles, publish
 from postlane.queries.catalogue import all_queries
 from postlane.schema import REQUEST, SOURCE_POST
 from postlane.sources.archives import Archive, CompactedArchive, Days, TopicArchive, open_archive
-from postlane.sources.folders import parquet_stream
+from postlane.sources.file_streams import parquet_stream
 from postlane.sources.locations import open_append_sink, open_keyed_sink, open_topic, read_rows
 from postlane.sources.sinks import AppendSink, KeyedSink, Load
 from postlane.sources.tables import DailyTable, KeyedTable, Table

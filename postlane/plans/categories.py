@@ -15,9 +15,9 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlane.folders import Folder
 from postlane.functions.text import normalised_label
 from postlane.scratch import materialise
-from postlane.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 

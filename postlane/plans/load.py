@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlane.folders import Folder
 from postlane.functions.post_json import read_line
 from postlane.functions.text import is_blank, split_lines
 from postlane.functions.times import parse_day
@@ -21,7 +22,6 @@ from postlane.operators.pick import current_source_rows, last_per_id, last_per_k
 from postlane.schema import ARCHIVE_ORDER, INDEX_ONLY
 from postlane.sources.archives import Archive, Days
 from postlane.sources.drafts import write_drafts
-from postlane.sources.folders import Folder
 from postlane.sources.sinks import KeyedSink, Load
 from postlane.sources.tables import DailyTable, KeyedTable, Table
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlane.operators.clean import to_served
+from postlane.operators.merge import upserted
 from postlane.operators.pick import last_per_key
 from postlane.schema import CONTENT_FIELDS, SERVED_POST, STREAMED_POST
 from postlane.sources.tables import Table
@@ -65,5 +66,4 @@ def current_posts(served: DataFrame, streamed: DataFrame) -> DataFrame:
     keyed = streamed.select(*STREAMED_POST.names).where(F.col("site_index").isNotNull())
     latest = last_per_key(keyed, ["site_index"], ["time_stamp", *CONTENT_FIELDS])
     from_stream = to_served(latest, "time_stamp").withColumn("layer", F.lit("stream"))
-    only_served = served.join(latest, "site_index", "anti").select(*SERVED_POST.names, F.lit("batch").alias("layer"))
-    return from_stream.unionByName(only_served, allowMissingColumns=True)
+    return upserted(served.select(*SERVED_POST.names, F.lit("batch").alias("layer")), from_stream, ["site_index"])

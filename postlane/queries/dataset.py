@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from postlane import scratch
 from postlane.schema import REQUEST, SERVED_POST, SOURCE_POST, STREAMED_POST
 from postlane.sources.archives import PackedArchive
-from postlane.sources.folders import parquet_stream
+from postlane.sources.file_streams import parquet_stream
 from postlane.sources.tables import DailyTable, KeyedTable, Table
 from postlane.sources.topics import FolderTopic
 from postlane.streaming.runner import StreamRun

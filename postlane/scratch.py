@@ -11,7 +11,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlane.sources.folders import Folder
+from postlane.folders import Folder
 
 
 def new_folder(spark: SparkSession) -> str:

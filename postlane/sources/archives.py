@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from postlane.folders import Folder
 from postlane.functions.text import is_blank
 from postlane.operators.decode import file_lines
 from postlane.schema import ARCHIVE_FILE
-from postlane.sources.folders import Folder, file_stream, parquet_stream
+from postlane.sources.file_streams import file_stream, parquet_stream
 from postlane.sources.tables import DailyTable
 
 _DAY = r"\d{4}-\d{2}-\d{2}"

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postlane.folders import Folder
 from postlane.operators.refusal import REFUSAL, is_refused
-from postlane.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 

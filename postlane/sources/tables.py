@@ -11,15 +11,14 @@ A table has one writer at a time.
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlane.operators import refusal
+from postlane.folders import Folder
+from postlane.operators import merge, refusal
 from postlane.sources.drafts import Draft, write_drafts, write_screened
-from postlane.sources.folders import Folder
 from postlane.sources.sinks import AppendSink, KeyedSink, Load, Rows
 from postlane.sources.versions import Part, Version, VersionLog
 
@@ -144,28 +143,15 @@ class Table(AppendSink):
         return self.spark.read.schema(version.schema).parquet(*[self._folder.path_of(part.folder) for part in parts])
 
     def _rows(self, version: Version, parts: Sequence[Part]) -> DataFrame:
-        """The rows of consecutive parts; for a keyed table, only the winner of each key.
-
-        The oldest part is the large one. It is only joined with the keys that were written since, so it is
-        not shuffled as long as those are few enough for Spark to broadcast.
-        """
+        """The rows of consecutive parts; for a keyed table, only the winner of each key."""
         if not version.key or len(parts) < 2:
             return self._scan(version, parts)
-        oldest, changes = self._scan(version, parts[:1]), self._winners(version, parts[1:])
+        # The oldest part is the large one, so it is kept out of the shuffle that ranks the others.
+        oldest, *later = [self._scan(version, [part]) for part in parts]
+        changes = merge.newest_of(later, version.key, version.newest_by)
         if parts[0].is_ordered:
-            same_key = [changes[name] == oldest[name] for name in version.key]
-            is_late = _order_of(changes, version) < _order_of(oldest, version)
-            changes = changes.join(oldest, [*same_key, is_late], "anti")
-        return changes.unionByName(oldest.join(changes, version.key, "anti"))
-
-    def _winners(self, version: Version, parts: Sequence[Part]) -> DataFrame:
-        if len(parts) == 1:
-            return self._scan(version, parts)
-        scans = (self._scan(version, [part]).withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
-        # A key has at most one row per part, so no group of this window can be large.
-        newest_first = Window.partitionBy(*version.key).orderBy(*map(F.desc, [*version.newest_by, "_part"]))
-        ranked = reduce(DataFrame.union, scans).withColumn("_rank", F.row_number().over(newest_first))
-        return ranked.where(F.col("_rank") == 1).drop("_part", "_rank")
+            changes = merge.not_outdated(changes, oldest, version.key, version.newest_by)
+        return merge.upserted(oldest, changes, version.key)
 
 
 class KeyedTable(Table, KeyedSink):
@@ -239,7 +225,3 @@ class MemoryTable(Table):
         for part in before:
             if part not in after:
                 self._folder.discard(part.folder)
-
-
-def _order_of(rows: DataFrame, version: Version) -> Column:
-    return F.struct(*[rows[name] for name in version.newest_by])

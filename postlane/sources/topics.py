@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from postlane.folders import Folder
 from postlane.operators import refusal
 from postlane.schema import MESSAGE
 from postlane.sources.drafts import Draft, write_screened
-from postlane.sources.folders import Folder, parquet_stream
+from postlane.sources.file_streams import parquet_stream
 from postlane.sources.sinks import Load, Rows, Sink
 
 KAFKA_FORMAT = "kafka"

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql.types import StructType
 
-from postlane.sources.folders import Folder
+from postlane.folders import Folder
 from postlane.sources.sinks import Load
 
 

@@ -12,7 +12,7 @@ from postlane.plans.audits import daily_accounts
 from postlane.queries import streams
 from postlane.schema import MESSAGE, REQUEST, SERVED_POST
 from postlane.sources.archives import FolderArchive, TopicArchive, open_archive
-from postlane.sources.folders import parquet_stream
+from postlane.sources.file_streams import parquet_stream
 from postlane.sources.topics import FolderTopic
 from postlane.streaming import append, dedup, flows, monitors, trends, upsert
 from postlane.streaming.archiver import archive_topic, quarantined_messages

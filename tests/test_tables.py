@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from postlane.folders import Folder
 from postlane.operators.refusal import refuse
 from postlane.schema import SERVED_POST
 from postlane.sources import tables
-from postlane.sources.folders import Folder
 from postlane.sources.sinks import Load
 from postlane.sources.tables import KeyedTable, MemoryTable, Table
 from postlane.sources.versions import Version, VersionLog
