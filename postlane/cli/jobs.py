@@ -136,9 +136,11 @@ class Jobs:
         refused, keyless = self._table(f"{quarantine}/requests"), self._table(f"{quarantine}/records")
         flows.serve_requests(*stages, refused, keyless, checkpoint)
 
-    def clean_archive(self, archive: str, table: str, quarantine: str, days: Days = None) -> None:
+    def clean_archive(
+        self, archive: str, table: str, quarantine: str, days: Days = None, braces: str = "strip"
+    ) -> None:
         """Store the archive's posts without duplicates or braces, with tags split, and sorted."""
-        sorting.clean_archive(self._archive(archive), days, self._table(table), self._daily(quarantine))
+        sorting.clean_archive(self._archive(archive), days, self._table(table), self._daily(quarantine), braces)
 
     def sort_archive(self, archive: str, table: str, days: Days = None) -> None:
         """Store all archived posts sorted by category."""
@@ -159,10 +161,12 @@ class Jobs:
         target, run = TopicArchive(self._spark, archive), StreamRun(checkpoint, interval)
         flows.feed_both_layers(self._topic(topic), target, self._sink(table), run, clock)
 
-    def stream_full_clean(self, topic: str, table: str, quarantine: str, checkpoint: str, interval: str = "") -> None:
-        """Append each post with braces stripped, tags split and videos marked."""
-        run = StreamRun(checkpoint, interval)
-        await_all(append.append_fully_cleaned(self._topic(topic), self._sink(table), self._sink(quarantine), run))
+    def stream_full_clean(
+        self, topic: str, table: str, quarantine: str, checkpoint: str, braces: str = "strip", interval: str = ""
+    ) -> None:
+        """Append each post without braces, with tags split and videos marked."""
+        sinks, run = (self._sink(table), self._sink(quarantine)), StreamRun(checkpoint, interval)
+        await_all(append.append_fully_cleaned(self._topic(topic), *sinks, run, braces))
 
     def stream_validate(self, topic: str, table: str, quarantine: str, checkpoint: str, interval: str = "") -> None:
         """Split a topic into valid posts and a quarantine."""
@@ -239,6 +243,14 @@ class Jobs:
         """Propose a category for the posts that lack one."""
         self._deliver(categories.propose_categories(self._rows(served), model), output)
 
+    def source_row(self, source: str, offset: int, output: str = "") -> None:
+        """Fetch the row at an offset of the source table, however deep it lies."""
+        self._deliver(serving.source_row(self._source(source), offset), output)
+
+    def count_layers(self, archive: str, streamed: str, output: str = "") -> None:
+        """Count per day what the archiver and the stream clean have stored, which should be the same."""
+        self._deliver(audits.daily_accounts(TopicArchive(self._spark, archive), self._rows(streamed)), output)
+
     def sql(self, statement: str, tables: Sequence[str], output: str = "") -> None:
         """Run an SQL query over stored tables."""
         locations = dict(entry.split("=", 1) for entry in tables)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from postlane.cli.jobs import REPORTS, Jobs
 from postlane.functions.times import parse_day
+from postlane.operators.clean import BRACE_RULES
 from postlane.queries.catalogue import all_queries
 from postlane.session import session_builder
 from postlane.streaming.archiver import CLOCKS
@@ -14,6 +15,7 @@ from postlane.streaming.archiver import CLOCKS
 # An option means the same in every job that has it.
 _OPTIONS = {
     "archive": {"help": "root of the archive"},
+    "braces": {"help": "strip the curly braces, or drop them with all they enclose", "choices": list(BRACE_RULES)},
     "catalog_name": {"help": "name of the table in the catalog, such as shop.posts"},
     "checkpoint": {"help": "folder in which the job records its progress"},
     "clock": {"help": "whose time decides a message's day", "choices": list(CLOCKS)},
@@ -29,6 +31,7 @@ _OPTIONS = {
     "messages": {"help": "location of a stream's quarantine"},
     "model": {"help": "folder of the model, which is trained if there is none"},
     "name": {"help": "name of the query", "choices": sorted(all_queries()), "metavar": "NAME"},
+    "offset": {"help": "number of rows to skip", "type": int},
     "output": {"help": "table to replace with the result; without it the first rows are shown"},
     "parquet": {"help": "a Parquet file or folder"},
     "picks": {"help": "number of rows to draw", "type": int},

@@ -21,7 +21,11 @@ def split_lines(text: Column) -> Column:
 
 def normalised_label(text: Column) -> Column:
     """A category or tag without surrounding spaces and with A to Z lower-cased; null if nothing is left."""
-    return F.nullif(F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase), F.lit(""))
+    label = F.trim(text)
+    # For ASCII, lower does the same as translate and is much faster.
+    is_ascii = F.octet_length(label) == F.length(label)
+    translated = F.translate(label, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(label == "", None).when(is_ascii, F.lower(label)).otherwise(translated)
 
 
 def strip_braces(text: Column) -> Column:
@@ -59,7 +63,7 @@ def mentions_video(media_type: Column) -> Column:
 def follower_number(follower_count: Column) -> Column:
     """A count such as ``1,204`` or ``1.1k`` as an exact whole number; null if it cannot be read."""
     plain = F.trim(F.replace(follower_count, F.lit(",")))
-    amount = F.regexp_extract(plain, _FOLLOWER_COUNT, 1).try_cast("decimal(15,3)")
+    amount = F.nullif(F.regexp_extract(plain, _FOLLOWER_COUNT, 1), F.lit("")).cast("decimal(15,3)")
     unit = F.regexp_extract(plain, _FOLLOWER_COUNT, 2)
     factor = F.when(unit.isin("k", "K"), 1_000).when(unit.isin("m", "M"), 1_000_000).otherwise(1)
     return F.floor(amount * factor).cast("bigint")

@@ -58,7 +58,11 @@ def with_video_flag(posts: DataFrame) -> DataFrame:
     return posts.withColumn("is_video", mentions_video(F.col("is_image_or_video")))
 
 
-def fully_cleaned(posts: DataFrame, *kept: str) -> DataFrame:
-    """Posts with braces stripped, tags as a list and videos marked, followed by the ``kept`` columns."""
-    cleaned = with_video_flag(with_tag_columns(without_braces(with_serving_names(posts))))
+# The two ways to be rid of curly braces.
+BRACE_RULES = {"strip": without_braces, "drop": without_brace_segments}
+
+
+def fully_cleaned(posts: DataFrame, *kept: str, braces: str = "strip") -> DataFrame:
+    """Posts without braces, with tags as a list and videos marked, followed by the ``kept`` columns."""
+    cleaned = with_video_flag(with_tag_columns(BRACE_RULES[braces](with_serving_names(posts))))
     return cleaned.select(*SERVED_POST.names, "is_video", *kept)

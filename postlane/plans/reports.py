@@ -41,9 +41,11 @@ def top_tags(served: DataFrame, size: int = 10) -> DataFrame:
 
 def most_followed(served: DataFrame, size: int = 10) -> DataFrame:
     """The posts with most followers in each category. Posts whose count cannot be read are left out."""
-    counted = served.withColumn("followers", follower_number(F.col("follower_count"))).dropna(subset="followers")
-    ranked = top_per_group(counted, "category", [F.desc("followers"), "site_index"], size, "post_rank")
-    return ranked.select("category", "post_rank", "site_index", "title", "follower_count", "followers")
+    counted = served.withColumn("followers", follower_number(F.col("follower_count")))
+    ranked = top_per_group(counted, "category", [F.desc_nulls_last("followers"), "site_index"], size, "post_rank")
+    # Filtering before the ranking would make Spark read every count twice.
+    readable = ranked.dropna(subset="followers")
+    return readable.select("category", "post_rank", "site_index", "title", "follower_count", "followers")
 
 
 def tag_partners(served: DataFrame, size: int = 5) -> DataFrame:

@@ -1,4 +1,4 @@
-"""SQL reads over the serving tables."""
+"""Reads over the serving tables and the source table."""
 
 from collections.abc import Mapping
 from typing import Any
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from postlane.operators.clean import to_served
 from postlane.operators.merge import upserted
+from postlane.operators.ordering import row_at_offset
 from postlane.operators.pick import last_per_key
 from postlane.schema import CONTENT_FIELDS, SERVED_POST, STREAMED_POST
 from postlane.sources.tables import Table
@@ -67,3 +68,8 @@ def current_posts(served: DataFrame, streamed: DataFrame) -> DataFrame:
     latest = last_per_key(keyed, ["site_index"], ["time_stamp", *CONTENT_FIELDS])
     from_stream = to_served(latest, "time_stamp").withColumn("layer", F.lit("stream"))
     return upserted(served.select(*SERVED_POST.names, F.lit("batch").alias("layer")), from_stream, ["site_index"])
+
+
+def source_row(source: DataFrame, offset: int) -> DataFrame:
+    """The source row at an offset from 0. The table has no order, so rows go by index and then by all other columns."""
+    return row_at_offset(source, ["post_index", *source.drop("post_index").columns], offset)

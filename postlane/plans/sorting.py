@@ -30,17 +30,17 @@ def sort_videos_first(streamed: DataFrame, table: Table) -> None:
     table.replace(sort_rows(with_video_flag(streamed), order))
 
 
-def clean_archive(archive: Archive, days: Days, table: Table, quarantine: DailyTable) -> None:
+def clean_archive(archive: Archive, days: Days, table: Table, quarantine: DailyTable, braces: str = "strip") -> None:
     """Applies all five cleaning steps to the archive.
 
-    Duplicates go, first by ``unique_id`` and then by index, keeping the first archived post. Braces are
-    stripped and tags split, and the posts are stored by category with videos first.
+    Duplicates go, first by ``unique_id`` and then by index, keeping the first archived post. Braces go by
+    one of the ``BRACE_RULES``, tags are split, and the posts are stored by category with videos first.
     """
     posts = screened_line_posts(archive.lines(days), IDENTIFIED_CONTENT).drop("modified_at")
     # A refused post must not displace a sound one that has its unique id.
     posts = posts.withColumn("unique_id", F.when(~is_refused(), F.col("unique_id")))
     one_per_id = first_per_id(posts, "unique_id", ARCHIVE_ORDER).drop("unique_id", "copies")
     one_per_index = first_per_id(one_per_id, "index", ARCHIVE_ORDER)
-    with table.split(fully_cleaned(one_per_index, REFUSAL)) as (cleaned, keyless):
+    with table.split(fully_cleaned(one_per_index, REFUSAL, braces=braces)) as (cleaned, keyless):
         quarantine.replace_days(keyless, days)
         table.replace(sort_rows(cleaned.read(), ["category", F.desc("is_video"), "site_index"]))

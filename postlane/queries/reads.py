@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlane.operators.ordering import random_picks, row_at_offset
+from postlane.operators.ordering import random_picks
 from postlane.plans import serving, upkeep
 from postlane.queries import sql_parts as sql
 from postlane.queries.dataset import Dataset, Workspace
@@ -90,8 +90,7 @@ FROM served_posts
 def source_row_at_offset(spark: SparkSession, folder: str, offset: int | None = None) -> DataFrame:
     """The source row at an offset, by default the middle one, in the order of its index and then its other columns."""
     source = Dataset(spark, folder).source
-    order = ["post_index", *source.drop("post_index").columns]
-    return row_at_offset(source, order, source.count() // 2 if offset is None else offset)
+    return serving.source_row(source, source.count() // 2 if offset is None else offset)
 
 
 MIDDLE_SOURCE_ROW_SQL = f"""

@@ -21,9 +21,12 @@ def append_cleaned(topic: Topic, table: AppendSink, run: StreamRun) -> Streaming
     return run.for_each_increment(to_streamed(message_posts(topic.stream(), KEYED_CONTENT)), table.append)
 
 
-def append_fully_cleaned(topic: Topic, table: AppendSink, quarantine: AppendSink, run: StreamRun) -> StreamingQuery:
-    """Appends each post with braces stripped, tags as a list and videos marked. Keyless messages are quarantined."""
-    posts = fully_cleaned(screened_message_posts(topic.stream()), "time_stamp", "msg_partition", "msg_offset", REFUSAL)
+def append_fully_cleaned(
+    topic: Topic, table: AppendSink, quarantine: AppendSink, run: StreamRun, braces: str = "strip"
+) -> StreamingQuery:
+    """Appends each post without braces, with tags as a list and videos marked. Keyless messages are quarantined."""
+    kept = ["time_stamp", "msg_partition", "msg_offset", REFUSAL]
+    posts = fully_cleaned(screened_message_posts(topic.stream()), *kept, braces=braces)
     return _append_screened(posts, table, quarantine, run)
 
 

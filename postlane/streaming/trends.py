@@ -6,8 +6,8 @@ arrives. The stream therefore remembers its *sightings*: in which windows each p
 Windows are numbered from 1970 and grouped into *pages* of 32. A sighting holds the windows of one page
 as the bits of one number, so all resends of a post within eight days collapse into one row per tag.
 
-Only bits that are new are remembered. No bit is stored twice, so counting is a plain sum that each task
-forms on its own: an increment scans the pages that it touches, but does not have to shuffle them.
+Only bits that are new are remembered. No bit is stored twice, so counting is a plain sum: an increment
+scans the pages that it touches, and shuffles each task's partial counts rather than the sightings.
 """
 
 from datetime import timedelta
