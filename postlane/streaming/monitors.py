@@ -14,7 +14,7 @@ from postlane.schema import MESSAGE_ORDER, post_fields
 from postlane.scratch import cached
 from postlane.sources.sinks import AppendSink, KeyedSink, Load
 from postlane.sources.topics import Topic
-from postlane.streaming.runner import StreamRun
+from postlane.streaming.runner import StreamRun, few_state_stores
 
 # A key cannot be null, so it spells out the category.
 HOURLY_KEY = ("hour_start", "has_category", "category_key")
@@ -34,8 +34,9 @@ def count_hourly(topic: Topic, table: KeyedSink, run: StreamRun) -> StreamingQue
         .withColumn("has_category", F.col("category").isNotNull())
         .withColumn("category_key", F.coalesce("category", F.lit("")))
     )
-    # The rows are totals, so writing them twice is harmless; and Spark saves its state only if they are read.
-    return run.for_each_increment(counts, lambda totals, _: table.upsert(totals), output_mode="update")
+    with few_state_stores(topic.spark):
+        # The rows are totals, so writing them twice is harmless; and Spark saves its state only if they are read.
+        return run.for_each_increment(counts, lambda totals, _: table.upsert(totals), output_mode="update")
 
 
 def flag_late_messages(

@@ -1,6 +1,7 @@
 """Starting and stopping streams so that a restart loses nothing and doubles nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,21 @@ class StreamRun:
         return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(write_increment))
 
 
+@contextmanager
+def few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """Gives a stream that is first started in the block at most one state store per core.
+
+    Spark otherwise keeps one per shuffle partition, and saves each in every increment however little it holds.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Waits until all queries have ended. If one fails or the wait is interrupted, the others are stopped."""
     try:

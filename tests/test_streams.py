@@ -138,6 +138,15 @@ def test_hourly_counts(topic, work, check_recovery):
     check_recovery(lambda sink: monitors.count_hourly(topic, sink, work.run), table, streams.HOURLY_COUNTS_SQL)
 
 
+def test_hourly_counts_keep_few_state_stores_and_leave_the_session_as_it_was(spark, empty_topic, work, configure):
+    configure("spark.sql.shuffle.partitions", "5000")
+    add_parquet(empty_topic.path, [message(0, post_text())])
+    query = monitors.count_hourly(empty_topic, work.keyed_table("t", monitors.HOURLY_KEY), work.run)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    await_all(query)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_trending_tags(topic, work, check_recovery):
     table = work.keyed_table("t", trends.TRENDING_KEY)
     check_recovery(lambda sink: trends.rank_trending_tags(topic, sink, work.run), table, streams.TRENDING_TAGS_SQL)
