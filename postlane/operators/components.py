@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlane.operators.skew import look_up, with_key_totals
-from postlane.scratch import materialise
+from postlane.scratch import Passes
 
 
 def smallest_linked(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def smallest_linked(edges: DataFrame) -> DataFrame:
     Roots themselves get no row.
     """
     links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    links = materialise(links.where(F.col("high") != F.col("low")).distinct())
+    passes = Passes(edges.sparkSession)
+    links = passes.store(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = materialise(_small_star(_large_star(links)).distinct())
+        links = passes.store(_small_star(_large_star(links)).distinct())
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SALTS = 4096
 OFFSET_BLOCK_BITS = 13
+BROADCAST_ROWS = 200_000
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -35,6 +36,18 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str
     return salted.join(copies, [key, "salt"], "left").drop("salt")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Counts a stored table of short rows, and has it broadcast only if it is within ``BROADCAST_ROWS``."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Like ``look_up`` for a stored table of short rows. If that is small, ``rows`` is not shuffled at all."""
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    return look_up(rows, table, key, spread_by)
+
+
 def with_key_totals(rows: DataFrame, key: str, spread_by: Sequence[str], *totals: Column) -> DataFrame:
     """Adds to each row the aggregates over all rows with its key, or nulls for a null key. Salts like ``look_up``."""
     salted = _salted(rows, spread_by)

@@ -6,13 +6,17 @@ folder, which can be expired once it has ended.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postlane.folders import Folder
 
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path."""
@@ -36,6 +40,43 @@ def stored(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written_to(path, rows)
 
 
+@contextmanager
+def working_tables() -> Iterator[Store]:
+    """A function like ``materialise`` for the steps of a long job. Its tables go at the end of the block.
+
+    Once a step is stored nothing reads its shuffles again, so Spark is told to free them at once.
+    """
+    with ExitStack() as tables:
+
+        def store(rows: DataFrame) -> DataFrame:
+            settings = rows.sparkSession.conf
+            before = settings.get(_RELEASE_SHUFFLES)
+            settings.set(_RELEASE_SHUFFLES, "true")
+            try:
+                return tables.enter_context(stored(rows))
+            finally:
+                settings.set(_RELEASE_SHUFFLES, before)
+
+        yield store
+
+
+class Passes:
+    """Stores the passes of an iteration, each of which needs only the one before it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = Folder(spark, _application_folder(spark))
+        self._latest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialise``, and frees the files of the pass before."""
+        name = self._folder.reserve("pass-")
+        written = _written_to(self._folder.path_of(name), rows)
+        if self._latest:
+            self._folder.discard(self._latest)
+        self._latest = name
+        return written
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps the rows on the executors for the length of the block. Lost ones are computed again.
