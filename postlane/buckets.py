@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from postlane.folders import sql_string
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -39,10 +41,9 @@ class Buckets:
     def add_to_catalog(self, spark: SparkSession, name: str, path: str, schema: StructType) -> None:
         """Lists a written folder as an external table. Dropping that table leaves the files in place."""
         key = ", ".join(f"`{column}`" for column in self.key)
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.count} BUCKETS LOCATION '{location}'"
+            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.count} BUCKETS LOCATION {sql_string(path)}"
         )
 
 

@@ -1,9 +1,12 @@
 """Folders on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +37,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._child(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def make(self, name: str) -> None:
         """Creates a subfolder unless it exists."""
         self._system.mkdirs(self._child(name))
@@ -89,3 +96,15 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(self.path, name)
+
+
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """A full path as a file system and a path for pyarrow. Python tasks need this, as they cannot reach Hadoop."""
+    if path.startswith(("file:", "/")):
+        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/*", "/", path)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
+def sql_string(path: str) -> str:
+    """A path as a literal, for the statements that take no parameters."""
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
