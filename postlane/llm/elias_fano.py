@@ -5,7 +5,6 @@ begin. Its *words* are the last word of each n-gram plus the last value of the s
 whole level rise. A child is then found by a successor search relative to its context.
 """
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -13,8 +12,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
+from postlane.folders import arrow_location
 from postlane.llm.arrays import bounds_of, eight_bytes_at, run_bounds
 
 
@@ -130,7 +129,7 @@ class Trie:
 
     def save(self, location: str) -> None:
         """Writes an Arrow file that appears whole or not at all, so a task can safely be run twice."""
-        system, path = _resolve(location)
+        system, path = arrow_location(location)
         draft = f"{path}.{uuid.uuid4().hex}"
         schema = pa.schema({"data": pa.large_binary(), "width": pa.int64()})
         with system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, schema) as file:
@@ -143,17 +142,10 @@ class Trie:
     @classmethod
     def open(cls, location: str) -> "Trie":
         """Maps the file into memory if it is on a mounted file system, and reads it otherwise."""
-        system, path = _resolve(location)
+        system, path = arrow_location(location)
         file, levels = pa.ipc.open_file(system.open_input_file(path)), []
         for depth in range(file.num_record_batches):
             columns = zip(*file.get_batch(depth).columns)
             parts = [PackedNumbers(np.frombuffer(data.as_buffer(), np.uint8), width.as_py()) for data, width in columns]
             levels.append(Level(RisingNumbers(*parts[:2]), RisingNumbers(*parts[2:4]), parts[4:]))
         return cls(levels)
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a location as Hadoop writes it."""
-    if location.startswith(("file:", "/")):
-        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/*", "/", location)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
