@@ -8,6 +8,9 @@
   first gains one leading space. The result is a *member*: a string behind a space, or else the JSON
   text of some other value. ``as_string``, ``as_text`` and ``as_integer`` read members.
 
+It also passes fractions through a double, which turns ``1.50`` into ``1.5`` and loses digits. Members keep their
+numbers as written: in a text that has such a number, all numbers are quoted for the length of the parse.
+
 Text that is no valid UTF-8 counts as malformed, and so does what exceeds Spark's limits: more than
 1,000 levels of nesting, or 1,000 digits in a number.
 """
@@ -32,7 +35,8 @@ _TYPES_BY_FIRST_CHARACTER = {_MARK: "string", "{": "object", "[": "array", "t":
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?!\s*:)'
-_NUMBER_THAT_SPARK_RESPELLS = r'"\s*+:\s*+(?:-0|-?\d++[.eE])'
+_UP_TO_NUMBER_THAT_SPARK_RESPELLS = rf'\A(?:[^"\d-]++|{_STRING}|(?:0|-?[1-9]\d*+)(?![.eE]))*+[\d-]'
+_UP_TO_NEXT_QUOTED_NUMBER = rf'\G((?:[^"]++|(?="{_MARK}){_STRING})*+)"([^"]++)"'
 
 
 def _only_value(text: Column, data_type: DataType) -> Column:
@@ -71,32 +75,40 @@ def _mark_strings(text: Column) -> Column:
     return F.replace(spaced, F.lit(f'\\"{_MARK}'), F.lit('\\"'))
 
 
+def has_fragile_number(text: Column) -> Column:
+    """Whether a JSON text holds a number that ``parse_strictly`` would spell differently."""
+    return text.rlike(_UP_TO_NUMBER_THAT_SPARK_RESPELLS)
+
+
+def _as_members(text: Column) -> Column:
+    marked = _mark_strings(text)
+    # A pattern would mend broken UTF-8 unnoticed.
+    quoted = F.regexp_replace(F.try_validate_utf8(marked), _UP_TO_NEXT_NUMBER, '$1"$2"')
+    return F.when(has_fragile_number(text), quoted).otherwise(marked)
+
+
 def _members_type(names: Sequence[str]) -> StructType:
     return StructType([StructField(_MARK + name, TEXT) for name in names])
 
 
-def object_members(text: Column, names: Sequence[str], *, numbers_as_written: bool = False) -> Column:
-    """The named members of a JSON object, for ``member``; null if the text is no object.
-
-    Spark respells fractions, so that ``1.50`` becomes ``1.5``. ``numbers_as_written`` prevents that,
-    at the price of quoting the numbers inside nested values.
-    """
-    marked = _mark_strings(text)
-    if numbers_as_written:
-        # A pattern would mend broken UTF-8 unnoticed.
-        quoted = F.regexp_replace(F.try_validate_utf8(marked), _UP_TO_NEXT_NUMBER, '$1"$2"')
-        marked = F.when(text.rlike(_NUMBER_THAT_SPARK_RESPELLS), quoted).otherwise(marked)
-    return parse_strictly(marked, _members_type(names))
+def object_members(text: Column, names: Sequence[str]) -> Column:
+    """The named members of a JSON object, for ``member``; null if the text is no object."""
+    return parse_strictly(_as_members(text), _members_type(names))
 
 
 def array_members(text: Column, names: Sequence[str]) -> Column:
     """``object_members`` for each element of a JSON array; null unless all elements are objects."""
     return let(
-        parse_strictly(_mark_strings(text), ArrayType(_members_type(names))),
+        parse_strictly(_as_members(text), ArrayType(_members_type(names))),
         lambda elements: F.when(F.forall(elements, F.isnotnull), elements),
     )
 
 
+def array_elements(text: Column) -> Column:
+    """The compact JSON text of each object in a JSON array."""
+    return F.transform(parse_strictly(_as_members(text), ArrayType(TEXT)), as_text)
+
+
 def member(members: Column, name: str) -> Column:
     """One member by name; null if it is absent or JSON null. Of a name given twice, the last counts."""
     return members[_MARK + name]
@@ -144,7 +156,8 @@ def as_string(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A member's string, or the compact JSON text of any other value."""
-    return F.coalesce(as_string(value), F.regexp_replace(value, rf'(?<!\\)"{_MARK}', '"'))
+    unquoted = F.regexp_replace(value, _UP_TO_NEXT_QUOTED_NUMBER, "$1$2")
+    return F.coalesce(as_string(value), F.regexp_replace(unquoted, rf'(?<!\\)"{_MARK}', '"'))
 
 
 def as_integer(value: Column, data_type: DataType) -> Column:

@@ -1,26 +1,27 @@
 """Reading posts from JSON text, keeping whatever can be read.
 
 Unknown fields are ignored and absent ones are null. An integer field is null unless it holds a JSON
-integer that fits; a text field that holds no string gives the value's JSON text. Anything but one
-well-formed JSON object in UTF-8 is a post of nulls.
+integer that fits; a text field that holds no string gives the value's JSON text, with its numbers as written.
+Anything but one well-formed JSON object in UTF-8 is a post of nulls.
 
 A sound post is parsed once, straight into the schema. Only a damaged one is read again member by member.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from postlane.functions import json_text
 from postlane.functions.binding import let
-from postlane.schema import POST, TEXT
+from postlane.functions.text import is_blank, split_lines
+from postlane.schema import INDEX_ONLY, POST, TEXT
 
 
 def read_post(value: Column, schema: StructType = POST) -> Column:
     """A JSON text, or its bytes, as one post with the fields of the schema."""
     text = value.cast("string")
     salvaged = let(json_text.object_members(text, schema.names), lambda members: _salvaged(members, schema))
-    return F.coalesce(json_text.parse_strictly(text, schema), salvaged)
+    return F.coalesce(_sound_post(text, schema), salvaged)
 
 
 def read_line(line: Column, schema: StructType = POST) -> Column:
@@ -28,12 +29,26 @@ def read_line(line: Column, schema: StructType = POST) -> Column:
     listed = F.when(line.rlike(r"\A[ \t]*\["), json_text.array_members(line, schema.names))
     objects = F.coalesce(listed, F.array(json_text.object_members(line, schema.names)))
     salvaged = F.transform(objects, lambda members: _salvaged(members, schema))
-    return F.coalesce(let(json_text.parse_strictly(line, schema), _alone_in_list), salvaged)
+    return F.coalesce(let(_sound_post(line, schema), _alone_in_list), salvaged)
+
+
+def file_indexes(content: Column) -> Column:
+    """The index, or null, of each post in the text of an archive file."""
+    lines = F.filter(split_lines(content), lambda line: ~is_blank(line))
+    return F.flatten(F.transform(lines, lambda line: read_line(line, INDEX_ONLY)["index"]))
+
+
+def _sound_post(text: Column, schema: StructType) -> Column:
+    post = json_text.parse_strictly(text, schema)
+    has_text_fields = any(field.dataType == TEXT for field in schema)
+    return F.when(~json_text.has_fragile_number(text), post) if has_text_fields else post
 
 
 def _salvaged(members: Column, schema: StructType) -> Column:
     def read(field: StructField) -> Column:
         value = json_text.member(members, field.name)
+        if field.dataType == TimestampType():
+            return json_text.as_string(value).try_cast(field.dataType)
         return json_text.as_text(value) if field.dataType == TEXT else json_text.as_integer(value, field.dataType)
 
     return F.struct(*[read(field).alias(field.name) for field in schema])

@@ -53,7 +53,7 @@ def _request_verdict() -> Column:
         return verdict(F.when(found.reason.isNull(), wire_text(found.post)), found.reason, found.bad_fields)
 
     body = F.col("body")
-    members = json_text.object_members(body, POST.names, numbers_as_written=True)
+    members = json_text.object_members(body, POST.names)
     examined = let(let(members, lambda bound: _examine(bound, _convertible_type)), conclude)
     return F.when(is_regular(body), verdict(body, F.lit(None), F.array())).otherwise(examined)
 

@@ -38,7 +38,7 @@ def _integer(value, name, digit_strings=False):
 
 
 class JsonTextOf:
-    """Equal to any JSON text of the value, however its numbers are spelled."""
+    """Equal to any JSON text of the value, with its numbers spelled as they were."""
 
     def __init__(self, value):
         self.value = self._plain(value)
@@ -48,7 +48,7 @@ class JsonTextOf:
             return {name: self._plain(item) for name, item in value.items()}
         if isinstance(value, list):
             return [self._plain(item) for item in value]
-        return float(value) if type(value) is Number else value
+        return (Number, value) if type(value) is Number else value
 
     def __eq__(self, text):
         return self._plain(parse(text)) == self.value

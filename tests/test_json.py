@@ -14,7 +14,7 @@ from postlane.operators.validate import check_messages, check_requests
 from postlane.plans.profiles import schema_drift
 from postlane.schema import INDEX_ONLY, MESSAGE, POST, REQUEST
 from tests import json_model as model
-from tests.samples import bag, column, frame, message, post, post_text, records, request
+from tests.samples import bag, column, frame, message, post, post_text, records, request, with_raw
 
 TEXTS = model.odd_texts()
 # Made up for the test: bytes that are no UTF-8, alone and inside an otherwise sound post.
@@ -46,6 +46,16 @@ def test_nested_values_in_text_fields_become_compact_json(spark):
     assert bag(message_posts(messages), "tag_list", "title") == {('["a"," b"]', "12"): 2}
 
 
+def test_numbers_in_text_fields_stay_as_written(spark):
+    written = ["1.50", "12345678.9", "1e400", "1234567890.12345678901", "-0", '[1.50,"2.50",{"a":1E3}]']
+    values = [with_raw(title=text) for text in written]
+    rows = frame(spark, [message(0, value) for value in values], MESSAGE)
+    line = F.col("msg_value").cast("string")
+    on_lines = [read_line(text)[0].title for text in (line, F.concat(F.lit("["), line, F.lit("]")))]
+    read = message_posts(rows).select("title", *on_lines).toDF("message", "line", "element")
+    assert bag(read) == {(text,) * 3: 1 for text in written}
+
+
 def test_a_line_holds_one_post_or_an_array_of_them(texts):
     for row in records(texts.withColumn("posts", read_line(F.col("text")))):
         assert row["posts"] == model.line_posts(row["text"]), row["text"]
