@@ -1,10 +1,13 @@
 """Cleaning and reading the text fields of a post."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postlane.functions.binding import let
+
 _FOLLOWER_COUNT = r"\A([0-9]{1,12}(?:\.[0-9]{1,3})?)([kKmM]?)\z"
 
 
@@ -38,21 +41,46 @@ def drop_brace_segments(text: Column) -> Column:
 
     Unmatched braces stay, so ``{a{b}`` becomes ``{a``.
     """
+    # One pass of a pattern removes the innermost segments, which are nearly all there are.
+    rest = F.regexp_replace(text, r"\{[^{}]*+\}", "")
+    pieces = F.regexp_extract_all(rest, F.lit(r"[{}]|[^{}]++"), 0)
+    is_nested = rest.rlike(r"\A[^{]*+\{[^}]*+\}")
+    return F.when(~text.contains("{"), text).when(is_nested, let(pieces, _outside_segments)).otherwise(rest)
 
-    def close(kept: Column, rest: Column) -> Column:
-        # Closed segments are gone from the kept text, so its last "{" is the one that this "}" closes.
-        enclosed = F.length(F.substring_index(kept, "{", -1)) + 1
-        before = F.when(kept.contains("{"), F.left(kept, F.length(kept) - enclosed))
-        return F.concat(F.coalesce(before, F.concat(kept, F.lit("}"))), rest)
 
-    # One pass of a pattern removes the innermost segments, which are nearly all there are.
-    pieces = F.split(F.regexp_replace(text, r"\{[^{}]*+\}", ""), r"\}")
-    folded = F.aggregate(
-        pieces,
-        F.lit(None).cast("string"),
-        lambda kept, piece: F.when(kept.isNull(), piece).otherwise(close(kept, piece)),
-    )
-    return F.when(text.contains("{"), folded).otherwise(text)
+def _outside_segments(pieces: Column) -> Column:
+    """Joins the pieces that no matched pair of braces encloses. Braces are matched by sorting, and cut out once."""
+
+    def by_depth(places: Column) -> Column:
+        """The braces at those places, sorted by the depth inside them. Partners end up side by side."""
+
+        def of_kind(numbered: Column, brace: str, depth: Callable[[Column, Column], Column]) -> Column:
+            return F.transform(
+                F.filter(numbered, lambda one: pieces[one.place] == brace),
+                lambda one, alike: F.struct(depth(alike, one.before - alike).alias("depth"), one.place.alias("place")),
+            )
+
+        def both_kinds(numbered: Column) -> Column:
+            opening = of_kind(numbered, "{", lambda opened, closed: opened - closed + 1)
+            return F.sort_array(F.concat(opening, of_kind(numbered, "}", lambda closed, opened: opened - closed)))
+
+        return let(F.transform(places, lambda place, n: F.struct(place.alias("place"), n.alias("before"))), both_kinds)
+
+    def matched(braces: Column) -> Column:
+        def has_partner(one: Column, n: Column) -> Column:
+            return F.get(braces, F.when(pieces[one.place] == "{", n + 1).otherwise(n - 1)).depth == one.depth
+
+        return F.sort_array(F.filter(braces, has_partner).place)
+
+    def between(cuts: Column) -> Column:
+        def gap(cut: Column, n: Column) -> Column:
+            return F.when(n % 2 == 0, F.array_join(F.slice(pieces, cut + 2, cuts[n + 1] - cut - 1), ""))
+
+        return F.concat_ws("", F.transform(cuts, gap))
+
+    places = F.array_compact(F.transform(pieces, lambda piece, place: F.when(piece.isin("{", "}"), place)))
+    outermost = F.filter(by_depth(let(by_depth(places), matched)), lambda one: one.depth == 1).place
+    return let(F.concat(F.array(F.lit(-1)), outermost, F.array(F.size(pieces))), between)
 
 
 def mentions_video(media_type: Column) -> Column:

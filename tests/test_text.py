@@ -46,6 +46,10 @@ def test_brace_segments_of_all_short_texts_and_some_deep_ones(check):
     check(drop_brace_segments, {None: None} | {text: without_segments(text) for text in texts})
 
 
+def test_a_quarter_of_a_million_nested_braces_are_matched_without_copying_the_text_each_time(check):
+    check(drop_brace_segments, {"a{" + "{xxxxxxx" * 125_000 + "}" * 125_000 + "z": "a{z"})
+
+
 def test_stripping_braces_keeps_what_they_enclose(check):
     check(strip_braces, {None: None, "{{}": "", "a {b} c": "a b c", "｛wide｝": "｛wide｝"})
 
