@@ -1,37 +1,42 @@
 """Proposing a category for posts that lack one, from their words and tags.
 
-The model is complement naive Bayes (Rennie et al., 2003) over hashed terms, which unlike the plain kind
-does not favour large categories. It trains in one pass, and its size is bounded by ``MAX_WEIGHTS``,
-whatever the number of posts and words.
+The model is naive Bayes in which every category is smoothed towards the whole table. It learns from all training
+posts, with all their terms and categories, and is itself a table: each term with its votes for the categories that
+use it. A vote follows the category's share of the term's posts in whole percent, so a term has a hundred votes at
+most. Posts meet the model in a salted join, and nothing is gathered in one place.
 """
 
 import json
 import logging
 import uuid
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlane.folders import Folder
 from postlane.functions.text import normalised_label
-from postlane.scratch import materialise
+from postlane.operators.skew import look_up, with_key_totals
+from postlane.scratch import materialise, stored
 
 log = logging.getLogger(__name__)
 
-MAX_WEIGHTS = 2**22
-MAX_HASHED_TERMS = 2**16
-MAX_CATEGORIES = 2**14
 HELD_OUT_EVERY = 5
-# Every training task sends a whole vector per category to the one task that adds up that category's.
-MAX_TRAINING_TASKS = 2**12
+# Each category is mixed with this share of all training terms.
+SMOOTHING = 0.2
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _REPORT = "accuracy.json"
 
 
+@dataclass(frozen=True)
+class CategoryModel:
+    """``terms`` has each ``term`` with its ``votes``. A post that gets no vote is given the ``commonest`` category."""
+
+    terms: DataFrame
+    commonest: str
+
+
 def _examples(served: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description", "tags")), F.lit(_WORD), 0)
     tags = F.transform(F.array_compact("tags"), lambda tag: F.concat(F.lit("#"), F.lower(F.trim(tag))))
@@ -39,37 +44,46 @@ def _examples(served: DataFrame) -> DataFrame:
     return served.select(
         "site_index",
         known.alias("known_category"),
-        F.concat(words, F.coalesce(tags, F.array())).alias("terms"),
+        F.array_distinct(F.concat(words, F.coalesce(tags, F.array()))).alias("terms"),
         (known.isNotNull() & (F.col("site_index") % HELD_OUT_EVERY != 0)).alias("is_training"),
     )
 
 
-def train(served: DataFrame) -> PipelineModel | None:
-    """Learns from the posts with a category, of which every fifth is held out. None if that leaves no post.
-
-    Categories are free text. Should there be more than ``MAX_CATEGORIES``, the rarest are never proposed.
-    """
-    training = _examples(served).where("is_training")
-    commonest_first = training.groupBy("known_category").count().orderBy(F.desc("count"), "known_category")
-    categories = [row.known_category for row in commonest_first.take(MAX_CATEGORIES)]
-    if not categories:
-        return None
-    indexer = StringIndexerModel.from_labels(categories, "known_category", "label", handleInvalid="skip")
-    hashed_terms = min(MAX_HASHED_TERMS, MAX_WEIGHTS // len(categories))
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms, binary=True),
-        NaiveBayes(modelType="complement", smoothing=0.05, rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(training).coalesce(MAX_TRAINING_TASKS))
+def _points(share: Column) -> Column:
+    """A log-likelihood as a whole number, so that sums do not depend on the order in which they are formed."""
+    return F.round(F.log1p(share / SMOOTHING) * 1_000_000).cast("bigint")
 
 
-def predict(model: PipelineModel | None, served: DataFrame) -> DataFrame:
+def train(served: DataFrame, path: str) -> CategoryModel | None:
+    """Stores a model of the posts with a category, of which every fifth is held out. None if that leaves no post."""
+    training = _examples(served).where("is_training").withColumnRenamed("known_category", "category")
+    commonest = training.groupBy("category").count().orderBy(F.desc("count"), "category").first()
+    if commonest is None:
+        return None
+    with stored(training.withColumn("term", F.explode("terms")).groupBy("term", "category").count()) as uses:
+        all_uses = uses.agg(F.sum("count")).first()[0] or 1
+        penalties = uses.groupBy("category").agg(_points(F.sum("count") / all_uses).alias("penalty"))
+        shares = with_key_totals(uses, "term", ["category"], F.sum("count").alias("posts"))
+        shares = shares.withColumn("percent", F.floor(100 * F.col("count") / (F.col("posts") + 1))).where("percent > 0")
+        vote = F.struct("category", _points(F.col("percent") / 100).alias("points"), "penalty")
+        votes = look_up(shares, penalties, "category", ["term"])
+        votes.groupBy("term").agg(F.collect_list(vote).alias("votes")).write.parquet(path)
+    return CategoryModel(served.sparkSession.read.parquet(path), commonest.category)
+
+
+def predict(model: CategoryModel | None, served: DataFrame) -> DataFrame:
     """A ``predicted_category`` for each post outside the training set, beside its ``known_category`` if it has one."""
     others = _examples(served).where(~F.col("is_training"))
     if model is None:
         return others.select("site_index", "known_category", F.lit(None).cast("string").alias("predicted_category"))
-    return model.transform(others).select("site_index", "known_category", "predicted_category")
+    post = ["site_index", "known_category"]
+    voting = look_up(others.select(*post, F.explode_outer("terms").alias("term")), model.terms, "term", ["site_index"])
+    ballots = voting.groupBy(*post).agg(F.count("votes").alias("voters"), F.collect_list("votes").alias("votes"))
+    votes = ballots.select(*post, "voters", F.inline_outer(F.flatten("votes")))
+    deficit = F.max(F.col("voters") * F.col("penalty")) - F.sum("points")
+    scores = votes.groupBy(*post, "category").agg(deficit.alias("deficit"))
+    best = F.coalesce(F.min(F.struct("deficit", "category"))["category"], F.lit(model.commonest))
+    return scores.groupBy(*post).agg(best.alias("predicted_category"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:
@@ -82,14 +96,16 @@ def propose_categories(served: DataFrame, folder: str) -> DataFrame:
 
     A newly trained model's held-out accuracy is logged and kept beside it in ``accuracy.json``.
     """
-    store = Folder(served.sparkSession, folder)
+    spark = served.sparkSession
+    store = Folder(spark, folder)
     if store.has(_REPORT):
-        return predict(PipelineModel.load(store.path_of(json.loads(store.read_note(_REPORT))["model"])), served)
-    model = train(served)
+        report = json.loads(store.read_note(_REPORT))
+        return predict(CategoryModel(spark.read.parquet(store.path_of(report["model"])), report["commonest"]), served)
+    name = f"model-{uuid.uuid4().hex}"
+    model = train(served, store.path_of(name))
     predictions = materialise(predict(model, served))
     if model:
-        report = {"model": f"model-{uuid.uuid4().hex}", "held_out_accuracy": held_out_accuracy(predictions)}
-        model.save(store.path_of(report["model"]))
+        report = {"model": name, "commonest": model.commonest, "held_out_accuracy": held_out_accuracy(predictions)}
         store.write_note(_REPORT, json.dumps(report))
         log.info("trained a category model with a held-out accuracy of %s", report["held_out_accuracy"])
     return predictions

@@ -135,8 +135,14 @@ def test_prediction_with_hardly_any_training_posts(spark, work, training, expect
     assert column(categories.propose_categories(served, work.path("model")), "predicted_category") == [expected]
 
 
-def test_more_categories_than_the_model_holds_stop_nothing(spark, work, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_CATEGORIES", 1)
-    rows = [served_row(index, category=name) for index, name in enumerate(["bread", "bread", "tea", "tea", None])]
-    proposed = categories.propose_categories(frame(spark, rows, SERVED_POST), work.path("model"))
-    assert bag(proposed) == {(0, "bread", "tea"): 1, (4, None, "tea"): 1}
+def test_twenty_thousand_further_categories_are_all_learnt_and_cost_no_accuracy(spark, folder, work):
+    served = Dataset(spark, str(folder)).served
+    rare = [
+        served_row(-5 * number - 1, category=f"rare {number}", title=f"word{number}", description=None, tags=None)
+        for number in range(20_000)
+    ]
+    asking = [row | {"site_index": row["site_index"] - 1, "category": None} for row in rare]
+    plain = categories.propose_categories(served, work.path("plain"))
+    crowded = categories.propose_categories(served.union(frame(spark, rare + asking, SERVED_POST)), work.path("more"))
+    assert bag(crowded.where("site_index < 0"), "predicted_category") == bag(rare, "category")
+    assert categories.held_out_accuracy(crowded) > categories.held_out_accuracy(plain) - 0.05
