@@ -2,16 +2,21 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from postlane.folders import Folder
+from postlane.folders import Folder, arrow_location
 from postlane.functions.text import is_blank
 from postlane.operators.decode import file_lines
 from postlane.schema import ARCHIVE_FILE
@@ -19,6 +24,7 @@ from postlane.sources.file_streams import file_stream, parquet_stream
 from postlane.sources.tables import DailyTable
 
 _DAY = r"\d{4}-\d{2}-\d{2}"
+_SINK_LOG = "_spark_metadata"
 
 # Some days, or all of them for None. A day without files is no error.
 Days = Sequence[date] | None
@@ -67,7 +73,7 @@ class PackedArchive(Archive):
 class CompactedArchive(Archive):
     """What compaction writes: packed files in a table with one folder per day."""
 
-    @property
+    @cached_property
     def table(self) -> DailyTable:
         return DailyTable(self.spark, self.root)
 
@@ -82,10 +88,7 @@ class CompactedArchive(Archive):
 
 
 class _TextArchive(Archive):
-    """Text files in day folders. ``lines`` splits large files across tasks; ``files`` reads each as one row.
-
-    Spark does not list files of zero bytes, so they get no row.
-    """
+    """Text files in day folders. ``lines`` splits large files across tasks; ``files`` reads each as one row."""
 
     @abstractmethod
     def _batch_text(self, reader: DataFrameReader, days: Days) -> DataFrame:
@@ -128,8 +131,30 @@ class FolderArchive(_TextArchive):
     def days(self) -> list[date]:
         return [date.fromisoformat(name) for name in Folder(self.spark, self.root).names() if re.fullmatch(_DAY, name)]
 
+    def files(self, days: Days = None) -> DataFrame:
+        return super().files(days).union(self._empty_files(days))
+
+    def _among(self, days: Days) -> list[date]:
+        return [day for day in self.days() if days is None or day in days]
+
+    def _empty_files(self, days: Days) -> DataFrame:
+        """Spark's readers pass over files of zero bytes, so a task for each day lists those."""
+        root, wanted = Folder(self.spark, self.root).path, self._among(days)
+        (system, path), schema = arrow_location(root), to_arrow_schema(ARCHIVE_FILE)
+
+        def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for day in (wanted[number] for batch in batches for number in batch["id"].to_pylist()):
+                rows = [
+                    dict(zip(schema.names, (quote(f"{root}/{day}/{file.base_name}", ":/@="), day, file.mtime, "")))
+                    for file in system.get_file_info(fs.FileSelector(f"{path}/{day}"))
+                    if file.size == 0 and re.fullmatch(r"[^_.].*\.json", file.base_name)
+                ]
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+        return self.spark.range(len(wanted), numPartitions=len(wanted) or 1).mapInArrow(list_empty, ARCHIVE_FILE)
+
     def _batch_text(self, reader: DataFrameReader, days: Days) -> DataFrame:
-        return self._text(reader, [f"{self.root}/{day}" for day in self.days() if days is None or day in days])
+        return self._text(reader, [f"{self.root}/{day}" for day in self._among(days)])
 
     def _stream_text(self, reader: DataStreamReader) -> DataFrame:
         return self._text(reader, f"{self.root}/????-??-??")
@@ -145,7 +170,7 @@ class TopicArchive(_TextArchive):
     """What the archiver writes: JSON lines at ``<root>/kind=record/ingest_date=<YYYY-MM-DD>/``.
 
     Unreadable messages lie beside them under ``kind=quarantine``. Spark's file sink commits both in one
-    step and keeps the list of finished files, which is why reads start at the root.
+    step and keeps a log of the finished files. Only those are read, since a stopped run leaves others behind.
     """
 
     RECORD = "record"
@@ -177,12 +202,22 @@ class TopicArchive(_TextArchive):
         return texts.where(F.col("kind") == self.RECORD)
 
     def _text(self, reader: DataFrameReader, kind: str, days: Days) -> DataFrame:
-        texts = reader.text(self.root)
+        texts = reader.option("basePath", self.root).text(self.root if days is None else self._finished(kind, days))
         # An archive without files has no folders from which Spark could learn these columns.
         missing = [field for field in self._LAYOUT if field.name not in texts.columns]
         absent = {field.name: F.lit(None).cast(field.dataType) for field in missing}
-        texts = texts.withColumns(absent).where(F.col("kind") == kind)
-        return texts if days is None else texts.where(F.col("ingest_date").isin(*days))
+        return texts.withColumns(absent).where(F.col("kind") == kind)
+
+    def _finished(self, kind: str, days: Sequence[date]) -> list[str]:
+        """The files of some days. Tasks search the sink's log, so the entries of other days are never gathered."""
+        folder = Folder(self.spark, self.root)
+        numbers = {name: int(name.removesuffix(".compact")) for name in folder.names(_SINK_LOG)}
+        summed_up = max((number for name, number in numbers.items() if name.endswith(".compact")), default=0)
+        logs = [folder.path_of(f"{_SINK_LOG}/{name}") for name, number in numbers.items() if number >= summed_up]
+        wanted = re.compile(f'(kind={kind}/ingest_date=(?:{"|".join(map(str, days))})/[^/"]+)"')
+        # DataFrame readers refuse to look into a sink's log.
+        names = self.spark.sparkContext.textFile(",".join(logs)).flatMap(wanted.findall).collect() if logs else []
+        return [f"{folder.path}/{name}" for name in names]
 
 
 def open_archive(spark: SparkSession, root: str, files_per_increment: int | None = None) -> Archive:
@@ -190,7 +225,7 @@ def open_archive(spark: SparkSession, root: str, files_per_increment: int | None
     folder = Folder(spark, root)
     if not folder.has("."):
         raise FileNotFoundError(f"there is no archive at {root}")
-    if folder.has("_spark_metadata"):
+    if folder.has(_SINK_LOG):
         form = TopicArchive
     elif DailyTable(spark, root).exists():
         form = CompactedArchive
