@@ -1,36 +1,75 @@
-"""Upserts as DataFrame transformations. Every input must have at most one row per key."""
+"""Upserts: which row of a key stands after a series of writes, each of which has at most one row per key.
+
+All writers share one precedence. A written row replaces the row that stands, unless both have the same *order* and
+the standing row is greater in it. An order is a list of columns, such as a message's time and offset, and a row has
+the first order whose leading column it fills. A late message thus never replaces a newer one, while a daily load or
+a refresh from the source replaces any row and is replaced by the next message.
+
+The rule is stated in SQL, so that a view in the catalog can apply it as well.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+# The column that numbers the writes, from the oldest up.
+WRITE = "_write"
 
-def upserted(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes, and the stored rows whose key is not among them.
+Orders = Sequence[Sequence[str]]
 
-    The stored rows meet only the keys of the changes, so they are not shuffled while Spark can broadcast those.
-    """
+
+def upserted(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes of one write, and the stored rows whose key is not among them."""
     return changes.unionByName(stored.join(changes, list(key), "anti"), allowMissingColumns=True)
 
 
-def not_outdated(changes: DataFrame, stored: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-    """The changes, except those whose stored row is greater in the columns ``newest_by``. Nulls count as oldest."""
+def latest_changes_sql(changes: str, columns: Sequence[str], key: Sequence[str], orders: Orders) -> str:
+    """The row that stands for each key of a relation with a ``WRITE`` column."""
+    return f"SELECT {_listed(columns)} FROM ({_standing_sql(changes, key, orders)})"
+
+
+def upserted_sql(
+    base: str, changes: str, columns: Sequence[str], key: Sequence[str], orders: Orders, buckets: int
+) -> str:
+    """The rows that stand once the changes are applied to a base. One that lies in ``buckets`` is not shuffled."""
+    dealt = f"(SELECT /*+ REPARTITION({buckets}, {_listed(key)}) */ * FROM {changes})" if buckets else changes
+    same_key = " AND ".join(f"old.`{name}` = new.`{name}`" for name in key)
+    is_outdated = " OR ".join(
+        f"{_order_of(orders, 'old.')} = {number} AND new._order = {number} "
+        f"AND struct({_listed(order, 'old.')}) > struct({_listed(order, 'new.')})"
+        for number, order in enumerate(orders)
+    )
+    unless_outdated = f"ANTI JOIN {base} old ON {same_key} AND ({is_outdated})" if orders else ""
+    standing = _standing_sql(dealt, key, orders)
+    replacing = f"({standing}) new ON NOT ({is_outdated}) AND" if orders else f"{dealt} new ON"
+    return f"""
+        SELECT {_listed(columns)} FROM ({standing}) new {unless_outdated}
+        UNION ALL
+        SELECT {_listed(columns)} FROM {base} old ANTI JOIN {replacing} {same_key}"""
+
+
+def _standing_sql(changes: str, key: Sequence[str], orders: Orders) -> str:
+    """Each key's standing row. Its ``_order`` is -1 if it has none, or if the key's changes differ in theirs.
+
+    A *turn* is a run of a key's writes in one order. A key has one row per write, so no window is large.
+    """
+    of_key = f"PARTITION BY {_listed(key)} ORDER BY"
+    newest_first = ", ".join(f"`{name}` DESC" for name in ["_turn", *chain(*orders), WRITE])
+    order = _order_of(orders)
+    is_switch = f"{order} <> lag({order}) OVER ({of_key} {WRITE})" if orders else "false"
+    turn = f"count_if(_is_switch) OVER ({of_key} {WRITE})" if orders else "0"
+    return f"""
+        SELECT *, IF(_turn = 0, {order}, -1) AS _order FROM (
+            SELECT *, row_number() OVER ({of_key} {newest_first}) AS _rank
+            FROM (SELECT *, {turn} AS _turn FROM (SELECT *, {is_switch} AS _is_switch FROM {changes}))
+        ) WHERE _rank = 1"""
 
-    def order_of(rows: DataFrame) -> Column:
-        return F.struct(*[rows[name] for name in newest_by])
 
-    same_key = [changes[name] == stored[name] for name in key]
-    return changes.join(stored, [*same_key, order_of(changes) < order_of(stored)], "anti")
+def _order_of(orders: Orders, prefix: str = "") -> str:
+    cases = " ".join(f"WHEN {prefix}`{order[0]}` IS NOT NULL THEN {number}" for number, order in enumerate(orders))
+    return f"CASE {cases} ELSE -1 END" if orders else "-1"
 
 
-def newest_of(changes: Sequence[DataFrame], key: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
-    """Each key's greatest row in the columns ``newest_by``; on a tie, that of the later DataFrame."""
-    if len(changes) == 1:
-        return changes[0]
-    numbered = (rows.withColumn("_change", F.lit(number)) for number, rows in enumerate(changes))
-    # A key has at most one row per DataFrame, so no group of this window can be large.
-    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, [*newest_by, "_change"]))
-    ranked = reduce(DataFrame.union, numbered).withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("_rank") == 1).drop("_change", "_rank")
+def _listed(names: Sequence[str], prefix: str = "") -> str:
+    return ", ".join(f"{prefix}`{name}`" for name in names)

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlane.folders import Folder
-from postlane.functions.post_json import read_line
-from postlane.functions.text import is_blank, split_lines
+from postlane.functions.post_json import file_indexes
 from postlane.functions.times import parse_day
 from postlane.operators import refusal
 from postlane.operators.clean import SERVED_CONTENT, comparable_content, to_served
 from postlane.operators.decode import keyed_line_posts, screened_line_posts
 from postlane.operators.pick import current_source_rows, last_per_id, last_per_key
-from postlane.schema import ARCHIVE_ORDER, INDEX_ONLY
+from postlane.schema import ARCHIVE_ORDER
 from postlane.sources.archives import Archive, Days
 from postlane.sources.drafts import write_drafts
 from postlane.sources.sinks import KeyedSink, Load
@@ -43,16 +42,22 @@ def backfill(
 ) -> list[date]:
     """Loads a range of days as if one by one, oldest first, and returns the days that this run loaded.
 
-    The table records each day together with its rows, so a restart loads only the rest.
+    The table records each day together with its rows, so a restart loads only the rest. If it has a later day
+    already, that is loaded again in the same step as the days before it, so that its posts still win.
     """
 
     def load_of(day: date) -> Load:
         return Load(f"backfill {day}")
 
     first, last = parse_day(first_day), parse_day(last_day)
-    pending = [day for day in archive.days() if first <= day <= last and not table.has(load_of(day))]
-    for start in range(0, len(pending), days_per_step):
-        days = pending[start : start + days_per_step]
+    archived = archive.days()
+    recorded = {day for day in archived if day >= first and table.has(load_of(day))}
+    pending = [day for day in archived if first <= day <= last and day not in recorded]
+    overtaken = [day for day in pending if day < max(recorded, default=date.min)]
+    steps = [pending[start : start + days_per_step] for start in range(len(overtaken), len(pending), days_per_step)]
+    if overtaken:
+        steps.insert(0, sorted([*overtaken, *(day for day in recorded if day > overtaken[0])]))
+    for days in steps:
         _load_days(archive, days, table, quarantine, *map(load_of, days))
     return pending
 
@@ -83,7 +88,7 @@ def load_day_tables(
         quarantine.replace_days(refusal.refused(drafts["refused"].read()), days)
         for day in days:
             name = f"{prefix}{day:%Y_%m_%d}"
-            tables[name] = KeyedTable(spark, parent.path_of(name))
+            tables[name] = KeyedTable(spark, parent.path_of(name), in_buckets=False)
             tables[name].upsert(drafts[str(day)].drop("ingest_date", refusal.REFUSAL))
     return tables
 
@@ -113,11 +118,9 @@ def day_changes(archive: Archive, day: str | date, served: DataFrame) -> DataFra
 
 def write_load_log(archive: Archive, days: Days, table: DailyTable) -> None:
     """Records for each archived file how many of its posts can be loaded, and an outcome that sums it up."""
-    lines = F.filter(split_lines(F.col("file_content")), lambda line: ~is_blank(line))
-    indexes = F.flatten(F.transform(lines, lambda line: read_line(line, INDEX_ONLY)["index"]))
     counted = (
         archive.files(days)
-        .select("file_path", "ingest_date", indexes.alias("indexes"))
+        .select("file_path", "ingest_date", file_indexes(F.col("file_content")).alias("indexes"))
         .select(
             "file_path",
             "ingest_date",

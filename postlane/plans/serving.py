@@ -5,14 +5,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from postlane.operators.clean import to_served
 from postlane.operators.merge import upserted
 from postlane.operators.ordering import row_at_offset
 from postlane.operators.pick import last_per_key
 from postlane.schema import CONTENT_FIELDS, SERVED_POST, STREAMED_POST
-from postlane.sources.tables import Table
 
 
 def register(tables: Mapping[str, DataFrame]) -> None:
@@ -21,26 +19,6 @@ def register(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def add_to_catalog(table: Table, name: str) -> None:
-    """Makes the table's present rows readable by name for every session and SQL engine that shares the catalog.
-
-    The table is compacted, and an external Parquet table is pointed at the result. Repeat this to show later writes.
-    """
-    spark, schema = table.spark, table.read().schema
-    is_listed = spark.catalog.tableExists(name)
-    # Dropping a managed table would take the files that it points at with it.
-    if is_listed and spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists already and is no external table")
-    folder = table.as_one_folder()
-    if not is_listed:
-        spark.catalog.createTable(name, folder, "parquet", schema)
-        return
-    listed = spark.table(name).columns
-    if added := StructType([column for column in schema if column.name not in listed]):
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})", {"name": name})
-    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder})
-
-
 def all_posts(spark: SparkSession, table: str) -> DataFrame:
     return spark.sql("SELECT * FROM IDENTIFIER(:table)", {"table": table})
 

@@ -1,5 +1,7 @@
 """Loading keyed tables from the archive and from the source database."""
 
+import uuid
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -7,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlane.plans import load
+from postlane.plans import load, serving
 from postlane.queries import sql_parts as sql
 from postlane.queries.dataset import Dataset, Workspace
 from postlane.schema import ARCHIVE_FILE, SERVED_POST
+from postlane.sources.sinks import Load
 from postlane.streaming.runner import await_all
 from postlane.streaming.upsert import upsert_archive
 
@@ -36,6 +39,37 @@ winners AS (
 """
 
 
+def serving_live_sql(
+    spark: SparkSession, folder: str, days: Sequence[str] = ("2022-07-07", "2022-07-15"), name: str | None = None
+) -> DataFrame:
+    """What another session lists under the keyed table's name, before any load and after each of these days."""
+    data, work, analyst = Dataset(spark, folder), Workspace(spark), spark.newSession()
+    table, name = work.served_table(data), name or f"posts_{uuid.uuid4().hex}"
+    table.add_to_catalog(name)
+    listings = work.table("listings")
+    for loads_done, day in enumerate([None, *days]):
+        if day:
+            load.load_day(data.archive, day, table, work.daily_table("keyless"))
+        listing = serving.titles(analyst, name).select(F.lit(loads_done).alias("loads_done"), "*")
+        listings.append(listing, Load("analyst", loads_done))
+    return listings.read()
+
+
+LISTINGS_BETWEEN_LOADS_SQL = f"""
+WITH {sql.ARCHIVE_POSTS},
+writes AS (
+    SELECT 0 AS load_number, site_index, category, title FROM served_posts
+    UNION ALL BY NAME
+    SELECT list_position([DATE '2022-07-07', DATE '2022-07-15'], ingest_date) AS load_number,
+        post_index AS site_index, category, title, file_path, line_number, element
+    FROM archive_posts WHERE post_index IS NOT NULL
+)
+SELECT loads_done::INT AS loads_done, site_index, category, title
+FROM (SELECT *, unnest(range(load_number, 3)) AS loads_done FROM writes)
+QUALIFY row_number() OVER (PARTITION BY loads_done, site_index ORDER BY load_number DESC, {_LAST_IN_ARCHIVE_FIRST}) = 1
+"""
+
+
 def batch_backfill_days(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed table after all archived days are loaded, with the day that each row came from."""
     data, work = Dataset(spark, folder), Workspace(spark)

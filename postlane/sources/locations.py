@@ -4,7 +4,7 @@
 ``kafka://host:9092[,host:9092]/<topic>``  a Kafka topic
 ``jdbc:<url>#<table>[#<split column>]``    a relational table
 ``cassandra://<keyspace>/<table>``         a Cassandra table
-``catalog://<name>``                       a table or view in Spark's catalog, to read
+``catalog://<name>``                       a table or view in Spark's catalog
 anything else                              a path on a file system that Spark can reach
 =========================================  ===============================================
 """
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlane.sources import catalog
 from postlane.sources.databases import CassandraTable, JdbcTable
 from postlane.sources.sinks import AppendSink, KeyedSink
 from postlane.sources.tables import KeyedTable, Table
@@ -45,7 +46,11 @@ def open_append_sink(spark: SparkSession, location: str) -> AppendSink:
 def open_keyed_sink(spark: SparkSession, location: str, key: Sequence[str] = ("site_index",)) -> KeyedSink:
     if location.startswith(_CASSANDRA):
         return CassandraTable(spark, *_two_parts(location, _CASSANDRA))
-    return KeyedTable(spark, location, key)
+    if not location.startswith(_CATALOG):
+        return KeyedTable(spark, location, key)
+    if not (path := catalog.path_of(spark, location.removeprefix(_CATALOG))):
+        raise ValueError(f"{location} shows no stored table, so it cannot be written to")
+    return KeyedTable(spark, path, key)
 
 
 def read_rows(spark: SparkSession, location: str) -> DataFrame:

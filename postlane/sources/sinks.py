@@ -2,10 +2,11 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from postlane.operators import refusal
 from postlane.scratch import temporary_folder
@@ -50,9 +51,29 @@ class KeyedSink(Sink, ABC):
     def upsert(self, rows: Rows, *loads: Load, newest_by: Sequence[str] = ()) -> None:
         """Stores the rows, one per key, each in place of the stored row with its key.
 
-        With ``newest_by``, a stored row that is greater in those columns stays.
+        With ``newest_by``, a stored row that has those columns too and is greater in them stays.
         """
 
     @abstractmethod
     def has(self, load: Load) -> bool:
         """Whether the load is known to be stored."""
+
+
+@dataclass(frozen=True)
+class Signed(KeyedSink):
+    """A keyed table as one of several jobs writes to it. Each row that the job stores names it in ``writer``."""
+
+    table: KeyedSink
+    writer: str
+
+    def split(self, rows: DataFrame) -> AbstractContextManager[tuple[Rows, DataFrame]]:
+        return self.table.split(self._signed(rows))
+
+    def upsert(self, rows: Rows, *loads: Load, newest_by: Sequence[str] = ()) -> None:
+        self.table.upsert(rows if isinstance(rows, Draft) else self._signed(rows), *loads, newest_by=newest_by)
+
+    def has(self, load: Load) -> bool:
+        return self.table.has(load)
+
+    def _signed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("writer", F.lit(self.writer))

@@ -4,29 +4,29 @@ Plain Parquet has neither an atomic write nor an upsert. Every write therefore g
 *part*, and only then does a small note list the parts that now make up the table. Readers see a write
 whole or not at all, on object stores too.
 
-Parts that a reader may be using are never removed; ``unused_folders`` tells a retention job what can go.
-A table has one writer at a time.
+A write costs only its own rows; parts are merged by ``compact``, which is a job of its own. Parts that a reader
+may be using are not removed, and ``unused_folders`` tells a retention job what can go. A table has one writer at
+a time.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postlane.buckets import Buckets
 from postlane.folders import Folder
 from postlane.operators import merge, refusal
+from postlane.operators.skew import shuffle_tasks
+from postlane.sources import catalog
 from postlane.sources.drafts import Draft, write_drafts, write_screened
 from postlane.sources.sinks import AppendSink, KeyedSink, Load, Rows
 from postlane.sources.versions import Part, Version, VersionLog
 
-# Streams add a part per increment. This many of equal rank are merged into one, and a row is merged
-# at most MAX_MERGES times, so neither reads nor writes slow down much as a table ages.
-PARTS_PER_MERGE = 32
-MAX_MERGES = 2
-
 _PARTS = "parts/"
 
 
@@ -48,16 +48,22 @@ class Table(AppendSink):
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
-        version = self._existing()
-        return self._rows(version, version.parts)
+        return self._rows(self._existing())
 
     def create(self, schema: StructType, starting_from: str | None = None) -> None:
-        """Creates the table unless it exists: empty, or with existing Parquet data, which is not copied."""
+        """Creates the table unless it exists, empty or with existing Parquet data."""
         if not self.exists():
-            version = Version(parts=[Part(Folder(self.spark, starting_from).path)] if starting_from else [])
+            version = Version(parts=[self._adopted(starting_from, schema)] if starting_from else [])
             version.add_columns(schema)
             self._commit(version)
 
+    def add_to_catalog(self, name: str) -> None:
+        """Makes the table readable by name for all sessions that share the catalog, with every later write."""
+        version = self._existing()
+        catalog.check_name(self.spark, name, self.path)
+        version.catalog_names = sorted({*version.catalog_names, name})
+        self._commit(version)
+
     @contextmanager
     def split(self, rows: DataFrame) -> Iterator[tuple[Draft, DataFrame]]:
         """Writes accepted and refused rows side by side in one job. The accepted ones can become a part as they are."""
@@ -67,36 +73,53 @@ class Table(AppendSink):
         self._folder.discard(self._name_of(refused) if accepted.path == self._last_taken_over else folder)
 
     def append(self, rows: Rows, load: Load) -> None:
-        version = self._log.current()
-        if not version.has(load):
-            self._add(version, rows, [load])
+        if version := self._lacking(load):
+            version.add_columns(rows.schema)
+            self._add(version, Part(self._store(rows)), [load])
 
     def replace(self, rows: Rows, *loads: Load) -> None:
         """Makes the rows the table's whole content. They may be computed from the table itself."""
-        version = self._log.current()
-        if not version.has(*loads):
-            version.columns, version.parts, version.newest_by = [], [], []
-            self._add(version, rows, loads)
-
-    def compact(self) -> None:
-        """Rewrites the table as one part, so that reading it is a plain scan. A table of days keeps its days."""
+        if version := self._lacking(*loads):
+            was_in_buckets = any(part.buckets for part in version.parts)
+            version.columns, version.parts, version.generation = [], [], version.generation + 1
+            version.add_columns(rows.schema)
+            version.orders = [order for order in version.orders if set(order) <= set(rows.schema.names)]
+            part = self._in_buckets(rows, version.key) if was_in_buckets else Part(self._store(rows))
+            self._add(version, part, loads)
+
+    def compact(self, below_bytes: int | None = None) -> None:
+        """Merges each run of parts that are smaller than ``below_bytes``, and leaves the others where they are.
+
+        Without a size the whole table is rewritten, so that reading it is a plain scan. A table of days keeps its days.
+        """
         version = self._existing()
-        if len(version.parts) > 1 and not any(part.day for part in version.parts):
-            self._merge_last(version, len(version.parts), MAX_MERGES)
-
-    def as_one_folder(self) -> str:
-        """Compacts the table, and returns the folder from which any reader of Parquet gets its present rows."""
-        self.compact()
-        parts = self._existing().parts
-        if len(parts) != 1:
-            raise ValueError(f"{self.path} has not been written to, or is stored by day")
-        return self._folder.path_of(parts[0].folder)
+        if len(version.parts) < 2 or any(part.day for part in version.parts):
+            return
+        if below_bytes is None:
+            rows = self._rows(version)
+            version.parts = [self._in_buckets(rows, version.key) if version.key else Part(self._store(rows))]
+        else:
+            base = version.parts[:1] if version.key else []
+            version.parts = [*base, *self._small_ones_merged(version, version.parts[len(base) :], below_bytes)]
+        version.generation += 1
+        self._commit(version)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced parts and unfinished writes, which can go once no running job uses them."""
-        used = {"/".join(part.folder.split("/")[:2]) for part in self._log.current().parts}
-        written = (_PARTS + name for name in self._folder.names(_PARTS))
-        return [self._folder.path_of(folder) for folder in written if folder not in used]
+        return [self._folder.path_of(name) for name in self._unused_names()]
+
+    def release_unused(self) -> list[str]:
+        """Removes the unused folders that this very object wrote, and returns the others for a retention job."""
+        for name in self._unused_names():
+            self._folder.discard(name)
+        return self.unused_folders()
+
+    def _unused_names(self) -> list[str]:
+        used = {part.folder for part in self._log.current().parts}
+        partly_used, names = {folder.rpartition("/")[0] for folder in used}, []
+        for folder in (_PARTS + name for name in self._folder.names(_PARTS)):
+            names += [f"{folder}/{name}" for name in self._folder.names(folder)] if folder in partly_used else [folder]
+        return [name for name in names if name not in used]
 
     def _existing(self) -> Version:
         version = self._log.current()
@@ -104,8 +127,26 @@ class Table(AppendSink):
             raise FileNotFoundError(f"there is no table at {self.path}")
         return version
 
+    def _lacking(self, *loads: Load) -> Version | None:
+        """The current version, or None if it has the loads. Their job may have stopped before it told the catalog."""
+        version = self._log.current()
+        if not version.has(*loads):
+            return version
+        catalog.show(self.spark, self._folder, version)
+        return None
+
     def _commit(self, version: Version) -> None:
         self._log.commit(version)
+        catalog.show(self.spark, self._folder, version)
+
+    def _add(self, version: Version, part: Part, loads: Iterable[Load]) -> None:
+        version.parts.append(part)
+        version.record(loads)
+        self._commit(version)
+        Draft(self.spark, self._folder.path_of(part.folder), version.schema).log_as_stored_in(self.path)
+
+    def _adopted(self, path: str, schema: StructType) -> Part:
+        return Part(Folder(self.spark, path).path)
 
     def _store(self, rows: Rows) -> str:
         """Gets the rows into a folder below the table, and returns its name."""
@@ -119,72 +160,96 @@ class Table(AppendSink):
             rows.write.parquet(self._folder.path_of(folder))
         return folder
 
+    def _in_buckets(self, rows: Rows, key: Sequence[str]) -> Part:
+        buckets, folder = Buckets(tuple(key), shuffle_tasks(self.spark)), self._folder.reserve(_PARTS)
+        buckets.write(buckets.deal(rows.read() if isinstance(rows, Draft) else rows), self._folder.path_of(folder))
+        return Part(folder, buckets.count)
+
     def _name_of(self, draft: Draft) -> str:
         return draft.path.removeprefix(f"{self.path}/")
 
-    def _add(self, version: Version, rows: Rows, loads: Iterable[Load]) -> None:
-        version.add_columns(rows.schema)
-        version.parts.append(Part(self._store(rows), is_ordered=bool(version.newest_by)))
-        version.record(loads)
-        self._commit(version)
-        Draft(self.spark, self._folder.path_of(version.parts[-1].folder), rows.schema).log_as_stored_in(self.path)
-        for merges in range(MAX_MERGES):
-            if [part.merges for part in version.parts[-PARTS_PER_MERGE:]] == [merges] * PARTS_PER_MERGE:
-                self._merge_last(version, PARTS_PER_MERGE, merges + 1)
-
-    def _merge_last(self, version: Version, count: int, merges: int) -> None:
-        merged = self._store(self._rows(version, version.parts[-count:]))
-        version.parts[-count:] = [Part(merged, merges, is_ordered=bool(version.newest_by))]
-        self._commit(version)
+    def _small_ones_merged(self, version: Version, parts: Sequence[Part], below_bytes: int) -> Iterator[Part]:
+        def kind(part: Part) -> tuple[bool, list[str]]:
+            return self._folder.size_of(part.folder) < below_bytes, part.newest_by
+
+        for (is_small, newest_by), grouped in groupby(parts, kind):
+            run = list(grouped)
+            if not is_small or len(run) == 1:
+                yield from run
+            elif version.key:
+                statement = merge.latest_changes_sql("{changes}", version.schema.names, version.key, version.orders)
+                yield Part(self._store(self.spark.sql(statement, changes=self._numbered(version, run))), 0, newest_by)
+            else:
+                yield Part(self._store(self._scan(version, run).hint("rebalance")))
 
     def _scan(self, version: Version, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], version.schema).limit(0)
         return self.spark.read.schema(version.schema).parquet(*[self._folder.path_of(part.folder) for part in parts])
 
-    def _rows(self, version: Version, parts: Sequence[Part]) -> DataFrame:
-        """The rows of consecutive parts; for a keyed table, only the winner of each key."""
-        if not version.key or len(parts) < 2:
-            return self._scan(version, parts)
-        # The oldest part is the large one, so it is kept out of the shuffle that ranks the others.
-        oldest, *later = [self._scan(version, [part]) for part in parts]
-        changes = merge.newest_of(later, version.key, version.newest_by)
-        if parts[0].is_ordered:
-            changes = merge.not_outdated(changes, oldest, version.key, version.newest_by)
-        return merge.upserted(oldest, changes, version.key)
+    def _numbered(self, version: Version, parts: Sequence[Part]) -> DataFrame:
+        """One scan of parts below the table, in which each row has the position of its part."""
+        names = F.split(F.lit(",".join(part.folder.split("/")[1] for part in parts)), ",")
+        name = F.regexp_extract("_metadata.file_path", rf"/{_PARTS}(\w+)/(label=\w+/)?[^/]+$", 1)
+        return self._scan(version, parts).withColumn(merge.WRITE, F.array_position(names, name))
+
+    def _rows(self, version: Version) -> DataFrame:
+        """The rows of all parts; for a keyed table, only the winner of each key."""
+        if not version.key or len(version.parts) < 2:
+            return self._scan(version, version.parts)
+        first, *later = version.parts
+        if first.buckets:
+            layout = Buckets(tuple(version.key), first.buckets)
+            base = layout.read(self.spark, self._folder.path_of(first.folder), version.schema)
+        else:
+            base = self._scan(version, [first])
+        statement = version.rows_sql("{base}", "{changes}")
+        return self.spark.sql(statement, base=base, changes=self._numbered(version, later))
 
 
 class KeyedTable(Table, KeyedSink):
     """A table with one row per key.
 
-    An upsert writes only the rows it is given, whatever the table's size. Reading resolves each key.
+    Its first rows, adopted or upserted, are written into hash buckets as the *base*. A later upsert writes only the
+    rows it is given, and a reader shuffles only those to meet the base. A table that is written just once can do
+    without, by ``in_buckets=False``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("site_index",)) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = ("site_index",), in_buckets: bool = True
+    ) -> None:
         super().__init__(spark, path)
         self.key = list(key)
+        self._wants_buckets = in_buckets
 
     def upsert(self, rows: Rows, *loads: Load, newest_by: Sequence[str] = ()) -> None:
         """Stores the rows, one per key, each in place of the stored row with its key.
 
-        With ``newest_by``, a stored row that is greater in those columns stays, and rows stored without
-        them count as oldest. All later upserts must then name the same columns. A null key fails the
-        write; a draft is taken as it is, since its job has refused such rows already.
+        The later write wins, whichever job makes it. The one exception is a stored row that also has the columns
+        ``newest_by`` and is greater in them. A null key fails the write; a draft is taken as it is, since its job
+        has refused such rows already.
         """
-        version = self._log.current()
-        if version.has(*loads):
+        if not (version := self._lacking(*loads)):
             return
-        if version.newest_by and version.newest_by != list(newest_by):
-            raise ValueError(f"rows of {self.path} are ordered by {version.newest_by}, not by {list(newest_by)}")
-        version.newest_by = list(newest_by)
-        if isinstance(rows, DataFrame):
-            keys = {name: F.coalesce(name, F.raise_error(f"the key {name} is null")) for name in self.key}
-            rows = rows.withColumns(keys)
-        self._add(version, rows, loads)
+        version.add_columns(rows.schema)
+        if newest_by and list(newest_by) not in version.orders:
+            version.orders.append(list(newest_by))
+        rows = self._with_keys_checked(rows) if isinstance(rows, DataFrame) else rows
+        is_base = self._wants_buckets and not version.parts
+        part = self._in_buckets(rows, self.key) if is_base else Part(self._store(rows), newest_by=list(newest_by))
+        self._add(version, part, loads)
 
     def append(self, rows: Rows, load: Load) -> None:
         self.upsert(rows, load)
 
+    def _with_keys_checked(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.coalesce(name, F.raise_error(f"the key {name} is null")) for name in self.key})
+
+    def _adopted(self, path: str, schema: StructType) -> Part:
+        if not self._wants_buckets:
+            return super()._adopted(path, schema)
+        return self._in_buckets(self._with_keys_checked(self.spark.read.schema(schema).parquet(path)), self.key)
+
     def _commit(self, version: Version) -> None:
         if version.number and version.key != self.key:
             raise ValueError(f"{self.path} is keyed by {version.key}, not by {self.key}")
@@ -210,6 +275,7 @@ class DailyTable(Table):
         replaced = {*written, *(day.isoformat() for day in (self.days() if days is None else days))}
         version.parts = [part for part in version.parts if part.day not in replaced]
         version.parts += [Part(self._name_of(draft), day=day) for day, draft in written.items()]
+        version.generation += 1
         self._commit(version)
         for day, draft in written.items():
             draft.log_as_stored_in(f"{self.path} for {day}")

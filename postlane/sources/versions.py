@@ -1,12 +1,14 @@
 """The notes that say which Parquet folders make up a table, and which loads it has received."""
 
 import json
+import secrets
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql.types import StructType
 
 from postlane.folders import Folder
+from postlane.operators.merge import upserted_sql
 from postlane.sources.sinks import Load
 
 
@@ -15,10 +17,10 @@ class Part:
     """One Parquet folder, named relative to the table or by its full path."""
 
     folder: str
-    # How often its rows were rewritten by a merge.
-    merges: int = 0
-    # Whether its rows hold the columns that the table is ``newest_by``.
-    is_ordered: bool = False
+    # Into how many buckets of the table's key it was written, if any.
+    buckets: int = 0
+    # The order in which it was upserted, if any.
+    newest_by: list[str] = field(default_factory=list)
     day: str | None = None
 
 
@@ -32,7 +34,12 @@ class Version:
     # The number of each writer's last load.
     loads: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
-    newest_by: list[str] = field(default_factory=list)
+    # The orders that upserts have named so far.
+    orders: list[list[str]] = field(default_factory=list)
+    catalog_names: list[str] = field(default_factory=list)
+    table_id: str = field(default_factory=lambda: secrets.token_hex(4))
+    # Rises whenever columns are added or parts are replaced.
+    generation: int = 0
 
     @property
     def schema(self) -> StructType:
@@ -40,6 +47,7 @@ class Version:
 
     def add_columns(self, schema: StructType) -> None:
         stored = {column.name: column.dataType.simpleString() for column in self.schema}
+        self.generation += not stored.keys() >= set(schema.names)
         for column in schema:
             given = column.dataType.simpleString()
             if column.name not in stored:
@@ -47,6 +55,10 @@ class Version:
             elif stored[column.name] != given:
                 raise TypeError(f"{column.name} is stored as {stored[column.name]}, not as {given}")
 
+    def rows_sql(self, base: str, changes: str) -> str:
+        """The rows of a keyed table, given SQL relations for its first part and for the later ones."""
+        return upserted_sql(base, changes, self.schema.names, self.key, self.orders, self.parts[0].buckets)
+
     def has(self, *loads: Load) -> bool:
         """Whether some loads are named and all of them are stored."""
         return bool(loads) and all(self.loads.get(load.writer, -1) >= load.number for load in loads)

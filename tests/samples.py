@@ -1,9 +1,11 @@
 """Builders of small inputs. All posts, ids and addresses here are made up for the tests."""
 
+import io
 import json
 import os
 import uuid
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -125,6 +127,13 @@ def bag(rows, *names) -> Counter:
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in values)
 
 
+def explained(rows) -> str:
+    """A DataFrame's physical plan, with the sizes of its stages if it has run."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
 def titles(table) -> dict:
     """A keyed table's titles by key, having checked that no key occurs twice."""
     rows = records(table.read())

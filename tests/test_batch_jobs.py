@@ -13,8 +13,11 @@ from postlane.plans import load, publish, serving, sorting, upkeep
 from postlane.plans.reports import TAG_TABLE_KEY, rebuild_tag_table
 from postlane.schema import ARCHIVE_FILE, MESSAGE, POST, REQUEST, SERVED_POST, SOURCE_POST, STREAMED_POST
 from postlane.sources.archives import CompactedArchive, FolderArchive, PackedArchive, open_archive
-from postlane.sources.sinks import Load
+from postlane.sources.locations import open_keyed_sink
+from postlane.sources.sinks import Load, Signed
 from postlane.sources.topics import FolderTopic
+from postlane.streaming.runner import await_all
+from postlane.streaming.upsert import upsert_topic
 from tests.faults import FailsOnce, run_through_failure
 from tests.samples import (
     DAY,
@@ -101,6 +104,30 @@ def test_a_stopped_backfill_loads_only_the_rest(archive, table, work):
     assert quarantine.read().count() == 2
 
 
+@pytest.mark.parametrize("last_day", [DAY, LAST_DAY], ids=["earlier range", "wider range"])
+def test_a_backfill_of_earlier_days_leaves_later_posts_in_place(archive, table, work, last_day):
+    sink, quarantine = FailsOnce(table, at_load=1), work.daily_table("keyless")
+    load.backfill(archive, NEXT_DAY, NEXT_DAY, sink, quarantine)
+    run_through_failure(lambda: load.backfill(archive, DAY, last_day, sink, quarantine, days_per_step=1))
+    assert titles(table) == {1: "next day", 2: "c", 9: "Loaf 9"} | ({4: "last day"} if last_day == LAST_DAY else {})
+
+
+def test_source_stream_and_daily_load_take_turns_on_one_table(spark, archive, table, work):
+    topic = work.topic("topic")
+
+    def stream(*sent):
+        add_parquet(topic.path, [message(n, post_text(index, title=title), at(hours=n)) for n, index, title in sent])
+        await_all(upsert_topic(topic, Signed(table, "stream"), work.table("unread"), work.run))
+
+    stream((5, 1, "streamed"), (6, 2, "streamed"), (7, 5, "streamed"), (8, 6, "streamed"))
+    load.load_day(archive, DAY, Signed(table, "batch"), work.daily_table("keyless"))
+    load.load_source(frame(spark, [source_row(6)], SOURCE_POST), Signed(table, "source"), work.table("q"))
+    stream((1, 2, "late"), (2, 5, "late"))
+    assert bag(table.read(), "site_index", "title", "writer") == dict.fromkeys(
+        [(1, "b3", "batch"), (2, "late", "stream"), (5, "streamed", "stream"), (6, "Loaf 6", "source")], 1
+    ) | {(9, "Loaf 9", None): 1}
+
+
 def test_each_day_gets_a_table_of_its_own(archive, work):
     for _ in range(2):
         days = [DAY, NEXT_DAY, DAY - timedelta(days=1)]
@@ -115,6 +142,7 @@ def test_each_day_gets_a_table_of_its_own(archive, work):
 
 def test_the_load_log_names_each_files_outcome(archive, work):
     log = work.daily_table("log")
+    add_json_files(archive.root, [archive_file("f", ""), archive_file("g", "", NEXT_DAY)])
     load.write_load_log(archive, [DAY], log)
     outcomes = {
         Path(row["file_path"]).stem: (row["posts"], row["keyed_posts"], row["outcome"]) for row in records(log.read())
@@ -125,6 +153,7 @@ def test_the_load_log_names_each_files_outcome(archive, work):
         "c": (2, 1, "partial"),
         "d": (1, 0, "failed"),
         "e": (0, 0, "empty"),
+        "f": (0, 0, "empty"),
     }
 
 
@@ -266,20 +295,22 @@ def test_analysts_can_query_but_not_change_tables(spark, table):
             serving.run_query(spark, change)
 
 
-def test_another_session_finds_the_table_in_the_catalog(spark, table):
-    def seen_by_others(*names):
-        return bag(spark.newSession().table("listed_posts"), *names)
-
-    serving.add_to_catalog(table, "listed_posts")
-    table.upsert(frame(spark, [served_row(1, title="edited")], SERVED_POST).withColumn("ingest_date", F.lit(DAY)))
-    assert seen_by_others("title") == {("Loaf 1",): 1, ("Loaf 9",): 1}
-    serving.add_to_catalog(table, "listed_posts")
-    assert seen_by_others("title", "ingest_date") == {("edited", DAY): 1, ("Loaf 9", None): 1}
-    spark.sql("DROP TABLE listed_posts")
+def test_another_session_sees_each_write_by_name_and_no_stored_row_moves(spark, table):
+    analyst, base_files = spark.newSession(), set(table.read().inputFiles())
+    table.add_to_catalog("listed_posts")
+    assert bag(analyst.table("listed_posts"), "title") == {("Loaf 1",): 1, ("Loaf 9",): 1}
+    for hours, title in [(2, "edited"), (1, "late")]:
+        rows = frame(spark, [served_row(1, title=title)], SERVED_POST).withColumn("sent", F.lit(at(hours=hours)))
+        open_keyed_sink(spark, "catalog://listed_posts").upsert(rows, newest_by=["sent"])
+        assert bag(analyst.table("listed_posts"), "title", "sent") == {("edited", at(hours=2)): 1, ("Loaf 9", None): 1}
+    assert base_files < set(analyst.table("listed_posts").inputFiles()) and table.unused_folders() == []
+    table.compact()
+    assert bag(analyst.table("listed_posts")) == bag(table.read())
+    spark.sql("DROP VIEW listed_posts")
     assert titles(table) == {1: "edited", 9: "Loaf 9"}
 
 
-def test_a_managed_table_is_not_pointed_at_stored_rows(spark, table):
+def test_a_name_that_is_taken_is_not_pointed_at_stored_rows(spark, table):
     spark.range(1).write.saveAsTable("managed_numbers")
-    with pytest.raises(ValueError, match="no external table"):
-        serving.add_to_catalog(table, "managed_numbers")
+    with pytest.raises(ValueError, match="exists already"):
+        table.add_to_catalog("managed_numbers")

@@ -1,5 +1,7 @@
 """Stored tables: whole writes, repeated writes and upserts."""
 
+import random
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,11 +11,10 @@ from pyspark.sql import functions as F
 from postlane.folders import Folder
 from postlane.operators.refusal import refuse
 from postlane.schema import SERVED_POST
-from postlane.sources import tables
 from postlane.sources.sinks import Load
 from postlane.sources.tables import KeyedTable, MemoryTable, Table
 from postlane.sources.versions import Version, VersionLog
-from tests.samples import DAY, add_parquet, bag, column, frame, served_row, titles
+from tests.samples import DAY, add_parquet, bag, column, explained, frame, served_row, titles
 
 
 @pytest.fixture
@@ -96,8 +97,39 @@ def test_an_ordered_upsert_keeps_the_newer_row_even_after_compaction(work, rows)
     table.compact()
     table.upsert(rows((1, "late", 3), (2, "late", 3)), newest_by=["version"])
     assert titles(table) == {1: "newer", 2: "late"}
-    with pytest.raises(ValueError, match="ordered by"):
-        table.upsert(rows((1, "unordered")))
+    table.upsert(rows((1, "unordered")))
+    assert titles(table) == {1: "unordered", 2: "late"}
+
+
+def test_writers_of_any_order_share_one_precedence_whenever_the_table_is_compacted(spark, work):
+    chance, table, standing = random.Random(3), work.keyed_table("t"), {}
+    schema = "site_index bigint, title string, sent int, saved int"
+    orders = ["sent", "sent", "sent", None, "sent", "saved", "saved", "sent", "sent", None, "saved"]
+    for write, order in enumerate(orders):
+        keys = chance.sample(range(60), 20)
+        rows = [{"site_index": key, "title": str(write), order: chance.randrange(4)} for key in keys]
+        table.upsert(frame(spark, rows, schema), newest_by=[order] if order else [])
+        for row in rows:
+            if not (order and standing.get(row["site_index"], {}).get(order, -1) > row[order]):
+                standing[row["site_index"]] = row
+        if write in (4, 8, 10):
+            expected = {key: row["title"] for key, row in standing.items()}
+            assert titles(table) == expected
+            table.compact(below_bytes=1 << 20 if write == 8 else None)
+            assert titles(table) == expected
+
+
+@pytest.mark.parametrize("newest_by", [[], ["version"]], ids=["by write", "by version"])
+def test_reading_an_upserted_table_does_not_shuffle_its_base(work, rows, many_tasks, configure, newest_by):
+    table = work.keyed_table("t")
+    table.upsert(rows(*[(key, "base", 1) for key in range(5_000)]), newest_by=newest_by)
+    for key in range(2):
+        table.upsert(rows((key, "changed", 2)), newest_by=newest_by)
+    configure("spark.sql.shuffle.partitions", "20")
+    read = table.read()
+    assert len(read.collect()) == 5_000
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^,)]+)", explained(read))
+    assert shuffled and max(map(float, shuffled)) == 2
 
 
 def test_a_keyed_table_refuses_null_keys_and_other_keys(spark, work, rows):
@@ -154,16 +186,24 @@ def test_the_latest_of_many_versions_is_found(spark, work):
         VersionLog(folder).commit(Version(number=5))
 
 
-def test_merging_parts_bounds_their_number_and_changes_no_row(work, rows, monkeypatch):
-    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 2)
-    appended, keyed = work.table("a"), work.keyed_table("k")
-    for number in range(7):
-        appended.append(rows((number, "x")), Load("w", number))
-        keyed.upsert(rows((number % 3, str(number))), Load("w", number))
-    assert sorted(titles(appended)) == list(range(7))
-    assert titles(keyed) == {0: "6", 1: "4", 2: "5"}
-    assert len({Path(file).parent for file in appended.read().inputFiles()}) == 3
-    assert appended.has(Load("w", 6)) and not appended.has(Load("w", 7))
+@pytest.mark.parametrize("kind", [Table, KeyedTable])
+def test_no_write_rewrites_stored_rows_and_compaction_spares_large_parts(spark, work, rows, tmp_path, kind):
+    base = rows(*[(key, "base") for key in range(20, 20_000)])
+    base.write.parquet(str(tmp_path / "base"))
+    table = kind(spark, work.path("t"))
+    table.create(base.schema, starting_from=str(tmp_path / "base"))
+    base_files = set(table.read().inputFiles())
+    for number in range(40):
+        table.append(rows((number % 20, str(number))), Load("w", number))
+    before = bag(table.read())
+    assert base_files < set(table.read().inputFiles()) and table.unused_folders() == []
+    assert before.total() == (20_000 if kind is KeyedTable else 20_020) and before[19, "39", None] == 1
+
+    table.compact(below_bytes=10_000)
+    files = set(table.read().inputFiles())
+    assert base_files < files and len({Path(file).parent for file in files}) == 2
+    assert bag(table.read()) == before
+    assert table.has(Load("w", 39)) and not table.has(Load("w", 40))
 
 
 def test_days_are_replaced_and_read_on_their_own(spark, work):
@@ -175,4 +215,5 @@ def test_days_are_replaced_and_read_on_their_own(spark, work):
     assert bag(table.read()) == {(first, "a"): 1, (second, "new"): 1}
     assert table.days() == [first, second]
     assert all(str(first) in file for file in table.read_days([first]).inputFiles())
-    assert table.unused_folders() == []
+    assert [Path(folder).name for folder in table.unused_folders()] == [f"label={second}", f"label={third}"]
+    assert len(work.daily_table("t").release_unused()) == 2 and table.release_unused() == []
