@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postlane.buckets import Buckets
 from postlane.operators.clean import content_digest, fully_cleaned, to_served, to_streamed
 from postlane.operators.decode import message_posts, screened_message_posts
 from postlane.operators.refusal import REFUSAL, refuse
-from postlane.operators.skew import look_up, offset_block
+from postlane.operators.skew import look_up, offset_block, shuffle_tasks
 from postlane.operators.validate import VALID, check_messages
 from postlane.schema import KEYED_CONTENT, MESSAGE_ORDER, POST
-from postlane.scratch import cached, materialise
+from postlane.scratch import cached, new_folder
 from postlane.sources.sinks import AppendSink, Load
 from postlane.sources.topics import Topic
 from postlane.streaming.runner import StreamRun
@@ -46,8 +47,14 @@ def _append_screened(stream: DataFrame, table: AppendSink, quarantine: AppendSin
 
 
 def mark_changes(topic: Topic, served: DataFrame, table: AppendSink, run: StreamRun) -> StreamingQuery:
-    """Appends each message's status against the keyed table as it is now: no_key, new, changed or unchanged."""
-    stored = materialise(served.select("site_index", content_digest().alias("stored")))
+    """Appends each message's status against the keyed table as it is now: no_key, new, changed or unchanged.
+
+    The table's digests are written into buckets once, so that only an increment's own keys are shuffled to meet them.
+    """
+    spark, digests = topic.spark, served.select("site_index", content_digest().alias("stored"))
+    buckets, path = Buckets(("site_index",), shuffle_tasks(spark)), new_folder(spark)
+    buckets.write(buckets.deal(digests), path)
+    digests = buckets.read(spark, path, digests.schema)
     status = (
         F.when(F.col("site_index").isNull(), "no_key")
         .when(F.col("stored").isNull(), "new")
@@ -55,9 +62,11 @@ def mark_changes(topic: Topic, served: DataFrame, table: AppendSink, run: Stream
         .otherwise("changed")
     )
 
-    def write(digests: DataFrame, load: Load) -> None:
-        with cached(digests):
-            compared = look_up(digests, stored, "site_index", ["msg_partition", "block"])
+    def write(sent: DataFrame, load: Load) -> None:
+        with cached(sent):
+            asked = buckets.deal(sent.select("site_index").dropna().distinct())
+            known = asked.hint("shuffle_hash").join(digests, "site_index")
+            compared = look_up(sent, known, "site_index", ["msg_partition", "block"])
             table.append(compared.select("msg_partition", "msg_offset", "site_index", status.alias("status")), load)
 
     posts = to_served(message_posts(topic.stream(), KEYED_CONTENT), "msg_partition", "msg_offset")

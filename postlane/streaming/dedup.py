@@ -4,6 +4,8 @@ Spark's own streaming deduplication sends every copy of an id to one task, and w
 discards late messages. These jobs collapse copies before the shuffle and lose no post to lateness.
 """
 
+import time
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,26 +14,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlane.functions.times import time_slot
 from postlane.operators.clean import to_streamed
-from postlane.operators.decode import screened_message_posts
-from postlane.operators.pick import first_per_id
+from postlane.operators.decode import message_posts, screened_message_posts
 from postlane.operators.refusal import REFUSAL
-from postlane.schema import IDENTIFIED_CONTENT, KEYED_CONTENT, MESSAGE_ORDER, STREAMED_POST
+from postlane.schema import IDENTIFIED_CONTENT, KEYED_CONTENT, MESSAGE_ORDER, STREAMED_POST, post_fields
 from postlane.sources.sinks import AppendSink, Load
-from postlane.sources.tables import Table
 from postlane.sources.topics import Topic
 from postlane.streaming.runner import StreamRun
 
 
-def pass_once(topic: Topic, table: Table, quarantine: AppendSink, run: StreamRun) -> StreamingQuery:
-    """Appends each ``unique_id``'s post once, however late it is sent again. The table itself is the memory."""
+def pass_once(topic: Topic, table: AppendSink, quarantine: AppendSink, run: StreamRun) -> StreamingQuery:
+    """Appends each ``unique_id``'s post once, however late it is sent again.
 
-    def write(messages: DataFrame, load: Load) -> None:
-        first = first_per_id(_identified_posts(messages), "unique_id", MESSAGE_ORDER)
-        with table.split(_passed_on(first, REFUSAL)) as (posts, unidentified):
+    Spark's state store counts the messages of each id, and each task adds up its own first. An id is new if the
+    increment holds all messages that it ever had. An increment thus touches only its own ids, and no stored row.
+    """
+
+    def write(rows: DataFrame, load: Load) -> None:
+        post = F.when(F.col("ever_sent").isNull(), F.struct(*MESSAGE_ORDER, *KEYED_CONTENT.names))
+        is_repeat = (F.max("ever_sent") > F.count(post)).eqNullSafe(True)
+        ids = rows.groupBy("unique_id", REFUSAL).agg(F.min(post).alias("post"), is_repeat.alias("is_repeat"))
+        new = ids.where(~F.col("is_repeat")).select("unique_id", "post.*", REFUSAL)
+        with table.split(_passed_on(new, REFUSAL)) as (posts, unidentified):
             quarantine.append(unidentified, load)
-            table.append(_unseen(posts.read(), table.read()) if table.exists() else posts, load)
+            table.append(posts, load)
 
-    return run.for_each_increment(topic.stream(), write)
+    messages = topic.stream()
+    sent = message_posts(messages, post_fields("unique_id")).dropna(subset="unique_id")
+    totals = sent.groupBy("unique_id").agg(F.count("*").alias("ever_sent"))
+    stream = _identified_posts(messages).unionByName(totals, allowMissingColumns=True)
+    return run.for_each_increment(stream, write, output_mode="update")
 
 
 def pass_unless_recent(
@@ -41,24 +52,29 @@ def pass_unless_recent(
     run: StreamRun,
     horizon: timedelta = timedelta(hours=1),
     lateness: timedelta = timedelta(hours=1),
+    min_increments: int = 10,
+    clock: Callable[[], float] = time.time,
 ) -> StreamingQuery:
     """Appends a post unless another message with its ``unique_id`` was sent within ``horizon`` before it.
 
-    A message that is overtaken by a later one within the horizon counts as the repeat. Ids are kept
-    for the horizon plus ``lateness`` behind the newest message, so the memory follows the stream's rate
-    and not its age. A message that is later still is passed on, at the risk of repeating a post.
+    A message that is overtaken by a later one within the horizon counts as the repeat. Messages are forgotten by
+    when they arrived, so no sender's clock and no partition that runs ahead can cut the memory short. Each is kept
+    for the horizon plus ``lateness``, and for ``min_increments`` so that a pause of the stream forgets nothing. The
+    memory follows the stream's rate and not its age. A message that is later still is passed on.
     """
     memory = run.memory(topic.spark)
 
     def write(messages: DataFrame, load: Load) -> None:
-        with memory.split(_sightings(messages, horizon)) as (draft, unidentified):
+        now = float(clock())
+        arrival = {"arrived_at": F.lit(now), "increment": F.lit(load.number).cast("bigint")}
+        is_fresh = F.col("arrived_at") >= now - (horizon + lateness).total_seconds()
+        is_among_latest = F.col("increment") > load.number - min_increments
+        with memory.split(_sightings(messages, horizon).withColumns(arrival)) as (draft, unidentified):
             new = draft.read()
             known = new.unionByName(memory.read(), allowMissingColumns=True) if memory.exists() else new
-            # An increment without posts has no newest message, and nothing is forgotten.
-            is_old = F.col("last_sent") < new.select(F.max("last_sent") - (horizon + lateness)).scalar()
             quarantine.append(unidentified, load)
             table.append(_passed_on(_unrepeated(known, horizon)), load)
-            memory.replace(known.where(~is_old.eqNullSafe(True)).drop("post"), load)
+            memory.replace(known.where(is_fresh | is_among_latest).drop("post"), load)
 
     return run.for_each_increment(topic.stream(), write)
 
@@ -71,11 +87,6 @@ def _passed_on(posts: DataFrame, *kept: str) -> DataFrame:
     return to_streamed(posts, "unique_id", *kept).select("unique_id", *STREAMED_POST.names, *kept)
 
 
-def _unseen(posts: DataFrame, history: DataFrame) -> DataFrame:
-    """The posts whose id the history lacks. It is first narrowed to their ids, so that it is scanned, not shuffled."""
-    return posts.join(history.select("unique_id").join(posts, "unique_id", "semi"), "unique_id", "anti")
-
-
 def _sightings(messages: DataFrame, horizon: timedelta) -> DataFrame:
     """Collapses an id's messages per time slot as long as the horizon: all but the first are repeats of it."""
     return (

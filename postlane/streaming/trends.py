@@ -1,29 +1,25 @@
 """The tags that stand on most posts, in windows of 24 hours that start every six.
 
-A post counts once per tag and window however often it is sent, and a message counts however late it
-arrives. The stream therefore remembers its *sightings*: in which windows each post carried each tag.
-
-Windows are numbered from 1970 and grouped into *pages* of 32. A sighting holds the windows of one page
-as the bits of one number, so all resends of a post within eight days collapse into one row per tag.
-
-Only bits that are new are remembered. No bit is stored twice, so counting is a plain sum: an increment
-scans the pages that it touches, and shuffles each task's partial counts rather than the sightings.
+A post counts once per tag and window however often it is sent, and a message counts however late it arrives, so
+there is no watermark. Spark's state store remembers which post carried which tag in which window, and the totals.
+An increment looks up only its own keys there and gets back only the totals that it raised. Totals never fall, so a
+window's new leaders are among its old leaders and those totals.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlane.functions.tags import split_tags
-from postlane.functions.times import floor_div, slot_start, time_slot
+from postlane.functions.tags import split_tags, usable_tags
+from postlane.functions.text import digest
+from postlane.functions.times import slot_start, time_slot
 from postlane.operators.decode import message_posts
 from postlane.operators.pick import top_per_group
 from postlane.schema import post_fields
-from postlane.scratch import cached
+from postlane.scratch import stored
 from postlane.sources.sinks import KeyedSink, Load
-from postlane.sources.tables import Table
 from postlane.sources.topics import Topic
 from postlane.streaming.runner import StreamRun
 
@@ -31,82 +27,42 @@ TRENDING_KEY = ("window_start", "tag_rank")
 
 WINDOW_STEP = timedelta(hours=6)
 STEPS_PER_WINDOW = 4
-_WINDOWS_PER_PAGE = 32
+# The resends of one post are first collapsed in this many groups, so that no task receives them all.
+_RESEND_SALTS = 1024
 
 
 def rank_trending_tags(topic: Topic, table: KeyedSink, run: StreamRun, size: int = 10) -> StreamingQuery:
-    """Keeps the first tags of each window current in a table whose key is ``TRENDING_KEY``.
-
-    Only the windows that an increment touches are counted again.
-    """
+    """Keeps the first ``size`` tags of each window current in a table whose key is ``TRENDING_KEY``."""
     memory = run.memory(topic.spark)
 
-    def write(posts: DataFrame, load: Load) -> None:
-        if not memory.has(load):
-            _remember(_sightings(posts), memory, load)
-        sightings = memory.read()
-        counts = _count_posts(_in_windows_of(sightings, sightings.where(F.col("increment") == load.number)))
-        ranked = top_per_group(counts, "window_start", [F.desc("posts"), "tag"], size, "tag_rank")
-        table.upsert(ranked.select(*TRENDING_KEY, "tag", "posts"), load)
-
-    posts = message_posts(topic.stream(), post_fields("index", "tag_list"))
-    return run.for_each_increment(posts.select("index", "tag_list", "msg_timestamp").dropna(), write)
-
-
-def _sightings(posts: DataFrame) -> DataFrame:
-    """A ``page``, its ``windows``, an ``index`` and a ``tag`` per row. Resends are merged before tags are split."""
-    sent = posts.select("index", "tag_list", F.inline(_windows_of(F.col("msg_timestamp"))))
-    pieces = _merge_windows(sent, "index", "tag_list").withColumn("tag", F.explode(split_tags(F.col("tag_list"))))
-    tags = pieces.withColumn("tag", F.trim("tag")).where(F.col("tag") != "")
-    return _merge_windows(tags, "index", "tag")
-
-
-def _remember(sightings: DataFrame, memory: Table, load: Load) -> None:
-    """Appends the sightings, without the windows that the memory holds for them already."""
-    sightings = sightings.withColumn("increment", F.lit(load.number).cast("bigint"))
-    if not memory.exists():
-        memory.append(sightings, load)
-        return
-    key = ["page", "index", "tag"]
-    with cached(sightings):
-        earlier = _in_windows_of(memory.read(), sightings).join(sightings, key, "semi")
-        known = _merge_windows(earlier, "index", "tag").withColumnRenamed("windows", "known")
-        unknown = F.col("windows").bitwiseAND(F.bitwise_not(F.zeroifnull("known")))
-        new = sightings.join(known, key, "left").withColumn("windows", unknown).drop("known")
-        memory.append(new.where(F.col("windows") != 0), load)
-
-
-def _windows_of(instant: Column) -> Column:
-    """The windows that hold the instant, as the bits of ``windows`` on one ``page`` or on two."""
-    first = time_slot(instant, WINDOW_STEP) - (STEPS_PER_WINDOW - 1)
-    page, first_bit = floor_div(first, _WINDOWS_PER_PAGE), F.pmod(first, _WINDOWS_PER_PAGE).cast("int")
-    bits = F.call_function("shiftleft", F.lit(2**STEPS_PER_WINDOW - 1).cast("bigint"), first_bit)
-    on_page = F.struct(page.alias("page"), bits.bitwiseAND(2**_WINDOWS_PER_PAGE - 1).alias("windows"))
-    on_next_page = F.struct((page + 1).alias("page"), F.shiftright(bits, _WINDOWS_PER_PAGE).alias("windows"))
-    return F.when(on_next_page.windows == 0, F.array(on_page)).otherwise(F.array(on_page, on_next_page))
-
-
-def _merge_windows(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy("page", *key).agg(F.bit_or("windows").alias("windows"))
-
-
-def _in_windows_of(sightings: DataFrame, others: DataFrame) -> DataFrame:
-    """The sightings in the windows that the others touch, without their further windows."""
-    # One row per page, that is, per eight days.
-    windows_by_page = dict(_merge_windows(others).collect())
-    entries = [F.lit(number) for entry in windows_by_page.items() for number in entry]
-    wanted = F.create_map(*entries).cast("map<bigint,bigint>")[F.col("page")]
-    on_pages = sightings.where(F.col("page").isin(*windows_by_page))
-    return on_pages.withColumn("windows", F.col("windows").bitwiseAND(wanted)).where(F.col("windows") != 0)
-
-
-def _count_posts(sightings: DataFrame) -> DataFrame:
-    """The number of ``posts`` per ``window_start`` and ``tag`` among remembered sightings."""
-    posts_per_set_of_windows = sightings.groupBy("page", "tag", "windows").count()
-    window = F.col("page") * _WINDOWS_PER_PAGE + F.col("bit")
-    return (
-        posts_per_set_of_windows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WINDOWS_PER_PAGE - 1))))
-        .where(F.getbit("windows", "bit") == 1)
-        .groupBy(slot_start(window, WINDOW_STEP).alias("window_start"), "tag")
-        .agg(F.sum("count").alias("posts"))
+    def write(raised: DataFrame, load: Load) -> None:
+        memory.create(raised.schema)
+        # Spark saves its state only if the rows are read, so they are also read for a repeated load.
+        with stored(top_per_group(raised, "window", [F.desc("posts"), "tag"], size, "rank").drop("rank")) as rising:
+            leaders = memory.read()
+            is_touched = F.col("window").isin([row.window for row in rising.select("window").distinct().collect()])
+            totals = rising.union(leaders.where(is_touched)).groupBy("window", "tag").agg(F.max("posts").alias("posts"))
+            ranked = top_per_group(totals, "window", [F.desc("posts"), "tag"], size, "tag_rank")
+            start = slot_start(F.col("window"), WINDOW_STEP).alias("window_start")
+            table.upsert(ranked.select(start, "tag_rank", "tag", "posts"), load)
+            memory.replace(ranked.drop("tag_rank").union(leaders.where(~is_touched)), load)
+
+    return run.for_each_increment(_posts_per_window_and_tag(topic.stream()), write, output_mode="update")
+
+
+def _posts_per_window_and_tag(messages: DataFrame) -> DataFrame:
+    """Windows are numbered by the step in which they start."""
+    posts = message_posts(messages, post_fields("index", "tag_list")).dropna(subset=["index", "tag_list"])
+    sent = posts.select(
+        "index",
+        "tag_list",
+        digest(F.col("tag_list")).alias("tags_digest"),
+        time_slot(F.col("msg_timestamp"), WINDOW_STEP).alias("step"),
+        F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(_RESEND_SALTS)).alias("salt"),
+    )
+    sightings = (
+        sent.dropDuplicates(["index", "tags_digest", "step", "salt"])
+        .select("index", "step", F.explode(usable_tags(split_tags(F.col("tag_list")))).alias("tag"))
+        .select("index", "tag", F.explode(F.sequence(F.col("step") - (STEPS_PER_WINDOW - 1), "step")).alias("window"))
     )
+    return sightings.dropDuplicates().groupBy("window", "tag").agg(F.count("*").alias("posts"))

@@ -6,14 +6,22 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from postlane.schema import MESSAGE, SERVED_POST
 from postlane.sources import topics
 from postlane.sources.databases import CASSANDRA_FORMAT
 from postlane.sources.locations import open_keyed_sink, open_topic
 from postlane.sources.sinks import Load
-from tests.samples import START, at, frame, message, records, served_row
+from postlane.streaming.append import append_cleaned
+from postlane.streaming.runner import await_all
+from tests.samples import START, at, bag, frame, message, post_text, records, served_row
 
 KAFKA_COLUMNS = """key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp,
     timestampType int, headers array<struct<key:string,value:binary>>"""
@@ -27,6 +35,16 @@ def stand_in(spark, source_name, columns, stored_rows, folder: Path):
         def read(self, partition):
             yield from stored_rows
 
+    class StreamReader(SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            return iter(stored_rows[start["offset"] :]), {"offset": len(stored_rows)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(stored_rows[start["offset"] : end["offset"]])
+
     class Writer(DataSourceWriter):
         def write(self, iterator):
             for row in iterator:
@@ -46,6 +64,10 @@ def stand_in(spark, source_name, columns, stored_rows, folder: Path):
             (folder / "read").write_text(json.dumps(dict(self.options)))
             return Reader()
 
+        def simpleStreamReader(self, schema):
+            (folder / "stream").write_text(json.dumps(dict(self.options)))
+            return StreamReader()
+
         def writer(self, schema, overwrite):
             (folder / "write").write_text(json.dumps(dict(self.options)))
             return Writer()
@@ -86,6 +108,17 @@ def test_kafka_records_become_messages_and_back(spark, tmp_path, monkeypatch):
     assert noted("*.row") == [{"value": "{}", "headers": sent_headers}]
 
 
+def test_a_kafka_stream_is_cleaned_and_resumes_where_it_stopped(spark, tmp_path, monkeypatch, work):
+    monkeypatch.setattr(topics, "KAFKA_FORMAT", "kafka_stream_stand_in")
+    stored = [(None, post_text(offset).encode(), "posts", 0, offset, at(hours=offset), 0, None) for offset in range(3)]
+    topic, table = open_topic(spark, "kafka://broker.example:9092/posts"), work.table("t")
+    for on_topic in (2, 3):
+        noted = stand_in(spark, "kafka_stream_stand_in", KAFKA_COLUMNS, stored[:on_topic], tmp_path)
+        await_all(append_cleaned(topic, table, work.run))
+        assert bag(table.read(), "site_index", "time_stamp") == {(n, at(hours=n)): 1 for n in range(on_topic)}
+    assert noted("stream")[0].items() >= {"subscribe": "posts", "startingoffsets": "earliest"}.items()
+
+
 def test_cassandra_gets_its_own_columns_and_a_write_time(spark, tmp_path):
     noted = stand_in(spark, CASSANDRA_FORMAT, SERVED_POST, [], tmp_path)
     rows = frame(spark, [served_row(1)], SERVED_POST).withColumns({"time_stamp": F.lit(START), "msg_offset": F.lit(1)})

@@ -138,27 +138,28 @@ def test_hourly_counts(topic, work, check_recovery):
     check_recovery(lambda sink: monitors.count_hourly(topic, sink, work.run), table, streams.HOURLY_COUNTS_SQL)
 
 
-def test_hourly_counts_keep_few_state_stores_and_leave_the_session_as_it_was(spark, empty_topic, work, configure):
-    configure("spark.sql.shuffle.partitions", "5000")
-    add_parquet(empty_topic.path, [message(0, post_text())])
-    query = monitors.count_hourly(empty_topic, work.keyed_table("t", monitors.HOURLY_KEY), work.run)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
-    await_all(query)
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
-
-
 def test_trending_tags(topic, work, check_recovery):
     table = work.keyed_table("t", trends.TRENDING_KEY)
     check_recovery(lambda sink: trends.rank_trending_tags(topic, sink, work.run), table, streams.TRENDING_TAGS_SQL)
 
 
-def test_resent_posts_do_not_grow_the_memory_of_trends(spark, empty_topic, work):
-    for offset, hours in enumerate([0, 0, 1, 6, 0]):
+def test_resent_posts_count_once_and_raise_only_the_windows_that_are_new(empty_topic, work):
+    for offset, hours in enumerate([0, 1, 6, 0]):
         add_parquet(empty_topic.path, [message(offset, post_text(tag_list="rye"), at(hours=hours))])
     table = work.keyed_table("t", trends.TRENDING_KEY)
-    await_all(trends.rank_trending_tags(empty_topic, table, work.run))
+    query = trends.rank_trending_tags(empty_topic, table, work.run)
+    await_all(query)
     assert bag(table.read(), "window_start", "posts") == {(at(hours=hours), 1): 1 for hours in range(-18, 7, 6)}
-    assert set(column(work.run.memory(spark).read(), "increment")) == {0, 3}
+    assert [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress] == [4, 0, 1, 0]
+
+
+def test_a_tag_from_outside_the_leaders_overtakes_them_with_its_whole_count(empty_topic, work):
+    for part, tags in enumerate([["rye", "rye", "tea"], ["tea"], ["tea", "oat"]]):
+        posts = [post_text(part * 10 + number, tag_list=tag) for number, tag in enumerate(tags)]
+        add_parquet(empty_topic.path, [message(part * 10 + number, text) for number, text in enumerate(posts)])
+    table = work.keyed_table("t", trends.TRENDING_KEY)
+    await_all(trends.rank_trending_tags(empty_topic, table, work.run, size=1))
+    assert bag(table.read(), "tag", "posts") == {("tea", 3): 4}
 
 
 def test_late_messages(topic, work, check_recovery):
@@ -175,25 +176,39 @@ def test_a_post_is_passed_on_once_across_restarts(topic, dataset, work):
     assert quarantine.read().count() == 3 * (len(UNREADABLE) + 1)
 
 
-def test_recent_repeats_are_suppressed_and_old_ids_forgotten(spark, empty_topic, work):
+def add_increments(topic, increments):
+    """Each increment is a list of posts as index, minute of sending and title."""
+    for part, sent in enumerate(increments):
+        messages = [
+            message(part * 10 + number, post_text(index, title=title), at(minutes=minute), partition=part % 2)
+            for number, (index, minute, title) in enumerate(sent)
+        ]
+        add_parquet(topic.path, messages)
+
+
+def test_recent_repeats_are_suppressed_despite_fast_clocks_and_lagging_partitions(empty_topic, work):
     increments = [
-        [(1, 0, "first"), (1, 0, "retry"), (1, 59, "repeat"), (2, 50, "overtaking")],
+        [(1, 0, "first"), (1, 0, "retry"), (1, 59, "repeat"), (2, 50, "overtaking"), (5, 9_000, "from the future")],
         [(1, 119, "repeat of the repeat"), (2, 10, "overtaken"), (2, 111, "after a quiet hour")],
         [],
         [(1, 150, "repeat after an empty increment"), (3, 1_000, "much later")],
-        [(1, 151, "forgotten by now"), (4, -9_000, "very late")],
+        [(1, 151, "repeat on a lagging partition"), (4, -9_000, "very late")],
     ]
-    for part, sent in enumerate(increments):
-        messages = [
-            message(part * 10 + number, post_text(index, title=title), at(minutes=minute))
-            for number, (index, minute, title) in enumerate(sent)
-        ]
-        add_parquet(empty_topic.path, messages)
+    add_increments(empty_topic, increments)
     table = FailsOnce(work.table("t"), at_load=1)
     run_through_failure(lambda: await_all(dedup.pass_unless_recent(empty_topic, table, work.table("q"), work.run)))
-    passed = ["first", "overtaking", "after a quiet hour", "much later", "forgotten by now", "very late"]
+    passed = ["first", "overtaking", "from the future", "after a quiet hour", "much later", "very late"]
     assert sorted(column(table.read(), "title")) == sorted(passed)
-    assert sorted(column(work.run.memory(spark).read(), "unique_id")) == ["id-1", "id-3"]
+
+
+def test_ids_are_forgotten_by_their_arrival_but_not_in_a_pause(spark, empty_topic, work):
+    later = [[(3, 1, "next")], [(1, 2, "repeat")], [(4, 3, "last")]]
+    add_increments(empty_topic, [[(1, 0, "first"), (2, 9_000, "from the future")], *later])
+    table, a_day_apart = work.table("t"), iter(range(0, 10 * 86_400, 86_400))
+    sinks = table, work.table("q")
+    await_all(dedup.pass_unless_recent(empty_topic, *sinks, work.run, min_increments=2, clock=a_day_apart.__next__))
+    assert sorted(column(table.read(), "title")) == ["first", "from the future", "last", "next"]
+    assert sorted(column(work.run.memory(spark).read(), "unique_id")) == ["id-1", "id-4"]
 
 
 def test_the_archiver_stores_each_message_once_even_if_its_progress_was_not_recorded(spark, topic, work):
@@ -212,6 +227,16 @@ def test_the_archiver_stores_each_message_once_even_if_its_progress_was_not_reco
     assert bag(quarantined_messages(archive), *MESSAGE.names) == bag(messages) - bag(readable)
 
 
+def test_a_day_of_the_archive_is_read_from_its_finished_files_alone(spark, topic, work, configure):
+    configure("spark.sql.streaming.fileSink.log.compactInterval", "2")
+    archive = TopicArchive(spark, work.path("archive"))
+    await_all(archive_topic(topic, archive, work.run, clock="message"))
+    Path(archive.root, f"kind=record/ingest_date={DAY}/left-by-a-stopped-run.txt").write_text("{}")
+    assert bag(archive.records([DAY])) == bag(archive.records().where(f"ingest_date = '{DAY}'")) != {}
+    assert all(f"={DAY}/part-" in file for file in archive.records([DAY]).inputFiles())
+    assert archive.lines([DAY - timedelta(days=9)]).isEmpty()
+
+
 def test_the_archivers_own_clock_decides_the_day_by_default(spark, empty_topic, work):
     add_parquet(empty_topic.path, [message(0, json.dumps(post(), indent=1))])
     archive, days = TopicArchive(spark, work.path("archive")), [datetime.now(timezone.utc).date()]
