@@ -9,7 +9,19 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlane.plans import audits, categories, identity, load, profiles, publish, reports, serving, sorting, upkeep
+from postlane.plans import (
+    audits,
+    categories,
+    erasure,
+    identity,
+    load,
+    profiles,
+    publish,
+    reports,
+    serving,
+    sorting,
+    upkeep,
+)
 from postlane.queries.catalogue import all_queries
 from postlane.schema import REQUEST, SOURCE_POST
 from postlane.sources.archives import Archive, CompactedArchive, Days, TopicArchive, open_archive
@@ -101,6 +113,11 @@ class Jobs:
         """Clean one archived day and upsert it into the keyed table."""
         load.load_day(self._archive(archive), day, self._keyed(table), self._daily(quarantine))
 
+    def load_days(self, days: Sequence[date], archive: str, table: str, quarantine: str) -> None:
+        """Load archived days one after the other. A table with a name in the catalog shows each as it ends."""
+        for day in days:
+            self.load_day(day, archive, table, quarantine)
+
     def backfill(self, first_day: date, last_day: date, archive: str, table: str, quarantine: str) -> None:
         """Load a range of archived days, skipping those that an earlier backfill finished."""
         load.backfill(self._archive(archive), first_day, last_day, self._keyed(table), self._daily(quarantine))
@@ -187,7 +204,7 @@ class Jobs:
             horizon = timedelta(minutes=horizon_minutes)
             await_all(dedup.pass_unless_recent(messages, self._sink(table), refused, run, horizon))
         else:
-            await_all(dedup.pass_once(messages, self._table(table), refused, run))
+            await_all(dedup.pass_once(messages, self._sink(table), refused, run))
 
     def stream_changes(self, topic: str, served: str, table: str, checkpoint: str, interval: str = "") -> None:
         """Mark each message as new, changed or unchanged against the keyed table."""
@@ -225,19 +242,28 @@ class Jobs:
         upkeep.repair_replays(self._table(table))
 
     def adopt_table(self, parquet: str, table: str, key: Sequence[str] = ()) -> None:
-        """Create a table that starts as existing Parquet data, which is neither copied nor changed."""
+        """Create a table that starts as existing Parquet data, which is copied only if the table has a key."""
         stored = KeyedTable(self._spark, table, key) if key else self._table(table)
         stored.create(self._spark.read.parquet(parquet).schema, starting_from=parquet)
 
-    def compact_table(self, table: str) -> None:
-        """Rewrite a table as one part, and list the folders that it no longer uses."""
+    def compact_table(self, table: str, below_mb: int = 0) -> None:
+        """Merge a table's small parts, or all of them, and list the folders that it no longer uses."""
         stored = self._table(table)
-        stored.compact()
+        stored.compact(below_mb << 20 or None)
         print(*stored.unused_folders(), sep="\n")
 
+    def purge_removed(self, source: str, served: str, streamed: str, archive: str) -> None:
+        """Erase the posts that the source no longer has from both tables and the archive, and list what to expire."""
+        stores = self._table(served), self._table(streamed), self._compacted(archive)
+        print(*erasure.purge_removed_posts(self._source(source), *stores), sep="\n")
+
+    def expire_archive(self, archive: str, cutoff: date) -> None:
+        """Drop the old archive files that a rebuild of the keyed table does not need, and list what to expire."""
+        print(*erasure.expire_archive(self._compacted(archive), cutoff), sep="\n")
+
     def add_to_catalog(self, table: str, catalog_name: str) -> None:
-        """Compact a table and list it in the catalog, where other sessions and SQL engines find it."""
-        serving.add_to_catalog(self._table(table), catalog_name)
+        """Give a table a name in the catalog, under which other sessions see it with every later write."""
+        self._table(table).add_to_catalog(catalog_name)
 
     def propose_categories(self, served: str, model: str, output: str = "") -> None:
         """Propose a category for the posts that lack one."""
@@ -289,6 +315,12 @@ class Jobs:
     def _archive(self, root: str) -> Archive:
         return open_archive(self._spark, root, self._increment_size)
 
+    def _compacted(self, root: str) -> CompactedArchive:
+        archive = self._archive(root)
+        if not isinstance(archive, CompactedArchive):
+            raise SystemExit(f"only a compacted archive can be changed safely; run compact-archive on {root} first")
+        return archive
+
     def _requests(self, folder: str) -> DataFrame:
         return parquet_stream(self._spark, folder, REQUEST, self._increment_size)
 

@@ -15,13 +15,15 @@ from postlane.streaming.archiver import CLOCKS
 # An option means the same in every job that has it.
 _OPTIONS = {
     "archive": {"help": "root of the archive"},
+    "below_mb": {"help": "merge only parts smaller than this, and leave the others where they are", "type": int},
     "braces": {"help": "strip the curly braces, or drop them with all they enclose", "choices": list(BRACE_RULES)},
     "catalog_name": {"help": "name of the table in the catalog, such as shop.posts"},
     "checkpoint": {"help": "folder in which the job records its progress"},
     "clock": {"help": "whose time decides a message's day", "choices": list(CLOCKS)},
+    "cutoff": {"help": "YYYY-MM-DD; this day and later ones stay whole", "type": parse_day},
     "dataset": {"help": "folder with a Parquet snapshot of each stage"},
     "day": {"help": "YYYY-MM-DD", "type": parse_day},
-    "days": {"help": "YYYY-MM-DD; all days by default", "type": parse_day, "nargs": "+"},
+    "days": {"help": "YYYY-MM-DD; all days, where it may be left out", "type": parse_day, "nargs": "+"},
     "first_day": {"help": "YYYY-MM-DD", "type": parse_day},
     "folder": {"help": "folder that receives the output"},
     "horizon_minutes": {"help": "suppress only repeats this close together, and forget older ids", "type": int},

@@ -1,16 +1,19 @@
 """Writing, reading and maintaining the raw archive."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlane.functions.post_json import read_post
 from postlane.functions.times import parse_day
+from postlane.operators.clean import with_serving_names
 from postlane.operators.decode import line_posts
-from postlane.plans import publish, upkeep
+from postlane.plans import erasure, publish, upkeep
 from postlane.queries import sql_parts as sql
 from postlane.queries.dataset import Dataset, Workspace
 from postlane.schema import SOURCE_POST, post_fields
-from postlane.sources.archives import CompactedArchive, TopicArchive
+from postlane.sources.archives import TopicArchive
 from postlane.sources.sinks import Load
 from postlane.streaming.archiver import archive_topic
 from postlane.streaming.runner import await_all
@@ -48,8 +51,7 @@ SELECT {sql.POST_COLUMNS} FROM archive_posts WHERE ingest_date = DATE '2022-07-1
 
 def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Compacts all days of the archive, and returns the lines read back from the result."""
-    compacted = CompactedArchive(spark, Workspace(spark).path("compacted"))
-    upkeep.compact_archive(Dataset(spark, folder).archive, None, compacted)
+    compacted = Workspace(spark).compacted_archive(Dataset(spark, folder))
     lines = compacted.lines().withColumnsRenamed({"line_order": "line_number", "line": "record_text"})
     return lines.select("ingest_date", "file_path", "line_number", "record_text")
 
@@ -60,6 +62,50 @@ SELECT ingest_date, file_path, line_number::INT AS line_number, line AS record_t
 """
 
 
+def archive_retention(spark: SparkSession, folder: str, cutoff: str = "2022-07-15") -> DataFrame:
+    """The files that stay when the days before the cutoff are thinned out, each with the reason why."""
+    stored = Workspace(spark).compacted_archive(Dataset(spark, folder))
+    erasure.expire_archive(stored, cutoff)
+    kept_as = F.when(F.col("ingest_date") >= parse_day(cutoff), "recent").otherwise("last_version")
+    return stored.files().select("file_path", "ingest_date", "file_content", kept_as.alias("kept_as"))
+
+
+RETAINED_FILES_SQL = f"""
+WITH {sql.ARCHIVE_POSTS},
+last_files AS (
+    SELECT file_path FROM archive_posts WHERE post_index IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY post_index ORDER BY ingest_date DESC, file_path DESC) = 1
+)
+SELECT file_path, ingest_date, file_content,
+    CASE WHEN ingest_date >= DATE '2022-07-15' THEN 'recent' ELSE 'last_version' END AS kept_as
+FROM archive_files WHERE kept_as = 'recent' OR file_path IN (SELECT file_path FROM last_files)
+"""
+
+
+def removed_posts_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """The posts left in both tables and the archive once those that the source no longer has are erased."""
+    data, work = Dataset(spark, folder), Workspace(spark)
+    served, streamed, stored = work.served_table(data), work.streamed_table(data), work.compacted_archive(data)
+    erasure.purge_removed_posts(data.source, served, streamed, stored)
+    archived = with_serving_names(line_posts(stored.lines(), post_fields("index", "category", "title")))
+    stores = {"keyed": served.read(), "append": streamed.read(), "archive": archived}
+    posts = (rows.withColumn("store", F.lit(store)) for store, rows in stores.items())
+    left = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), posts)
+    return left.select("store", "site_index", "category", "title", "time_stamp", "file_path")
+
+
+POSTS_AFTER_PURGE_SQL = f"""
+WITH {sql.ARCHIVE_POSTS},
+present AS (SELECT post_index FROM source_posts WHERE post_index IS NOT NULL)
+SELECT * FROM (
+    SELECT 'keyed' AS store, site_index, category, title FROM served_posts
+    UNION ALL BY NAME SELECT 'append' AS store, site_index, category, title, time_stamp FROM streamed_posts
+    UNION ALL BY NAME SELECT 'archive' AS store, post_index AS site_index, category, title, file_path FROM archive_posts
+)
+WHERE site_index IS NULL OR site_index IN (SELECT * FROM present) OR NOT EXISTS (SELECT * FROM present)
+"""
+
+
 def archive_republish(spark: SparkSession, folder: str) -> DataFrame:
     """Replays all days of the archive onto a topic, and returns the messages read back from it."""
     work = Workspace(spark)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postlane import scratch
+from postlane.plans.upkeep import compact_archive
 from postlane.schema import REQUEST, SERVED_POST, SOURCE_POST, STREAMED_POST
-from postlane.sources.archives import PackedArchive
+from postlane.sources.archives import CompactedArchive, PackedArchive
 from postlane.sources.file_streams import parquet_stream
 from postlane.sources.tables import DailyTable, KeyedTable, Table
 from postlane.sources.topics import FolderTopic
@@ -80,6 +81,12 @@ class Workspace:
     def keyed_table(self, name: str, key: Sequence[str] = ("site_index",)) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), key)
 
+    def compacted_archive(self, data: Dataset) -> CompactedArchive:
+        """An archive of its own that starts as the dataset's."""
+        archive = CompactedArchive(self.spark, self.path("archive"))
+        compact_archive(data.archive, None, archive)
+        return archive
+
     def served_table(self, data: Dataset) -> KeyedTable:
         """A keyed table that starts as the dataset's."""
         table = self.keyed_table("served_posts")

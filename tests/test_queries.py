@@ -17,8 +17,11 @@ STATED = [
     (archive.topic_archive_stream, archive.ARCHIVED_MESSAGES_SQL),
     (archive.archive_day_scan, archive.POSTS_OF_DAY_SQL),
     (archive.archive_compaction, archive.NUMBERED_LINES_SQL),
+    (archive.archive_retention, archive.RETAINED_FILES_SQL),
+    (archive.removed_posts_purge, archive.POSTS_AFTER_PURGE_SQL),
     (archive.archive_republish, archive.ARCHIVED_OBJECTS_SQL),
     (loading.batch_clean_day, loading.TABLE_AFTER_DAY_SQL),
+    (loading.serving_live_sql, loading.LISTINGS_BETWEEN_LOADS_SQL),
     (loading.batch_backfill_days, loading.TABLE_AFTER_ALL_DAYS_SQL),
     (loading.batch_day_tables, loading.DAY_TABLES_SQL),
     (loading.archive_incremental_load, loading.NEWEST_ARCHIVED_POSTS_SQL),
