@@ -1,3 +1,3 @@
 """Collect, clean and serve social-media posts with Spark, in batch and as a stream."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
