@@ -3,7 +3,6 @@
 import random
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from postlane.llm.mixing import Mix, Recipe, repeating_weights
