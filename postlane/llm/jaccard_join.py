@@ -38,6 +38,8 @@ from postlane.scratch import Store, materialise, working_tables
 # The table of common shingles has this many bits of address and is filled from at most so many shingles.
 _CELL_BITS, _COMMON_SHINGLES = 23, 500_000
 _COUNTING_SLICE_BYTES = 4 << 20
+# A prefix column is this many bits of its shingle's hash below its grade. Each grade is twice as common as the last.
+_HASH_BITS, _UNSALTED_GRADES = 57, 8
 _SIGNATURE = "doc_id bigint, variant bigint, size bigint, digest binary, least_shared bigint, prefix array<bigint>"
 
 
@@ -117,7 +119,7 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, store: Sto
     """Links between nodes that connect whatever all links would."""
     entries = nodes.select("node", "size", "least_shared", F.explode("prefix").alias("column"))
     heights = entries.groupBy("column").agg(F.count("*").alias("height")).where(F.col("height") > 1)
-    shared = store(entries.join(heights, "column"))
+    shared = store(_join_by_column(entries, heights))
 
     members = store(_with_pivots(shared))
     wanted = broadcast_if_small(store(nodes.select(*KEY, "node").join(members, "node", "semi")))
@@ -131,6 +133,14 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, store: Sto
     return to_pivots.union(_product(meetings, texts, similarity))
 
 
+def _join_by_column(entries: DataFrame, columns: DataFrame) -> DataFrame:
+    """A salted join. A column's grade says how common it is, and so over how many tasks its entries are spread."""
+    doublings = F.least(F.greatest(F.shiftright("column", _HASH_BITS) - _UNSALTED_GRADES, F.lit(0)), F.lit(16))
+    salts = F.pow(2, doublings).cast("bigint")
+    copies = columns.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return entries.withColumn("salt", F.pmod(F.xxhash64("node"), salts)).join(copies, ["column", "salt"]).drop("salt")
+
+
 def _with_pivots(shared: DataFrame) -> DataFrame:
     """The nodes that share enough to have a link, each with the best-connected node of its tallest column."""
     totals = shared.groupBy("node", "size", "least_shared").agg(
@@ -141,14 +151,15 @@ def _with_pivots(shared: DataFrame) -> DataFrame:
     members = totals.where(F.col("shared") >= F.col("least_shared"))
     rated = shared.select("node", "column").join(members.select("node", "reach"), "node")
     pivots = rated.groupBy("column").agg(F.max(F.struct("reach", "node"))["node"].alias("pivot"))
-    return members.join(pivots, "column").select("node", "size", "pivot")
+    return _join_by_column(members, pivots).select("node", "size", "pivot")
 
 
 def _around_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Sets the pivot of each band that fills more than a block against the band's nodes."""
-    crowded = members.groupBy("pivot").agg(F.sum(_blocks_filled(similarity)).alias("blocks")).where("blocks > 1")
+    crowded = members.groupBy("pivot").agg(_blocks(F.lit(True), similarity).alias("blocks")).where("blocks > 1")
     pivots = members.drop("pivot").join(crowded, F.col("node") == F.col("pivot")).withColumn("is_left", F.lit(True))
-    both = members.join(crowded, "pivot").withColumn("is_left", F.lit(False)).unionByName(pivots)
+    crowds = look_up(members, crowded, "pivot", ["node"]).dropna(subset="blocks")
+    both = crowds.withColumn("is_left", F.lit(False)).unionByName(pivots)
     return both.selectExpr("pivot AS meeting", "node", "size", "is_left", "NOT is_left AS is_right")
 
 
@@ -162,15 +173,17 @@ def _meetings(entries: DataFrame, similarity: Similarity) -> DataFrame:
     sizes_fit = (100 * size >= similarity.percent * F.col("smallest")) & (
         100 * F.col("largest") >= similarity.percent * size
     )
-    pairs = entries.join(columns, "column").where(is_open & sizes_fit)
+    pairs = _join_by_column(entries, columns).where(is_open & sizes_fit)
     overlaps = pairs.groupBy("node", "size", "least_shared", "band", "other").count()
     meeting = F.struct(F.least(band, other).alias("left"), F.greatest(band, other).alias("right")).alias("meeting")
     sides = (band <= other).alias("is_left"), (band >= other).alias("is_right")
     return overlaps.where(F.col("count") >= F.col("least_shared")).select(meeting, "node", "size", *sides)
 
 
-def _blocks_filled(similarity: Similarity) -> Column:
-    return F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / similarity.block_rows))
+def _blocks(is_counted: Column, similarity: Similarity) -> Column:
+    """How many blocks a group's counted nodes fill. Whole numbers are added, so a retried task gets the same."""
+    weight = F.greatest("size", F.lit(similarity.block_shingles // similarity.block_rows))
+    return F.least(F.ceil(F.sum(F.when(is_counted, weight)) / similarity.block_shingles), F.count_if(is_counted))
 
 
 def _product(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,10 +191,7 @@ def _product(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     Where a band meets itself all nodes are on both sides, and only the upper triangle of tiles is computed.
     """
-    blocks = [
-        F.least(F.ceil(F.sum(F.when(F.col(side), _blocks_filled(similarity)))), F.count_if(side)).alias(name)
-        for side, name in (("is_left", "left_blocks"), ("is_right", "right_blocks"))
-    ]
+    blocks = (_blocks(F.col(f"is_{side}"), similarity).alias(f"{side}_blocks") for side in ("left", "right"))
     sized = with_key_totals(meetings, "meeting", ["node"], *blocks).where("left_blocks > 0 AND right_blocks > 0")
     is_left, is_right = F.col("is_left"), F.col("is_right")
     own_blocks = F.when(is_left, F.col("left_blocks")).otherwise(F.col("right_blocks"))
@@ -216,7 +226,7 @@ def _recurring(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Ite
 def _sign(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, commonness: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """The size, a 128-bit digest and the prefix of each set. A prefix column is a hash under its grade."""
+    """The size, a 128-bit digest and the prefix of each set."""
     for batch in batches:
         for piece in slices(batch["text"]):
             sets = ShingleSets.of(batch["text"][piece], similarity.words)
@@ -225,7 +235,7 @@ def _sign(
                 for start, stop in pairwise(sets.bounds.tolist())
             ]
             grades = commonness[_cells(sets.hashes)].astype(np.int64)
-            columns = grades << 57 | (sets.hashes >> np.uint64(7)).view(np.int64)
+            columns = grades << _HASH_BITS | (sets.hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
             sort_each(columns, sets.bounds)
             taken = similarity.prefix_size(sets.sizes)
             signature = {
