@@ -42,22 +42,9 @@ def stored(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def working_tables() -> Iterator[Store]:
-    """A function like ``materialise`` for the steps of a long job. Its tables go at the end of the block.
-
-    Once a step is stored nothing reads its shuffles again, so Spark is told to free them at once.
-    """
+    """A function like ``materialise`` for the steps of a long job. Its tables go at the end of the block."""
     with ExitStack() as tables:
-
-        def store(rows: DataFrame) -> DataFrame:
-            settings = rows.sparkSession.conf
-            before = settings.get(_RELEASE_SHUFFLES)
-            settings.set(_RELEASE_SHUFFLES, "true")
-            try:
-                return tables.enter_context(stored(rows))
-            finally:
-                settings.set(_RELEASE_SHUFFLES, before)
-
-        yield store
+        yield lambda rows: tables.enter_context(stored(rows))
 
 
 class Passes:
@@ -91,7 +78,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written_to(path: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(path)
+    """Once rows are stored nothing reads their shuffles again, so Spark is told to free those at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
