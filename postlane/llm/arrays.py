@@ -73,6 +73,11 @@ def lists(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), flat)
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Numbers that are not negative, in 32 bits if they fit."""
+    return numbers.astype(np.int32) if numbers.max(initial=0) < 1 << 31 else numbers
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """A view whose element ``i`` is the little-endian number in ``data[i:i + 8]``."""
     return np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))

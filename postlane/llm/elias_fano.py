@@ -32,6 +32,8 @@ class PackedNumbers:
         return cls(np.append(np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8)), width)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
+        if not self.width:
+            return np.zeros(len(positions), np.int64)
         bit = positions * self.width
         return eight_bytes_at(self.data)[bit >> 3].view(np.int64) >> (bit & 7) & (1 << self.width) - 1
 
@@ -66,15 +68,17 @@ class RisingNumbers:
         high, low = np.minimum(targets >> self.low.width, len(firsts) - 2), targets & (1 << self.low.width) - 1
         found = firsts[high]
         left = firsts[high + 1] - found
-        searching = np.flatnonzero(left)
+        searching = np.flatnonzero(left > 0)
         first, left, low = found[searching], left[searching], low[searching]
         while len(searching):
             half = left >> 1
             is_below = self.low[first + half] < low
             first, left = first + is_below * (left - half), half
-            found[searching] = first
-            going = np.flatnonzero(left)
-            searching, first, left, low = searching[going], first[going], left[going], low[going]
+            # A search that has ended stays where it is, so ended ones are cleared out only when they are many.
+            if 2 * np.count_nonzero(left) < len(left):
+                found[searching] = first
+                going = np.flatnonzero(left > 0)
+                searching, first, left, low = searching[going], first[going], left[going], low[going]
         return found
 
 
@@ -120,9 +124,13 @@ class Trie:
 
     def walk(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         """For each level, the rows of ``windows`` whose first words it holds, and the values of those n-grams."""
-        rows, nodes = np.arange(len(windows)), np.zeros(len(windows), np.int64)
+        # Most windows of a shard start with one of a few words, each of which is looked up once.
+        rows, firsts = np.arange(len(windows)), pa.array(windows[:, 0]).dictionary_encode()
+        words = firsts.dictionary.to_numpy()
+        nodes = self.levels[0].children(np.zeros_like(words), words)[firsts.indices.to_numpy()]
         for depth, level in enumerate(self.levels):
-            nodes = level.children(nodes, windows[rows, depth])
+            if depth:
+                nodes = level.children(nodes, windows[rows, depth])
             found = np.flatnonzero(nodes >= 0)
             rows, nodes = rows[found], nodes[found]
             yield rows, [column[nodes] for column in level.values]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlane.folders import Folder
-from postlane.llm.arrays import owners_of, run_bounds, scramble, slices
+from postlane.llm.arrays import bounds_of, narrowed, owners_of, run_bounds, run_starts, scramble, slices
 from postlane.llm.elias_fano import Trie
 from postlane.llm.packets import by_destination, pack, unpack
 from postlane.llm.word_ids import (
@@ -191,7 +191,7 @@ def _matrix(table: pa.Table, columns: list[str] | tuple[str, ...]) -> np.ndarray
 
 def _windows(tokens: np.ndarray, order: int) -> np.ndarray:
     """The ``order`` tokens from each position on. No n-gram goes on past a text's end, so what follows is idle."""
-    return sliding_window_view(np.append(tokens, np.full(order - 1, BOUNDARY)), order)
+    return sliding_window_view(narrowed(np.append(tokens, np.full(order - 1, BOUNDARY))), order)
 
 
 def _counts(corpus: DataFrame, order: int, bins: int, discount: float) -> DataFrame:
@@ -206,34 +206,40 @@ def _counts(corpus: DataFrame, order: int, bins: int, discount: float) -> DataFr
             windows = _windows(tokens_of(block), order)
             is_counted = np.repeat(per_text(block, "is_training"), per_text(block, "n_tokens"))
             grams = windows[is_counted & (windows[:, 1:-1] != BOUNDARY).all(axis=1)]
-            counted, hashes = _added_up(grams, np.ones(len(grams), np.int64))
+            counted, hashes = _added_up(grams, np.ones(len(grams), np.uint8), seed=1)
             destinations = ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).view(np.int64)
             bounds = run_bounds(destinations)
             yield pa.record_batch({"bin": destinations[bounds[:-1]], "packet": pack(counted, bounds)})
 
     def count_bin(packets: pa.Table) -> pa.Table:
         payload = packets["packet"].combine_chunks()
-        records = np.concatenate([unpack(payload[piece], order + 1)[0] for piece in slices(payload)])
-        counted, _ = _added_up(records[:, :-1], records[:, -1])
-        return pa.table(list(counted[counted[:, -1] > discount].T), columns)
+        records = np.concatenate([narrowed(unpack(payload[piece], order + 1)[0]) for piece in slices(payload)])
+        counted, _ = _added_up(records[:, :-1], records[:, -1], seed=2)
+        return pa.table(list(counted[counted[:, -1] > discount].astype(np.int64).T), columns)
 
     packets = corpus.select("is_training", "n_tokens", "tokens").mapInArrow(count_blocks, "bin bigint, packet binary")
     return packets.groupBy("bin").applyInArrow(count_bin, ", ".join(f"{name} bigint" for name in columns))
 
 
-def _added_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams with their totals as a last column, in the order of their hashes, and those hashes."""
-    hashes = reduce(lambda so_far, words: scramble(so_far + words.view(np.uint64)), grams.T, np.uint64(1))
+def _added_up(grams: np.ndarray, counts: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams with their totals as a last column, in the order of their hashes, and those hashes.
 
-    def runs_in(order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ordered = grams.take(order, axis=0)
-        firsts = run_bounds(*ordered.T)[:-1]
-        totals = np.add.reduceat(counts[order], firsts)
-        return np.column_stack([ordered.take(firsts, axis=0), totals]), hashes[order[firsts]]
-
-    counted, distinct = runs_in(np.argsort(hashes))
-    has_collision = (distinct[1:] == distinct[:-1]).any()
-    return runs_in(np.lexsort([*grams.T, hashes])) if has_collision else (counted, distinct)
+    Each row's number takes the low bits of its hash, which makes a plain sort enough. Only the few n-grams that
+    then share a hash are sorted by their words.
+    """
+    hashes = reduce(lambda so_far, words: scramble(so_far + words.astype(np.uint64)), grams.T, np.uint64(seed))
+    row_bits = np.uint64((1 << len(grams).bit_length()) - 1)
+    keys = np.sort(hashes & ~row_bits | np.arange(len(grams), dtype=np.uint64))
+    order, hashes = (keys & row_bits).view(np.int64), keys & ~row_bits
+    grams, counts = grams.take(order, axis=0), counts.take(order)
+    is_first = run_starts(*grams.T)
+    if len(shared := hashes[is_first & ~run_starts(hashes)]):
+        rows = np.flatnonzero(np.isin(hashes, shared))
+        apart = rows[np.lexsort([*grams[rows].T, hashes[rows]])]
+        grams[rows], counts[rows], is_first[rows] = grams[apart], counts[apart], run_starts(*grams[apart].T)
+    firsts = np.flatnonzero(is_first)
+    totals = np.diff(bounds_of(counts)[np.append(firsts, len(counts))])
+    return np.column_stack([grams.take(firsts, axis=0), narrowed(totals)]), hashes[firsts]
 
 
 def _scores(corpus: DataFrame, shards: Shards) -> DataFrame:
@@ -250,11 +256,11 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.Recor
     """Sends each window to its shard, with the step from the text of the packet's previous window to its own."""
     for block in each_block(batches):
         windows, lengths = _windows(tokens_of(block), shards.order), per_text(block, "n_tokens")
-        order, bounds, destinations = by_destination(shards.of(windows[:, 0], windows[:, 1]))
+        order, bounds, destinations = by_destination(shards.of(windows[:, 0].astype(np.int64), windows[:, 1]))
         texts = np.repeat(np.arange(len(lengths)), lengths)[order]
         steps = np.diff(texts, prepend=0)
         steps[bounds[:-1]] = texts[bounds[:-1]]
-        packets = pack(np.column_stack([*(words[order] for words in windows.T), steps]), bounds)
+        packets = pack(np.column_stack([*(words[order] for words in windows.T), narrowed(steps)]), bounds)
         askers = np.full(len(packets), block["block"][0].as_py())
         yield pa.record_batch({"shard": destinations, "block": askers, "packet": packets})
 

@@ -7,11 +7,19 @@ for one destination as one *packet* of variable-length integers, with seven bits
 import numpy as np
 import pyarrow as pa
 
-from postlane.llm.arrays import bounds_of, byte_strings, bytes_of, run_bounds
+from postlane.llm.arrays import bounds_of, byte_strings, bytes_of, portions, run_bounds
+
+_RECORDS_AT_ONCE = 1 << 15
 
 
 def pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A packet for each list of rows of a matrix of numbers that are not negative."""
+    cuts = (bounds[some.start : some.stop + 1] for some in portions(np.diff(bounds), _RECORDS_AT_ONCE))
+    packets = [_pack(records[cut[0] : cut[-1]], cut - cut[0]) for cut in cuts]
+    return pa.chunked_array(packets, pa.binary()).combine_chunks()
+
+
+def _pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
     values = records.ravel()
     lengths = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
@@ -24,7 +32,7 @@ def pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
     while len(longer := np.flatnonzero(values > 127)):
         at, values = at[longer] - 1, values[longer] >> 7
         data[at] = values.astype(np.uint8) | 128
-    return byte_strings(data, ends[np.asarray(bounds) * records.shape[1]])
+    return byte_strings(data, ends[bounds * records.shape[1]])
 
 
 def unpack(packets: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

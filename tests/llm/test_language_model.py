@@ -72,5 +72,5 @@ def test_without_training_texts_every_token_is_unknown(spark):
 def test_n_grams_whose_hashes_collide_are_counted_apart(monkeypatch):
     monkeypatch.setattr(language_model, "scramble", lambda numbers: numbers % np.uint64(2))
     grams = np.random.default_rng(0).integers(4, size=(500, 2))
-    counted, _ = language_model._added_up(grams, np.ones(500, np.int64))
+    counted, _ = language_model._added_up(grams, np.ones(500, np.int64), seed=0)
     assert sorted(counted.tolist()) == sorted([*gram, n] for gram, n in Counter(map(tuple, grams.tolist())).items())
