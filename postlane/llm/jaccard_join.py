@@ -32,7 +32,7 @@ from postlane.llm.arrays import bounds_of, lists, portions, ranges, run_starts,
 from postlane.llm.documents import KEY, join_by_key, kept_once, keyed
 from postlane.llm.shingle_sets import ShingleSets, sort_each, spanning_forest
 from postlane.operators.components import smallest_linked
-from postlane.operators.skew import broadcast_if_small, look_up, shuffle_tasks, with_key_totals
+from postlane.operators.skew import broadcast_if_small, look_up, with_key_totals
 from postlane.scratch import Store, materialise, working_tables
 
 # The table of common shingles has this many bits of address and is filled from at most so many shingles.
@@ -83,16 +83,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with working_tables() as store:
         sign = partial(_sign, similarity=similarity, commonness=_commonness(docs, similarity))
         rows = store(keyed(docs).mapInArrow(sign, _SIGNATURE).withColumn("row", F.monotonically_increasing_id()))
-        documents = rows.groupBy(*KEY, "size", "digest").agg(F.min("row").alias("row"), F.count("*").alias("repeats"))
-        documents = with_key_totals(documents, "digest", ["row"], F.min("row").alias("node"))
-        documents = store(documents.withColumn("node", F.coalesce("node", "row")).drop("digest"))
-        firsts = broadcast_if_small(documents.where(F.col("row") == F.col("node")).select("node"))
-        nodes = rows.withColumnRenamed("row", "node").join(firsts, "node", "semi")
+        placed = with_key_totals(rows, "digest", ["row"], F.min("row").alias("node"))
+        placed = store(placed.select(*KEY, "size", "row", F.coalesce("node", "row").alias("node")))
+        copies = placed.where(F.col("row") != F.col("node")).select("row")
+        nodes = rows.join(broadcast_if_small(copies), "row", "anti").withColumnRenamed("row", "node")
 
         roots = smallest_linked(_links(docs, nodes, similarity, store))
-        rooted = look_up(documents, roots, "node", ["row"]).withColumn("root", F.coalesce("root", "node"))
+        rooted = look_up(placed, roots, "node", ["row"]).withColumn("root", F.coalesce("root", "node"))
+        documents = store(rooted.groupBy(*KEY, "size", "root").agg(F.count("*").alias("repeats")))
         order = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *KEY)
-        groups = with_key_totals(store(rooted), "root", ["row"], F.min(order).alias("first"))
+        groups = with_key_totals(documents, "root", KEY, F.min(order).alias("first"))
         verdict = F.col("first.doc_id").alias("component_id"), (order == F.col("first")).alias("kept")
         return materialise(groups.select(*KEY, "repeats", F.col("size").alias("n_shingles"), *verdict))
 
@@ -203,10 +203,8 @@ def _product(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     on_left, on_right = is_left & (~is_right | (own <= facing)), is_right & (~is_left | (own >= facing))
     tile = F.when(on_left, F.array(own, facing)).otherwise(F.array(facing, own))
     member = F.struct("node", on_left.alias("is_left"), on_right.alias("is_right"), "text")
-    dealt = placed.select("meeting", tile.alias("tile"), "size", member.alias("member"))
-    # Near copies compress so well that Spark would merge their tiles into a few tasks if it were left to choose.
-    tiles = dealt.repartition(shuffle_tasks(texts.sparkSession), "meeting", "tile").groupBy("meeting", "tile")
-    tiles = tiles.agg(F.sum("size").alias("size"), F.sort_array(F.collect_list("member")).alias("members"))
+    members = F.sort_array(F.collect_list(member)).alias("members")
+    tiles = placed.groupBy("meeting", tile).agg(F.sum("size").alias("size"), members)
     multiply = partial(_multiply, similarity=similarity)
     return tiles.select("size", "members").mapInArrow(multiply, "left bigint, right bigint")
 
