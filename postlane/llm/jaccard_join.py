@@ -81,14 +81,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id that links lead to, and that document is ``kept``. A null id is the largest.
     """
     with working_tables() as store:
-        sign = partial(_sign, similarity=similarity, commonness=_commonness(docs, similarity))
-        rows = store(keyed(docs).mapInArrow(sign, _SIGNATURE).withColumn("row", F.monotonically_increasing_id()))
-        placed = with_key_totals(rows, "digest", ["row"], F.min("row").alias("node"))
-        placed = store(placed.select(*KEY, "size", "row", F.coalesce("node", "row").alias("node")))
-        copies = placed.where(F.col("row") != F.col("node")).select("row")
-        nodes = rows.join(broadcast_if_small(copies), "row", "anti").withColumnRenamed("row", "node")
-
-        roots = smallest_linked(_links(docs, nodes, similarity, store))
+        placed, nodes = _rows_and_nodes(docs, similarity, store)
+        roots = smallest_linked(_links(docs, nodes, similarity, store, wants_all=False).select("left", "right"))
         rooted = look_up(placed, roots, "node", ["row"]).withColumn("root", F.coalesce("root", "node"))
         documents = store(rooted.groupBy(*KEY, "size", "root").agg(F.count("*").alias("repeats")))
         order = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *KEY)
@@ -102,6 +96,29 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept_once(docs, near_duplicate_groups(docs, similarity))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different shingle sets, and the ``node`` that stands for the set of each row's ``KEY``.
+
+    A link has its ``jaccard`` and two nodes, ``left`` below ``right``. Copies cost nothing, but a group of near copies
+    has a link for every two of them. ``near_duplicate_groups`` avoids that where only the groups matter.
+    """
+    with working_tables() as store:
+        placed, nodes = _rows_and_nodes(docs, similarity, store)
+        links = _links(docs, nodes, similarity, store, wants_all=True).where(F.col("left") != F.col("right"))
+        ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+        return materialise(links.select(*ends, "jaccard").distinct()), materialise(placed.select(*KEY, "node"))
+
+
+def _rows_and_nodes(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each row with its ``node``, which is the first row that has its set, and the signatures of the nodes."""
+    sign = partial(_sign, similarity=similarity, commonness=_commonness(docs, similarity))
+    rows = store(keyed(docs).mapInArrow(sign, _SIGNATURE).withColumn("row", F.monotonically_increasing_id()))
+    placed = with_key_totals(rows, "digest", ["row"], F.min("row").alias("node"))
+    placed = store(placed.select(*KEY, "size", "row", F.coalesce("node", "row").alias("node")))
+    copies = placed.where(F.col("row") != F.col("node")).select("row")
+    return placed, rows.join(broadcast_if_small(copies), "row", "anti").withColumnRenamed("row", "node")
+
+
 def _commonness(docs: DataFrame, similarity: Similarity) -> np.ndarray:
     """A table of fixed size that grades shingles by how often they recur among neighbouring documents.
 
@@ -115,8 +132,8 @@ def _commonness(docs: DataFrame, similarity: Similarity) -> np.ndarray:
     return grades
 
 
-def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Links between nodes that connect whatever all links would."""
+def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, store: Store, wants_all: bool) -> DataFrame:
+    """All links between nodes, or only enough to connect whatever all links would."""
     entries = nodes.select("node", "size", "least_shared", F.explode("prefix").alias("column"))
     heights = entries.groupBy("column").agg(F.count("*").alias("height")).where(F.col("height") > 1)
     shared = store(_join_by_column(entries, heights))
@@ -125,12 +142,13 @@ def _links(docs: DataFrame, nodes: DataFrame, similarity: Similarity, store: Sto
     wanted = broadcast_if_small(store(nodes.select(*KEY, "node").join(members, "node", "semi")))
     texts = store(join_by_key(keyed(docs), wanted).select("node", "text").dropDuplicates(["node"]))
 
-    to_pivots = store(_product(_around_pivots(members, similarity), texts, similarity))
+    crowding = members.limit(0) if wants_all else members
+    to_pivots = store(_product(_around_pivots(crowding, similarity), texts, similarity, wants_all))
     settled = to_pivots.select(F.col("right").alias("node"), F.lit(1).alias("settled"))
     band = F.col("pivot") * 2 + F.coalesce("settled", F.lit(0))
     bands = members.join(settled, "node", "left").select("node", band.alias("band"))
     meetings = store(_meetings(shared.join(bands, "node"), similarity))
-    return to_pivots.union(_product(meetings, texts, similarity))
+    return to_pivots.union(_product(meetings, texts, similarity, wants_all))
 
 
 def _join_by_column(entries: DataFrame, columns: DataFrame) -> DataFrame:
@@ -186,7 +204,7 @@ def _blocks(is_counted: Column, similarity: Similarity) -> Column:
     return F.least(F.ceil(F.sum(F.when(is_counted, weight)) / similarity.block_shingles), F.count_if(is_counted))
 
 
-def _product(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _product(meetings: DataFrame, texts: DataFrame, similarity: Similarity, wants_all: bool) -> DataFrame:
     """Multiplies the left nodes of each meeting with its right nodes, tile by tile, and returns the links.
 
     Where a band meets itself all nodes are on both sides, and only the upper triangle of tiles is computed.
@@ -205,8 +223,8 @@ def _product(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     member = F.struct("node", on_left.alias("is_left"), on_right.alias("is_right"), "text")
     members = F.sort_array(F.collect_list(member)).alias("members")
     tiles = placed.groupBy("meeting", tile).agg(F.sum("size").alias("size"), members)
-    multiply = partial(_multiply, similarity=similarity)
-    return tiles.select("size", "members").mapInArrow(multiply, "left bigint, right bigint")
+    multiply = partial(_multiply, similarity=similarity, wants_all=wants_all)
+    return tiles.select("size", "members").mapInArrow(multiply, "left bigint, right bigint, jaccard double")
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -245,7 +263,7 @@ def _sign(
             yield pa.record_batch({name: batch[name][piece] for name in KEY} | signature)
 
 
-def _multiply(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _multiply(batches: Iterator[pa.RecordBatch], similarity: Similarity, wants_all: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in portions(batch["size"].to_numpy(), similarity.block_shingles):
             tiles = batch["members"][portion]
@@ -253,13 +271,19 @@ def _multiply(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iter
             nodes, is_left, is_right = (column.to_numpy(zero_copy_only=False) for column in marks)
             sets, links = ShingleSets.of(texts, similarity.words), []
             for start, stop in pairwise(bounds_of(tiles.value_lengths().to_numpy()).tolist()):
-                left, right = np.flatnonzero(is_left[start:stop]), np.flatnonzero(is_right[start:stop])
-                rows, columns = _linked_cells(sets.take(start + left), sets.take(start + right), similarity)
-                needed = spanning_forest(left[rows], right[columns], stop - start)
-                links.append(start + np.array([left[rows[needed]], right[columns[needed]]]))
-            yield pa.record_batch(list(nodes[np.concatenate(links, axis=1)]), ["left", "right"])
-
-
-def _linked_cells(left: ShingleSets, right: ShingleSets, similarity: Similarity) -> tuple[np.ndarray, ...]:
-    overlaps = left.overlaps(right)
-    return np.nonzero(100 * overlaps >= similarity.percent * (left.sizes[:, None] + right.sizes - overlaps))
+                sides = (start + np.flatnonzero(side[start:stop]) for side in (is_left, is_right))
+                left, right, jaccard = _links_of_tile(sets, *sides, similarity)
+                needed = slice(None) if wants_all else spanning_forest(left - start, right - start, stop - start)
+                links.append((nodes[left[needed]], nodes[right[needed]], jaccard[needed]))
+            yield pa.record_batch(list(map(np.concatenate, zip(*links))), ["left", "right", "jaccard"])
+
+
+def _links_of_tile(
+    sets: ShingleSets, left: np.ndarray, right: np.ndarray, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of a left and a right row that reach the threshold, and their similarity."""
+    one, other = sets.take(left), sets.take(right)
+    overlaps = one.overlaps(other)
+    unions = one.sizes[:, None] + other.sizes - overlaps
+    cells = np.nonzero(100 * overlaps >= similarity.percent * unions)
+    return left[cells[0]], right[cells[1]], overlaps[cells] / unions[cells]

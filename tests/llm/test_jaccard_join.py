@@ -8,18 +8,20 @@ import numpy as np
 import pytest
 
 from postlane.llm import jaccard_join
-from postlane.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
+from postlane.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from postlane.operators import skew
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.samples import bag, column
 
 
+def shingle_set(text, width):
+    words = words_of(text)
+    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+
+
 def brute_force(rows, similarity):
     repeats = Counter((doc_id, text or "") for doc_id, text in rows)
-    sets, width = {}, similarity.words
-    for doc in repeats:
-        words = words_of(doc[1])
-        sets[doc] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+    sets = {doc: shingle_set(doc[1], similarity.words) for doc in repeats}
     groups = {doc: {doc} for doc in repeats}
     for one, other in combinations(repeats, 2):
         shared = len(sets[one] & sets[other])
@@ -63,6 +65,15 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, similarity):
     assert bag(groups, "doc_id", "repeats", "n_shingles", "component_id") == brute_force(rows, similarity)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    rows = families(random.Random(9)) + [(-1, None)]
+    links, nodes = similar_pairs(documents(spark, rows), Similarity(words=3, percent=70, block_rows=8))
+    sets = {node: shingle_set(dict(rows)[doc_id], 3) for doc_id, node in bag(nodes, "doc_id", "node")}
+    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
+    assert nodes.count() == len(rows) > len(sets) == len(set(sets.values()))
+    assert bag(links) == {(a, b, shared / union): 1 for a, b, shared, union in pairs if 100 * shared >= 70 * union}
+
+
 def test_a_pair_right_on_the_threshold_links_and_one_whole_row_of_it_stays(spark):
     def text(name, length):
         return " ".join(f"{name}{number}" for number in range(length))
