@@ -91,14 +91,17 @@ def _named(blocks: DataFrame, store: Store) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The blocks of each document. Its repeats within a slice are only counted, so they cannot swamp a task."""
     for batch in batches:
         for piece in slices(batch["text"]):
-            docs = batch[piece]
+            rows = pa.table(batch[piece].select(KEY)).append_column("row", [np.arange(piece.start, piece.stop)])
+            distinct = rows.group_by(KEY, use_threads=False).aggregate([("row", "min"), ("row", "count")])
+            docs, repeats = batch.take(distinct["row_min"].to_numpy()), distinct["row_count"].to_numpy()
             data, bounds = bytes_of(pc.ascii_lower(docs["text"]))
             counts = np.maximum(-(-np.diff(bounds) // block_bytes), 1)
             doc, place = np.repeat(np.arange(len(docs)), counts), ranges(0, counts)
             origin = {name: docs[name].take(doc) for name in KEY}
-            origin |= {"repeats": np.ones_like(doc), "blocks": counts[doc], "place": place}
+            origin |= {"repeats": repeats[doc], "blocks": counts[doc], "place": place}
             cuts = np.append(bounds[doc] + place * block_bytes, len(data))
             yield pa.record_batch(origin | {"block": byte_strings(data, cuts)})
 
