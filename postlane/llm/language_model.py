@@ -8,6 +8,7 @@ A text is scored as its words and then its end, so a null or empty text is one t
 own, in training too. Without any training text all tokens are unknown and every score is 0.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -16,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlane.folders import Folder
@@ -40,6 +41,7 @@ from postlane.scratch import Store, materialise, new_folder, working_tables
 COSTS_PER_DECADE = 256
 
 _COSTS = ("cost", "fallback_cost", "backoff_cost")
+_WORDS, _NOTE = "words", "model.json"
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,14 @@ class LanguageModel:
     vocabulary: Vocabulary
     shards: Shards
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``fit_and_score`` kept at a path."""
+        folder = Folder(spark, path)
+        note = json.loads(folder.read_note(_NOTE))
+        vocabulary = Vocabulary(spark.read.parquet(folder.path_of(_WORDS)), note["tokens"], note["words"])
+        return cls(vocabulary, Shards(folder.path, note["shards"], note["order"]))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Scores further texts, with the columns that ``fit_and_score`` gives."""
         with working_tables() as store:
@@ -97,14 +107,17 @@ class LanguageModel:
 
 
 def fit_and_score(
-    docs: DataFrame, is_training: Column, smoothing: Smoothing = Smoothing()
+    docs: DataFrame, is_training: Column, smoothing: Smoothing = Smoothing(), path: str | None = None
 ) -> tuple[LanguageModel, DataFrame]:
     """Learns a model from all rows for which ``is_training`` holds, and scores every row with it.
 
     The scores have ``doc_id``, ``is_training``, ``n_tokens``, the ``n_known`` of them that training saw, and the
-    text's log10 probability by word frequencies alone, ``base_score``, and by the whole model, ``score``.
+    text's log10 probability by word frequencies alone, ``base_score``, and by the whole model, ``score``. The model
+    lies in scratch space, unless it is given an unused ``path`` in shared storage at which to keep it.
     """
-    folder = Folder(docs.sparkSession, new_folder(docs.sparkSession))
+    folder = Folder(docs.sparkSession, path or new_folder(docs.sparkSession))
+    if folder.names():
+        raise FileExistsError(f"{folder.path} is not empty")
     folder.make(".")
     with working_tables() as keep:
         with working_tables() as store:
@@ -116,6 +129,10 @@ def fit_and_score(
             levels = _levels(corpus, vocabulary, shards, smoothing, store)
             nodes = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), levels)
             store(nodes.groupBy("shard").applyInArrow(lambda table: _write_trie(table, shards), "shard bigint"))
+        if path:
+            vocabulary.words.write.parquet(folder.path_of(_WORDS))
+            sizes = {"tokens": vocabulary.tokens, "words": vocabulary.size}
+            folder.write_note(_NOTE, json.dumps(sizes | {"shards": shards.count, "order": shards.order}))
         return LanguageModel(vocabulary, shards), materialise(_scores(corpus, shards))
 
 

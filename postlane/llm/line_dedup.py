@@ -19,7 +19,7 @@ from postlane.buckets import Buckets
 from postlane.folders import Folder
 from postlane.functions.binding import let
 from postlane.llm.documents import KEY, WHITESPACE, join_by_key, keyed, lower_ascii
-from postlane.operators.skew import BROADCAST_ROWS, attach, shuffle_tasks
+from postlane.operators.skew import attach, shuffle_tasks
 from postlane.scratch import materialise, temporary_folder, working_tables
 
 _HASH = ("high", "low")
@@ -115,14 +115,13 @@ def line_hashes(docs: DataFrame, min_length: int = 1) -> DataFrame:
 def drop_lines(docs: DataFrame, lines: DataFrame, common: DataFrame) -> DataFrame:
     """Removes the lines with a ``common`` hash, given the stored ``line_hashes`` of the documents.
 
-    Returns ``doc_id``, the remaining ``text``, ``n_lines`` (before) and ``n_dropped`` for every row.
+    Returns ``doc_id``, the remaining ``text``, ``n_lines`` (before) and ``n_dropped`` for every row. Most documents
+    lose some line, so their places are never broadcast and the texts are shuffled once to meet them.
     """
     with working_tables() as store:
         marks = store(common.select(F.struct(*_HASH).alias("hash"), F.lit(True).alias("is_common")))
         marked = attach(lines.withColumn("hash", F.struct(*_HASH)), marks, "hash", [*KEY, "place"])
         dropped = materialise(marked.where("is_common").groupBy(*KEY).agg(F.collect_set("place").alias("places")))
-    if (dropped.agg(F.sum(F.size("places"))).first()[0] or 0) <= BROADCAST_ROWS:
-        dropped = F.broadcast(dropped)
     places = F.coalesce("places", F.array().cast("array<int>"))
 
     def cleaned(all_lines: Column) -> Column:

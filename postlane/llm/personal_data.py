@@ -5,8 +5,8 @@ seeds. The words around every *mention*, which is anything that looks like an id
 Confidence then flows through the graph of patterns and values: a pattern is trusted if most of its values are, and
 a value if a trusted pattern has it. Trusted patterns reveal identifiers that have none of the known forms.
 
-Only DataFrame functions are used, and texts are read once and never shuffled. Offsets count code points from 0, and
-ends are exclusive. A null or empty text has no spans. Copies of a text add no evidence.
+Only DataFrame functions are used, and finding reads texts once without shuffling them. Offsets count code points from
+0, and ends are exclusive. A null or empty text has no spans. Copies of a text add no evidence.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlane.functions.binding import let
-from postlane.llm.documents import KEY, join_by_key, keyed
+from postlane.llm.documents import KEY, join_by_key, keyed, wrapped
 from postlane.operators.skew import attach
 from postlane.scratch import Store, materialise, working_tables
 
@@ -81,6 +81,24 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     return rows.select(*KEY, F.transform(ordered, named).alias("spans"))
 
 
+def mask_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows, with all their columns, in which each span of ``find_personal_data`` is replaced by its ``[kind]``.
+
+    Spans that overlap become one, under the kind of the first. A null text stays null.
+    """
+    text = F.col("row.text")
+
+    def cover(done: Column, span: Column) -> Column:
+        marked = F.concat(F.substr(text, done.end + 1, span.start - done.end), F.lit("["), span.kind, F.lit("]"))
+        grown = F.when(span.start >= done.end, F.concat(done.text, marked)).otherwise(done.text)
+        return F.struct(grown.alias("text"), F.greatest(done.end, span.end).alias("end"))
+
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    masked = F.aggregate("spans", nothing, cover, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
+    rows = join_by_key(wrapped(docs), found.where(F.size("spans") > 0).distinct(), "left")
+    return rows.select(F.col("row").withField("text", F.coalesce(masked, text)).alias("row")).select("row.*")
+
+
 def _trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap, store: Store) -> DataFrame:
     """Each trusted ``pattern`` with its ``confidence``. Beliefs only rise, so a trusted pattern stays so."""
     edges = store(mentions.select("pattern", "value", "is_seed").distinct())

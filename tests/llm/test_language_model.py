@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlane.llm import language_model
-from postlane.llm.language_model import COSTS_PER_DECADE, Smoothing, fit_and_score
+from postlane.llm.language_model import COSTS_PER_DECADE, LanguageModel, Smoothing, fit_and_score
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.samples import bag, records
 
@@ -48,20 +48,21 @@ class PlainModel:
 @pytest.mark.parametrize(
     "smoothing", [Smoothing(tokens_per_shard=9_000), Smoothing(order=4, discount=0.75)], ids=["many shards", "4-grams"]
 )
-def test_scores_are_those_of_the_plain_model_up_to_quantisation(spark, smoothing):
+def test_scores_are_those_of_the_plain_model_up_to_quantisation(spark, work, smoothing):
     chance = random.Random(0)
     rows = [(number, prose(chance, chance.randrange(40), 300)) for number in range(300)] + odd_rows()
     plain = PlainModel([text for doc_id, text in rows if doc_id is not None and doc_id < 200], smoothing)
     for context in [("",), ("", plain.words[0]), ("unseen", plain.words[1])]:
         assert sum(plain.probability((*context, word)) for word in [*plain.words, "unseen"]) == pytest.approx(1)
 
-    model, scores = fit_and_score(documents(spark, rows), F.col("doc_id") < 200, smoothing)
+    model, scores = fit_and_score(documents(spark, rows), F.col("doc_id") < 200, smoothing, work.path("model"))
     texts, scored = {(doc_id, len(words_of(text)) + 1): text for doc_id, text in rows}, records(scores)
     assert len(scored) == len(rows) and model.vocabulary.tokens == plain.seen[()]
     for row in scored:
         plain.check(row, texts[row["doc_id"], row["n_tokens"]])
     further = f"{rows[3][1]} unseen {rows[4][1]}"
-    plain.check(records(model.score(documents(spark, [(0, further)])))[0], further)
+    kept = LanguageModel.open(spark, work.path("model"))
+    plain.check(records(kept.score(documents(spark, [(0, further)])))[0], further)
 
 
 def test_without_training_texts_every_token_is_unknown(spark):

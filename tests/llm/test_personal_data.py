@@ -4,10 +4,10 @@ import random
 import re
 from collections import Counter
 
-from postlane.llm.personal_data import DISCOVERED, Bootstrap, find_personal_data
+from postlane.llm.personal_data import DISCOVERED, Bootstrap, find_personal_data, mask_spans
 from postlane.operators import skew
 from tests.llm.corpus import documents, odd_rows
-from tests.samples import records
+from tests.samples import bag, records
 
 
 def passes_luhn(digits):
@@ -54,6 +54,13 @@ def test_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark):
     assert {row["doc_id"]: spans_of(row, False) for row in found if row["spans"]} == {4: (("email", 0, 300_003),)}
 
 
+def test_masking_replaces_overlapping_spans_once_and_keeps_everything_else(spark):
+    masked = {"🌿 a@b.example or +4111 1111 1117!": "🌿 [email] or [phone]!", "10.0.0.1": "[ip]", "": "", None: None}
+    docs = documents(spark, [*enumerate(masked), (None, "10.0.0.1")] * 2)
+    result = mask_spans(docs, find_personal_data(docs, Bootstrap(rounds=1)))
+    assert bag(result) == bag([row | {"text": masked[row["text"]]} for row in records(docs)])
+
+
 def test_trust_spreads_from_seeds_to_patterns_to_values_to_further_patterns(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     local = [f"(555) 010-02{number:02d}" for number in range(12)]
