@@ -9,6 +9,7 @@ The rule is stated in SQL, so that a view in the catalog can apply it as well.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,15 @@ WRITE = "_write"
 Orders = Sequence[Sequence[str]]
 
 
+@dataclass(frozen=True)
+class Base:
+    """Stored rows as an SQL relation, with the columns that they may fill. If in ``buckets``, they are not shuffled."""
+
+    relation: str
+    filled: Sequence[str]
+    buckets: int
+
+
 def upserted(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changes of one write, and the stored rows whose key is not among them."""
     return changes.unionByName(stored.join(changes, list(key), "anti"), allowMissingColumns=True)
@@ -29,24 +39,24 @@ def latest_changes_sql(changes: str, columns: Sequence[str], key: Sequence[str],
     return f"SELECT {_listed(columns)} FROM ({_standing_sql(changes, key, orders)})"
 
 
-def upserted_sql(
-    base: str, changes: str, columns: Sequence[str], key: Sequence[str], orders: Orders, buckets: int
-) -> str:
-    """The rows that stand once the changes are applied to a base. One that lies in ``buckets`` is not shuffled."""
-    dealt = f"(SELECT /*+ REPARTITION({buckets}, {_listed(key)}) */ * FROM {changes})" if buckets else changes
+def upserted_sql(base: Base, changes: str, columns: Sequence[str], key: Sequence[str], orders: Orders) -> str:
+    """The rows that stand once the changes are applied to a base."""
+    if base.buckets:
+        changes = f"(SELECT /*+ REPARTITION({base.buckets}, {_listed(key)}) */ * FROM {changes})"
+    standing = f"({_standing_sql(changes, key, orders)})"
     same_key = " AND ".join(f"old.`{name}` = new.`{name}`" for name in key)
     is_outdated = " OR ".join(
         f"{_order_of(orders, 'old.')} = {number} AND new._order = {number} "
         f"AND struct({_listed(order, 'old.')}) > struct({_listed(order, 'new.')})"
         for number, order in enumerate(orders)
+        if order[0] in base.filled
     )
-    unless_outdated = f"ANTI JOIN {base} old ON {same_key} AND ({is_outdated})" if orders else ""
-    standing = _standing_sql(dealt, key, orders)
-    replacing = f"({standing}) new ON NOT ({is_outdated}) AND" if orders else f"{dealt} new ON"
-    return f"""
-        SELECT {_listed(columns)} FROM ({standing}) new {unless_outdated}
-        UNION ALL
-        SELECT {_listed(columns)} FROM {base} old ANTI JOIN {replacing} {same_key}"""
+    if is_outdated:
+        new_rows = f"{standing} new ANTI JOIN {base.relation} old ON {same_key} AND ({is_outdated})"
+        old_rows = f"{base.relation} old ANTI JOIN {standing} new ON {same_key} AND NOT ({is_outdated})"
+    else:
+        new_rows, old_rows = standing, f"{base.relation} old ANTI JOIN {changes} new ON {same_key}"
+    return f"SELECT {_listed(columns)} FROM {new_rows} UNION ALL SELECT {_listed(columns)} FROM {old_rows}"
 
 
 def _standing_sql(changes: str, key: Sequence[str], orders: Orders) -> str:

@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting where each column was written costs several calls into the JVM, which a stream pays per increment.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets a merge join trust that the library's buckets are sorted, instead of sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # What streams remember grows with the number of posts, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -163,7 +163,7 @@ class Table(AppendSink):
     def _in_buckets(self, rows: Rows, key: Sequence[str]) -> Part:
         buckets, folder = Buckets(tuple(key), shuffle_tasks(self.spark)), self._folder.reserve(_PARTS)
         buckets.write(buckets.deal(rows.read() if isinstance(rows, Draft) else rows), self._folder.path_of(folder))
-        return Part(folder, buckets.count)
+        return Part(folder, buckets.count, columns=rows.schema.names)
 
     def _name_of(self, draft: Draft) -> str:
         return draft.path.removeprefix(f"{self.path}/")

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql.types import StructType
 
 from postlane.folders import Folder
-from postlane.operators.merge import upserted_sql
+from postlane.operators.merge import Base, upserted_sql
 from postlane.sources.sinks import Load
 
 
@@ -21,6 +21,8 @@ class Part:
     buckets: int = 0
     # The order in which it was upserted, if any.
     newest_by: list[str] = field(default_factory=list)
+    # The columns that it was written with, if it lies in buckets.
+    columns: list[str] = field(default_factory=list)
     day: str | None = None
 
 
@@ -57,7 +59,8 @@ class Version:
 
     def rows_sql(self, base: str, changes: str) -> str:
         """The rows of a keyed table, given SQL relations for its first part and for the later ones."""
-        return upserted_sql(base, changes, self.schema.names, self.key, self.orders, self.parts[0].buckets)
+        stored = Base(base, self.parts[0].columns or self.schema.names, self.parts[0].buckets)
+        return upserted_sql(stored, changes, self.schema.names, self.key, self.orders)
 
     def has(self, *loads: Load) -> bool:
         """Whether some loads are named and all of them are stored."""
