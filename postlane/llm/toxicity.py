@@ -71,14 +71,15 @@ def fit_toxicity(
     max_confirmed: int = 10_000,
     max_unlabelled: int = 30_000,
     max_cues: int = 20_000,
+    max_sightings: int = 1_000_000,
     steps: int = 400,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learns from the ``doc_id``s that are ``confirmed`` as toxic, given the ``prior`` share of toxic documents.
 
     The fit uses samples of at most ``max_confirmed`` of those and ``max_unlabelled`` of all documents. Spark picks
-    the ``max_cues`` most significant cues, and only their sightings are gathered. If no confirmed document is
-    found, all scores are close to 0.
+    the most significant cues, up to ``max_cues`` with ``max_sightings`` in the samples, and only those sightings are
+    gathered. If no confirmed document is found, all scores are close to 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must lie between 0 and 1, but is {prior}")
@@ -89,8 +90,9 @@ def fit_toxicity(
         is_confirmed = examples["label"].to_numpy()
         if not is_confirmed.any():
             return ToxicityModel(HashSet(np.empty(0, np.uint64)), np.empty(0), -20.0)
-        cues = _pick_cues(sample, float(is_confirmed.sum() / (~is_confirmed).sum()), max_cues)
-        entries = sample.mapInArrow(partial(_sight, cues=cues), "lot bigint, cue bigint, value double").toArrow()
+        best = _best_terms(sample, float(is_confirmed.sum() / (~is_confirmed).sum()), prior).limit(max_cues).toArrow()
+        cues = HashSet(best["term"].to_numpy().view(np.uint64)[np.cumsum(best["texts"].to_numpy()) <= max_sightings])
+        entries = sample.mapInArrow(partial(_sight, cues=cues), "lot bigint, cue int, value float").toArrow()
 
     entries = entries.sort_by([("lot", "ascending"), ("cue", "ascending")])
     text = np.searchsorted(examples["lot"].to_numpy(), entries["lot"].to_numpy())
@@ -123,7 +125,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score("text") < threshold)
 
 
-def _pick_cues(sample: DataFrame, confirmed_per_unlabelled: float, max_cues: int) -> HashSet:
+def _best_terms(sample: DataFrame, confirmed_per_unlabelled: float, prior: float) -> DataFrame:
+    """Each ``term`` that at least doubles the odds of a text being toxic, with its ``texts``, by significance."""
     counts = sample.mapInArrow(_count_terms, "term bigint, confirmed bigint, unlabelled bigint")
     terms = counts.groupBy("term").agg(F.sum("confirmed").alias("seen"), F.sum("unlabelled").alias("usual"))
     seen, usual = F.col("seen"), F.col("usual")
@@ -132,10 +135,10 @@ def _pick_cues(sample: DataFrame, confirmed_per_unlabelled: float, max_cues: int
     def surprise(count: Column, part: float) -> Column:
         return F.when(count > 0, 2 * count * F.log(count / ((seen + usual) * part))).otherwise(0.0)
 
-    excessive = terms.where(seen > usual * confirmed_per_unlabelled)
+    excessive = terms.where(seen * (1 + prior) > 2 * usual * confirmed_per_unlabelled)
     rated = excessive.withColumn("significance", surprise(seen, share) + surprise(usual, 1 - share))
-    best = rated.where(F.col("significance") >= _SIGNIFICANCE).orderBy(F.desc("significance"), "term").limit(max_cues)
-    return HashSet(best.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+    best = rated.where(F.col("significance") >= _SIGNIFICANCE).withColumn("texts", seen + usual)
+    return best.orderBy(F.desc("significance"), "term")
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -167,4 +170,5 @@ def _sight(batches: Iterator[pa.RecordBatch], cues: HashSet) -> Iterator[pa.Reco
     for batch in batches:
         for piece in slices(batch["text"]):
             seen = Sightings.of(batch["text"][piece], cues)
-            yield pa.record_batch({"lot": batch["lot"][piece].take(seen.text), "cue": seen.cue, "value": seen.value})
+            columns = [batch["lot"][piece].take(seen.text), seen.cue.astype(np.int32), seen.value.astype(np.float32)]
+            yield pa.record_batch(columns, ["lot", "cue", "value"])
