@@ -69,19 +69,18 @@ def fit_quality(
     with stored(described.where(F.col("passages") <= max_passages)) as bags:
         sizes = bags.select("lot", "passages").toArrow().sort_by("lot")
         fitting = sizes["lot"].to_numpy()[np.cumsum(sizes["passages"].to_numpy()) <= max_passages]
-        sample = bags.where(F.col("lot") <= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow().sort_by("lot")
+        sample = bags.where(F.col("lot") <= int(fitting[-1]) if len(fitting) else F.lit(False)).toArrow()
 
     random = np.random.default_rng(seed)
     weights = initial_weights(random)
-    if len(sample):
-        features = bytes_of(sample["features"].combine_chunks())[0].view(np.float16).reshape(-1, FEATURES)
-        passages, targets = sample["passages"].to_numpy(), sample["label"].to_numpy().astype(np.float32)
-        firsts, optimiser = bounds_of(passages), Adam(weights, _RATE)
-        for _ in range(steps):
-            chosen = random.integers(len(sample), size=_BAGS_PER_STEP)
-            rows = features[ranges(firsts[chosen], passages[chosen])].astype(np.float32)
-            gradients = Pooling(weights, rows, bounds_of(passages[chosen])).gradients(targets[chosen])
-            optimiser.step({name: gradient + _DECAY * weights[name] for name, gradient in gradients.items()})
+    order, optimiser = np.argsort(sample["lot"].to_numpy()), Adam(weights, _RATE)
+    packed = [np.frombuffer(features.as_buffer(), np.float16) for features in sample["features"]]
+    passages, targets = sample["passages"].to_numpy(), sample["label"].to_numpy().astype(np.float32)
+    for _ in range(steps if len(sample) else 0):
+        chosen = random.choice(order, _BAGS_PER_STEP)
+        features = np.concatenate([packed[bag] for bag in chosen], dtype=np.float32).reshape(-1, FEATURES)
+        gradients = Pooling(weights, features, bounds_of(passages[chosen])).gradients(targets[chosen])
+        optimiser.step({name: gradient + _DECAY * weights[name] for name, gradient in gradients.items()})
     return QualityModel(weights)
 
 
