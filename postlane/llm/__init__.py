@@ -13,5 +13,5 @@ from pyspark import cloudpickle
 
 import postlane
 
-# Tasks carry the code that they run, so executors need only numpy and pyarrow and not this package.
+# Tasks carry the code that they run, so executors need numpy, pandas and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(postlane)
