@@ -132,7 +132,8 @@ def drop_lines(docs: DataFrame, lines: DataFrame, common: DataFrame) -> DataFram
             F.size(places).cast("bigint").alias("n_dropped"),
         )
 
-    rows = join_by_key(keyed(docs), dropped, "left")
+    # The places compress so well that Spark, going by their files, would broadcast twenty times its threshold.
+    rows = join_by_key(keyed(docs), dropped.hint("shuffle_hash"), "left")
     return rows.select("doc_id", F.inline(F.array(let(F.split("text", "\n"), cleaned))))
 
 
