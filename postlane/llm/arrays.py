@@ -55,6 +55,19 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return portions(pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + 16, limit)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Puts small batches together, into tables of at most ``limit`` rows plus their last batch."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= limit:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts or byte strings without nulls, and their bounds."""
     values = values.cast(pa.large_binary())

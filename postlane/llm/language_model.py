@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlane.folders import Folder
-from postlane.llm.arrays import bounds_of, narrowed, owners_of, run_bounds, run_starts, scramble, slices
+from postlane.llm.arrays import bounds_of, gathered, narrowed, owners_of, run_bounds, run_starts, scramble, slices
 from postlane.llm.elias_fano import Trie
 from postlane.llm.packets import by_destination, pack, unpack
 from postlane.llm.word_ids import (
@@ -42,6 +42,7 @@ COSTS_PER_DECADE = 256
 
 _COSTS = ("cost", "fallback_cost", "backoff_cost")
 _WORDS, _NOTE = "words", "model.json"
+_NODES_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -126,8 +127,7 @@ def fit_and_score(
             corpus = keep(with_word_ids(blocks, vocabulary))
         shards = Shards(folder.path, vocabulary.tokens // smoothing.tokens_per_shard + 1, smoothing.order)
         with working_tables() as store:
-            levels = _levels(corpus, vocabulary, shards, smoothing, store)
-            nodes = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), levels)
+            nodes = reduce(DataFrame.union, _levels(corpus, vocabulary, shards, smoothing, store))
             store(nodes.groupBy("shard").applyInArrow(lambda table: _write_trie(table, shards), "shard bigint"))
         if path:
             vocabulary.words.write.parquet(folder.path_of(_WORDS))
@@ -182,10 +182,10 @@ def _cost(probability: Column) -> Column:
 
 
 def _nodes(level: DataFrame, order: int, shards: Shards) -> DataFrame:
-    """Deals a level to the shards. A word goes to every shard that can hold n-grams which start with it."""
+    """A level in packets for the shards. A word goes to every shard that can hold n-grams which start with it."""
     spread = shards.spread(F.col("word_0"))
     turn = F.explode(F.sequence(F.lit(0), spread - 1)) if order == 1 else F.col("word_1") % spread
-    return level.withColumn("turn", turn).select(
+    nodes = level.withColumn("turn", turn).select(
         shards.nth(F.col("word_0"), F.col("turn")).alias("shard"),
         *_words(order),
         _cost(F.col("probability")).alias("cost"),
@@ -193,17 +193,24 @@ def _nodes(level: DataFrame, order: int, shards: Shards) -> DataFrame:
         _cost(F.col("backoff")).alias("backoff_cost"),
     )
 
+    def pack_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches, _NODES_AT_ONCE):
+            rows, bounds, destinations = by_destination(table["shard"].to_numpy())
+            records = np.column_stack([table[name].to_numpy()[rows] for name in (*_words(order), *_COSTS)])
+            orders = np.full(len(destinations), order)
+            yield pa.record_batch({"shard": destinations, "order": orders, "packet": pack(records, bounds)})
 
-def _write_trie(nodes: pa.Table, shards: Shards) -> pa.Table:
-    orders = sum(nodes[word].is_valid().to_numpy().astype(np.int8) for word in _words(shards.order))
-    levels = [(order, nodes.filter(orders == order)) for order in range(1, shards.order + 1)]
-    trie = Trie.of([(_matrix(level, _words(order)), _matrix(level, _COSTS)) for order, level in levels])
-    trie.save(shards.file(nodes["shard"][0].as_py()))
-    return nodes.select(["shard"])[:1]
+    return nodes.mapInArrow(pack_nodes, "shard bigint, order bigint, packet binary")
 
 
-def _matrix(table: pa.Table, columns: list[str] | tuple[str, ...]) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in columns]).astype(np.int64, copy=False)
+def _write_trie(nodes: pa.Table, shards: Shards) -> pa.Table:
+    def level(order: int) -> tuple[np.ndarray, np.ndarray]:
+        packets = nodes["packet"].filter(nodes["order"].to_numpy() == order).combine_chunks()
+        records, _ = unpack(packets, order + len(_COSTS))
+        return records[:, :order], records[:, order:]
+
+    Trie.of([level(order) for order in range(1, shards.order + 1)]).save(shards.file(nodes["shard"][0].as_py()))
+    return nodes.select(["shard"])[:1]
 
 
 def _windows(tokens: np.ndarray, order: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 Tokens are the words between white space, with A to Z lower-cased, and one *boundary* for each text. Each block of
 texts lists its distinct words once. Only these lists are counted and joined with the vocabulary, so even the most
-frequent word costs one row per block.
+frequent word costs one entry per block. Words meet in hash bins, and a block sends one row to each bin.
 """
 
 from collections.abc import Iterator
@@ -17,20 +17,22 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlane.llm.arrays import bounds_of, lists, slices
-from postlane.llm.packets import pack, unpack
+from postlane.llm.arrays import bounds_of, bytes_of, lists, slices
+from postlane.llm.packets import by_destination, pack, unpack
 from postlane.llm.words import NOT_WHITESPACE, Words
 from postlane.operators.ordering import numbered
+from postlane.scratch import stored
 
 UNKNOWN, BOUNDARY = 0, 1
 BLOCK_BYTES = 8 << 20
+WORDS_PER_BIN = 1 << 18
 
 _BLOCK = "block bigint, doc_id array<bigint>, is_training array<boolean>, n_tokens array<bigint>, tokens binary"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A table of each ``word`` with its ``count`` and ``id``, and its numbers of tokens and of words.
+    """A table of each ``word`` with its ``hash``, ``count`` and ``id``, and its numbers of tokens and of words.
 
     The boundary is the empty word. After it, ids rise as counts fall.
     """
@@ -46,41 +48,44 @@ class Vocabulary:
 
 
 def split_into_blocks(docs: DataFrame, is_training: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """A row for each block of texts, whose ``tokens`` point into its own list of ``words``.
+    """A row for each block of texts, whose ``tokens`` point into its own list of ``n_words`` ``words``.
 
     ``counts`` says how often each word stands in the training texts; a null for ``is_training`` means no.
     """
     marked = docs.select(F.col("doc_id").cast("bigint"), is_training.eqNullSafe(True).alias("is_training"), "text")
-    return marked.mapInArrow(partial(_split, limit=block_bytes), f"{_BLOCK}, words array<binary>, counts array<bigint>")
+    columns = f"{_BLOCK}, n_words bigint, words binary, counts binary"
+    return marked.mapInArrow(partial(_split, limit=block_bytes), columns)
 
 
 def vocabulary_of(blocks: DataFrame) -> Vocabulary:
     """The words of the training texts in stored ``split_into_blocks``."""
-    seen = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
-    counts = seen.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
-    words = numbered(counts, [F.length("word") > 0, F.desc("count"), "word"]).withColumnRenamed("sort_position", "id")
+    seen = _dealt_words(blocks, _bins_for(blocks)).select("bin", "words", "counts")
+    with stored(seen.groupBy("bin").applyInArrow(_count_words, "word binary, hash bigint, count bigint")) as counts:
+        words = numbered(counts, [F.length("word") > 0, F.desc("count"), "word"])
     tokens, size = words.agg(F.sum("count"), F.count("*")).first()
-    return Vocabulary(words, tokens or 0, size)
+    return Vocabulary(words.withColumnRenamed("sort_position", "id"), tokens or 0, size)
 
 
 def with_word_ids(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Stored blocks with ids as their ``tokens``, and each text's ``n_known`` tokens and add-one ``base_score``."""
-    asked = blocks.select("block", F.posexplode("words").alias("slot", "word"))
-    answers = asked.join(vocabulary.words, "word").select(F.col("block").alias("asker"), "slot", "id", "count")
+    bins = _bins_for(blocks, vocabulary.size)
+    asked = _dealt_words(blocks, bins).drop("counts").groupBy("bin")
+    known = vocabulary.words.select((F.col("hash") % bins).alias("bin"), "word", "id", "count").groupBy("bin")
+    answers = asked.cogroup(known).applyInArrow(_look_up, "asker bigint, packet binary")
     smoothed_tokens = vocabulary.smoothed_tokens
 
-    def translate(block: pa.Table, known: pa.Table) -> pa.Table:
+    def translate(block: pa.Table, packets: pa.Table) -> pa.Table:
         slots, lengths = tokens_of(block), per_text(block, "n_tokens")
         ids, counts = np.full(slots.max() + 1, UNKNOWN), np.zeros(slots.max() + 1)
-        answered = known["slot"].to_numpy()
-        ids[answered], counts[answered] = known["id"].to_numpy(), known["count"].to_numpy()
+        answered, *found = unpack(packets["packet"].combine_chunks(), 3)[0].T
+        ids[answered], counts[answered] = found
         tokens, firsts = ids[slots], bounds_of(lengths)[:-1]
         n_known = np.add.reduceat(tokens != UNKNOWN, firsts, dtype=np.int64)
         base_scores = np.add.reduceat(np.log10((counts + 1) / smoothed_tokens)[slots], firsts)
         columns = {name: block[name] for name in block.column_names} | {"tokens": _packet(tokens)}
         return pa.table(columns | {"n_known": _one_list(n_known), "base_score": _one_list(base_scores)})
 
-    pairs = blocks.drop("words", "counts").groupBy("block").cogroup(answers.groupBy("asker"))
+    pairs = blocks.drop("n_words", "words", "counts").groupBy("block").cogroup(answers.groupBy("asker"))
     return pairs.applyInArrow(translate, f"{_BLOCK}, n_known array<bigint>, base_score array<double>")
 
 
@@ -90,7 +95,7 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def tokens_of(block: pa.Table) -> np.ndarray:
     """The tokens of a block. Each text has its boundary in front, where it also ends the text before."""
-    return unpack(block["tokens"].combine_chunks(), 1)[0].ravel()
+    return _numbers(block["tokens"])
 
 
 def per_text(block: pa.Table, column: str) -> np.ndarray:
@@ -113,12 +118,70 @@ def _split(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordB
                 "is_training": _one_list(docs["is_training"]),
                 "n_tokens": _one_list(lengths + 1),
                 "tokens": _packet(slots),
-                "words": _one_list(encoded.dictionary),
-                "counts": _one_list(np.bincount(slots[is_training], minlength=len(encoded.dictionary))),
+                "n_words": pa.array([len(encoded.dictionary)]),
+                "words": pc.binary_join(_one_list(encoded.dictionary), b" "),
+                "counts": _packet(np.bincount(slots[is_training], minlength=len(encoded.dictionary))),
             }
             yield pa.record_batch(block)
 
 
+def _bins_for(blocks: DataFrame, known_words: int = 0) -> int:
+    """Enough bins to hold the blocks' lists and the known words, which bounds the memory of a task."""
+    return ((blocks.agg(F.sum("n_words")).first()[0] or 0) + known_words) // WORDS_PER_BIN + 1
+
+
+def _dealt_words(blocks: DataFrame, bins: int) -> DataFrame:
+    """For each ``bin`` and block, the ``asker``: its ``words`` in that bin with their ``slots`` and ``counts``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_block(batches):
+            words = _spellings(block["words"])
+            slots, bounds, destinations = by_destination(_hashes(words) % bins)
+            dealt = {
+                "bin": destinations,
+                "asker": np.full(len(destinations), block["block"][0].as_py()),
+                "words": pc.binary_join(lists(words.take(slots), bounds), b" "),
+                "slots": pack(slots[:, None], bounds),
+                "counts": pack(_numbers(block["counts"])[slots, None], bounds),
+            }
+            yield pa.record_batch(dealt)
+
+    columns = "bin bigint, asker bigint, words binary, slots binary, counts binary"
+    return blocks.select("block", "words", "counts").mapInArrow(deal, columns)
+
+
+def _count_words(seen: pa.Table) -> pa.Table:
+    encoded = pc.dictionary_encode(_spellings(seen["words"]))
+    totals = np.zeros(len(encoded.dictionary), np.int64)
+    np.add.at(totals, encoded.indices.to_numpy(), _numbers(seen["counts"]))
+    counted = pa.table({"word": encoded.dictionary, "hash": _hashes(encoded.dictionary), "count": totals})
+    return counted.filter(totals > 0)
+
+
+def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Answers each list with a packet of the slot, the id and the count of its known words."""
+    places = pc.index_in(_spellings(asked["words"]), known["word"].combine_chunks()).fill_null(-1).to_numpy()
+    slots, bounds = unpack(asked["slots"].combine_chunks(), 1)
+    found = np.flatnonzero(places >= 0)
+    answers = np.column_stack([slots[found], *(known[name].to_numpy()[places[found]] for name in ("id", "count"))])
+    return pa.table({"asker": asked["asker"], "packet": pack(answers, np.searchsorted(found, bounds))})
+
+
+def _spellings(joined: pa.ChunkedArray) -> pa.Array:
+    return pc.split_pattern(joined.combine_chunks(), b" ").flatten()
+
+
+def _hashes(spellings: pa.Array) -> np.ndarray:
+    """Hashes of 32 bits. They only choose a word's bin, in which it is compared by its spelling."""
+    data, bounds = bytes_of(spellings)
+    words = Words(np.pad(data, (0, 8)), bounds[:-1], np.diff(bounds), np.array([0, len(spellings)]))
+    return (words.hashes() >> np.uint64(32)).view(np.int64)
+
+
+def _numbers(packets: pa.ChunkedArray) -> np.ndarray:
+    return unpack(packets.combine_chunks(), 1)[0].ravel()
+
+
 def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
     return lists(values, np.array([0, len(values)]))
 

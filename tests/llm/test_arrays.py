@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from postlane.llm.arrays import gathered
 from postlane.llm.elias_fano import PackedNumbers, RisingNumbers, Trie
 from postlane.llm.hash_set import HashSet
 from postlane.llm.packets import pack, unpack
@@ -32,6 +33,12 @@ def test_words_are_those_of_the_pattern_and_hash_alike_only_if_equal(alphabet, w
     assert len(set(spelled)) == len(set(hashes)) == len(set(zip(spelled, hashes)))
 
 
+def test_small_batches_are_gathered_up_to_the_limit():
+    batches = [pa.record_batch({"size": np.full(size, size)}) for size in (2, 0, 3, 9, 1, 0)]
+    assert [table["size"].to_pylist() for table in gathered(iter(batches), 4)] == [[2, 2, 3, 3, 3], [9] * 9, [1]]
+    assert list(gathered(iter(batches[1:2]), 4)) == []
+
+
 def test_packets_come_back_as_they_were_sent():
     records = np.array([[0, 127], [128, 2**63 - 1], *([2**bits - 1, 2**bits] for bits in range(63))])
     packets = pack(records, np.array([0, 0, 2, 65]))

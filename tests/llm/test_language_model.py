@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlane.llm import language_model
+from postlane.llm import language_model, word_ids
 from postlane.llm.language_model import COSTS_PER_DECADE, LanguageModel, Smoothing, fit_and_score
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.samples import bag, records
@@ -65,6 +65,14 @@ def test_scores_are_those_of_the_plain_model_up_to_quantisation(spark, work, smo
     plain.check(records(kept.score(documents(spark, [(0, further)])))[0], further)
 
 
+def test_words_keep_their_counts_when_most_bins_lack_questions_or_known_words(spark, monkeypatch):
+    monkeypatch.setattr(word_ids, "WORDS_PER_BIN", 1)
+    training, further = prose(random.Random(0), 400), f"unseen {prose(random.Random(0), 5)} \x00 🌿"
+    model, _ = fit_and_score(documents(spark, [(0, training)]), F.lit(True), Smoothing(order=2))
+    (scored,) = records(model.score(documents(spark, [(1, further)])))
+    PlainModel([training], Smoothing(order=2)).check(scored, further)
+
+
 def test_without_training_texts_every_token_is_unknown(spark):
     _, scores = fit_and_score(documents(spark, [(1, "a b"), (2, None)]), F.lit(False), Smoothing(order=2))
     assert bag(scores) == {(1, False, 3, 0, 0, 0): 1, (2, False, 1, 0, 0, 0): 1}
