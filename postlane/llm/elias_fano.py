@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 
 from postlane.folders import arrow_location
-from postlane.llm.arrays import bounds_of, eight_bytes_at, run_bounds
+from postlane.llm.arrays import bounds_of, run_bounds
 
 
 @dataclass(frozen=True)
 class PackedNumbers:
-    """Numbers of ``width`` bits each, at most 56."""
+    """Numbers of ``width`` bits each, at most 63, which are read from whole 64-bit cells where they lie."""
 
     data: np.ndarray
     width: int
@@ -29,13 +29,21 @@ class PackedNumbers:
         width = int(values.max(initial=0)).bit_length() if width is None else width
         octets = values.astype("<u8").view(np.uint8).reshape(-1, 8)
         bits = np.unpackbits(octets, axis=1, count=width, bitorder="little")
-        return cls(np.append(np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8)), width)
+        return cls(np.append(_in_cells(bits), np.zeros(8, np.uint8)), width)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         if not self.width:
             return np.zeros(len(positions), np.int64)
-        bit = positions * self.width
-        return eight_bytes_at(self.data)[bit >> 3].view(np.int64) >> (bit & 7) & (1 << self.width) - 1
+        cells, bit = self.data.view("<u8"), positions * self.width
+        cell, offset = bit >> 6, (bit & 63).view(np.uint64)
+        both = cells.take(cell) >> offset | cells[1:].take(cell) << 64 - offset
+        return both.view(np.int64) & (1 << self.width) - 1
+
+
+def _in_cells(bits: np.ndarray) -> np.ndarray:
+    """The bits as a multiple of eight bytes, which also keeps whatever follows them in a file aligned."""
+    data = np.packbits(bits, bitorder="little")
+    return np.pad(data, (0, -len(data) % 8))
 
 
 @dataclass(frozen=True)
@@ -50,7 +58,7 @@ class RisingNumbers:
         width = max(int(values[-1] // len(values)).bit_length() - 1, 0)
         bits = np.zeros(len(values) + (values[-1] >> width) + 2, bool)
         bits[(values >> width) + np.arange(len(values))] = True
-        return cls(PackedNumbers.of(values, width), PackedNumbers(np.packbits(bits, bitorder="little"), 1))
+        return cls(PackedNumbers.of(values, width), PackedNumbers(_in_cells(bits), 1))
 
     @cached_property
     def _directories(self) -> tuple[np.ndarray, np.ndarray]:

@@ -43,6 +43,8 @@ COSTS_PER_DECADE = 256
 _COSTS = ("cost", "fallback_cost", "backoff_cost")
 _WORDS, _NOTE = "words", "model.json"
 _NODES_AT_ONCE = 1 << 17
+# So few questions are answered at a time that the steps of their search stay in the processor's cache.
+_QUESTION_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -294,7 +296,7 @@ def _answer(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.Re
     for batch in batches:
         for start, stop in pairwise(run_bounds(batch["shard"].to_numpy()).tolist()):
             trie, questions = Trie.open(shards.file(batch["shard"][start].as_py())), batch[start:stop]
-            for piece in slices(questions["packet"]):
+            for piece in slices(questions["packet"], _QUESTION_BYTES):
                 records, bounds = unpack(questions["packet"][piece], shards.order + 1)
                 costs = np.zeros(len(records), np.int64)
                 for rows, (cost, fallback_cost, backoff_cost) in trie.walk(records):

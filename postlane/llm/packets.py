@@ -10,6 +10,7 @@ import pyarrow as pa
 from postlane.llm.arrays import bounds_of, byte_strings, bytes_of, portions, run_bounds
 
 _RECORDS_AT_ONCE = 1 << 15
+_SHORT_NUMBER_BYTES = 4
 
 
 def pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -38,9 +39,15 @@ def _pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def unpack(packets: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The matrix and the bounds that ``pack`` was given."""
     data, byte_bounds = bytes_of(packets)
-    lasts = np.flatnonzero(data < 128)
-    values = data[lasts].astype(np.int64)
-    longer, back = np.flatnonzero(data[lasts - 1] > 127), 1
+    goes_on, digits = data > 127, (data & 127).astype(np.int32)
+    # Reading a short number at every byte is cheaper than picking out the bytes of each number.
+    short, reaches_back = digits.copy(), goes_on[:-1]
+    for back in range(1, _SHORT_NUMBER_BYTES):
+        short[back:] += digits[:-back] * reaches_back << 7 * back
+        reaches_back = reaches_back[1:] & goes_on[: -back - 1]
+    lasts, back = np.flatnonzero(~goes_on), _SHORT_NUMBER_BYTES
+    values = short.take(lasts).astype(np.int64)
+    longer = np.searchsorted(lasts, np.flatnonzero(reaches_back & ~goes_on[back:]) + back)
     while len(longer):
         at = lasts[longer] - back
         values[longer] += (data[at] & 127).astype(np.int64) << 7 * back
