@@ -4,8 +4,8 @@ It needs only documents that are confirmed as toxic, and the share of the corpus
 has reviewed stands in for the harmless class, and the risk is corrected for the toxic documents hidden in it.
 
 The features are *cues*: words and word stems that are clearly more frequent in the confirmed documents. A cue can
-only raise a score, so a text without any, such as a null or empty one, gets the lowest. Scoring reads whole texts
-and shuffles nothing.
+only raise a score, so a text without any, such as a null or empty one, gets the lowest. A text scores at least as
+high as its worst passage, so harmless padding hides nothing. Scoring reads whole texts and shuffles nothing.
 """
 
 from collections.abc import Iterator
@@ -17,18 +17,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlane.llm.arrays import owners_of, run_bounds, run_starts, scramble, slices
+from postlane.llm.arrays import owners_of, run_starts, scramble, slices
 from postlane.llm.hash_set import HashSet
 from postlane.llm.training import Adam, sample_texts, score_column, sigmoid
 from postlane.llm.words import LETTERS_AND_DIGITS, Words
 from postlane.scratch import stored
 
-_STEM_BYTES = (4, 6)
-# A cue's excess must reach this G statistic, which chance does about once in twenty thousand times.
-_SIGNIFICANCE = 15.0
+PASSAGE_WORDS = 300
+
+_STEM_BYTES = range(4, 9)
+# A cue's excess must reach this G statistic, which chance does about once in two thousand times.
+_SIGNIFICANCE = 10.83
 # A sighting counts for less in texts beyond about this many words, but not in full proportion to their length.
 _SHORT_TEXT, _DILUTION = 100, 0.75
 _RATE, _SPARSITY = 0.1, 2e-5
+# Weights are whole multiples of this, so their sums are exact and no score depends on the texts before it.
+_WEIGHT_UNIT = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -43,11 +47,10 @@ class Sightings:
     @classmethod
     def of(cls, texts: pa.Array, cues: HashSet) -> "Sightings":
         words = Words.of(texts, LETTERS_AND_DIGITS)
-        text, terms = _terms(words)
+        word, terms = _terms(words)
         found, cue = cues.find(terms)
-        cells, counts = np.unique(text[found] << 32 | cue, return_counts=True)
-        dilution = (1 + words.counts / _SHORT_TEXT) ** _DILUTION
-        return cls(len(texts), cells >> 32, cells & 0xFFFFFFFF, counts / dilution[cells >> 32])
+        cells, counts = np.unique(owners_of(words.bounds)[word[found]] << 32 | cue, return_counts=True)
+        return cls(len(texts), cells >> 32, cells & 0xFFFFFFFF, counts / _dilution(words.counts)[cells >> 32])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.text, self.value * weights[self.cue], self.count)
@@ -59,9 +62,19 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that each text is toxic."""
-        return score_column(lambda texts: sigmoid(Sightings.of(texts, self.cues).times(self.weights) + self.bias), text)
+    def score(self, text: Column | str, passage_words: int = PASSAGE_WORDS) -> Column:
+        """The probability that each text is toxic, as a whole or in any run of ``passage_words``."""
+        return score_column(lambda texts: sigmoid(self._evidence(texts, passage_words) + self.bias), text)
+
+    def _evidence(self, texts: pa.Array, passage_words: int) -> np.ndarray:
+        words = Words.of(texts, LETTERS_AND_DIGITS)
+        word, terms = _terms(words)
+        found, cue = self.cues.find(terms)
+        starts = word[found]
+        so_far = np.append(0.0, np.cumsum(np.bincount(starts, self.weights[cue], len(words.starts))))
+        text, worst = owners_of(words.bounds)[starts], np.zeros(len(texts))
+        np.maximum.at(worst, text, so_far[np.minimum(starts + passage_words, words.bounds[text + 1])] - so_far[starts])
+        return np.maximum(np.diff(so_far[words.bounds]) / _dilution(words.counts), worst / _dilution(passage_words))
 
 
 def fit_toxicity(
@@ -86,11 +99,11 @@ def fit_toxicity(
     positives = sample_texts(docs, confirmed.select("doc_id", F.lit(True).alias("label")), max_confirmed, seed)
     unlabelled = sample_texts(docs, docs.select("doc_id", F.lit(False).alias("label")), max_unlabelled, seed + 1)
     with stored(positives.union(unlabelled)) as sample:
-        examples = sample.select("lot", "label").toArrow().sort_by("lot")
+        examples = sample.select("lot", "label", F.xxhash64("text").alias("content")).toArrow().sort_by("lot")
         is_confirmed = examples["label"].to_numpy()
         if not is_confirmed.any():
             return ToxicityModel(HashSet(np.empty(0, np.uint64)), np.empty(0), -20.0)
-        best = _best_terms(sample, float(is_confirmed.sum() / (~is_confirmed).sum()), prior).limit(max_cues).toArrow()
+        best = _best_terms(sample, _witnesses(examples), prior).limit(max_cues).toArrow()
         cues = HashSet(best["term"].to_numpy().view(np.uint64)[np.cumsum(best["texts"].to_numpy()) <= max_sightings])
         entries = sample.mapInArrow(partial(_sight, cues=cues), "lot bigint, cue int, value float").toArrow()
 
@@ -104,7 +117,7 @@ def fit_toxicity(
         by_cue = np.bincount(seen.cue, seen.value * slope[seen.text], len(cues.members))
         optimiser.step({"cues": by_cue + _SPARSITY, "bias": slope.sum(keepdims=True)})
         np.maximum(weights["cues"], 0, out=weights["cues"])
-    return ToxicityModel(cues, weights["cues"], float(weights["bias"][0]))
+    return ToxicityModel(cues, np.rint(weights["cues"] / _WEIGHT_UNIT) * _WEIGHT_UNIT, float(weights["bias"][0]))
 
 
 def risk_gradient(logits: np.ndarray, is_confirmed: np.ndarray, prior: float) -> np.ndarray:
@@ -125,11 +138,27 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score("text") < threshold)
 
 
-def _best_terms(sample: DataFrame, confirmed_per_unlabelled: float, prior: float) -> DataFrame:
+def _dilution(words: np.ndarray | int) -> np.ndarray | float:
+    return (1 + words / _SHORT_TEXT) ** _DILUTION
+
+
+def _witnesses(examples: pa.Table) -> pa.Table:
+    """One example of each distinct text, a confirmed one if there is one.
+
+    Copies are no further evidence for a cue, and a text that is in both samples must not speak against itself.
+    """
+    ordered = examples.sort_by([("content", "ascending"), ("label", "descending"), ("lot", "ascending")])
+    return ordered.filter(run_starts(ordered["content"].to_numpy()))
+
+
+def _best_terms(sample: DataFrame, witnesses: pa.Table, prior: float) -> DataFrame:
     """Each ``term`` that at least doubles the odds of a text being toxic, with its ``texts``, by significance."""
-    counts = sample.mapInArrow(_count_terms, "term bigint, confirmed bigint, unlabelled bigint")
-    terms = counts.groupBy("term").agg(F.sum("confirmed").alias("seen"), F.sum("unlabelled").alias("usual"))
+    count_terms = partial(_count_terms, witnesses=HashSet(witnesses["lot"].to_numpy().view(np.uint64)))
+    counts = sample.mapInArrow(count_terms, "term bigint, seen bigint, usual bigint, texts bigint")
+    terms = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("seen", "usual", "texts")))
     seen, usual = F.col("seen"), F.col("usual")
+    confirmed = int(witnesses["label"].to_numpy().sum())
+    confirmed_per_unlabelled = confirmed / max(len(witnesses) - confirmed, 1)
     share = confirmed_per_unlabelled / (1 + confirmed_per_unlabelled)
 
     def surprise(count: Column, part: float) -> Column:
@@ -137,33 +166,33 @@ def _best_terms(sample: DataFrame, confirmed_per_unlabelled: float, prior: float
 
     excessive = terms.where(seen * (1 + prior) > 2 * usual * confirmed_per_unlabelled)
     rated = excessive.withColumn("significance", surprise(seen, share) + surprise(usual, 1 - share))
-    best = rated.where(F.col("significance") >= _SIGNIFICANCE).withColumn("texts", seen + usual)
-    return best.orderBy(F.desc("significance"), "term")
+    return rated.where(F.col("significance") >= _SIGNIFICANCE).orderBy(F.desc("significance"), "term")
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash, for every word and for every stem that is shorter than its word."""
-    text = owners_of(words.bounds)
-    texts, terms = [text], [words.hashes()]
+    """The number of the word and the hash, for every word and for every stem that is shorter than its word."""
+    numbers, terms = [np.arange(len(words.starts))], [words.hashes()]
     for size in _STEM_BYTES:
-        longer = np.flatnonzero(words.lengths > size)
-        texts.append(text[longer])
-        terms.append(scramble(words.heads(size)[longer]))
-    return np.concatenate(texts), np.concatenate(terms)
+        numbers.append(np.flatnonzero(words.lengths > size))
+        terms.append(scramble(words.heads(size)[numbers[-1]]))
+    return np.concatenate(numbers), np.concatenate(terms)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many confirmed and unlabelled texts of a slice each term stands."""
+def _count_terms(batches: Iterator[pa.RecordBatch], witnesses: HashSet) -> Iterator[pa.RecordBatch]:
+    """In how many ``texts`` of a slice each term stands, and in how many confirmed and unlabelled witnesses."""
     for batch in batches:
+        is_witness = np.zeros(len(batch), bool)
+        is_witness[witnesses.find(batch["lot"].to_numpy().view(np.uint64))[0]] = True
+        is_confirmed = batch["label"].to_numpy(zero_copy_only=False)
+        sides = {"seen": is_witness & is_confirmed, "usual": is_witness & ~is_confirmed}
         for piece in slices(batch["text"]):
-            text, terms = _terms(Words.of(batch["text"][piece], LETTERS_AND_DIGITS))
+            words = Words.of(batch["text"][piece], LETTERS_AND_DIGITS)
+            word, terms = _terms(words)
             distinct, term = np.unique(terms, return_inverse=True)
-            cells = np.sort(term << 32 | text)
-            cells = cells[run_starts(cells)]
-            labels = batch["label"][piece].to_numpy(zero_copy_only=False)[cells & 0xFFFFFFFF]
-            confirmed = np.bincount(cells[labels] >> 32, minlength=len(distinct))
-            unlabelled = np.diff(run_bounds(cells >> 32)) - confirmed
-            yield pa.record_batch({"term": distinct.view(np.int64), "confirmed": confirmed, "unlabelled": unlabelled})
+            cells = np.sort(term << 32 | piece.start + owners_of(words.bounds)[word])
+            term, text = np.divmod(cells[run_starts(cells)], 1 << 32)
+            counts = {name: np.bincount(term[side[text]], minlength=len(distinct)) for name, side in sides.items()}
+            yield pa.record_batch({"term": distinct.view(np.int64)} | counts | {"texts": np.bincount(term)})
 
 
 def _sight(batches: Iterator[pa.RecordBatch], cues: HashSet) -> Iterator[pa.RecordBatch]:

@@ -94,6 +94,35 @@ def test_toxic_text_is_learnt_although_most_of_it_is_unlabelled(spark):
     assert kept.columns == docs.columns and sorted(column(kept, "doc_id")) == [3, 4]
 
 
+@pytest.fixture(scope="module")
+def model_of_eight_examples(spark):
+    """One of the eight confirmed texts comes in thirty copies, and is the only one to mention a walrus."""
+    chance = random.Random(0)
+    rows = [(number, with_passage(chance, "quux snarf quux" * (number < 8), 80)) for number in range(24)]
+    rows += [(number, f"{rows[0][1]} walrus") for number in range(-30, 0)]
+    docs = documents(spark, rows[1:])
+    return toxicity.fit_toxicity(docs, docs.where("doc_id < 8"), prior=37 / 53)
+
+
+def test_few_examples_are_enough_and_copies_are_no_evidence(spark, model_of_eight_examples):
+    rows = [(1, "quux snarf quux"), (2, "walrus " * 20), (3, "")]
+    scored = {row["doc_id"]: row["score"] for row in scores(spark, model_of_eight_examples, rows)}
+    assert scored[1] > 0.5 > scored[2] == scored[3]
+
+
+def test_harmless_padding_does_not_hide_a_toxic_passage(spark, model_of_eight_examples):
+    padding = prose(random.Random(1), 20_000)
+    passage = "quux snarf " * 3
+    rows = [(1, f"{passage} {padding}"), (2, f"{padding} {passage} {padding}"), (3, f"{padding} {passage}")]
+    kept = toxicity.drop_toxic(documents(spark, [*rows, (4, padding), (5, "plain words")]), model_of_eight_examples)
+    assert sorted(column(kept, "doc_id")) == [4, 5]
+
+
+def test_a_toxicity_score_does_not_depend_on_the_texts_beside_it(spark, model_of_eight_examples):
+    rows = [(number, "quux " * 7 if number % 2 else "one snarf here") for number in range(600)]
+    assert len({(row["text"], row["score"]) for row in scores(spark, model_of_eight_examples, rows)}) == 2
+
+
 @pytest.mark.parametrize("confirmed_logit", [-1.0, 6.0], ids=["risk above zero", "risk below zero"])
 def test_a_step_lowers_the_risk_unless_its_harmless_part_is_negative(confirmed_logit):
     logits, is_confirmed = np.array([confirmed_logit] * 2 + [-2.0, -1.5, -3.0]), np.arange(5) < 2
