@@ -4,7 +4,11 @@ A *window* is a run of words of a benchmark item, or the whole item if that is s
 only if it has all of the window's shingles, so with shingles ordered by rarity the necessary prefix is the rarest
 one alone. A first pass counts the benchmark's shingles in the corpus. A second joins every document with the
 prefixes, discards what cannot fit by length and position, and compares the rest word by word. Hashes only propose;
-the result is exact. The corpus is never shuffled.
+the result is exact.
+
+A small benchmark is sent to the corpus, which is then never shuffled. A large one is cut into shares, and each
+document travels to the shares that seem to have one of its windows, where the same two passes run. Either way the
+corpus is read twice.
 
 Words are runs of digits, letters and characters beyond ASCII, with A to Z lower-cased. Null texts have no words,
 and items without words match nothing. Rows with the same ``item_id`` are one item. An item without an id hits
@@ -12,7 +16,7 @@ words but is not listed.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +26,10 @@ from pyspark.sql import functions as F
 
 from postlane.llm.arrays import bounds_of, lists, owners_of, portions, ranges, slices
 from postlane.llm.documents import KEY, join_by_key, keyed, without
-from postlane.llm.hash_set import HashSet
+from postlane.llm.hash_set import BloomFilter, HashSet
 from postlane.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes, shingles
-from postlane.scratch import materialise
+from postlane.operators.skew import attach, broadcast_if_small, look_up
+from postlane.scratch import Store, materialise, working_tables
 
 SHARE_BYTES = 8 << 20
 
@@ -38,18 +43,20 @@ def benchmark_hits(
 ) -> DataFrame:
     """For every row: its ``KEY``, ``n_words``, the positions of its ``hit_words`` and the ``item_ids`` that hit them.
 
-    Both lists are sorted, the ids as strings. The benchmark, with ``item_id`` and ``text``, is measured and sent to
-    the executors in shares of about ``share_bytes``. Each further share costs two more passes over the corpus.
+    Both lists are sorted, the ids as strings. The benchmark, with ``item_id`` and ``text``, is measured, and is broadcast
+    only if it is below ``share_bytes``. That size bounds the memory of a task and never changes the result.
     """
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
     shares = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // share_bytes + 1
-    share_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(shares))
-    found = (_hits_of_share(keyed(docs), items.where(share_of_item == share), window) for share in range(shares))
-    hits = next(found)
-    further = [materialise(more.where(F.size("hit_words") > 0)) for more in found]
-    return _united(hits, reduce(DataFrame.union, further)) if further else hits
+    if shares == 1:
+        return _hits_in_place(keyed(docs), items, window)
+    with working_tables() as store:
+        items = store(items.withColumn("share", F.pmod(F.xxhash64("item_id", "text"), F.lit(shares))))
+        sizes, visits = _sizes_and_visits(keyed(docs), items, window, store)
+        visitors = store(join_by_key(keyed(docs), broadcast_if_small(visits)).dropDuplicates([*KEY, "share"]))
+        return materialise(_united(sizes, _hits_by_share(visitors, items, window, share_bytes, store)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -58,7 +65,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return without(docs, materialise(hit.select(*KEY).distinct()))
 
 
-def _hits_of_share(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _hits_in_place(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     index = _Windows(items.toArrow(), window)
     partial_counts = docs.select("text").mapInArrow(partial(_count, index=index), "shingle bigint, count bigint")
     counts = partial_counts.groupBy("shingle").agg(F.sum("count").alias("count")).toArrow()
@@ -66,14 +73,34 @@ def _hits_of_share(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(partial(_match, index=index), _HITS)
 
 
-def _united(hits: DataFrame, further: DataFrame) -> DataFrame:
-    """Adds the hits of further shares. A document has at most one distinct row for each."""
-    columns = ("hit_words", "item_ids")
-    gathered = further.distinct().groupBy(*KEY).agg(*(F.collect_list(name).alias(f"more_{name}") for name in columns))
-    united = (F.coalesce(F.array_union(name, F.flatten(f"more_{name}")), name) for name in columns)
-    return join_by_key(hits, gathered, "left").select(
-        *KEY, "n_words", *(F.sort_array(values).alias(name) for name, values in zip(columns, united))
-    )
+def _sizes_and_visits(docs: DataFrame, items: DataFrame, window: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The ``n_words`` of every row, and each document with each ``share`` that has the hash of one of its windows."""
+    hashed = items.mapInArrow(partial(_hash_windows, window=window), "share bigint, length bigint, hash bigint")
+    windows = store(hashed.groupBy("hash").agg(*(F.collect_set(name).alias(name) for name in ("share", "length"))))
+    lengths = windows.select(F.explode("length")).distinct().toArrow()[0].to_pylist()
+    screen = partial(_screen, known=BloomFilter(windows), lengths=lengths or [window])
+    screened = docs.mapInArrow(screen, "doc_id bigint, variant bigint, n_words bigint, hashes array<bigint>")
+    screened = store(screened.withColumn("hashes", F.array_distinct("hashes")))
+    found = look_up(screened.select(*KEY, F.explode("hashes").alias("hash")), windows, "hash", KEY)
+    return screened.drop("hashes"), store(found.select(*KEY, F.explode("share").alias("share")).distinct())
+
+
+def _hits_by_share(visitors: DataFrame, items: DataFrame, window: int, tile_bytes: int, store: Store) -> DataFrame:
+    """Matches each share with its visitors, in as many tiles as they fill, so that no share is hot."""
+    filled = F.ceil(F.sum(F.octet_length("text")) / tile_bytes).alias("tiles")
+    placed = attach(visitors, store(visitors.groupBy("share").agg(filled)), "share", KEY)
+    placed = placed.select(*KEY, "text", "share", F.pmod(F.xxhash64(*KEY), F.col("tiles")).alias("tile"))
+    copies = items.join(store(placed.select("share", "tile").distinct()), "share")
+    tiles = placed.groupBy("share", "tile").cogroup(copies.groupBy("share", "tile"))
+    return tiles.applyInArrow(lambda docs, share: _match_tile(docs, _Windows(share, window)), _HITS)
+
+
+def _united(sizes: DataFrame, hits: DataFrame) -> DataFrame:
+    """Gives each row the hits of its document, which has at most one row of them for each share."""
+    kinds = {"hit_words": "array<bigint>", "item_ids": "array<string>"}
+    united = (F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in kinds)
+    filled = {name: F.coalesce(name, F.array().cast(kind)) for name, kind in kinds.items()}
+    return join_by_key(sizes, hits.groupBy(*KEY).agg(*united), "left").withColumns(filled)
 
 
 class _Windows:
@@ -143,6 +170,36 @@ class _Windows:
             yield text[left], start[left], window[left]
 
 
+def _hash_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in slices(batch["text"]):
+            words = Words.of(batch["text"][piece], LETTERS_AND_DIGITS)
+            hashes, bounds = shingles(words, window)
+            item = owners_of(bounds)
+            columns = [batch["share"][piece].take(item), np.minimum(words.counts, window)[item], hashes.view(np.int64)]
+            yield pa.record_batch(columns, ["share", "length", "hash"])
+
+
+def _screen(batches: Iterator[pa.RecordBatch], known: BloomFilter, lengths: list[int]) -> Iterator[pa.RecordBatch]:
+    """The hashes of each text's runs of words that may be windows."""
+    for batch in batches:
+        for piece in slices(batch["text"]):
+            words = Words.of(batch["text"][piece], LETTERS_AND_DIGITS)
+            runs = map(partial(gram_hashes, words.hashes()), lengths)
+            passed = [(starts := known.passing(hashes), hashes[starts]) for hashes in runs]
+            positions, hashes = map(np.concatenate, zip(*passed))
+            order = np.argsort(positions)
+            per_text = lists(hashes[order].view(np.int64), np.searchsorted(positions[order], words.bounds))
+            columns = {name: batch[name][piece] for name in KEY}
+            yield pa.record_batch(columns | {"n_words": words.counts, "hashes": per_text})
+
+
+def _match_tile(docs: pa.Table, index: _Windows) -> pa.Table:
+    (counts,) = _count(docs.to_batches(), index)
+    index.post_under_rarest(counts["shingle"].to_numpy(), counts["count"].to_numpy())
+    return pa.Table.from_batches(_match(docs.to_batches(), index))
+
+
 def _count(batches: Iterator[pa.RecordBatch], index: _Windows) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(index.shingles.members), np.int64)
     for batch in batches:

@@ -1,6 +1,14 @@
 """Looking up many hashes at once in a set that most of them miss."""
 
+from functools import reduce
+
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A hash marks four bits of one cell, which are named by its six bits at each of these places.
+_MARKS = (0, 6, 12, 18)
+_MOST_ADDRESS_BITS = 22
 
 
 class HashSet:
@@ -19,3 +27,23 @@ class HashSet:
         places = np.minimum(np.searchsorted(self.members, hashes[likely]), len(self.members) - 1)
         found = self.members[places] == hashes[likely]
         return likely[found], places[found]
+
+
+class BloomFilter:
+    """Stands in for the ``hash`` column of a stored table of any size, in at most 32 MB that Spark fills.
+
+    No member is ever turned away. Up to 16 million members about one in two hundred other hashes passes, then more.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self._shift = 64 - min((table.count() // 4 + 1).bit_length(), _MOST_ADDRESS_BITS)
+        marks = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {place}) & 63))" for place in _MARKS))
+        address = F.shiftrightunsigned("hash", self._shift).cast("int").alias("address")
+        filled = table.groupBy(address).agg(F.bit_or(marks).alias("marks")).toArrow()
+        self._cells = np.zeros(1 << 64 - self._shift, np.uint64)
+        self._cells[filled["address"].to_numpy()] = filled["marks"].to_numpy().view(np.uint64)
+
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of the hashes that may be members."""
+        marks = reduce(np.bitwise_or, (np.uint64(1) << (hashes >> place & 63) for place in _MARKS))
+        return np.flatnonzero((self._cells[(hashes >> self._shift).view(np.int64)] & marks) == marks)

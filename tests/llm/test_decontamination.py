@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from postlane.llm.decontamination import SHARE_BYTES, benchmark_hits, drop_contaminated
+from postlane.llm.hash_set import BloomFilter
 from postlane.llm.words import Words
+from postlane.operators import skew
 from tests.llm.corpus import documents, lowered, odd_rows, prose
 from tests.samples import bag, column, frame
 
@@ -47,20 +49,54 @@ def examples():
     return rows + [rows[3], (None, rows[3][1]), *odd_rows()], items
 
 
-@pytest.mark.parametrize(("window", "share_bytes"), [(10, SHARE_BYTES), (10, 1_500), (2, SHARE_BYTES)])
+@pytest.mark.parametrize(("window", "share_bytes"), [(10, SHARE_BYTES), (10, 1_500), (2, SHARE_BYTES), (2, 100)])
 def test_hits_are_exact_in_one_share_or_several(spark, window, share_bytes):
     rows, items = examples()
     hits = benchmark_hits(documents(spark, rows), frame(spark, items, ITEM), window, share_bytes)
     assert bag(hits.drop("variant")) == Counter(brute_force(rows, items, window))
 
 
-def test_colliding_hashes_cause_no_false_hit(spark, monkeypatch):
+@pytest.mark.parametrize("share_bytes", [SHARE_BYTES, 1_500])
+def test_colliding_hashes_cause_no_false_hit(spark, monkeypatch, share_bytes):
     monkeypatch.setattr(Words, "hashes", lambda words: words.lengths.astype(np.uint64) % np.uint64(2))
     rows, items = examples()
-    hits = benchmark_hits(documents(spark, rows[:100]), frame(spark, items, ITEM))
+    hits = benchmark_hits(documents(spark, rows[:100]), frame(spark, items, ITEM), share_bytes=share_bytes)
     assert bag(hits.drop("variant")) == Counter(brute_force(rows[:100], items, 10))
 
 
+def test_the_corpus_is_read_twice_however_many_shares_there_are(spark, monkeypatch, many_tasks):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    rows, items = examples()
+    rows += [(number, f"{number} {items[8][1]}") for number in range(2_000, 2_300)]
+    docs, rows_read = documents(spark, rows), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    hits = benchmark_hits(docs.mapInArrow(counted, docs.schema), frame(spark, items, ITEM), share_bytes=300)
+    assert bag(hits.drop("variant")) == Counter(brute_force(rows, items, 10))
+    assert rows_read.value == 2 * len(rows)
+
+
+@pytest.mark.parametrize(
+    ("rows", "items"),
+    [([], [(1, "a secret")]), ([(1, "some text"), (2, None)], [(1, "?!?!?!")])],
+    ids=["no documents", "no windows"],
+)
+def test_shares_cope_with_nothing_to_match(spark, rows, items):
+    hits = benchmark_hits(documents(spark, rows), frame(spark, items, ITEM), share_bytes=2)
+    assert bag(hits.drop("variant")) == Counter(brute_force(rows, items, 10))
+
+
+def test_the_filter_passes_all_members_and_few_others(spark):
+    hashes = np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
+    members = frame(spark, zip(hashes[:8_000].view(np.int64).tolist()), "hash bigint")
+    passing = BloomFilter(members).passing(hashes)
+    assert passing[:8_000].tolist() == list(range(8_000)) and len(passing) < 8_000 + 92_000 / 150
+
+
 @pytest.mark.parametrize(("items", "kept_ids"), [([(1, "a secret")], [2, 2, 3]), ([], [1, 1, 2, 2, 3])])
 def test_only_contaminated_rows_go(spark, items, kept_ids):
     docs = documents(spark, [(1, "A secret!"), (2, "a secretary")] * 2 + [(3, None)])
