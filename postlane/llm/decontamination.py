@@ -15,6 +15,7 @@ and items without words match nothing. Rows with the same ``item_id`` are one it
 words but is not listed.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -33,6 +34,7 @@ from postlane.scratch import Store, materialise, working_tables
 
 SHARE_BYTES = 8 << 20
 
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SHINGLE_WORDS = 3
 _CANDIDATES_AT_ONCE = 1 << 19
 _HITS = "doc_id bigint, variant bigint, n_words bigint, hit_words array<bigint>, item_ids array<string>"
@@ -49,14 +51,19 @@ def benchmark_hits(
     if window < 1:
         raise ValueError(f"a window needs at least one word, not {window}")
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
-    shares = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // share_bytes + 1
-    if shares == 1:
+    is_short = F.regexp_count("text", F.lit(_WORD)) < window
+    weights = Counter(dict(items.groupBy(is_short).agg(F.sum(F.octet_length("text"))).collect()))
+    if weights.total() < share_bytes:
         return _hits_in_place(keyed(docs), items, window)
+
+    # An item of a word or two can hit most documents. In shares of their own, such items cost a document few visits.
+    shares = F.when(is_short, weights[True] // share_bytes + 1).otherwise(weights[False] // share_bytes + 1)
+    share = F.pmod(F.xxhash64("item_id", "text"), shares) * 2 + is_short.cast("int")
     with working_tables() as store:
-        items = store(items.withColumn("share", F.pmod(F.xxhash64("item_id", "text"), F.lit(shares))))
+        items = store(items.withColumn("share", share))
         sizes, visits = _sizes_and_visits(keyed(docs), items, window, store)
-        visitors = store(join_by_key(keyed(docs), broadcast_if_small(visits)).dropDuplicates([*KEY, "share"]))
-        return materialise(_united(sizes, _hits_by_share(visitors, items, window, share_bytes, store)))
+        visits = store(_in_tiles(visits, share_bytes // 2 + 1, store))
+        return materialise(_united(sizes, _hits_by_tile(keyed(docs), items, visits, window)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -81,18 +88,22 @@ def _sizes_and_visits(docs: DataFrame, items: DataFrame, window: int, store: Sto
     screen = partial(_screen, known=BloomFilter(windows), lengths=lengths or [window])
     screened = docs.mapInArrow(screen, "doc_id bigint, variant bigint, n_words bigint, hashes array<bigint>")
     screened = store(screened.withColumn("hashes", F.array_distinct("hashes")))
-    found = look_up(screened.select(*KEY, F.explode("hashes").alias("hash")), windows, "hash", KEY)
-    return screened.drop("hashes"), store(found.select(*KEY, F.explode("share").alias("share")).distinct())
-
-
-def _hits_by_share(visitors: DataFrame, items: DataFrame, window: int, tile_bytes: int, store: Store) -> DataFrame:
-    """Matches each share with its visitors, in as many tiles as they fill, so that no share is hot."""
-    filled = F.ceil(F.sum(F.octet_length("text")) / tile_bytes).alias("tiles")
-    placed = attach(visitors, store(visitors.groupBy("share").agg(filled)), "share", KEY)
-    placed = placed.select(*KEY, "text", "share", F.pmod(F.xxhash64(*KEY), F.col("tiles")).alias("tile"))
-    copies = items.join(store(placed.select("share", "tile").distinct()), "share")
-    tiles = placed.groupBy("share", "tile").cogroup(copies.groupBy("share", "tile"))
-    return tiles.applyInArrow(lambda docs, share: _match_tile(docs, _Windows(share, window)), _HITS)
+    found = look_up(screened.select(*KEY, "n_words", F.explode("hashes").alias("hash")), windows, "hash", KEY)
+    return screened.drop("hashes"), store(found.select(*KEY, "n_words", F.explode("share").alias("share")).distinct())
+
+
+def _in_tiles(visits: DataFrame, tile_words: int, store: Store) -> DataFrame:
+    """Deals the visitors of each share to as many tiles as their words fill, so that no share is hot."""
+    tiles = store(visits.groupBy("share").agg(F.ceil(F.sum("n_words") / tile_words).alias("tiles")))
+    tile = F.pmod(F.xxhash64(*KEY), F.col("tiles")).alias("tile")
+    return attach(visits, tiles, "share", KEY).select(*KEY, "share", tile)
+
+
+def _hits_by_tile(docs: DataFrame, items: DataFrame, visits: DataFrame, window: int) -> DataFrame:
+    visitors = join_by_key(docs, broadcast_if_small(visits)).dropDuplicates([*KEY, "share"])
+    copies = items.join(visits.select("share", F.col("tile").alias("copy")).distinct(), "share")
+    tiles = visitors.groupBy("share", "tile").cogroup(copies.groupBy("share", "copy"))
+    return tiles.applyInArrow(lambda texts, share: _match_tile(texts, _Windows(share, window)), _HITS)
 
 
 def _united(sizes: DataFrame, hits: DataFrame) -> DataFrame:

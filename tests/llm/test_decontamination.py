@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from postlane.llm import decontamination
 from postlane.llm.decontamination import SHARE_BYTES, benchmark_hits, drop_contaminated
 from postlane.llm.hash_set import BloomFilter
 from postlane.llm.words import Words
@@ -80,6 +81,22 @@ def test_the_corpus_is_read_twice_however_many_shares_there_are(spark, monkeypat
     assert rows_read.value == 2 * len(rows)
 
 
+def test_short_items_that_hit_everything_do_not_send_texts_to_every_share(spark, monkeypatch):
+    chance, visited, by_tile = random.Random(0), [], decontamination._hits_by_tile
+
+    def noting(docs, items, visits, window):
+        visited.extend(column(visits, "doc_id"))
+        return by_tile(docs, items, visits, window)
+
+    monkeypatch.setattr(decontamination, "_hits_by_tile", noting)
+    words = [f"word{number}" for number in range(30)]
+    items = list(enumerate(words + [prose(chance, 30, 10**6) for _ in range(50)]))
+    rows = [(number, " ".join(words)) for number in range(40)]
+    hits = benchmark_hits(documents(spark, rows), frame(spark, items, ITEM), share_bytes=500)
+    assert bag(hits.drop("variant")) == Counter(brute_force(rows, items, 10))
+    assert sorted(visited) == list(range(40))
+
+
 @pytest.mark.parametrize(
     ("rows", "items"),
     [([], [(1, "a secret")]), ([(1, "some text"), (2, None)], [(1, "?!?!?!")])],
