@@ -12,11 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlane.llm.arrays import bounds_of, byte_strings, bytes_of, owners_of, ranges, run_starts, slices
-from postlane.llm.training import Adam, Weights, sample_texts, score_column, sigmoid
+from postlane.llm.training import Adam, Weights, sample_texts, save_arrays, saved_arrays, score_column, sigmoid
 from postlane.llm.words import NOT_WHITESPACE, Words, gram_hashes
 from postlane.scratch import stored
 
@@ -42,6 +42,14 @@ _RATE, _DECAY = 0.005, 1e-4
 class QualityModel:
     weights: Weights
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "QualityModel":
+        return cls(saved_arrays(spark, path, "quality"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keeps the model in a folder, so that later batches are judged alike."""
+        save_arrays(spark, path, "quality", self.weights)
+
     def score(self, text: Column | str) -> Column:
         """The probability that each text is of good quality."""
         return score_column(lambda texts: Pooling(self.weights, *describe_passages(texts)).scores, text)

@@ -14,12 +14,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlane.llm.arrays import owners_of, run_starts, scramble, slices
 from postlane.llm.hash_set import HashSet
-from postlane.llm.training import Adam, sample_texts, score_column, sigmoid
+from postlane.llm.training import Adam, sample_texts, save_arrays, saved_arrays, score_column, sigmoid
 from postlane.llm.words import LETTERS_AND_DIGITS, Words
 from postlane.scratch import stored
 
@@ -62,6 +62,16 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        arrays = saved_arrays(spark, path, "toxicity")
+        return cls(HashSet(arrays["cues"]), arrays["weights"], float(arrays["bias"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keeps the model in a folder, so that later batches are judged alike."""
+        arrays = {"cues": self.cues.members, "weights": self.weights, "bias": np.array(self.bias)}
+        save_arrays(spark, path, "toxicity", arrays)
+
     def score(self, text: Column | str, passage_words: int = PASSAGE_WORDS) -> Column:
         """The probability that each text is toxic, as a whole or in any run of ``passage_words``."""
         return score_column(lambda texts: sigmoid(self._evidence(texts, passage_words) + self.bias), text)

@@ -1,12 +1,14 @@
-"""What the classifiers share: drawing a bounded sample, taking gradient steps and scoring a column of texts."""
+"""What the classifiers share: a bounded sample, gradient steps, keeping a model and scoring a column of texts."""
 
+import json
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlane.folders import Folder
 from postlane.llm.arrays import slices
 from postlane.llm.documents import keyed
 
@@ -48,6 +50,17 @@ class Adam:
             self._weights[name] -= self._rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def save_arrays(spark: SparkSession, path: str, kind: str, arrays: Weights) -> None:
+    """Writes a model of bounded size as one JSON file, whole or not at all. It never replaces a model of its kind."""
+    described = {name: {"type": values.dtype.name, "values": values.tolist()} for name, values in arrays.items()}
+    Folder(spark, path).write_note(f"{kind}.json", json.dumps(described))
+
+
+def saved_arrays(spark: SparkSession, path: str, kind: str) -> Weights:
+    described = json.loads(Folder(spark, path).read_note(f"{kind}.json"))
+    return {name: np.array(array["values"], array["type"]) for name, array in described.items()}
+
+
 def score_column(score: Callable[[pa.Array], np.ndarray], text: Column | str) -> Column:
     """Applies a model to a column of texts where they lie, a slice at a time."""
 

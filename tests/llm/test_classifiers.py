@@ -123,6 +123,15 @@ def test_a_toxicity_score_does_not_depend_on_the_texts_beside_it(spark, model_of
     assert len({(row["text"], row["score"]) for row in scores(spark, model_of_eight_examples, rows)}) == 2
 
 
+def test_saved_models_score_alike_and_are_never_replaced(spark, tmp_path, quality_model, model_of_eight_examples):
+    rows = [(1, "quux snarf BUY!! NOW!!"), (2, None), (3, prose(random.Random(0), 200))]
+    for model in (quality_model, model_of_eight_examples):
+        model.save(spark, str(tmp_path))
+        assert bag(scores(spark, type(model).open(spark, str(tmp_path)), rows)) == bag(scores(spark, model, rows))
+        with pytest.raises(FileExistsError):
+            model.save(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("confirmed_logit", [-1.0, 6.0], ids=["risk above zero", "risk below zero"])
 def test_a_step_lowers_the_risk_unless_its_harmless_part_is_negative(confirmed_logit):
     logits, is_confirmed = np.array([confirmed_logit] * 2 + [-2.0, -1.5, -3.0]), np.arange(5) < 2
