@@ -8,20 +8,21 @@ only raise a score, so a text without any, such as a null or empty one, gets the
 high as its worst passage, so harmless padding hides nothing. Scoring reads whole texts and shuffles nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postlane.llm.arrays import owners_of, run_starts, scramble, slices
 from postlane.llm.hash_set import HashSet
 from postlane.llm.training import Adam, sample_texts, save_arrays, saved_arrays, score_column, sigmoid
 from postlane.llm.words import LETTERS_AND_DIGITS, Words
-from postlane.scratch import stored
+from postlane.scratch import working_tables
 
 PASSAGE_WORDS = 300
 
@@ -33,6 +34,9 @@ _SHORT_TEXT, _DILUTION = 100, 0.75
 _RATE, _SPARSITY = 0.1, 2e-5
 # Weights are whole multiples of this, so their sums are exact and no score depends on the texts before it.
 _WEIGHT_UNIT = 2.0**-16
+# Likewise for the parts of a gradient, so that no weight depends on how the sample is split or where it is summed.
+_GRADIENT_UNIT = 2.0**-40
+_PACKED = {"rows": np.int32, "text": np.int32, "cue": np.int32, "value": np.float32}
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,10 @@ class Sightings:
         return np.bincount(self.text, self.value * weights[self.cue], self.count)
 
 
+# Slices of the sample, each with the numbers of its examples and their sightings.
+Blocks = Iterable[tuple[np.ndarray, Sightings]]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     cues: HashSet
@@ -93,40 +101,41 @@ def fit_toxicity(
     prior: float,
     max_confirmed: int = 10_000,
     max_unlabelled: int = 30_000,
-    max_cues: int = 20_000,
-    max_sightings: int = 1_000_000,
+    gathered_bytes: int = 48 << 20,
     steps: int = 400,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learns from the ``doc_id``s that are ``confirmed`` as toxic, given the ``prior`` share of toxic documents.
 
-    The fit uses samples of at most ``max_confirmed`` of those and ``max_unlabelled`` of all documents. Spark picks
-    the most significant cues, up to ``max_cues`` with ``max_sightings`` in the samples, and only those sightings are
-    gathered. If no confirmed document is found, all scores are close to 0.
+    The fit uses samples of at most ``max_confirmed`` of those and ``max_unlabelled`` of all documents, with every
+    significant cue and all its sightings. These are gathered if they fit into ``gathered_bytes``; otherwise Spark
+    sums each step, which takes longer and gives the same model. If no confirmed document is found, all scores are
+    close to 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must lie between 0 and 1, but is {prior}")
     positives = sample_texts(docs, confirmed.select("doc_id", F.lit(True).alias("label")), max_confirmed, seed)
     unlabelled = sample_texts(docs, docs.select("doc_id", F.lit(False).alias("label")), max_unlabelled, seed + 1)
-    with stored(positives.union(unlabelled)) as sample:
+    with working_tables() as store:
+        sample = store(positives.union(unlabelled))
         examples = sample.select("lot", "label", F.xxhash64("text").alias("content")).toArrow().sort_by("lot")
         is_confirmed = examples["label"].to_numpy()
         if not is_confirmed.any():
             return ToxicityModel(HashSet(np.empty(0, np.uint64)), np.empty(0), -20.0)
-        best = _best_terms(sample, _witnesses(examples), prior).limit(max_cues).toArrow()
-        cues = HashSet(best["term"].to_numpy().view(np.uint64)[np.cumsum(best["texts"].to_numpy()) <= max_sightings])
-        entries = sample.mapInArrow(partial(_sight, cues=cues), "lot bigint, cue int, value float").toArrow()
-
-    entries = entries.sort_by([("lot", "ascending"), ("cue", "ascending")])
-    text = np.searchsorted(examples["lot"].to_numpy(), entries["lot"].to_numpy())
-    seen = Sightings(len(examples), text, entries["cue"].to_numpy(), entries["value"].to_numpy())
-    weights = {"cues": np.zeros(len(cues.members)), "bias": np.zeros(1)}
-    optimiser = Adam(weights, _RATE)
-    for _ in range(steps):
-        slope = risk_gradient(seen.times(weights["cues"]) + weights["bias"], is_confirmed, prior)
-        by_cue = np.bincount(seen.cue, seen.value * slope[seen.text], len(cues.members))
-        optimiser.step({"cues": by_cue + _SPARSITY, "bias": slope.sum(keepdims=True)})
-        np.maximum(weights["cues"], 0, out=weights["cues"])
+        terms = _significant_terms(sample, _witnesses(examples), prior).toArrow()
+        cues = HashSet(terms["term"].to_numpy().view(np.uint64))
+        sight = partial(_sight, cues=cues, lots=examples["lot"].to_numpy())
+        packets = store(sample.mapInArrow(sight, ", ".join(f"{name} binary" for name in _PACKED)))
+
+        weights = {"cues": np.zeros(len(cues.members)), "bias": np.zeros(1)}
+        optimiser = Adam(weights, _RATE)
+        with _summing(packets, gathered_bytes) as total:
+            for _ in range(steps):
+                evidence = total(partial(_by_example, weights=weights["cues"], examples=len(examples)))
+                slope = risk_gradient(evidence + weights["bias"], is_confirmed, prior)
+                by_cue = total(partial(_by_cue, slope=slope, cues=len(cues.members)))
+                optimiser.step({"cues": by_cue + _SPARSITY, "bias": slope.sum(keepdims=True)})
+                np.maximum(weights["cues"], 0, out=weights["cues"])
     return ToxicityModel(cues, np.rint(weights["cues"] / _WEIGHT_UNIT) * _WEIGHT_UNIT, float(weights["bias"][0]))
 
 
@@ -161,11 +170,11 @@ def _witnesses(examples: pa.Table) -> pa.Table:
     return ordered.filter(run_starts(ordered["content"].to_numpy()))
 
 
-def _best_terms(sample: DataFrame, witnesses: pa.Table, prior: float) -> DataFrame:
-    """Each ``term`` that at least doubles the odds of a text being toxic, with its ``texts``, by significance."""
+def _significant_terms(sample: DataFrame, witnesses: pa.Table, prior: float) -> DataFrame:
+    """Each ``term`` that at least doubles the odds of a text being toxic, by more than chance explains."""
     count_terms = partial(_count_terms, witnesses=HashSet(witnesses["lot"].to_numpy().view(np.uint64)))
-    counts = sample.mapInArrow(count_terms, "term bigint, seen bigint, usual bigint, texts bigint")
-    terms = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("seen", "usual", "texts")))
+    counts = sample.mapInArrow(count_terms, "term bigint, seen bigint, usual bigint")
+    terms = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("seen", "usual")))
     seen, usual = F.col("seen"), F.col("usual")
     confirmed = int(witnesses["label"].to_numpy().sum())
     confirmed_per_unlabelled = confirmed / max(len(witnesses) - confirmed, 1)
@@ -176,7 +185,7 @@ def _best_terms(sample: DataFrame, witnesses: pa.Table, prior: float) -> DataFra
 
     excessive = terms.where(seen * (1 + prior) > 2 * usual * confirmed_per_unlabelled)
     rated = excessive.withColumn("significance", surprise(seen, share) + surprise(usual, 1 - share))
-    return rated.where(F.col("significance") >= _SIGNIFICANCE).orderBy(F.desc("significance"), "term")
+    return rated.where(F.col("significance") >= _SIGNIFICANCE).select("term")
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +198,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch], witnesses: HashSet) -> Iterator[pa.RecordBatch]:
-    """In how many ``texts`` of a slice each term stands, and in how many confirmed and unlabelled witnesses."""
+    """In how many confirmed and unlabelled witnesses of a slice each term stands."""
     for batch in batches:
         is_witness = np.zeros(len(batch), bool)
         is_witness[witnesses.find(batch["lot"].to_numpy().view(np.uint64))[0]] = True
@@ -202,12 +211,47 @@ def _count_terms(batches: Iterator[pa.RecordBatch], witnesses: HashSet) -> Itera
             cells = np.sort(term << 32 | piece.start + owners_of(words.bounds)[word])
             term, text = np.divmod(cells[run_starts(cells)], 1 << 32)
             counts = {name: np.bincount(term[side[text]], minlength=len(distinct)) for name, side in sides.items()}
-            yield pa.record_batch({"term": distinct.view(np.int64)} | counts | {"texts": np.bincount(term)})
+            yield pa.record_batch({"term": distinct.view(np.int64)} | counts)
 
 
-def _sight(batches: Iterator[pa.RecordBatch], cues: HashSet) -> Iterator[pa.RecordBatch]:
+def _sight(batches: Iterator[pa.RecordBatch], cues: HashSet, lots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A packet for each slice. Its ``rows`` are the places of its texts among the sorted ``lots``."""
     for batch in batches:
         for piece in slices(batch["text"]):
             seen = Sightings.of(batch["text"][piece], cues)
-            columns = [batch["lot"][piece].take(seen.text), seen.cue.astype(np.int32), seen.value.astype(np.float32)]
-            yield pa.record_batch(columns, ["lot", "cue", "value"])
+            arrays = vars(seen) | {"rows": np.searchsorted(lots, batch["lot"][piece].to_numpy())}
+            yield pa.record_batch({name: [arrays[name].astype(kind).tobytes()] for name, kind in _PACKED.items()})
+
+
+def _unpacked(packet: Row) -> tuple[np.ndarray, Sightings]:
+    rows, text, cue, value = (np.frombuffer(packet[name], kind) for name, kind in _PACKED.items())
+    return rows, Sightings(len(rows), text, cue, value)
+
+
+@contextmanager
+def _summing(packets: DataFrame, gathered_bytes: int) -> Iterator[Callable[..., np.ndarray]]:
+    """Gives a way to add up a function of blocks over all packets: here if they are small, else where they lie."""
+    size = packets.agg(F.sum(sum(F.length(name) for name in _PACKED))).first()[0]
+    if size <= gathered_bytes:
+        held = [_unpacked(packet) for packet in packets.toLocalIterator()]
+        yield lambda part: part(held)
+        return
+    spread = packets.rdd.map(_unpacked).cache()
+    try:
+        yield lambda part: spread.mapPartitions(lambda blocks: [part(blocks)]).reduce(np.add)
+    finally:
+        spread.unpersist()
+
+
+def _by_example(blocks: Blocks, weights: np.ndarray, examples: int) -> np.ndarray:
+    evidence = np.zeros(examples)
+    for rows, seen in blocks:
+        evidence[rows] = seen.times(weights)
+    return evidence
+
+
+def _by_cue(blocks: Blocks, slope: np.ndarray, cues: int) -> np.ndarray:
+    units = np.zeros(cues)
+    for rows, seen in blocks:
+        units += np.bincount(seen.cue, np.rint(seen.value * (slope[rows] / _GRADIENT_UNIT)[seen.text]), cues)
+    return units * _GRADIENT_UNIT

@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers: their gradients, and their accuracy on documents they have not seen."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,30 @@ def test_toxic_text_is_learnt_although_most_of_it_is_unlabelled(spark):
     assert kept.columns == docs.columns and sorted(column(kept, "doc_id")) == [3, 4]
 
 
+def test_rare_abuse_is_learnt_although_the_confirmed_texts_lean_to_one_language(spark):
+    chance = random.Random(0)
+    # Made up for the test: a second language of random letters, whose words and stems are all cues.
+    language = ["".join(chance.choices(string.ascii_lowercase, k=10)) for _ in range(4_000)]
+    rows = [(number, " ".join(chance.sample(language, 300))) for number in range(400)]
+    rows += [(number, with_passage(chance, "quux snarf quux" * (number < 415), 60)) for number in range(400, 2_000)]
+    docs = documents(spark, rows)
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 415"), prior=415 / 2_000)
+    unseen = documents(spark, [(1, with_passage(chance, "quux snarf quux", 60)), (2, prose(chance, 60))])
+    assert column(toxicity.drop_toxic(unseen, model), "doc_id") == [2]
+    assert len(model.cues.members) > 23_000
+
+
+def test_the_toxicity_model_is_the_same_if_spark_sums_its_gradient(spark):
+    chance = random.Random(0)
+    docs = documents(spark, [(number, with_passage(chance, "quux snarf" * (number < 20), 40)) for number in range(90)])
+    here, spread = (
+        toxicity.fit_toxicity(docs, docs.where("doc_id < 15"), prior=2 / 9, gathered_bytes=size, steps=6)
+        for size in (1 << 20, 0)
+    )
+    assert here.weights.any() and here.bias == spread.bias
+    assert np.array_equal(here.cues.members, spread.cues.members) and np.array_equal(here.weights, spread.weights)
+
+
 @pytest.fixture(scope="module")
 def model_of_eight_examples(spark):
     """One of the eight confirmed texts comes in thirty copies, and is the only one to mention a walrus."""
