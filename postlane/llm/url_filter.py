@@ -5,10 +5,12 @@ to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Such a
 is allowed. Judging is done row by row, without a shuffle.
 """
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations
+from functools import partial
+from itertools import combinations, islice
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
@@ -16,12 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlane.llm.documents import lower_ascii, or_empty
-from postlane.scratch import working_tables
+from postlane.operators.skew import shuffle_tasks
+from postlane.scratch import Store, working_tables
 
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[^\x00-\x60\x7B-\x7F]+"
+_CANDIDATES = "tokens string, rarest_part double, is_long boolean, allowed bigint, blocked bigint, urls bigint"
+_CANDIDATES_AT_ONCE = 1 << 15
+
+# The combinations from which a longer rule can still come, with the number of URLs that have each.
+Extendable = dict[tuple[str, ...], float]
 
 
 @dataclass(frozen=True)
@@ -54,12 +62,12 @@ class MinedRule:
 
 @dataclass(frozen=True)
 class Mining:
-    """What a rule must reach, and the bounds of the model.
+    """What a rule must reach.
 
     ``min_support`` is a share of the labelled URLs. ``min_coverage`` is the share of the URLs that a rule matches
     which must be labelled; it keeps labels from one corner of the web from being applied to all the rest.
-    FP-growth lists every subset of a frequent URL, so it sees the ``tokens_per_url`` most telling tokens of each.
-    It proposes ``max_rules`` at most, which are then measured on all tokens of all URLs.
+    FP-growth lists every subset of a frequent URL, so it takes the URLs with up to ``tokens_per_url`` frequent tokens.
+    The combinations in longer URLs are counted level by level; where that line lies does not change any rule.
     """
 
     min_support: float = 0.005
@@ -68,7 +76,6 @@ class Mining:
     min_coverage: float = 0.5
     max_rule_tokens: int = 3
     tokens_per_url: int = 8
-    max_rules: int = 50_000
 
 
 def host_of(url: Column) -> Column:
@@ -108,13 +115,13 @@ def mine_rules(urls: DataFrame, mining: Mining = Mining()) -> list[MinedRule]:
     with working_tables() as store:
         label = F.when(F.col("label").isin(ALLOW, BLOCK), F.col("label")).alias("label")
         examples = store(urls.select("url", label).distinct().select(tokens_of(F.col("url")).alias("tokens"), "label"))
-        labelled = examples.where(F.col("label").isNotNull())
-        total, blocked = labelled.agg(F.count("*"), F.count_if(F.col("label") == BLOCK)).first()
+        total = examples.where(F.col("label").isNotNull()).count()
         least = max(mining.min_examples, mining.min_support * total, 1)
         if total < least:
             return []
-        baskets = store(_baskets(labelled, least, blocked / total, mining))
-        proposed = _proposals(baskets, (least - 0.5) / total, mining)
+        baskets = store(_baskets(examples, least, mining))
+        found = [*_short_proposals(baskets, least, mining), *_long_proposals(baskets, least, mining, store)]
+        proposed = list({rule.tokens: rule for rule in found}.values())
         counts = _count_matches(examples, proposed)
 
     rules = []
@@ -175,24 +182,26 @@ def _count_matches(examples: DataFrame, rules: Sequence[MinedRule]) -> Counter:
     return Counter({(rule, label): urls for rule, label, urls in matches.collect()})
 
 
-def _baskets(labelled: DataFrame, least: float, blocked_share: float, mining: Mining) -> DataFrame:
-    """Each URL's label and its frequent tokens that say most about labels, as ``items``."""
-    seen = labelled.select(F.explode("tokens").alias("token"), (F.col("label") == BLOCK).cast("int").alias("blocked"))
-    evidence = F.abs(F.avg("blocked") - blocked_share) * F.sqrt(F.count("*"))
-    rated = seen.groupBy("token").agg(F.count("*").alias("urls"), evidence.alias("evidence"))
-    telling = rated.where(F.col("urls") >= least).orderBy(F.desc("evidence"), "token").limit(mining.max_rules).collect()
-    ranks = {row.token: rank for rank, row in enumerate(telling)}
+def _baskets(examples: DataFrame, least: float, mining: Mining) -> DataFrame:
+    """Each URL's ``label``, all its frequent ``tokens`` in order, and whether it ``is_long``."""
+    is_labelled = F.col("label").isNotNull()
+    uses = examples.where(is_labelled).select(F.explode("tokens").alias("token")).groupBy("token").count()
+    frequent = {row.token for row in uses.where(F.col("count") >= least).collect()}
 
     @F.arrow_udf("array<string>")
-    def most_telling(baskets: pa.Array) -> pa.Array:
-        chosen = (sorted(ranks.keys() & tokens, key=ranks.get) for tokens in baskets.to_pylist())
-        return pa.array([tokens[: mining.tokens_per_url] for tokens in chosen], pa.list_(pa.string()))
+    def frequent_ones(baskets: pa.Array) -> pa.Array:
+        return pa.array([sorted(frequent.intersection(each)) for each in baskets.to_pylist()], pa.list_(pa.string()))
 
-    return labelled.select(F.array_append(most_telling("tokens"), F.col("label")).alias("items"))
+    baskets = examples.select(frequent_ones("tokens").alias("tokens"), "label")
+    return baskets.withColumn("is_long", is_labelled & (F.size("tokens") > mining.tokens_per_url))
 
 
-def _proposals(baskets: DataFrame, min_support: float, mining: Mining) -> list[MinedRule]:
-    itemsets = FPGrowth(minSupport=min_support).fit(baskets).freqItemsets
+def _short_proposals(baskets: DataFrame, least: float, mining: Mining) -> list[MinedRule]:
+    """The rules that hold among the short URLs. They include all whose tokens stand together in no long one."""
+    items = baskets.where("label IS NOT NULL AND NOT is_long").selectExpr("array_append(tokens, label) AS items")
+    if (total := items.count()) < least:
+        return []
+    itemsets = FPGrowth(minSupport=(least - 0.5) / total).fit(items).freqItemsets
     labels = F.lit([ALLOW, BLOCK])
     parts = itemsets.select(
         F.sort_array(F.array_except("items", labels)).alias("tokens"),
@@ -203,9 +212,70 @@ def _proposals(baskets: DataFrame, min_support: float, mining: Mining) -> list[M
     short = parts.where(F.size("tokens").between(1, mining.max_rule_tokens))
     totals = short.groupBy("tokens").agg(F.max("freq").alias("urls"), likeliest)
     rules = totals.selectExpr("best.verdict", "tokens", "best.freq", "best.freq / urls AS confidence")
-    sure = rules.where(F.col("confidence") >= mining.min_confidence)
-    best = sure.orderBy(F.size("tokens"), F.desc("freq"), "tokens").limit(mining.max_rules).collect()
-    return [MinedRule(verdict, tuple(tokens), support, confidence) for verdict, tokens, support, confidence in best]
+    sure = rules.where(F.col("confidence") >= mining.min_confidence).collect()
+    return [MinedRule(verdict, tuple(tokens), support, confidence) for verdict, tokens, support, confidence in sure]
+
+
+def _long_proposals(baskets: DataFrame, least: float, mining: Mining, store: Store) -> Iterator[MinedRule]:
+    """The rules whose tokens stand together in some long URL, counted level by level over all URLs.
+
+    A combination is extended unless every rule from it would be left out anyway: if it lacks support, if it is a rule
+    without exception, or if it matches the same URLs as one of its parts.
+    """
+    if baskets.where("is_long").isEmpty():
+        return
+    label, allowed, blocked, urls = map(F.col, ("label", "allowed", "blocked", "urls"))
+    distinct = baskets.groupBy("tokens").agg(
+        F.max("is_long").alias("is_long"),
+        F.count_if(label == ALLOW).alias("allowed"),
+        F.count_if(label == BLOCK).alias("blocked"),
+        F.count("*").alias("urls"),
+    )
+    distinct = store(distinct.repartition(shuffle_tasks(baskets.sparkSession)))
+    sums = [F.sum(name).alias(name) for name in ("allowed", "blocked", "urls")]
+    support, judged = F.greatest(allowed, blocked), allowed + blocked
+    verdict = F.when(allowed > blocked, ALLOW).otherwise(BLOCK)
+    is_rule = (support >= mining.min_confidence * judged) & (judged >= mining.min_coverage * urls)
+
+    extendable = {(): math.inf}
+    for size in range(1, mining.max_rule_tokens + 1):
+        candidates = distinct.mapInArrow(partial(_candidates, size=size, extendable=extendable), _CANDIDATES)
+        counted = candidates.groupBy("tokens", "rarest_part").agg(F.max("is_long").alias("is_long"), *sums)
+        level = store(counted.where(F.col("is_long") & (support >= least) & (urls < F.col("rarest_part"))))
+        rules = level.where(is_rule).select(verdict, "tokens", support, support / judged).collect()
+        yield from (MinedRule(given, tuple(tokens.split(" ")), *figures) for given, tokens, *figures in rules)
+        undecided = level.where(~is_rule | (support < judged))
+        if size == mining.max_rule_tokens or not (further := undecided.select("tokens", "urls").collect()):
+            return
+        extendable = extendable | {tuple(row.tokens.split(" ")): float(row.urls) for row in further}
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], size: int, extendable: Extendable) -> Iterator[pa.RecordBatch]:
+    """A row with a basket's counts for each of its combinations, in batches of bounded size however long it is."""
+    for batch in batches:
+        found = (
+            (row, *combination)
+            for row, tokens in enumerate(batch["tokens"].to_pylist())
+            for combination in _extensions(tokens, size, extendable)
+        )
+        counts = batch.drop_columns("tokens")
+        while piece := list(islice(found, _CANDIDATES_AT_ONCE)):
+            rows, tokens, rarest = map(pa.array, zip(*piece))
+            yield counts.take(rows).add_column(0, "tokens", tokens).add_column(1, "rarest_part", rarest)
+
+
+def _extensions(
+    tokens: list[str], size: int, extendable: Extendable, start: tuple[str, ...] = ()
+) -> Iterator[tuple[str, float]]:
+    """Each combination whose parts are all extendable, joined by spaces, with the URLs of its rarest part."""
+    if len(start) + 1 < size:
+        tokens = [token for token in tokens if (*start, token) in extendable]
+        for place, token in enumerate(tokens):
+            yield from _extensions(tokens[place + 1 :], size, extendable, (*start, token))
+        return
+    for token in tokens:
+        if rarest := min(extendable.get(part, 0) for part in combinations((*start, token), size - 1)):
+            yield " ".join((*start, token)), rarest
 
 
 def _most_general(rules: list[MinedRule]) -> list[MinedRule]:

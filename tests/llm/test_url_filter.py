@@ -1,6 +1,10 @@
 """Listed and mined URL rules."""
 
 import random
+from collections import Counter, defaultdict
+from itertools import combinations
+
+import pytest
 
 from postlane.llm.queries import URL_RULES
 from postlane.llm.url_filter import ALLOW, BLOCK, MinedRule, Mining, judge_urls, mine_rules
@@ -50,6 +54,47 @@ def test_a_combination_is_mined_whose_tokens_are_harmless_alone(spark):
     assert verdicts(spark, unseen, rules) == [BLOCK, BLOCK, ALLOW, ALLOW]
 
 
+def test_a_combination_is_mined_from_long_urls_whose_other_tokens_lean_to_a_label(spark):
+    chance, rows = random.Random(0), []
+    for number in range(1_200):
+        host, section = chance.choice(["free", "city"]), chance.choice(["bets", "maps"])
+        is_bad = (host == "free") == (section == "bets")
+        leaning = "/".join(letter + "xy"[is_bad == (chance.random() < 0.62)] for letter in "abcdefghij")
+        rows.append((f"https://{host}.example/{section}/{leaning}/{number}", BLOCK if is_bad else ALLOW))
+    rules = mine_rules(frame(spark, rows, LABELLED))
+    support = sum("free.example/bets" in url for url, _ in rows)
+    assert MinedRule(BLOCK, ("host:free", "path:bets"), support, 1.0) in rules
+    assert verdicts(spark, ["http://free.test/bets", "http://free.test/maps"], rules) == [BLOCK, ALLOW]
+
+
+@pytest.mark.parametrize("tokens_per_url", [0, 8, 20], ids=["all long", "mixed", "all short"])
+def test_the_rules_are_those_of_counting_every_combination(spark, tokens_per_url):
+    chance, rows, counts = random.Random(0), [], defaultdict(Counter)
+    for number in range(600):
+        words = set(chance.sample("abcdefghijklmn", chance.randrange(1, 12)))
+        words |= {"twin"} if "a" in words else set()
+        is_bad = words >= set("ab") or words >= set("cde") or chance.random() < 0.03
+        label = None if "b" in words and "f" not in words and chance.random() < 0.97 else BLOCK if is_bad else ALLOW
+        rows.append((f"http://{number}/{'/'.join(sorted(words))}", label))
+        for size in (1, 2, 3):
+            for tokens in combinations(sorted(f"path:{word}" for word in words), size):
+                counts[tokens][label] += 1
+    sure = [
+        MinedRule(verdict, tokens, seen[verdict], seen[verdict] / judged)
+        for tokens, seen in counts.items()
+        for verdict in (ALLOW, BLOCK)
+        if (judged := seen[ALLOW] + seen[BLOCK]) >= seen[None] and seen[verdict] >= max(20, 0.95 * judged)
+    ]
+
+    def implies(one, rule):
+        return one.verdict == rule.verdict and set(one.tokens) < set(rule.tokens) and one.confidence >= rule.confidence
+
+    expected = [rule for rule in sure if not any(implies(one, rule) for one in sure)]
+    assert {len(rule.tokens) for rule in expected} >= {2, 3}
+    rules = mine_rules(frame(spark, rows, LABELLED), Mining(tokens_per_url=tokens_per_url))
+    assert rules == sorted(expected, key=lambda rule: rule.precedence)
+
+
 def test_rules_need_different_urls_and_must_not_reach_far_beyond_the_labels(spark):
     long_path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     rows = [("http://once.example/", BLOCK)] * 500
