@@ -1,9 +1,9 @@
 """Proposing a category for posts that lack one, from their words and tags.
 
 The model is naive Bayes in which every category is smoothed towards the whole table. It learns from all training
-posts, with all their terms and categories, and is itself a table: each term with its votes for the categories that
-use it. A vote follows the category's share of the term's posts in whole percent, so a term has a hundred votes at
-most. Posts meet the model in a salted join, and nothing is gathered in one place.
+posts, with all their terms and categories, and is itself a table: a row for each term and each category that uses it.
+The row's vote follows the category's share of the term's posts, however small that is. Posts meet the model in a
+salted join, and nothing is gathered in one place.
 """
 
 import json
@@ -11,7 +11,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlane.folders import Folder
@@ -31,7 +31,10 @@ _REPORT = "accuracy.json"
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """``terms`` has each ``term`` with its ``votes``. A post that gets no vote is given the ``commonest`` category."""
+    """``terms`` has the ``points`` of each ``term`` for each ``category``, with the category's ``penalty``.
+
+    One row of each term ``is_first``. A post that gets no vote is given the ``commonest`` category.
+    """
 
     terms: DataFrame
     commonest: str
@@ -63,11 +66,12 @@ def train(served: DataFrame, path: str) -> CategoryModel | None:
     with stored(training.withColumn("term", F.explode("terms")).groupBy("term", "category").count()) as uses:
         all_uses = uses.agg(F.sum("count")).first()[0] or 1
         penalties = uses.groupBy("category").agg(_points(F.sum("count") / all_uses).alias("penalty"))
-        shares = with_key_totals(uses, "term", ["category"], F.sum("count").alias("posts"))
-        shares = shares.withColumn("percent", F.floor(100 * F.col("count") / (F.col("posts") + 1))).where("percent > 0")
-        vote = F.struct("category", _points(F.col("percent") / 100).alias("points"), "penalty")
-        votes = look_up(shares, penalties, "category", ["term"])
-        votes.groupBy("term").agg(F.collect_list(vote).alias("votes")).write.parquet(path)
+        totals = F.sum("count").alias("posts"), F.min("category").alias("first_category")
+        shares = with_key_totals(uses, "term", ["category"], *totals)
+        points = _points(F.col("count") / (F.col("posts") + 1)).alias("points")
+        is_first = (F.col("category") == F.col("first_category")).alias("is_first")
+        votes = shares.select("term", "category", points, is_first)
+        look_up(votes, penalties, "category", ["term"]).write.parquet(path)
     return CategoryModel(served.sparkSession.read.parquet(path), commonest.category)
 
 
@@ -78,11 +82,13 @@ def predict(model: CategoryModel | None, served: DataFrame) -> DataFrame:
         return others.select("site_index", "known_category", F.lit(None).cast("string").alias("predicted_category"))
     post = ["site_index", "known_category"]
     voting = look_up(others.select(*post, F.explode_outer("terms").alias("term")), model.terms, "term", ["site_index"])
-    ballots = voting.groupBy(*post).agg(F.count("votes").alias("voters"), F.collect_list("votes").alias("votes"))
-    votes = ballots.select(*post, "voters", F.inline_outer(F.flatten("votes")))
-    deficit = F.max(F.col("voters") * F.col("penalty")) - F.sum("points")
-    scores = votes.groupBy(*post, "category").agg(deficit.alias("deficit"))
-    best = F.coalesce(F.min(F.struct("deficit", "category"))["category"], F.lit(model.commonest))
+    tallies = voting.groupBy(*post, "category").agg(
+        F.count_if("is_first").alias("voters"), F.max("penalty").alias("penalty"), F.sum("points").alias("points")
+    )
+    voters = F.sum("voters").over(Window.partitionBy(*post))
+    scores = tallies.withColumn("deficit", voters * F.col("penalty") - F.col("points"))
+    candidate = F.when(F.col("category").isNotNull(), F.struct("deficit", "category"))
+    best = F.coalesce(F.min(candidate)["category"], F.lit(model.commonest))
     return scores.groupBy(*post).agg(best.alias("predicted_category"))
 
 
@@ -91,6 +97,15 @@ def held_out_accuracy(predictions: DataFrame) -> float | None:
     return predictions.agg(F.avg((F.col("predicted_category") == F.col("known_category")).cast("int"))).first()[0]
 
 
+def _stored_terms(terms: DataFrame) -> DataFrame:
+    """A model that was stored with a list of ``votes`` for each term stays usable."""
+    if "votes" not in terms.columns:
+        return terms
+    log.warning("the stored category model lacks all shares below 1%; train into a new folder to have them")
+    votes = terms.select("term", F.posexplode("votes").alias("place", "vote"))
+    return votes.select("term", "vote.*", (F.col("place") == 0).alias("is_first"))
+
+
 def propose_categories(served: DataFrame, folder: str) -> DataFrame:
     """Predicts with the model in the folder, training and storing one first if there is none.
 
@@ -100,7 +115,8 @@ def propose_categories(served: DataFrame, folder: str) -> DataFrame:
     store = Folder(spark, folder)
     if store.has(_REPORT):
         report = json.loads(store.read_note(_REPORT))
-        return predict(CategoryModel(spark.read.parquet(store.path_of(report["model"])), report["commonest"]), served)
+        terms = _stored_terms(spark.read.parquet(store.path_of(report["model"])))
+        return predict(CategoryModel(terms, report["commonest"]), served)
     name = f"model-{uuid.uuid4().hex}"
     model = train(served, store.path_of(name))
     predictions = materialise(predict(model, served))

@@ -135,6 +135,29 @@ def test_prediction_with_hardly_any_training_posts(spark, work, training, expect
     assert column(categories.propose_categories(served, work.path("model")), "predicted_category") == [expected]
 
 
+def test_hundreds_of_categories_are_told_apart_by_words_that_they_share(spark, work):
+    """Each word is used by 128 categories, and only all eight words of a title together name its category."""
+    titles = [" ".join(f"w{place}x{number >> place & 1}" for place in range(8)) for number in range(256)]
+    posts = [
+        served_row(5 * number + offset, category=f"kind {number}", title=title, description=None, tags=None)
+        for number, title in enumerate(titles)
+        for offset in (0, 1)
+    ]
+    served = frame(spark, posts, SERVED_POST)
+    model = categories.train(served, work.path("model"))
+    assert categories.held_out_accuracy(categories.predict(model, served)) == 1
+    assert model.terms.count() == 256 * 8
+
+
+def test_a_model_stored_with_lists_of_votes_is_still_used(spark, work):
+    votes = [("rye", [("tea", 1, 2), ("bread", 9, 2)]), ("green", [("tea", 9, 2)])]
+    columns = "term string, votes array<struct<category: string, points: bigint, penalty: bigint>>"
+    frame(spark, votes, columns).write.parquet(f"{work.path('model')}/lists")
+    Path(work.path("model"), "accuracy.json").write_text(json.dumps({"model": "lists", "commonest": "tea"}))
+    served = frame(spark, [served_row(5, title="rye", description=None, tags=None)], SERVED_POST)
+    assert column(categories.propose_categories(served, work.path("model")), "predicted_category") == ["bread"]
+
+
 def test_twenty_thousand_further_categories_are_all_learnt_and_cost_no_accuracy(spark, folder, work):
     served = Dataset(spark, str(folder)).served
     rare = [
