@@ -51,13 +51,13 @@ _QUESTION_BYTES = 1 << 17
 class Smoothing:
     """N-grams of up to ``order`` tokens, each of which gives up ``discount`` of its count to the shorter ones.
 
-    With a discount of 1 an n-gram that was seen once keeps nothing. It then needs no entry, and no training text is
-    rewarded for n-grams that only it has. There is a shard for every ``tokens_per_shard`` training tokens, which
+    With a discount below 1 every n-gram of the training texts is stored. From 1 on, those seen no more often than the
+    discount keep nothing and have no entry. There is a shard for every ``tokens_per_shard`` training tokens, which
     bounds the memory of a task and does not change any score.
     """
 
     order: int = 3
-    discount: float = 1.0
+    discount: float = 0.75
     tokens_per_shard: int = 1 << 20
 
     def __post_init__(self) -> None:

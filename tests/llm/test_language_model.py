@@ -46,7 +46,13 @@ class PlainModel:
 
 
 @pytest.mark.parametrize(
-    "smoothing", [Smoothing(tokens_per_shard=9_000), Smoothing(order=4, discount=0.75)], ids=["many shards", "4-grams"]
+    "smoothing",
+    [
+        Smoothing(tokens_per_shard=9_000),
+        Smoothing(discount=1.0, tokens_per_shard=9_000),
+        Smoothing(order=4, discount=0.75),
+    ],
+    ids=["many shards", "discount of one", "4-grams"],
 )
 def test_scores_are_those_of_the_plain_model_up_to_quantisation(spark, work, smoothing):
     chance = random.Random(0)
@@ -65,6 +71,14 @@ def test_scores_are_those_of_the_plain_model_up_to_quantisation(spark, work, smo
     plain.check(records(kept.score(documents(spark, [(0, further)])))[0], further)
 
 
+def test_n_grams_that_training_saw_once_count_by_default(spark):
+    words = [f"word{number}" for number in range(50)]
+    rows = [(0, " ".join(words)), (1, " ".join(words)), (2, " ".join(reversed(words)))]
+    _, scores = fit_and_score(documents(spark, rows), F.col("doc_id") == 0)
+    per_token = {row["doc_id"]: row["score"] / row["n_tokens"] for row in records(scores)}
+    assert per_token[1] > per_token[2] + 1
+
+
 def test_words_keep_their_counts_when_most_bins_lack_questions_or_known_words(spark, monkeypatch):
     monkeypatch.setattr(word_ids, "WORDS_PER_BIN", 1)
     training, further = prose(random.Random(0), 400), f"unseen {prose(random.Random(0), 5)} \x00 🌿"
