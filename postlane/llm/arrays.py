@@ -44,6 +44,24 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0]))
 
 
+def sort_keys(*columns: np.ndarray) -> np.ndarray:
+    """A number for each row of some columns of ids. The numbers compare as the rows do."""
+    keys = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        size = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * size >= 1 << 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys *= size
+        keys += column
+    return keys
+
+
+def places_among(known: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """Where each sought row stands among the sorted known rows. Both are given column by column."""
+    keys = sort_keys(*np.concatenate([known, sought], axis=1))
+    return np.searchsorted(keys[: known.shape[1]], keys[known.shape[1] :])
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cuts a sequence into pieces that weigh at most ``limit`` plus their last element."""
     cuts = run_bounds(bounds_of(weights)[:-1] // limit)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from postlane.folders import arrow_location
-from postlane.llm.arrays import bounds_of, run_bounds
+from postlane.llm.arrays import bounds_of, places_among, run_bounds, run_starts, sort_keys
 
 
 @dataclass(frozen=True)
@@ -36,8 +36,12 @@ class PackedNumbers:
             return np.zeros(len(positions), np.int64)
         cells, bit = self.data.view("<u8"), positions * self.width
         cell, offset = bit >> 6, (bit & 63).view(np.uint64)
-        both = cells.take(cell) >> offset | cells[1:].take(cell) << 64 - offset
-        return both.view(np.int64) & (1 << self.width) - 1
+        both, rest = cells.take(cell), cells[1:].take(cell)
+        both >>= offset
+        rest <<= 64 - offset
+        both |= rest
+        both &= (1 << self.width) - 1
+        return both.view(np.int64)
 
 
 def _in_cells(bits: np.ndarray) -> np.ndarray:
@@ -61,21 +65,31 @@ class RisingNumbers:
         return cls(PackedNumbers.of(values, width), PackedNumbers(_in_cells(bits), 1))
 
     @cached_property
-    def _directories(self) -> tuple[np.ndarray, np.ndarray]:
-        """The zeros before each one, which is its number's high part, and the ones before each high part begins."""
-        bits = np.unpackbits(self.high.data, bitorder="little").view(bool)
-        ones, zeros = np.flatnonzero(bits), np.flatnonzero(~bits)
-        return ones - np.arange(len(ones)), np.append(0, zeros - np.arange(len(zeros)))
+    def _high_parts(self) -> np.ndarray:
+        """The zeros before each one, which is its number's high part."""
+        ones = np.flatnonzero(np.unpackbits(self.high.data, bitorder="little").view(bool))
+        ones -= np.arange(len(ones))
+        return ones
+
+    @cached_property
+    def _firsts(self) -> np.ndarray:
+        """The ones before each high part begins, up to two past the highest."""
+        return bounds_of(np.bincount(self._high_parts, minlength=self._high_parts[-1] + 2))
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return self._directories[0][positions] << self.low.width | self.low[positions]
+        return self._high_parts.take(positions) << self.low.width | self.low[positions]
 
-    def successors(self, targets: np.ndarray) -> np.ndarray:
-        """For each target the position of the first number that is not below it, or the count if there is none."""
-        firsts = self._directories[1]
+    def successors(self, targets: np.ndarray, within: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """For each target the position of the first number that is not below it, or the count if there is none.
+
+        A result that would not be ``within`` a lowest and a highest position is the nearer one of these.
+        """
+        firsts = self._firsts
         high, low = np.minimum(targets >> self.low.width, len(firsts) - 2), targets & (1 << self.low.width) - 1
-        found = firsts[high]
-        left = firsts[high + 1] - found
+        found, end = firsts.take(high), firsts[1:].take(high)
+        if within:
+            found, end = np.clip(found, *within), np.clip(end, *within)
+        left = end - found
         searching = np.flatnonzero(left > 0)
         first, left, low = found[searching], left[searching], low[searching]
         while len(searching):
@@ -103,8 +117,9 @@ class Level:
         nodes = np.full(len(parents), -1)
         begin, end = self.pointers[parents], self.pointers[parents + 1]
         asked = np.flatnonzero(end > begin)
-        targets = self.words[begin[asked]] + words[asked] + 1
-        places = np.minimum(self.words.successors(targets), end[asked])
+        begin, end = begin[asked], end[asked]
+        targets = self.words[begin] + words[asked] + 1
+        places = self.words.successors(targets, (begin + 1, end))
         nodes[asked] = np.where(self.words[places] == targets, places - 1, -1)
         return nodes
 
@@ -116,32 +131,34 @@ class Trie:
     @classmethod
     def of(cls, tables: Sequence[tuple[np.ndarray, np.ndarray]]) -> "Trie":
         """From a matrix of n-grams and one of their values for each order. Every n-gram's context must be there."""
-        levels, contexts = [], 1
+        levels, contexts = [], np.empty((0, 1), np.int64)
         for grams, values in tables:
-            parents = np.zeros(len(grams), np.int64)
-            for level, words in zip(levels, grams.T):
-                parents = level.children(parents, words)
-            order = np.lexsort([grams[:, -1], parents])
-            words, siblings = grams[order, -1] + 1, run_bounds(parents[order])
+            parents = places_among(contexts, grams.T[:-1]) if levels else np.zeros(len(grams), np.int64)
+            order = np.argsort(sort_keys(parents, grams[:, -1]), kind="stable")
+            pointers = bounds_of(np.bincount(parents, minlength=contexts.shape[1]))
+            contexts = grams.T.take(order, axis=1)
+            words, siblings = contexts[-1] + 1, run_bounds(parents[order])
             words += np.repeat(bounds_of(words[siblings[1:] - 1])[:-1], np.diff(siblings))
-            pointers = bounds_of(np.bincount(parents, minlength=contexts))
-            columns = [PackedNumbers.of(column) for column in values[order].T]
+            columns = [PackedNumbers.of(column[order]) for column in values.T]
             levels.append(Level(RisingNumbers.of(pointers), RisingNumbers.of(np.append(0, words)), columns))
-            contexts = len(grams)
         return cls(levels)
 
     def walk(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For each level, the rows of ``windows`` whose first words it holds, and the values of those n-grams."""
-        # Most windows of a shard start with one of a few words, each of which is looked up once.
-        rows, firsts = np.arange(len(windows)), pa.array(windows[:, 0]).dictionary_encode()
-        words = firsts.dictionary.to_numpy()
-        nodes = self.levels[0].children(np.zeros_like(words), words)[firsts.indices.to_numpy()]
+        """For each level, the rows of ``windows`` whose first words it holds, and the values of those n-grams.
+
+        Neighbours that start alike are looked up once, so sorted windows are walked much faster.
+        """
+        rows, nodes = np.arange(len(windows)), np.zeros(len(windows), np.int64)
         for depth, level in enumerate(self.levels):
-            if depth:
-                nodes = level.children(nodes, windows[rows, depth])
-            found = np.flatnonzero(nodes >= 0)
-            rows, nodes = rows[found], nodes[found]
-            yield rows, [column[nodes] for column in level.values]
+            words = windows[:, depth][rows]
+            starts = run_starts(nodes, words)
+            firsts, runs = np.flatnonzero(starts), np.cumsum(starts) - 1
+            children = level.children(nodes[firsts], words[firsts])
+            is_found = children >= 0
+            going = np.flatnonzero(is_found[runs])
+            found, places = children[is_found], (np.cumsum(is_found) - 1)[runs[going]]
+            rows, nodes = rows[going], found[places]
+            yield rows, [column[found][places] for column in level.values]
 
     def save(self, location: str) -> None:
         """Writes an Arrow file that appears whole or not at all, so a task can safely be run twice."""

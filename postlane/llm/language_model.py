@@ -4,6 +4,9 @@ The model is interpolated absolute discounting (Ney, Essen and Kneser, 1994) ove
 log10 probabilities are quantised. It grows with the corpus and is never broadcast or gathered: each shard is a
 file in shared storage, and the texts' n-grams are shuffled to the tasks that map those files.
 
+Most n-grams are seen only once, so a Spark row for each would take many times the space of the texts. They travel in
+packets instead: to their shards to be counted, and between shards for the probabilities of their endings.
+
 A text is scored as its words and then its end, so a null or empty text is one token. Every row is a text of its
 own, in training too. Without any training text all tokens are unknown and every score is 0.
 """
@@ -21,9 +24,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlane.folders import Folder
-from postlane.llm.arrays import bounds_of, gathered, narrowed, owners_of, run_bounds, run_starts, scramble, slices
+from postlane.llm.arrays import (
+    bounds_of,
+    byte_strings,
+    bytes_of,
+    narrowed,
+    owners_of,
+    places_among,
+    run_bounds,
+    run_starts,
+    scramble,
+    slices,
+    sort_keys,
+)
+from postlane.llm.discounting import COSTS_PER_DECADE, Estimates, Estimator, grams_in
 from postlane.llm.elias_fano import Trie
-from postlane.llm.packets import by_destination, pack, unpack
+from postlane.llm.packets import by_destination, compress, decompress, pack, unpack, unpack_in_pieces
 from postlane.llm.word_ids import (
     BOUNDARY,
     UNKNOWN,
@@ -35,16 +51,17 @@ from postlane.llm.word_ids import (
     vocabulary_of,
     with_word_ids,
 )
-from postlane.scratch import Store, materialise, new_folder, working_tables
+from postlane.scratch import Shares, materialise, new_folder, working_tables
 
-# Probabilities are stored as costs: whole numbers of this fraction of a power of ten.
-COSTS_PER_DECADE = 256
-
-_COSTS = ("cost", "fallback_cost", "backoff_cost")
 _WORDS, _NOTE = "words", "model.json"
-_NODES_AT_ONCE = 1 << 17
-# So few questions are answered at a time that the steps of their search stay in the processor's cache.
-_QUESTION_BYTES = 1 << 17
+# A packet for a shard holds its windows, or questions or answers about the endings of n-grams of some order.
+_PACKETS, _WINDOWS = "shard bigint, order bigint, sender bigint, packet binary", 0
+# Tries are written and texts are scored in so many shares, each of which frees its shuffles before the next begins.
+_SHARES = 3
+# So many questions are sorted at a time, which lets their search go through a trie from front to back.
+_QUESTION_BYTES = 4 << 20
+# The steps of a search for so few windows stay in the processor's cache.
+_WINDOWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -80,14 +97,18 @@ class Shards:
         return f"{self.folder}/trie-{shard:08d}.arrow"
 
     def of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return self.nth(first, second % -(-self.count // np.maximum(first, 1)))
+        return self.nth(first, second % self.spread(first))
 
-    def spread(self, first: Column) -> Column:
-        return F.ceil(self.count / F.greatest(first, F.lit(1)))
+    def spread(self, first: np.ndarray) -> np.ndarray:
+        return -(-self.count // np.maximum(first, 1))
 
-    def nth(self, first: np.ndarray | Column, turn: np.ndarray | Column) -> np.ndarray | Column:
+    def nth(self, first: np.ndarray, turn: np.ndarray | int) -> np.ndarray:
         return (first * 1_000_003 + turn) % self.count
 
+    def words_in(self, shard: int, words: np.ndarray) -> np.ndarray:
+        """Those of the words with which n-grams in the shard can start."""
+        return words[(shard - self.nth(words, 0)) % self.count < self.spread(words)]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -106,7 +127,7 @@ class LanguageModel:
         """Scores further texts, with the columns that ``fit_and_score`` gives."""
         with working_tables() as store:
             blocks = store(split_into_blocks(docs, F.lit(False)))
-            return materialise(_scores(store(with_word_ids(blocks, self.vocabulary)), self.shards))
+            return _stored_scores(store(with_word_ids(blocks, self.vocabulary)), self.shards)
 
 
 def fit_and_score(
@@ -128,91 +149,104 @@ def fit_and_score(
             vocabulary = vocabulary_of(blocks)
             corpus = keep(with_word_ids(blocks, vocabulary))
         shards = Shards(folder.path, vocabulary.tokens // smoothing.tokens_per_shard + 1, smoothing.order)
-        with working_tables() as store:
-            nodes = reduce(DataFrame.union, _levels(corpus, vocabulary, shards, smoothing, store))
-            store(nodes.groupBy("shard").applyInArrow(lambda table: _write_trie(table, shards), "shard bigint"))
+        _write_tries(corpus, vocabulary, shards, smoothing.discount)
         if path:
             vocabulary.words.write.parquet(folder.path_of(_WORDS))
             sizes = {"tokens": vocabulary.tokens, "words": vocabulary.size}
             folder.write_note(_NOTE, json.dumps(sizes | {"shards": shards.count, "order": shards.order}))
-        return LanguageModel(vocabulary, shards), materialise(_scores(corpus, shards))
+        return LanguageModel(vocabulary, shards), _stored_scores(corpus, shards)
+
+
+def _write_tries(corpus: DataFrame, vocabulary: Vocabulary, shards: Shards, discount: float) -> None:
+    def write(packets: pa.Table) -> pa.Table:
+        levels = [(level.grams.T, level.costs.T) for level in _levels(packets, shards.order, shards, estimator)]
+        Trie.of(levels).save(shards.file(packets["shard"][0].as_py()))
+        return packets.select(["shard"])[:1]
+
+    with Shares(corpus.sparkSession, F.col("shard") % _SHARES) as shares, working_tables() as store:
+        known = shares.add(_counts(corpus, shards))
+        estimator = _estimator(known, vocabulary, shards, discount)
+        for order in range(3, shards.order + 1):
+            known = shares.add(_ending_probabilities(known, order, shards, estimator))
+        for share in shares.use_up():
+            store(share.groupBy("shard").applyInArrow(write, "shard bigint"))
 
 
-def _words(order: int) -> list[str]:
-    return [f"word_{place}" for place in range(order)]
+def _addressed(packets: pa.Array, shards: np.ndarray, order: int = _WINDOWS, sender: int = 0) -> pa.RecordBatch:
+    orders, senders = np.full(len(packets), order), np.full(len(packets), sender)
+    return pa.record_batch({"shard": shards, "order": orders, "sender": senders, "packet": packets})
 
 
-def _levels(
-    corpus: DataFrame, vocabulary: Vocabulary, shards: Shards, smoothing: Smoothing, store: Store
-) -> Iterator[DataFrame]:
-    """The nodes of the tries, order by order.
+def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for shard, packet in zip(batch["shard"], batch["packet"]):
+            yield shard.as_py(), decompress(packet.as_py())
+
+
+def _estimator(counted: DataFrame, vocabulary: Vocabulary, shards: Shards, discount: float) -> Estimator:
+    """Gathers a row for each distinct count of a word, and one at most for each shard."""
+    kept = np.zeros(min(shards.count, vocabulary.size + 1))
+
+    def total_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, windows in _each_shard(batches):
+            (words, _), counts = grams_in(windows[:, : np.searchsorted(windows[0], shards.count)], 2, discount)
+            bounds = run_bounds(words)
+            totals = np.diff(bounds_of(counts)[bounds])
+            yield pa.record_batch({"id": words[bounds[:-1]], "total": totals, "bigrams": np.diff(bounds)})
 
-    ``cost`` is that of an n-gram's last word, and ``fallback_cost`` is what that word would cost without this entry.
-    ``backoff_cost`` is charged for the word after the n-gram, unless a longer entry takes it back.
+    parts = counted.mapInArrow(total_bigrams, "id bigint, total bigint, bigrams bigint")
+    for word, total, bigrams in parts.groupBy("id").sum("total", "bigrams").collect():
+        kept[word] = total - bigrams * discount
+    equally_common = vocabulary.words.groupBy("count", F.col("id") == BOUNDARY)
+    steps = equally_common.agg(F.min("id").alias("first_id")).select("first_id", "count").collect()
+    return Estimator(discount, vocabulary.smoothed_tokens, *np.array([(UNKNOWN, 0), *sorted(steps)]).T, kept)
+
+
+def _ending_probabilities(known: DataFrame, order: int, shards: Shards, estimator: Estimator) -> DataFrame:
+    """The probabilities of each shard's n-grams without their first word, from the shards that hold those endings.
+
+    A shard asks once for each distinct ending, so no ending can be hot.
     """
-    unknown = corpus.sparkSession.range(UNKNOWN, UNKNOWN + 1, numPartitions=1).withColumn("count", F.lit(0))
-    unigrams = vocabulary.words.select("id", "count").union(unknown)
-    level = unigrams.select(
-        F.col("id").alias("word_0"),
-        "count",
-        ((F.col("count") + 1) / vocabulary.smoothed_tokens).alias("probability"),
-        F.lit(0).alias("fallback_cost"),
-    )
-    for order in range(2, smoothing.order + 1):
-        words, context = _words(order), _words(order - 1)
-        grams = store(_counts(corpus, order, shards.count, smoothing.discount))
-        kept = grams.groupBy(*context).agg((F.sum("count") - F.count("*") * smoothing.discount).alias("kept"))
-        backoff = 1 - F.coalesce(F.col("kept") / F.col("count"), F.lit(0.0))
-        level = store(level.join(kept, context, "left").withColumn("backoff", backoff).drop("kept"))
-        yield _nodes(level, order - 1, shards)
-
-        contexts = level.where(F.col("backoff") < 1).select(*context, F.col("count").alias("seen"), "backoff")
-        endings = level.where(F.col("count") > smoothing.discount).select(*context, "probability")
-        joined = grams.join(contexts, context).join(endings.toDF(*words[1:], "shorter"), words[1:])
-        own = (F.col("count") - smoothing.discount) / F.col("seen")
-        level = joined.select(
-            *words,
-            "count",
-            (own + F.col("backoff") * F.col("shorter")).alias("probability"),
-            (_cost(F.col("backoff")) + _cost(F.col("shorter"))).alias("fallback_cost"),
-        )
-    yield _nodes(level.withColumn("backoff", F.lit(1.0)), smoothing.order, shards)
-
-
-def _cost(probability: Column) -> Column:
-    return F.rint(-F.log10(probability) * COSTS_PER_DECADE).cast("int")
-
-
-def _nodes(level: DataFrame, order: int, shards: Shards) -> DataFrame:
-    """A level in packets for the shards. A word goes to every shard that can hold n-grams which start with it."""
-    spread = shards.spread(F.col("word_0"))
-    turn = F.explode(F.sequence(F.lit(0), spread - 1)) if order == 1 else F.col("word_1") % spread
-    nodes = level.withColumn("turn", turn).select(
-        shards.nth(F.col("word_0"), F.col("turn")).alias("shard"),
-        *_words(order),
-        _cost(F.col("probability")).alias("cost"),
-        "fallback_cost",
-        _cost(F.col("backoff")).alias("backoff_cost"),
-    )
-
-    def pack_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, _NODES_AT_ONCE):
-            rows, bounds, destinations = by_destination(table["shard"].to_numpy())
-            records = np.column_stack([table[name].to_numpy()[rows] for name in (*_words(order), *_COSTS)])
-            orders = np.full(len(destinations), order)
-            yield pa.record_batch({"shard": destinations, "order": orders, "packet": pack(records, bounds)})
-
-    return nodes.mapInArrow(pack_nodes, "shard bigint, order bigint, packet binary")
-
-
-def _write_trie(nodes: pa.Table, shards: Shards) -> pa.Table:
-    def level(order: int) -> tuple[np.ndarray, np.ndarray]:
-        packets = nodes["packet"].filter(nodes["order"].to_numpy() == order).combine_chunks()
-        records, _ = unpack(packets, order + len(_COSTS))
-        return records[:, :order], records[:, order:]
-
-    Trie.of([level(order) for order in range(1, shards.order + 1)]).save(shards.file(nodes["shard"][0].as_py()))
-    return nodes.select(["shard"])[:1]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, windows in _each_shard(batches):
+            homes, endings, _ = _endings(grams_in(windows, order, estimator.discount)[0], shards)
+            bounds = run_bounds(homes)
+            yield _addressed(pack(narrowed(endings.T), bounds), homes[bounds[:-1]], order, shard)
+
+    def answer(packets: pa.Table) -> pa.Table:
+        *_, level = _levels(packets, order - 1, shards, estimator)
+        questions = packets.filter(packets["order"].to_numpy() == order)
+        endings, bounds = unpack_in_pieces(questions["packet"].combine_chunks(), order - 1)
+        found = level.probability[places_among(level.grams, endings.T)].astype("<f8")
+        answers = byte_strings(found.view(np.uint8), bounds * found.itemsize)
+        return pa.table(_addressed(answers, questions["sender"].to_numpy(), order, packets["shard"][0].as_py()))
+
+    asked = known.where(F.col("order") == _WINDOWS).mapInArrow(ask, _PACKETS)
+    return known.union(asked).groupBy("shard").applyInArrow(answer, _PACKETS)
+
+
+def _endings(grams: np.ndarray, shards: Shards) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted shards of the n-grams' distinct endings, those endings, and the place of each n-gram's among them."""
+    homes = shards.of(grams[1], grams[2])
+    distinct, places = np.unique(sort_keys(homes, *grams[1:]), return_inverse=True)
+    rows = np.empty(len(distinct), np.int64)
+    rows[places] = np.arange(len(places))
+    return homes[rows], grams[1:].take(rows, axis=1), places
+
+
+def _levels(packets: pa.Table, top: int, shards: Shards, estimator: Estimator) -> Iterator[Estimates]:
+    """The n-grams of one shard, order by order up to ``top``, from its windows and the answers that it got."""
+
+    def of_order(order: int) -> pa.Array:
+        return packets.filter(packets["order"].to_numpy() == order).sort_by("sender")["packet"].combine_chunks()
+
+    def of_endings(grams: np.ndarray) -> np.ndarray:
+        answers, _ = bytes_of(of_order(len(grams)))
+        return answers.view("<f8")[_endings(grams, shards)[2]]
+
+    shared = shards.words_in(packets["shard"][0].as_py(), np.arange(len(estimator.kept)))
+    return estimator.levels(decompress(of_order(_WINDOWS)[0].as_py()), shared, top, of_endings)
 
 
 def _windows(tokens: np.ndarray, order: int) -> np.ndarray:
@@ -220,31 +254,50 @@ def _windows(tokens: np.ndarray, order: int) -> np.ndarray:
     return sliding_window_view(narrowed(np.append(tokens, np.full(order - 1, BOUNDARY))), order)
 
 
-def _counts(corpus: DataFrame, order: int, bins: int, discount: float) -> DataFrame:
-    """The n-grams of the training texts whose ``count`` is above the discount.
+def _counts(corpus: DataFrame, shards: Shards) -> DataFrame:
+    """One packet for each shard, with its windows of the training texts. Boundaries fill a window past a text's end.
 
-    Each block adds up its own n-grams first, and bins go by the whole n-gram, so no bin can be hot.
+    Each block adds up its own windows first, and sends them to the bin of their shard. Those of a shard that would get
+    more than twice its part go to bins by the whole window, so no bin can be hot.
     """
-    columns = [*_words(order), "count"]
+    width = shards.order + 1
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_block(batches):
-            windows = _windows(tokens_of(block), order)
             is_counted = np.repeat(per_text(block, "is_training"), per_text(block, "n_tokens"))
-            grams = windows[is_counted & (windows[:, 1:-1] != BOUNDARY).all(axis=1)]
-            counted, hashes = _added_up(grams, np.ones(len(grams), np.uint8), seed=1)
-            destinations = ((hashes >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).view(np.int64)
-            bounds = run_bounds(destinations)
-            yield pa.record_batch({"bin": destinations[bounds[:-1]], "packet": pack(counted, bounds)})
+            columns = [words[is_counted] for words in _windows(tokens_of(block), shards.order).T]
+            for words, following in pairwise(columns[1:]):
+                following[words == BOUNDARY] = BOUNDARY
+            counted, hashes = _added_up(np.column_stack(columns), np.ones(len(columns[0]), np.uint8), seed=1)
+            homes = shards.of(counted[:, 0].astype(np.int64), counted[:, 1])
+            is_crowded = (np.bincount(homes) * shards.count > 2 * len(homes))[homes]
+            homes[is_crowded] = (hashes[is_crowded] >> np.uint64(32)) % np.uint64(shards.count)
+            rows, bounds, bins = by_destination(homes)
+            yield pa.record_batch({"bin": bins, "packet": pack(counted.take(rows, axis=0), bounds)})
 
     def count_bin(packets: pa.Table) -> pa.Table:
-        payload = packets["packet"].combine_chunks()
-        records = np.concatenate([narrowed(unpack(payload[piece], order + 1)[0]) for piece in slices(payload)])
-        counted, _ = _added_up(records[:, :-1], records[:, -1], seed=2)
-        return pa.table(list(counted[counted[:, -1] > discount].astype(np.int64).T), columns)
+        windows = _merged(unpack_in_pieces(packets["packet"].combine_chunks(), width)[0])
+        rows, bounds, homes = by_destination(shards.of(windows[0], windows[1]))
+        parts = [compress(windows.take(rows[start:stop], axis=1)) for start, stop in pairwise(bounds)]
+        return pa.table(_addressed(pa.array(parts, pa.binary()), homes))
+
+    def count_shard(packets: pa.Table) -> pa.Table:
+        parts = packets["packet"].drop_null().to_pylist()
+        if len(parts) != 1:
+            parts = [compress(_merged(np.hstack([np.empty((width, 0), np.int64), *map(decompress, parts)]).T))]
+        return pa.table(_addressed(pa.array(parts, pa.binary()), packets["shard"][:1].to_numpy()))
 
     packets = corpus.select("is_training", "n_tokens", "tokens").mapInArrow(count_blocks, "bin bigint, packet binary")
-    return packets.groupBy("bin").applyInArrow(count_bin, ", ".join(f"{name} bigint" for name in columns))
+    counted = packets.groupBy("bin").applyInArrow(count_bin, _PACKETS)
+    every_shard = corpus.sparkSession.range(shards.count, numPartitions=1).toDF("shard")
+    return counted.unionByName(every_shard, True).groupBy("shard").applyInArrow(count_shard, _PACKETS)
+
+
+def _merged(counted: np.ndarray) -> np.ndarray:
+    """From rows of windows with a count, the sorted distinct windows with their totals, column by column."""
+    ordered = counted.take(np.argsort(sort_keys(*counted.T[:-1])), axis=0)
+    bounds = run_bounds(*ordered.T[:-1])
+    return np.stack([*ordered.take(bounds[:-1], axis=0).T[:-1], np.diff(bounds_of(ordered[:, -1])[bounds])])
 
 
 def _added_up(grams: np.ndarray, counts: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -268,6 +321,11 @@ def _added_up(grams: np.ndarray, counts: np.ndarray, seed: int) -> tuple[np.ndar
     return np.column_stack([grams.take(firsts, axis=0), narrowed(totals)]), hashes[firsts]
 
 
+def _stored_scores(corpus: DataFrame, shards: Shards) -> DataFrame:
+    shares = (corpus.where(F.col("block") % _SHARES == share) for share in range(_SHARES))
+    return reduce(DataFrame.union, [materialise(_scores(share, shards)) for share in shares])
+
+
 def _scores(corpus: DataFrame, shards: Shards) -> DataFrame:
     """Any task can open any trie, so Spark is free to split the questions to a busy shard."""
     tokens = corpus.select("block", "n_tokens", "tokens")
@@ -297,10 +355,8 @@ def _answer(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.Re
         for start, stop in pairwise(run_bounds(batch["shard"].to_numpy()).tolist()):
             trie, questions = Trie.open(shards.file(batch["shard"][start].as_py())), batch[start:stop]
             for piece in slices(questions["packet"], _QUESTION_BYTES):
-                records, bounds = unpack(questions["packet"][piece], shards.order + 1)
-                costs = np.zeros(len(records), np.int64)
-                for rows, (cost, fallback_cost, backoff_cost) in trie.walk(records):
-                    costs[rows] += cost - fallback_cost + backoff_cost
+                records, bounds = unpack_in_pieces(questions["packet"][piece], shards.order + 1)
+                costs = _costs_in(trie, records)
                 packet, steps = owners_of(bounds), np.append(0, np.cumsum(records[:, -1]))
                 texts = steps[1:] - steps[bounds[packet]]
                 firsts = run_bounds(packet, texts)[:-1]
@@ -310,6 +366,17 @@ def _answer(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.Re
                 yield pa.record_batch({"asker": questions["block"][piece], "packet": packets})
 
 
+def _costs_in(trie: Trie, windows: np.ndarray) -> np.ndarray:
+    order, costs = np.argsort(sort_keys(windows[:, 0], windows[:, 1])), np.empty(len(windows), np.int64)
+    for start in range(0, len(order), _WINDOWS_AT_ONCE):
+        some = order[start : start + _WINDOWS_AT_ONCE]
+        totals = np.zeros(len(some), np.int64)
+        for rows, (cost, fallback_cost, backoff_cost) in trie.walk(windows.take(some, axis=0)):
+            totals[rows] += cost - fallback_cost + backoff_cost
+        costs[some] = totals
+    return costs
+
+
 def _add_costs(block: pa.Table, answers: pa.Table) -> pa.Table:
     texts, charged, refunded = unpack(answers["packet"].combine_chunks(), 3)[0].T
     columns = {name: block[name][0].values for name in block.column_names if name != "block"}

@@ -7,9 +7,10 @@ for one destination as one *packet* of variable-length integers, with seven bits
 import numpy as np
 import pyarrow as pa
 
-from postlane.llm.arrays import bounds_of, byte_strings, bytes_of, portions, run_bounds
+from postlane.llm.arrays import bounds_of, byte_strings, bytes_of, narrowed, portions, run_bounds, slices
 
 _RECORDS_AT_ONCE = 1 << 15
+_BYTES_AT_ONCE = 1 << 17
 _SHORT_NUMBER_BYTES = 4
 
 
@@ -55,6 +56,34 @@ def unpack(packets: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return values.reshape(-1, width), np.searchsorted(lasts, byte_bounds) // width
 
 
+def unpack_in_pieces(packets: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``unpack`` for many packets. It needs little working memory, and gives 32-bit numbers if they fit."""
+    matrices, lengths = [np.empty((0, width), np.int32)], [np.empty(0, np.int64)]
+    for piece in slices(packets, _BYTES_AT_ONCE):
+        records, bounds = unpack(packets[piece], width)
+        matrices.append(narrowed(records))
+        lengths.append(np.diff(bounds))
+    return np.concatenate(matrices), bounds_of(np.concatenate(lengths))
+
+
+def compress(columns: np.ndarray) -> bytes:
+    """One large packet of columns. The bytes of each place stand together, so sorted or small numbers shrink well."""
+    octets = np.ascontiguousarray(columns, "<i8").reshape(-1, 1).view(np.uint8)
+    places = (int(columns.max(initial=1)).bit_length() + 7) // 8
+    shape = np.array([places, *columns.shape], "<i8")
+    return shape.tobytes() + pa.compress(np.ascontiguousarray(octets[:, :places].T).ravel(), "zstd", asbytes=True)
+
+
+def decompress(packet: bytes) -> np.ndarray:
+    """The columns that ``compress`` was given."""
+    shape = np.frombuffer(packet, "<i8", 3)
+    data = pa.decompress(memoryview(packet)[shape.nbytes :], int(shape.prod()), "zstd")
+    octets = np.zeros((*shape[1:], 8), np.uint8)
+    for place, values in enumerate(np.frombuffer(data, np.uint8).reshape(shape)):
+        octets[..., place] = values
+    return octets.view("<i8")[..., 0]
+
+
 def by_destination(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A stable order that brings records together by destination, its bounds, and the destination of each list."""
     order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")

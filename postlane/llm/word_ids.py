@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlane.llm.arrays import bounds_of, bytes_of, lists, slices
-from postlane.llm.packets import by_destination, pack, unpack
+from postlane.llm.packets import by_destination, compress, decompress, pack, unpack
 from postlane.llm.words import NOT_WHITESPACE, Words
 from postlane.operators.ordering import numbered
 from postlane.scratch import stored
@@ -153,7 +153,7 @@ def _dealt_words(blocks: DataFrame, bins: int) -> DataFrame:
 def _count_words(seen: pa.Table) -> pa.Table:
     encoded = pc.dictionary_encode(_spellings(seen["words"]))
     totals = np.zeros(len(encoded.dictionary), np.int64)
-    np.add.at(totals, encoded.indices.to_numpy(), _numbers(seen["counts"]))
+    np.add.at(totals, encoded.indices.to_numpy(), unpack(seen["counts"].combine_chunks(), 1)[0].ravel())
     counted = pa.table({"word": encoded.dictionary, "hash": _hashes(encoded.dictionary), "count": totals})
     return counted.filter(totals > 0)
 
@@ -178,8 +178,8 @@ def _hashes(spellings: pa.Array) -> np.ndarray:
     return (words.hashes() >> np.uint64(32)).view(np.int64)
 
 
-def _numbers(packets: pa.ChunkedArray) -> np.ndarray:
-    return unpack(packets.combine_chunks(), 1)[0].ravel()
+def _numbers(packet: pa.ChunkedArray) -> np.ndarray:
+    return decompress(packet[0].as_py())[0]
 
 
 def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
@@ -187,4 +187,4 @@ def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
 
 
 def _packet(tokens: np.ndarray) -> pa.Array:
-    return pack(tokens[:, None], np.array([0, len(tokens)]))
+    return pa.array([compress(tokens[None])])

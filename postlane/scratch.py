@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from postlane.folders import Folder
 
@@ -64,6 +64,34 @@ class Passes:
         return written
 
 
+class Shares:
+    """A working table that is used up share by share, so that what is made from it can take its place on disk."""
+
+    def __init__(self, spark: SparkSession, share: Column) -> None:
+        self._spark, self._share = spark, share
+        self._folder = Folder(spark, _application_folder(spark))
+        self._name = self._folder.reserve("shares-")
+
+    def __enter__(self) -> "Shares":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.discard(self._name)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Stores more rows with the same columns, and gives all the rows so far."""
+        self._schema = rows.schema
+        dealt = rows.withColumn("share", self._share)
+        return _written_to(self._folder.path_of(self._name), dealt, mode="append", partitionBy="share").drop("share")
+
+    def use_up(self) -> Iterator[DataFrame]:
+        """Each share that has rows. Its files are freed when the next one is asked for."""
+        for share in self._folder.names(self._name):
+            name = f"{self._name}/{share}"
+            yield self._spark.read.schema(self._schema).parquet(self._folder.path_of(name))
+            self._folder.discard(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps the rows on the executors for the length of the block. Lost ones are computed again.
@@ -77,13 +105,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _written_to(path: str, rows: DataFrame) -> DataFrame:
+def _written_to(path: str, rows: DataFrame, **layout: str) -> DataFrame:
     """Once rows are stored nothing reads their shuffles again, so Spark is told to free those at once."""
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+        rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd", **layout)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from postlane.llm.arrays import gathered
+from postlane.llm.arrays import gathered, places_among, sort_keys
 from postlane.llm.elias_fano import PackedNumbers, RisingNumbers, Trie
 from postlane.llm.hash_set import HashSet
-from postlane.llm.packets import pack, unpack
+from postlane.llm.packets import compress, decompress, pack, unpack, unpack_in_pieces
 from postlane.llm.shingle_sets import ShingleSets, spanning_forest
 from postlane.llm.words import LETTERS_AND_DIGITS, NOT_WHITESPACE, Words
 from tests.llm.corpus import lowered, odd_rows, prose
@@ -47,6 +47,22 @@ def test_packets_come_back_as_they_were_sent():
     assert unpack(packets[2:], 2)[0].tolist() == records[2:].tolist() and len(unpack(packets[:1], 2)[0]) == 0
 
 
+@pytest.mark.parametrize(("rows", "top"), [(0, 1), (9, 1), (50_000, 300), (50_000, 2**63)])
+def test_large_packets_come_back_as_they_were_sent(rows, top):
+    records, bounds = np.random.default_rng(0).integers(top, size=(rows, 3)), np.arange(11) * rows // 10
+    assert np.array_equal(decompress(compress(records.T)), records.T)
+    unpacked, unpacked_bounds = unpack_in_pieces(pack(records, bounds), 3)
+    assert np.array_equal(unpacked, records) and np.array_equal(unpacked_bounds, bounds)
+
+
+@pytest.mark.parametrize("step", [1, 2**37])
+def test_rows_are_sorted_and_found_even_if_their_ids_do_not_fit_one_number(step):
+    rows = np.random.default_rng(0).integers(6, size=(500, 4)) * step
+    assert rows[np.argsort(sort_keys(*rows.T))].tolist() == sorted(rows.tolist())
+    known = np.unique(rows, axis=0)
+    assert known[places_among(known.T, rows.T)].tolist() == rows.tolist()
+
+
 @pytest.mark.parametrize("top", [1, 50, 10**4, 2**55])
 def test_elias_fano_gives_each_number_and_each_successor(top):
     chance = np.random.default_rng(top)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postlane import scratch
 from postlane.llm import language_model, word_ids
 from postlane.llm.language_model import COSTS_PER_DECADE, LanguageModel, Smoothing, fit_and_score
 from tests.llm.corpus import documents, odd_rows, prose, words_of
@@ -79,6 +80,35 @@ def test_n_grams_that_training_saw_once_count_by_default(spark):
     assert per_token[1] > per_token[2] + 1
 
 
+def test_training_keeps_no_working_table_with_a_row_for_each_n_gram(spark, monkeypatch):
+    sizes, write = [], scratch._written_to
+
+    def write_and_count(*arguments, **layout):
+        table = write(*arguments, **layout)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "_written_to", write_and_count)
+    chance, smoothing = random.Random(0), Smoothing(tokens_per_shard=5_000)
+    texts = [" ".join(f"word{chance.randrange(500)}" for _ in range(1_000)) for _ in range(30)]
+    model, scores = fit_and_score(documents(spark, list(enumerate(texts))), F.lit(True), smoothing)
+    plain, scored = PlainModel(texts, smoothing), records(scores)
+    assert max(sizes) <= model.vocabulary.size < len(plain.counts) / 100 and len(scored) == len(texts)
+    for row in scored:
+        plain.check(row, texts[row["doc_id"]])
+
+
+def test_a_very_common_pair_is_counted_whole_although_it_crowds_one_shard_and_leaves_others_empty(spark):
+    chance, smoothing = random.Random(0), Smoothing(tokens_per_shard=50)
+    texts = [" ".join(f"of the word{chance.randrange(5)}" for _ in range(40)) for _ in range(20)]
+    texts.append("the of word1 word2 unseen of the unseen")
+    _, scores = fit_and_score(documents(spark, list(enumerate(texts))), F.col("doc_id") < 20, smoothing)
+    plain, scored = PlainModel(texts[:20], smoothing), records(scores)
+    assert len(scored) == len(texts)
+    for row in scored:
+        plain.check(row, texts[row["doc_id"]])
+
+
 def test_words_keep_their_counts_when_most_bins_lack_questions_or_known_words(spark, monkeypatch):
     monkeypatch.setattr(word_ids, "WORDS_PER_BIN", 1)
     training, further = prose(random.Random(0), 400), f"unseen {prose(random.Random(0), 5)} \x00 🌿"
