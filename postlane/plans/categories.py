@@ -4,6 +4,9 @@ The model is naive Bayes in which every category is smoothed towards the whole t
 posts, with all their terms and categories, and is itself a table: a row for each term and each category that uses it.
 The row's vote follows the category's share of the term's posts, however small that is. Posts meet the model in a
 salted join, and nothing is gathered in one place.
+
+A post gets a vote from every category of each of its terms. Votes are therefore never shuffled: posts are dealt into
+batches, a batch fetches the rows of each of its terms once, and one task casts and adds up the votes of a batch.
 """
 
 import json
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postlane.folders import Folder
 from postlane.functions.text import normalised_label
-from postlane.operators.skew import look_up, with_key_totals
+from postlane.operators.skew import look_up, shuffle_tasks, with_key_totals
 from postlane.scratch import materialise, stored
 
 log = logging.getLogger(__name__)
@@ -24,6 +27,8 @@ log = logging.getLogger(__name__)
 HELD_OUT_EVERY = 5
 # Each category is mixed with this share of all training terms.
 SMOOTHING = 0.2
+# There is a batch of posts for so many votes, which bounds the memory of a task and does not change any prediction.
+VOTES_PER_BATCH = 1 << 21
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _REPORT = "accuracy.json"
@@ -75,21 +80,37 @@ def train(served: DataFrame, path: str) -> CategoryModel | None:
     return CategoryModel(served.sparkSession.read.parquet(path), commonest.category)
 
 
+def _batches_for(posts: DataFrame, model: CategoryModel) -> int:
+    """Counts the votes without casting them. A term that the model lacks counts as one."""
+    uses = posts.select(F.explode_outer("terms").alias("term")).groupBy("term").count()
+    sizes = model.terms.groupBy("term").agg(F.count("*").alias("categories"))
+    votes = uses.join(sizes, "term", "left").agg(F.sum(F.col("count") * F.coalesce("categories", F.lit(1)))).first()[0]
+    return max((votes or 0) // VOTES_PER_BATCH + 1, shuffle_tasks(posts.sparkSession))
+
+
 def predict(model: CategoryModel | None, served: DataFrame) -> DataFrame:
     """A ``predicted_category`` for each post outside the training set, beside its ``known_category`` if it has one."""
     others = _examples(served).where(~F.col("is_training"))
     if model is None:
         return others.select("site_index", "known_category", F.lit(None).cast("string").alias("predicted_category"))
     post = ["site_index", "known_category"]
-    voting = look_up(others.select(*post, F.explode_outer("terms").alias("term")), model.terms, "term", ["site_index"])
-    tallies = voting.groupBy(*post, "category").agg(
+    batches = _batches_for(others, model)
+    batch = F.pmod(F.xxhash64("site_index"), F.lit(batches)).cast("int")
+    dealt = others.withColumn("batch", batch).repartitionById(batches, "batch")
+    uses = dealt.select("batch", F.struct(*post).alias("post"), F.explode_outer("terms").alias("term"))
+    users = uses.groupBy("batch", "term").agg(F.collect_list("post").alias("posts"))
+    vote = F.struct("category", "points", "penalty", "is_first")
+    votes = model.terms.groupBy("term").agg(F.collect_list(vote).alias("votes"))
+    met = look_up(users, votes, "term", ["batch"]).repartitionById(batches, "batch")
+    voting = met.select("batch", "votes", F.inline("posts")).select("batch", *post, F.inline_outer("votes"))
+    tallies = voting.groupBy("batch", *post, "category").agg(
         F.count_if("is_first").alias("voters"), F.max("penalty").alias("penalty"), F.sum("points").alias("points")
     )
-    voters = F.sum("voters").over(Window.partitionBy(*post))
+    voters = F.sum("voters").over(Window.partitionBy("batch", *post))
     scores = tallies.withColumn("deficit", voters * F.col("penalty") - F.col("points"))
     candidate = F.when(F.col("category").isNotNull(), F.struct("deficit", "category"))
     best = F.coalesce(F.min(candidate)["category"], F.lit(model.commonest))
-    return scores.groupBy(*post).agg(best.alias("predicted_category"))
+    return scores.groupBy("batch", *post).agg(best.alias("predicted_category")).drop("batch")
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

@@ -149,6 +149,25 @@ def test_hundreds_of_categories_are_told_apart_by_words_that_they_share(spark, w
     assert model.terms.count() == 256 * 8
 
 
+def test_more_posts_make_more_tasks_rather_than_more_votes_for_each_task(spark, work, monkeypatch):
+    """Every post gets a vote from each of 50 categories for the shared word, and one for its own word."""
+    monkeypatch.setattr(categories, "VOTES_PER_BATCH", 51 * 50, raising=False)
+
+    def posts(count, offset):
+        titles = [(f"kind {number % 50}", f"shared own{number % 50}") for number in range(count)]
+        rows = [
+            served_row(5 * number + offset, category=category, title=title, description=None, tags=None)
+            for number, (category, title) in enumerate(titles)
+        ]
+        return frame(spark, rows, SERVED_POST)
+
+    model = categories.train(posts(50, 1), work.path("model"))
+    for count in (500, 2_000):
+        tasks = categories.predict(model, posts(count, 0)).rdd.glom().collect()
+        assert sum(map(len, tasks)) == count and max(map(len, tasks)) <= 2 * 50
+        assert all(row.predicted_category == row.known_category for rows in tasks for row in rows)
+
+
 def test_a_model_stored_with_lists_of_votes_is_still_used(spark, work):
     votes = [("rye", [("tea", 1, 2), ("bread", 9, 2)]), ("green", [("tea", 9, 2)])]
     columns = "term string, votes array<struct<category: string, points: bigint, penalty: bigint>>"
